@@ -34,7 +34,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean price store after all provisional, final, late and corrected bars."""
     warehouse = Warehouse(spark)
     catch_up(bars.bar_upserts(Feeds(spark, data_dir), warehouse))
-    return bars.stored_bars(warehouse)
+    return bars.stored_bars(warehouse).drop("yyyymm")
 
 
 def stream_rsi_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
