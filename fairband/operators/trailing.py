@@ -1,4 +1,9 @@
-"""Least and greatest values over a trailing number of calendar months."""
+"""Statistics over long trailing windows, at a cost per row that does not depend on their length.
+
+Spark aggregates a sliding frame afresh for every row. Here time is instead cut into blocks as long
+as the window, so that every window is the tail of one block plus the head of the next. Both parts
+are running aggregates, and no value outside the window ever enters its result.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +18,6 @@ def trailing_range(rows: DataFrame, value: str, months: int, wanted: Column) ->
 
     Returns ``ticker``, ``date``, the wanted row's own value, and the ``low``, ``high`` and
     ``days`` (count of non-null values) of its window.
-
-    A sliding frame would rescan years of rows for every day. Instead time is cut into blocks as
-    long as the window, so that every window is the tail of one block plus the head of the next.
-    Both are running aggregates, and the work per row does not depend on the window's length.
     """
     is_tail = F.col("_is_tail")
     halves = F.when(wanted, F.lit([False, True])).otherwise(F.lit([False]))
@@ -46,3 +47,40 @@ def trailing_range(rows: DataFrame, value: str, months: int, wanted: Column) ->
             F.sum("days").alias("days"),
         )
     )
+
+
+def with_trailing_moments(rows: DataFrame, value: str, length: int) -> DataFrame:
+    """Add the ``_mean`` and sample ``_deviation`` of ``value`` over a ticker's last rows.
+
+    A ticker's rows must have consecutive ``session_no``. Nulls are skipped.
+    """
+
+    def running(direction: str) -> Column:
+        so_far = f"PARTITION BY ticker, _block ORDER BY session_no {direction} ROWS UNBOUNDED PRECEDING"
+        return F.expr(
+            f"""struct(
+                _block AS block,
+                count(`{value}`) OVER ({so_far}) AS n,
+                coalesce(avg(`{value}`) OVER ({so_far}), 0) AS mean,
+                coalesce(var_pop(`{value}`) OVER ({so_far}), 0) AS variance)"""
+        )
+
+    in_order = Window.partitionBy("ticker").orderBy("_block", "session_no")
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A window that reaches back past the ticker's first row starts with that row.
+    first_tail = F.coalesce(F.lag("_tail", length - 1).over(in_order), F.first("_tail").over(ever))
+    squares = """_head.n * _head.variance + _tail_n * _tail.variance
+        + _head.n * _tail_share * pow(_tail.mean - _head.mean, 2)"""
+    return (
+        rows.withColumn("_block", F.floor(F.col("session_no") / length))
+        .withColumn("_tail", running("DESC"))
+        .withColumns({"_head": running("ASC"), "_tail": first_tail})
+        .withColumn("_tail_n", F.expr("CASE WHEN _tail.block < _block THEN _tail.n ELSE 0 END"))
+        .withColumn("_tail_share", F.expr("try_divide(_tail_n, _head.n + _tail_n)"))
+        .withColumns(
+            {
+                "_mean": F.expr("_head.mean + _tail_share * (_tail.mean - _head.mean)"),
+                "_deviation": F.expr(f"sqrt(try_divide({squares}, _head.n + _tail_n - 1))"),
+            }
+        )
+    )

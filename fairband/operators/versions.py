@@ -19,8 +19,8 @@ def newest(
 
     Rows that agree in key and version must be copies of each other.
     """
-    age = F.col(version[0]) if len(version) == 1 else F.struct(*version)
-    values = [F.max_by(name, age).alias(name) for name in rows.columns if name not in key]
+    age = f"({', '.join(version)})"
+    values = [F.expr(f"max_by(`{c}`, {age}) AS `{c}`") for c in rows.columns if c not in key]
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 

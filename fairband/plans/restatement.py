@@ -11,7 +11,7 @@ from fairband.functions.numbers import round_report
 from fairband.operators.lookup import fits_broadcast
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
-from fairband.sources.bars import scan_actions, scan_bars
+from fairband.sources.bars import clean_bars, scan_actions
 from fairband.sources.feeds import Feeds
 from fairband.technical.factors import rsi, with_factors
 from fairband.technical.grid import session_grid
@@ -20,8 +20,9 @@ VALUES = ("close", "rsi")
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
 
-def rsi_signals(feeds: Feeds, bars: DataFrame, through: date) -> DataFrame:
-    """The rounded close and RSI that the given bars yield for every session up to ``through``."""
+def rsi_signals(feeds: Feeds, deliveries: DataFrame, through: date) -> DataFrame:
+    """The rounded close and RSI that the deliveries yield for every session up to ``through``."""
+    bars = clean_bars(deliveries, feeds.calendar)
     grid = session_grid(bars, scan_actions(feeds), feeds.calendar, end=through)
     return round_report(with_factors(grid, {"rsi": rsi()}).select("ticker", "date", *VALUES))
 
@@ -30,7 +31,7 @@ def publish_rsi_signals(
     feeds: Feeds, warehouse: Warehouse, run_date: date, fetched_before: datetime
 ) -> None:
     """Store the signals of all sessions through the next one, from the bars known at the time."""
-    known = scan_bars(feeds, fetched_before=fetched_before)
+    known = feeds.read("daily_bars").where(F.col("fetched_at") < F.lit(fetched_before))
     session = feeds.calendar.session_after(run_date)
     warehouse.rsi_signals.overwrite(rsi_signals(feeds, known, session))
 
@@ -40,18 +41,20 @@ def restate_rsi_signals(
 ) -> DataFrame:
     """Merge the effect of later deliveries into the stored signals, and return what changed.
 
-    Only the tickers that those deliveries can affect are recomputed, and only the months with a
-    change are rewritten. The table then equals a full recomputation.
+    Only the tickers that those deliveries can affect are recomputed, unless there are too many to
+    broadcast, and only the months with a change are rewritten. The table then equals a full
+    recomputation.
     """
     table, session = warehouse.rsi_signals, feeds.calendar.session_after(run_date)
     table.finish_interrupted_rewrite()
-    stored = table.read()
-    late = feeds.read("daily_bars").where(F.col("fetched_at") >= F.lit(fetched_since))
+    stored, deliveries = table.read(), feeds.read("daily_bars")
+    late = deliveries.where(F.col("fetched_at") >= F.lit(fetched_since))
 
     affected = materialize(_affected_tickers(late, stored, session))
-    affected = F.broadcast(affected) if fits_broadcast(affected) else affected
-    fresh = rsi_signals(feeds, scan_bars(feeds).join(affected, "ticker", "semi"), session)
-    changes = materialize(signal_changes(stored.join(affected, "ticker", "semi"), fresh))
+    if fits_broadcast(affected):
+        stored = stored.join(F.broadcast(affected), "ticker", "semi")
+        deliveries = deliveries.join(F.broadcast(affected), "ticker", "semi")
+    changes = materialize(signal_changes(stored, rsi_signals(feeds, deliveries, session)))
 
     new_values = changes.withColumnsRenamed({f"new_{name}": name for name in VALUES})
     table.merge(new_values, is_delete=F.col("change") == REMOVED)

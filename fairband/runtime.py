@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The factor stage generates more classes than the default cache of 100 holds, and every task
+    # would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -63,3 +66,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle ahead of heavy per-row work, into partitions that are not merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def on_all_cores(landed: DataFrame) -> DataFrame:
+    """Spread text that landed in few files before parsing it. Many are parsed where they are read."""
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.isStreaming or landed.rdd.getNumPartitions() >= cores:
+        return landed
+    return landed.repartition(cores)

@@ -27,11 +27,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     The partition column ``yyyymm`` is always derived from ``date``.
     """
-    available = {name: F.col(name) for name in rows.columns}
-    available["yyyymm"] = month_key(F.col("date"))
-    return rows.select(
-        *[available.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
-    )
+    if "yyyymm" in schema.names:
+        rows = rows.withColumn("yyyymm", month_key(F.col("date")))
+    return rows.to(schema)
 
 
 @dataclass(frozen=True)

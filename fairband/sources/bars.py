@@ -6,7 +6,7 @@ version never stands in, because that is how vendors withdraw a bar.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from fairband.functions.dates import period_start, within
 from fairband.functions.numbers import is_finite, is_positive
 from fairband.operators.lookup import fits_broadcast
-from fairband.operators.ranking import top_rows
 from fairband.operators.versions import newest
-from fairband.runtime import materialize
+from fairband.runtime import broadcast_rows, materialize
 from fairband.sources.calendar import TradingCalendar
 from fairband.sources.feeds import Feeds
 
@@ -70,20 +69,17 @@ def with_rejection_reason(bars: DataFrame, calendar: TradingCalendar) -> DataFra
     return calendar.with_session_flag(bars).select(*bars.columns, reason.alias("reason"))
 
 
+def clean_bars(deliveries: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The usable current bars among raw deliveries, as traded."""
+    return usable_bars(current_bars(deliveries), calendar).drop("ingest_seq")
+
+
 def scan_bars(
-    feeds: Feeds,
-    start: date | Column | None = None,
-    end: date | None = None,
-    fetched_before: datetime | None = None,
+    feeds: Feeds, start: date | Column | None = None, end: date | None = None
 ) -> DataFrame:
-    """The usable current bars from ``start`` through ``end``, as traded.
-
-    With ``fetched_before``, they are the bars as they were known at that moment.
-    """
+    """The clean bars from ``start`` through ``end``."""
     deliveries = feeds.read("daily_bars").where(within(F.col("bar_date"), start, end))
-    if fetched_before is not None:
-        deliveries = deliveries.where(F.col("fetched_at") < F.lit(fetched_before))
-    return usable_bars(current_bars(deliveries), feeds.calendar).drop("ingest_seq")
+    return clean_bars(deliveries, feeds.calendar)
 
 
 def scan_price_history(feeds: Feeds, as_of: date, period: str = "5y") -> DataFrame:
@@ -91,27 +87,43 @@ def scan_price_history(feeds: Feeds, as_of: date, period: str = "5y") -> DataFra
     return scan_bars(feeds, period_start(as_of, period), as_of).drop("volume")
 
 
-def last_bars(bars: DataFrame, count: int, recent_from: date) -> DataFrame:
-    """Each ticker's last ``count`` bars, however old they are.
+def scan_bars_with_warm_up(feeds: Feeds, start: date, warm_up: int) -> DataFrame:
+    """The clean bars that sessions from ``start`` on depend on, given windows of ``warm_up``.
 
-    The bars since ``recent_from`` settle nearly all tickers. If the list of those can be
-    broadcast, their older bars are dropped at the scan and never shuffled.
+    Older bars matter only to tell a ticker that resumes after a long gap from a new listing. If
+    the tickers in doubt can be broadcast, all other old deliveries are dropped at the scan, and if
+    there are none, as in a run on the day itself, old deliveries are not read at all.
     """
-    latest_first = [F.desc("date")]
-    is_recent = F.col("date") >= F.lit(recent_from)
-    recent = materialize(top_rows(bars.where(is_recent), ["ticker"], latest_first, count, "_age"))
-    settled = recent.where(F.col("_age") == count).select("ticker")
-    older = bars.where(~is_recent)
-    if fits_broadcast(settled):
-        older = older.join(F.broadcast(settled), "ticker", "anti")
-    return top_rows(recent.drop("_age").unionByName(older), ["ticker"], latest_first, count)
+    recent_from = feeds.calendar.sessions_before(start, warm_up)
+    recent = materialize(scan_bars(feeds, recent_from))
+    first_bars = recent.groupBy("ticker").agg(F.min("date").alias("date"))
+    in_doubt = first_bars.where(F.col("date") >= F.lit(start)).select("ticker")
+    doubts = in_doubt.count()
+    if doubts == 0:
+        return recent
+    older = feeds.read("daily_bars").where(F.col("bar_date") < F.lit(recent_from))
+    if doubts <= broadcast_rows(feeds.spark):
+        older = older.join(F.broadcast(in_doubt), "ticker", "semi")
+    return recent.unionByName(clean_bars(older, feeds.calendar))
 
 
 def scan_current_prices(feeds: Feeds, as_of: date) -> DataFrame:
-    """Each ticker's ``current_price``: its latest usable close up to ``as_of``, however old."""
-    closes = scan_bars(feeds, end=as_of).drop("volume")
-    latest = last_bars(closes, 1, recent_from=as_of - timedelta(days=7))
-    return latest.select("ticker", F.col("close").alias("current_price"))
+    """Each ticker's ``current_price``: its latest usable close up to ``as_of``, however old.
+
+    The last week prices nearly all tickers. If the list of those can be broadcast, their older
+    deliveries are dropped at the scan and never shuffled.
+    """
+
+    def latest(bars: DataFrame) -> DataFrame:
+        return newest(bars.select("ticker", "date", "close"), ["ticker"], version=["date"])
+
+    recent_from = as_of - timedelta(days=7)
+    recent = materialize(latest(scan_bars(feeds, recent_from, as_of)))
+    older = feeds.read("daily_bars").where(F.col("bar_date") < F.lit(recent_from))
+    if fits_broadcast(recent):
+        older = older.join(F.broadcast(recent), "ticker", "anti")
+    prices = latest(recent.unionByName(clean_bars(older, feeds.calendar).drop("volume")))
+    return prices.select("ticker", F.col("close").alias("current_price"))
 
 
 def scan_actions(feeds: Feeds) -> DataFrame:

@@ -84,12 +84,20 @@ class TradingCalendar:
             (F.col("day") == F.col("date")).alias("is_session"),
         )
 
+    def next_session_no(self, day: date) -> int:
+        """The number of the first session on or after ``day``."""
+        return bisect_left(self.dates, day)
+
+    def last_session_no(self, day: date) -> int:
+        """The number of the last session on or before ``day``."""
+        return bisect_right(self.dates, day) - 1
+
     def session_after(self, day: date) -> date:
         """The first session after ``day``.
 
         Past the calendar's end this is simply the next day, on which no ticker has a row.
         """
-        index = bisect_right(self.dates, day)
+        index = self.last_session_no(day) + 1
         if index == len(self.dates):
             log.warning("The trading calendar has no session after %s", day)
             return day + timedelta(days=1)
@@ -97,7 +105,7 @@ class TradingCalendar:
 
     def sessions_before(self, day: date, count: int) -> date:
         """The earliest of the ``count`` sessions before ``day``; ``day`` if there are none."""
-        index = bisect_left(self.dates, day)
+        index = self.next_session_no(day)
         return min(self.dates[max(index - count, 0) : index], default=day)
 
     def report_range(self, run_date: date, days: int = REPORT_DAYS) -> tuple[date, date]:

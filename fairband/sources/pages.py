@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fairband.functions.dates import month_end
 from fairband.functions.numbers import parse_number
 from fairband.functions.text import strip, url_ticker
+from fairband.runtime import on_all_cores
 from fairband.sources.html_table import table_cells
 
 # How the site marks its quarterly table, and how its bot filter titles a refusal.
@@ -58,12 +59,6 @@ def _quarter_values(cells: Column) -> Column:
     return F.coalesce(F.filter(pairs, lambda pair: pair.forward_pe.isNotNull()), F.array())
 
 
-def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread a crawl that landed in a few files. A large one is parsed where it is read."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its ``values``, how many have a date, and the ``outcome``.
 
@@ -84,7 +79,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     markup = F.when(worth_parsing, _table_markup(html))
     return (
-        _on_all_cores(pages)
+        on_all_cores(pages)
         .withColumns({"ticker": url_ticker(F.col("url")), "refusal": refusal})
         .select("ingest_seq", "ticker", "refusal", markup.alias("markup"))
         .withColumn("cells", table_cells(F.col("markup"), QUARTER_HEAD_ID))

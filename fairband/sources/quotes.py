@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairband.functions.numbers import parse_number
+from fairband.functions.numbers import finite_or_null
 from fairband.functions.valuation import resolve_currency
 from fairband.operators.versions import newest
+from fairband.runtime import on_all_cores
 
 # Our columns and the payload keys that fill them.
 MEASURE_KEYS = {
@@ -42,7 +43,8 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
         .otherwise("not_a_json_object")
     )
     # As a generator the parse runs once; in a projection, later filters would repeat it.
-    return payloads.select("*", F.inline_outer(F.array(parsed))).select(
+    opened = on_all_cores(payloads).select("*", F.inline_outer(F.array(parsed)))
+    return opened.select(
         "ticker",
         F.col("quote_date").alias("date"),
         *[_number(quote[key]).alias(name) for name, key in MEASURE_KEYS.items()],
@@ -53,8 +55,8 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
 
 
 def _number(value: Column) -> Column:
-    """Only a JSON number reads as a decimal when written back; strings keep their quotes."""
-    return parse_number(F.to_json(value))
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, finite_or_null(value.try_cast("double")))
 
 
 def _text(value: Column) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fairband.functions.dates import month_key
 from fairband.functions.numbers import snap
 from fairband.functions.valuation import price_position
+from fairband.operators.lookup import fits_broadcast
 from fairband.operators.ranking import top_rows
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
@@ -19,11 +23,13 @@ from fairband.technical.grid import session_grid
 from fairband.valuation.report import BAND_ENDS
 
 INDICATOR_SESSIONS = 14
+# One bar more than the window, for a last bar that no session of the calendar follows.
+TAIL_BARS = INDICATOR_SESSIONS + 1
 
 
 def stored_bars(warehouse: Warehouse) -> DataFrame:
     """The usable bars of the live store."""
-    return warehouse.live_bars.read().where(F.col("reason").isNull()).drop("reason", "yyyymm")
+    return warehouse.live_bars.read().where(F.col("reason").isNull()).drop("reason")
 
 
 def upsert_bars(feeds: Feeds, warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -58,13 +64,9 @@ def rsi_and_bands(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
         (latest_day,) = arrived.agg(F.max("date")).first()
         if latest_day is None:
             return
-        touched = arrived.select("ticker").distinct()
-        # One bar more than the window, for a last bar that no session of the calendar follows.
-        tail = bars.last_bars(
-            stored_bars(warehouse).join(touched, "ticker", "semi"),
-            INDICATOR_SESSIONS + 1,
-            recent_from=feeds.calendar.sessions_before(latest_day, 2 * INDICATOR_SESSIONS),
-        )
+        touched = materialize(arrived.select("ticker").distinct())
+        recent_from = feeds.calendar.sessions_before(latest_day, 2 * TAIL_BARS)
+        tail = _last_stored_bars(warehouse, touched, recent_from)
         # A ticker whose bars were all withdrawn has no indicators left, and loses its row.
         changes = touched.join(_next_session_indicators(feeds, tail), "ticker", "left")
         warehouse.live_indicators.merge(changes, is_delete=F.col("date").isNull())
@@ -72,6 +74,22 @@ def rsi_and_bands(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     return checkpointed_writer(feeds.stream("daily_bars"), warehouse, "indicators", apply_batch)
 
 
+def _last_stored_bars(warehouse: Warehouse, tickers: DataFrame, recent_from: date) -> DataFrame:
+    """The given tickers' last bars. Older months are read only for those that are still short."""
+
+    def tail(rows: DataFrame, of: DataFrame) -> DataFrame:
+        wanted = rows.join(of, "ticker", "semi").select("ticker", "date", "close", "volume")
+        return top_rows(wanted, ["ticker"], [F.desc("date")], TAIL_BARS, "age")
+
+    stored, is_recent = stored_bars(warehouse), F.col("yyyymm") >= month_key(F.lit(recent_from))
+    recent = materialize(tail(stored.where(is_recent), tickers))
+    short = materialize(tickers.join(recent.where(F.col("age") == TAIL_BARS), "ticker", "anti"))
+    if short.isEmpty():
+        return recent
+    short = F.broadcast(short) if fits_broadcast(short) else short
+    return recent.unionByName(tail(stored.where(~is_recent), short))
+
+
 def _next_session_indicators(feeds: Feeds, tail: DataFrame) -> DataFrame:
     grid = session_grid(tail, bars.scan_actions(feeds), feeds.calendar)
     factors = {"rsi": rsi(INDICATOR_SESSIONS), "bollinger": bollinger_bands(INDICATOR_SESSIONS)}

@@ -1,6 +1,7 @@
 """Technical factors as window expressions over the session grid.
 
 A window length counts closes, not changes, and ends with the close before the row's session.
+Factors work on ``base_close``, and bring a result that is a price back to the row's own basis.
 """
 
 from __future__ import annotations
@@ -12,33 +13,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fairband.functions.numbers import NOISE
+from fairband.operators.trailing import with_trailing_moments
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Factor:
-    """An expression over the grid, and how many rows it looks at, its own included.
+    """A computation over the grid, and how many rows it looks at, its own included.
 
-    ``prepare`` adds helper columns that the expression refers to. A factor whose value is a struct
-    gives one column per field, named ``<factor>_<field>``.
+    ``add_to(grid, name)`` returns the grid with a column ``name``, or with several columns
+    ``<name>_<part>``. Helper columns start with an underscore and are dropped afterwards.
     """
 
-    value: Column
+    add_to: Callable[[DataFrame, str], DataFrame]
     sessions: int
-    prepare: Callable[[DataFrame], DataFrame] | None = None
 
+    @classmethod
+    def of(cls, value: Column, sessions: int) -> Factor:
+        """A factor that is a single expression."""
+        return cls(lambda grid, name: grid.withColumn(name, value), sessions)
 
-def with_factors(grid: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
-    """Add the named factors. They are evaluated together, on the grid's partitioning by ticker."""
-    kept = [name for name in grid.columns if name not in factors]
-    for factor in factors.values():
-        grid = factor.prepare(grid) if factor.prepare else grid
-    rows = grid.select(*kept, *[factor.value.alias(name) for name, factor in factors.items()])
-
-    def flattened(name: str) -> list[Column]:
-        fields = getattr(rows.schema[name].dataType, "names", [])
-        return [F.col(name)[field].alias(f"{name}_{field}") for field in fields] or [F.col(name)]
 
-    return rows.select(*kept, *[column for name in factors for column in flattened(name)])
+def with_factors(grid: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
+    """Add the named factors. All of them reuse the grid's partitioning by ticker."""
+    for name, factor in factors.items():
+        grid = factor.add_to(grid, name)
+    return grid.drop(*[name for name in grid.columns if name.startswith("_")])
 
 
 def by_session() -> WindowSpec:
@@ -51,32 +50,27 @@ def last_sessions(count: int) -> WindowSpec:
     return by_session().rowsBetween(1 - count, Window.currentRow)
 
 
-def continuous_close() -> Column:
-    """The close on a basis that no corporate action disturbs, comparable across rows."""
-    return F.try_divide("close", "price_scale")
-
-
-def as_price(continuous: Column) -> Column:
-    """Bring a value from the basis of :func:`continuous_close` to that of the row's date."""
-    return continuous * F.col("price_scale")
+def as_price(base_value: Column) -> Column:
+    """Bring a value from the basis of ``base_close`` to that of the row's date."""
+    return base_value * F.col("price_scale")
 
 
 def latest_close() -> Factor:
     """The close of the session before; a missing one is not filled in."""
-    return Factor(F.col("close"), 1)
+    return Factor.of(F.col("close"), 1)
 
 
 def returns(window_length: int = 2) -> Factor:
     """The change from the window's first close to its last, as a fraction."""
-    first = F.lag(continuous_close(), window_length - 1).over(by_session())
-    return Factor(F.try_divide(continuous_close(), first) - 1, window_length)
+    first = F.lag("base_close", window_length - 1).over(by_session())
+    return Factor.of(F.try_divide("base_close", first) - 1, window_length)
 
 
 def average_dollar_volume(window_length: int = 5) -> Factor:
     """The mean of close times volume; a session without a bar or a volume counts as zero."""
-    traded = continuous_close() * F.col("volume") * F.col("share_scale")
-    total = F.coalesce(F.sum(traded).over(last_sessions(window_length)), F.lit(0.0))
-    return Factor(F.try_divide(as_price(total), "share_scale") / window_length, window_length)
+    traded = F.sum(F.expr("base_close * volume * share_scale")).over(last_sessions(window_length))
+    total = F.try_divide(as_price(F.coalesce(traded, F.lit(0.0))), "share_scale")
+    return Factor.of(total / window_length, window_length)
 
 
 def rsi(window_length: int = 14) -> Factor:
@@ -84,32 +78,48 @@ def rsi(window_length: int = 14) -> Factor:
 
     It is null if the price did not move.
     """
-    change = continuous_close() - F.lag(continuous_close()).over(by_session())
-    changes = last_sessions(window_length - 1)
-    rises = F.sum(F.greatest(change, F.lit(0.0))).over(changes)
-    movement = F.sum(F.abs(change)).over(changes)
-    index = F.when(as_price(movement) >= NOISE, 100 * F.try_divide(rises, movement))
-    return Factor(index, window_length)
+
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        change = F.col("base_close") - F.lag("base_close").over(by_session())
+        changes = last_sessions(window_length - 1)
+        sums = {
+            "_rises": F.sum(F.greatest(change, F.lit(0.0))).over(changes),
+            "_movement": F.sum(F.abs(change)).over(changes),
+        }
+        has_moved = as_price(F.col("_movement")) >= NOISE
+        index = F.when(has_moved, 100 * F.try_divide("_rises", "_movement"))
+        return grid.withColumns(sums).withColumn(name, index)
+
+    return Factor(add_to, window_length)
 
 
 def bollinger_bands(window_length: int = 14, k: float = 1.8) -> Factor:
     """The mean close, and ``k`` population deviations below and above it; gaps are skipped."""
-    window = last_sessions(window_length)
-    middle = as_price(F.avg(continuous_close()).over(window))
-    reach = k * as_price(F.stddev_pop(continuous_close()).over(window))
-    bands = F.struct(
-        (middle - reach).alias("lower"), middle.alias("middle"), (middle + reach).alias("upper")
-    )
-    return Factor(bands, window_length)
+
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        window = last_sessions(window_length)
+        moments = {
+            "_middle": as_price(F.avg("base_close").over(window)),
+            "_reach": k * as_price(F.stddev_pop("base_close").over(window)),
+        }
+        middle, reach = F.col("_middle"), F.col("_reach")
+        bands = {"lower": middle - reach, "middle": middle, "upper": middle + reach}
+        return grid.withColumns(moments).withColumns(
+            {f"{name}_{part}": band for part, band in bands.items()}
+        )
+
+    return Factor(add_to, window_length)
 
 
 def z_score(factor: Factor, window_length: int) -> Factor:
     """How many sample deviations a factor stands above its own recent mean; gaps are skipped."""
-    window = last_sessions(window_length)
-    spread = F.stddev_samp(factor.value).over(window)
-    excess = factor.value - F.avg(factor.value).over(window)
-    score = F.when(spread >= NOISE, F.try_divide(excess, spread))
-    return Factor(score, factor.sessions + window_length - 1, factor.prepare)
+
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        rows = with_trailing_moments(factor.add_to(grid, name), name, window_length)
+        score = F.try_divide(F.col(name) - F.col("_mean"), "_deviation")
+        return rows.withColumn(name, F.when(F.col("_deviation") >= NOISE, score))
+
+    return Factor(add_to, factor.sessions + window_length - 1)
 
 
 def mean_reversion(return_length: int = 10, window_length: int = 120) -> Factor:

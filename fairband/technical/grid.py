@@ -5,21 +5,19 @@ meant to trade. A ticker has a row for every session after its first bar through
 last. Missing bars stay null, which lets a window of n rows mean n sessions.
 
 Prices are adjusted as seen from each row's own date. To avoid restating the history once per
-session, a row carries ``price_scale``, the product of all action ratios so far. ``close /
-price_scale`` is then one continuous series; a factor is computed on that, and multiplied by the
+session, a row carries ``price_scale``, the product of all action ratios so far. The close divided
+by it, ``base_close``, is one continuous series; a factor is computed on that, and multiplied by the
 row's scale if its result is a price. ``share_scale`` does the same for volumes.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairband.operators.lookup import fits_broadcast
-from fairband.runtime import materialize
+from fairband.runtime import spread_by
 from fairband.sources.calendar import TradingCalendar
 
 
@@ -66,9 +64,9 @@ def session_grid(
     events = _scaled_events(bars, actions, calendar)
     first, last = F.col("session_no"), F.col("holds_through")
     if start is not None:
-        first = F.greatest(first, F.lit(bisect_left(calendar.dates, start)))
+        first = F.greatest(first, F.lit(calendar.next_session_no(start)))
     if end is not None:
-        last = F.least(last, F.lit(bisect_right(calendar.dates, end) - 1))
+        last = F.least(last, F.lit(calendar.last_session_no(end)))
 
     is_own_session = F.col("row_session_no") == F.col("session_no")
     rows = (
@@ -82,6 +80,7 @@ def session_grid(
             "price_scale",
             "share_scale",
         )
+        .withColumn("base_close", F.try_divide("close", "price_scale"))
     )
     return calendar.with_dates(rows)
 
@@ -96,7 +95,7 @@ def _scaled_events(bars: DataFrame, actions: DataFrame, calendar: TradingCalenda
         .groupBy("ticker", "session_no")
         .agg(*[F.product(ratio).alias(ratio) for ratio in ("price_ratio", "share_ratio")])
     )
-    events = seen_bars.unionByName(steps, allowMissingColumns=True)
+    events = spread_by(seen_bars.unionByName(steps, allowMissingColumns=True), "ticker")
 
     # Within a session the action, which has no close, sorts before the bar that it rescales.
     in_time = Window.partitionBy("ticker").orderBy("session_no", "close")
@@ -118,23 +117,3 @@ def _scaled_events(bars: DataFrame, actions: DataFrame, calendar: TradingCalenda
         (F.count("close").over(so_far) > 0).alias("is_listed"),
         F.least(F.lead("session_no").over(in_time) - 1, last_bar).alias("holds_through"),
     )
-
-
-def bars_for_range(
-    bars: DataFrame, calendar: TradingCalendar, start: date, warm_up: int
-) -> DataFrame:
-    """Narrow bars to those that rows from ``start`` on depend on, given windows of ``warm_up``.
-
-    Older bars matter only to tell a ticker that resumes after a long gap from a new listing. If
-    the tickers in doubt can be broadcast, all other old bars are dropped at the scan, and if there
-    are none, the old bars are not read at all.
-    """
-    is_recent = F.col("date") >= F.lit(calendar.sessions_before(start, warm_up))
-    recent, older = materialize(bars.where(is_recent)), bars.where(~is_recent)
-    first_bars = recent.groupBy("ticker").agg(F.min("date").alias("date"))
-    in_doubt = materialize(first_bars.where(F.col("date") >= F.lit(start)).select("ticker"))
-    if in_doubt.isEmpty():
-        return recent
-    if fits_broadcast(in_doubt):
-        older = older.join(F.broadcast(in_doubt), "ticker", "semi")
-    return recent.unionByName(older)

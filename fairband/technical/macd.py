@@ -14,15 +14,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairband.technical.factors import Factor, as_price, by_session, continuous_close
+from fairband.technical.factors import Factor, as_price
 
-# A weight below 1e-18 is lost in double precision, and one above 1e270 leaves no room for prices.
+# A weight below the first is lost in double precision; one above the second leaves no room for
+# the price that it multiplies.
 NEGLIGIBLE_WEIGHT = 1e-18
 LARGEST_WEIGHT = 1e270
 
+IN_ORDER = "PARTITION BY ticker ORDER BY _block, _step"
+SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
+BEFORE_NOW = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+BLOCK_SO_FAR = "PARTITION BY ticker, _block ORDER BY _step ROWS UNBOUNDED PRECEDING"
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -42,10 +48,6 @@ class Spans:
         return self.slow + self.signal - 1
 
 
-def _decay(span: int) -> float:
-    return 1 - 2 / (span + 1)
-
-
 def macd_signal(spans: Spans = Spans()) -> Factor:
     """The signal line from exponential means that are cut off after their span.
 
@@ -57,10 +59,11 @@ def macd_signal(spans: Spans = Spans()) -> Factor:
         return weights / weights.sum()
 
     line = np.pad(truncated(spans.fast), (0, spans.slow - spans.fast)) - truncated(spans.slow)
-    weights_by_age = np.convolve(line, truncated(spans.signal)).tolist()
-    close, window = continuous_close(), by_session()
-    terms = [F.lag(close, age).over(window) * weight for age, weight in enumerate(weights_by_age)]
-    return Factor(as_price(sum(terms)), spans.warm_up)
+    terms = [
+        f"{weight}D * lag(base_close, {age}) OVER (PARTITION BY ticker ORDER BY session_no)"
+        for age, weight in enumerate(np.convolve(line, truncated(spans.signal)))
+    ]
+    return Factor.of(as_price(F.expr(" + ".join(terms))), spans.warm_up)
 
 
 def macd_signal_seeded(window_length: int = 120, spans: Spans = Spans()) -> Factor:
@@ -70,38 +73,38 @@ def macd_signal_seeded(window_length: int = 120, spans: Spans = Spans()) -> Fact
     """
     if window_length < spans.warm_up:
         raise ValueError(f"A window of {window_length} sessions is too short for {spans}")
-    name = f"_macd_{window_length}_{spans.fast}_{spans.slow}_{spans.signal}"
-
-    def prepare(grid: DataFrame) -> DataFrame:
-        rows = _with_seed_gaps(grid, continuous_close(), F.col("session_no"), spans)
-        window, so_far = _in_order(), _so_far()
-        first_step = F.min("_step").over(so_far)
-        last_hole = F.max(F.when(F.col("_close").isNull(), F.col("_step"))).over(so_far)
-        rows = rows.withColumns(
-            {
-                "_run": F.col("_step") - F.coalesce(last_hole, first_step - 1),
-                "_seen": F.count("_close").over(so_far),
-            }
-        )
-        run = F.least("_run", F.lit(window_length))
-        in_window = F.col("_seen") - F.lag("_seen", window_length, 0).over(window)
-        at_window_start = F.lag("_gaps", window_length - spans.warm_up).over(window)
-        gaps = F.when(run == window_length, at_window_start).otherwise(_run_gaps(spans))
-        rows = rows.withColumns({"_gaps": F.when(in_window == run, gaps), "_run": run})
-        return rows.select(*grid.columns, _seeded_signal(spans).alias(name))
 
-    def prepare_once(grid: DataFrame) -> DataFrame:
-        return grid if name in grid.columns else prepare(grid)
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        last_hole = f"""coalesce(
+            max(CASE WHEN base_close IS NULL THEN _step END) OVER ({SO_FAR}),
+            min(_step) OVER ({SO_FAR}) - 1)"""
+        progress = {
+            "_gaps": _seed_gaps("base_close", spans),
+            "_run": F.expr(f"least(_step - {last_hole}, {window_length})"),
+            "_seen": F.expr(f"count(base_close) OVER ({SO_FAR})"),
+        }
+        # Closes before the unbroken run mean a hole in the window.
+        gaps_in_force = f"""CASE
+            WHEN _seen - lag(_seen, {window_length}, 0) OVER ({IN_ORDER}) > _run THEN NULL
+            WHEN _run < {window_length} THEN {_gaps_of_run(spans)}
+            ELSE lag(_gaps, {window_length - spans.warm_up}) OVER ({IN_ORDER}) END"""
+        return (
+            _with_unseeded_averages(grid, "base_close", "session_no", spans)
+            .withColumns(progress)
+            .withColumn("_gaps", F.expr(gaps_in_force))
+            .withColumn(name, as_price(_seeded_signal(spans)))
+        )
 
-    return Factor(as_price(F.col(name)), window_length, prepare_once)
+    return Factor(add_to, window_length)
 
 
 def macd_history(bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """The recursive line, signal and histogram over each ticker's bars, seeded only once."""
     bar_no = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
-    rows = _with_seed_gaps(bars.withColumn("_run", bar_no), F.col("close"), F.col("_run"), spans)
     return (
-        rows.withColumn("_gaps", _run_gaps(spans))
+        _with_unseeded_averages(bars.withColumn("_run", bar_no), "close", "_run", spans)
+        .withColumn("_gaps", _seed_gaps("close", spans))
+        .withColumn("_gaps", F.expr(_gaps_of_run(spans)))
         .where(F.col("_run") >= spans.warm_up)
         .select(
             "ticker",
@@ -113,25 +116,31 @@ def macd_history(bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
     )
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy("_block", "_step")
-
-
-def _so_far() -> WindowSpec:
-    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _decay(span: int) -> float:
+    return 1 - 2 / (span + 1)
 
 
 def _block_length(spans: Spans) -> int:
     """A number of steps after which even the slowest average has forgotten a close."""
     rates = [-math.log(_decay(span)) for span in (spans.fast, spans.slow, spans.signal)]
     length = math.ceil(-math.log(NEGLIGIBLE_WEIGHT) / min(rates))
-    if length * max(rates) > math.log(LARGEST_WEIGHT) * 2:
+    if length / 2 * max(rates) > math.log(LARGEST_WEIGHT):
         raise ValueError(f"The spans are too far apart: {spans}")
     return length
 
 
+def _with_unseeded_averages(rows: DataFrame, close: str, step: str, spans: Spans) -> DataFrame:
+    """Add ``_fast``, ``_slow`` and ``_signal`` as they are when every average starts from zero."""
+    length = _block_length(spans)
+    return (
+        rows.withColumns({"_step": F.col(step), "_block": F.floor(F.col(step) / length)})
+        .transform(_with_averages, close, {"_fast": spans.fast, "_slow": spans.slow}, length)
+        .transform(_with_averages, "_fast - _slow", {"_signal": spans.signal}, length)
+    )
+
+
 def _with_averages(
-    rows: DataFrame, source: Column, spans: Mapping[str, int], block_length: int
+    rows: DataFrame, source: str, spans: Mapping[str, int], block_length: int
 ) -> DataFrame:
     """Add exponential averages of ``source`` that start from zero; null counts as zero.
 
@@ -139,86 +148,64 @@ def _with_averages(
     The sum restarts in every block so that the scale cannot overflow, and the block before is
     then carried over.
     """
-    offset = F.col("_step") % block_length
-    in_block = (
-        Window.partitionBy("ticker", "_block")
-        .orderBy("_step")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    own, carried = {}, {}
+    offset = f"_step % {block_length}"
+    in_block, carried = {}, {}
     for name, span in spans.items():
-        decay = _decay(span)
-        scale = F.pow(decay, block_length // 2 - offset)
-        own[name] = (1 - decay) * F.coalesce(F.sum(source * scale).over(in_block) / scale, F.lit(0))
-        block_end = F.when(offset == block_length - 1, F.col(name))
-        before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.last(block_end, ignorenulls=True).over(before) * F.pow(decay, offset + 1)
-        carried[name] = F.col(name) + F.coalesce(carry, F.lit(0))
-    return rows.withColumns(own).withColumns(carried)
+        decay = f"{_decay(span)}D"
+        scale = f"pow({decay}, {block_length // 2} - {offset})"
+        scaled_sum = f"sum(coalesce({source}, 0) * {scale}) OVER ({BLOCK_SO_FAR})"
+        in_block[name] = F.expr(f"(1 - {decay}) * {scaled_sum} / {scale}")
+        block_end = f"CASE WHEN {offset} = {block_length - 1} THEN {name} END"
+        carry = f"coalesce(last({block_end}) IGNORE NULLS OVER ({BEFORE_NOW}), 0)"
+        carried[name] = F.expr(f"{name} + {carry} * pow({decay}, {offset} + 1)")
+    return rows.withColumns(in_block).withColumns(carried)
 
 
-def _with_seed_gaps(rows: DataFrame, close: Column, step: Column, spans: Spans) -> DataFrame:
-    """Add the three averages from zero, and the ``_gaps`` of a run whose signal starts on this row.
+def _seed_gaps(close: str, spans: Spans) -> Column:
+    """The three gaps of a run of closes whose signal starts on this row.
 
-    A gap is the plain mean that seeds an average, minus the average from zero on the same row.
+    A gap is the plain mean that seeds an average, minus the unseeded average on the same row.
     """
-    block_length = _block_length(spans)
-    line = F.col("_fast") - F.col("_slow")
-
-    def mean(value: Column, count: int, ending_back: int = 0) -> Column:
-        frame = _in_order().rowsBetween(1 - count - ending_back, -ending_back)
-        return F.avg(value).over(frame)
 
-    def price_gap(average: str, span: int) -> Column:
-        back = spans.signal - 1
-        return mean(F.col("_close"), span, back) - F.lag(average, back).over(_in_order())
+    def gap(average: str, source: str, span: int, rows_ago: int) -> Column:
+        seed_rows = f"ROWS BETWEEN {rows_ago + span - 1} PRECEDING AND {rows_ago} PRECEDING"
+        seed = f"avg({source}) OVER ({IN_ORDER} {seed_rows})"
+        return F.expr(f"{seed} - lag(_{average}, {rows_ago}) OVER ({IN_ORDER})").alias(average)
 
-    gaps = F.struct(
-        price_gap("_fast", spans.fast).alias("fast"),
-        price_gap("_slow", spans.slow).alias("slow"),
-        (mean(line, spans.signal) - F.col("_signal")).alias("signal"),
-    )
-    price_spans = {"_fast": spans.fast, "_slow": spans.slow}
-    return (
-        rows.withColumns({"_close": close, "_step": step, "_block": F.floor(step / block_length)})
-        .transform(_with_averages, F.col("_close"), price_spans, block_length)
-        .transform(_with_averages, line, {"_signal": spans.signal}, block_length)
-        .withColumn("_gaps", gaps)
+    return F.struct(
+        gap("fast", close, spans.fast, spans.signal - 1),
+        gap("slow", close, spans.slow, spans.signal - 1),
+        gap("signal", "_fast - _slow", spans.signal, 0),
     )
 
 
-def _run_gaps(spans: Spans) -> Column:
+def _gaps_of_run(spans: Spans) -> str:
     """The gaps of the row on which the current run of closes became long enough."""
-    at_warm_up = F.when(F.col("_run") == spans.warm_up, F.col("_gaps"))
-    return F.last(at_warm_up, ignorenulls=True).over(_so_far())
+    return f"last(CASE WHEN _run = {spans.warm_up} THEN _gaps END) IGNORE NULLS OVER ({SO_FAR})"
 
 
 def _seeded_line(spans: Spans) -> Column:
-    age = F.col("_run") - spans.slow
-    fast = F.col("_fast") + F.col("_gaps.fast") * F.pow(_decay(spans.fast), age)
-    slow = F.col("_slow") + F.col("_gaps.slow") * F.pow(_decay(spans.slow), age)
-    return fast - slow
+    age = f"_run - {spans.slow}"
+    fast = f"_fast + _gaps.fast * pow({_decay(spans.fast)}D, {age})"
+    slow = f"_slow + _gaps.slow * pow({_decay(spans.slow)}D, {age})"
+    return F.expr(f"({fast}) - ({slow})")
 
 
 def _seeded_signal(spans: Spans) -> Column:
-    age = F.col("_run") - spans.warm_up
-    keep = _decay(spans.signal)
-    seed_weight = F.pow(keep, age)
+    age, keep = f"(_run - {spans.warm_up})", _decay(spans.signal)
+    seed_weight = f"pow({keep}D, {age})"
 
-    def response(span: int) -> Column:
+    def response(span: int) -> str:
         """What a gap of 1 in a price average adds to the signal: through its seed, and since."""
         decay = _decay(span)
         in_seed = sum(decay**step for step in range(spans.signal)) / spans.signal
         if span == spans.signal:
-            series = age * seed_weight / keep
+            series = f"{age} * pow({keep}D, {age} - 1)"
         else:
-            series = (F.pow(decay, age) - seed_weight) / (decay - keep)
-        return in_seed * seed_weight + (1 - keep) * decay**spans.signal * series
-
-    corrected = (
-        F.col("_signal")
-        + F.col("_gaps.signal") * seed_weight
-        + F.col("_gaps.fast") * response(spans.fast)
-        - F.col("_gaps.slow") * response(spans.slow)
+            series = f"(pow({decay}D, {age}) - {seed_weight}) / {decay - keep}D"
+        return f"({in_seed}D * {seed_weight} + {(1 - keep) * decay**spans.signal}D * {series})"
+
+    return F.expr(
+        f"""CASE WHEN {age} >= 0 THEN _signal + _gaps.signal * {seed_weight}
+        + _gaps.fast * {response(spans.fast)} - _gaps.slow * {response(spans.slow)} END"""
     )
-    return F.when(age >= 0, corrected)
