@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +12,52 @@ from fairband.functions.dates import within
 from fairband.sources.bars import scan_actions, scan_bars, scan_bars_with_warm_up
 from fairband.sources.feeds import Feeds
 from fairband.technical.custom import RollingFactor, with_rolling_factors
-from fairband.technical.factors import Factor, with_factors
+from fairband.technical.factors import Factor, factors_from_windows, with_factors
 from fairband.technical.grid import session_grid
 
 Factors = Mapping[str, Factor | RollingFactor]
 
 ROW_KEY = ("ticker", "date", "session_no")
 
+# Up to this many calendar days, computing each row from its own window is cheaper than running
+# the factors through all the warm-up rows.
+SHORT_RANGE_DAYS = 21
+
+
+def warm_up_sessions(factors: Factors) -> int:
+    """Enough sessions for every factor, even if each rolling factor builds on all before it."""
+    built_in = [f.sessions for f in factors.values() if isinstance(f, Factor)]
+    rolling = [f.window_length - 1 for f in factors.values() if isinstance(f, RollingFactor)]
+    return max(built_in, default=1) + sum(rolling)
+
 
 def factor_table(
     feeds: Feeds, factors: Factors, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """One row per ticker and session from ``start`` through ``end``, one column per factor.
 
-    Only as much earlier history is processed as each factor needs, so the cost of a daily run does
+    Only as much earlier history is processed as the factors need, so the cost of a daily run does
     not grow with the years, and a value never depends on where the range starts.
     """
+    if start is None:
+        bars, first_row = scan_bars(feeds), None
+    else:
+        warm_up = warm_up_sessions(factors)
+        bars = scan_bars_with_warm_up(feeds, start, warm_up)
+        first_row = feeds.calendar.sessions_before(start, warm_up - 1)
+    grid = session_grid(bars, scan_actions(feeds), feeds.calendar, first_row, end)
+
     built_in = {name: f for name, f in factors.items() if isinstance(f, Factor)}
     rolling = {name: f for name, f in factors.items() if isinstance(f, RollingFactor)}
-    # Each rolling factor may build on any factor before it.
-    rolling_reach = sum(factor.window_length - 1 for factor in rolling.values())
-    longest = max((factor.sessions for factor in built_in.values()), default=1)
+    is_short = start is not None and end is not None and (end - start).days <= SHORT_RANGE_DAYS
+    if is_short and not rolling and all(factor.of_window for factor in built_in.values()):
+        rows = factors_from_windows(grid, built_in, start)
+    else:
+        rows = with_rolling_factors(with_factors(grid, built_in), rolling)
 
-    def first_row(sessions: int) -> date | None:
-        return start and feeds.calendar.sessions_before(start, sessions - 1 + rolling_reach)
+    values = [c for name in factors for c in _columns_of(name, factors[name])]
+    return rows.where(within(F.col("date"), start, None)).select(*ROW_KEY, *values)
 
-    if start is None:
-        bars = scan_bars(feeds)
-    else:
-        bars = scan_bars_with_warm_up(feeds, start, longest + rolling_reach)
-    rows = session_grid(bars, scan_actions(feeds), feeds.calendar, first_row(longest), end)
-
-    # With the longest windows first, each factor can drop the rows that no later one needs.
-    columns = {name: [name] for name in factors}
-    for name, factor in sorted(built_in.items(), key=lambda item: -item[1].sessions):
-        before = rows.where(within(F.col("date"), first_row(factor.sessions), None))
-        rows = with_factors(before, {name: factor})
-        columns[name] = [column for column in rows.columns if column not in before.columns] or [name]
-
-    rows = with_rolling_factors(rows, rolling).where(within(F.col("date"), start, None))
-    return rows.select(*ROW_KEY, *chain.from_iterable(columns.values()))
+
+def _columns_of(name: str, factor: Factor | RollingFactor) -> list[str]:
+    return factor.columns(name) if isinstance(factor, Factor) else [name]

@@ -1,43 +1,85 @@
-"""Technical factors as window expressions over the session grid.
+"""Technical factors over the session grid.
 
 A window length counts closes, not changes, and ends with the close before the row's session.
-Factors work on ``base_close``, and bring a result that is a price back to the row's own basis.
+
+Each factor has two forms with the same result. For a history, window functions run along a
+ticker's rows. A daily run wants only the last row, so it gathers that row's closes into an array
+and evaluates the definition once, instead of on a hundred warm-up rows as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fairband.functions.arrays import from_moments, total
 from fairband.functions.numbers import NOISE
 from fairband.operators.trailing import with_trailing_moments
 
 
 @dataclass(frozen=True)
 class Factor:
-    """A computation over the grid, and how many rows it looks at, its own included.
+    """A computation over a ticker's last ``sessions`` rows, its own included.
+
+    ``add_to(grid, name)`` adds it to every row; helper columns start with an underscore and are
+    dropped afterwards. The optional ``of_window(closes, volumes)`` computes one value from arrays,
+    which are adjusted, newest first, and null where a bar is missing.
 
-    ``add_to(grid, name)`` returns the grid with a column ``name``, or with several columns
-    ``<name>_<part>``. Helper columns start with an underscore and are dropped afterwards.
+    A factor with ``parts`` yields a struct, whose fields become columns ``<name>_<part>``.
     """
 
-    add_to: Callable[[DataFrame, str], DataFrame]
     sessions: int
+    add_to: Callable[[DataFrame, str], DataFrame]
+    of_window: Callable[[Column, Column], Column] | None = None
+    parts: tuple[str, ...] = ()
 
-    @classmethod
-    def of(cls, value: Column, sessions: int) -> Factor:
-        """A factor that is a single expression."""
-        return cls(lambda grid, name: grid.withColumn(name, value), sessions)
+    def columns(self, name: str) -> list[str]:
+        """The columns that the factor gives under ``name``."""
+        return [f"{name}_{part}" for part in self.parts] or [name]
 
 
 def with_factors(grid: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
-    """Add the named factors. All of them reuse the grid's partitioning by ticker."""
+    """Add the named factors to every row. All of them reuse the grid's partitioning by ticker."""
     for name, factor in factors.items():
         grid = factor.add_to(grid, name)
-    return grid.drop(*[name for name in grid.columns if name.startswith("_")])
+    return _flatten(grid.drop(*[name for name in grid.columns if name.startswith("_")]), factors)
+
+
+def factors_from_windows(grid: DataFrame, factors: Mapping[str, Factor], start: date) -> DataFrame:
+    """The named factors for the rows from ``start`` on, of a grid that is cut to their warm-up."""
+    row = F.struct("session_no", "date", "close", "volume", "price_scale", "share_scale")
+    newest_first = F.sort_array(F.collect_list(row), asc=False)
+    wanted = F.filter("rows", lambda row: row["date"] >= F.lit(start))
+
+    def window_of(value: str) -> Column:
+        return F.expr(f"transform(slice(rows, age + 1, size(rows)), past -> {value})")
+
+    windows = (
+        grid.groupBy("ticker")
+        .agg(newest_first.alias("rows"))
+        .select("ticker", "rows", F.posexplode(wanted).alias("age", "now"))
+        .select(
+            "ticker",
+            "now.date",
+            "now.session_no",
+            window_of("past.close * try_divide(now.price_scale, past.price_scale)").alias("closes"),
+            window_of("past.volume * try_divide(past.share_scale, now.share_scale)").alias("volumes"),
+        )
+    )
+    values = {name: f.of_window(F.col("closes"), F.col("volumes")) for name, f in factors.items()}
+    return _flatten(windows.withColumns(values).drop("closes", "volumes"), factors)
+
+
+def _flatten(rows: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
+    for name, factor in factors.items():
+        if factor.parts:
+            fields = [F.col(name)[part] for part in factor.parts]
+            rows = rows.withColumns(dict(zip(factor.columns(name), fields))).drop(name)
+    return rows
 
 
 def by_session() -> WindowSpec:
@@ -51,26 +93,49 @@ def last_sessions(count: int) -> WindowSpec:
 
 
 def as_price(base_value: Column) -> Column:
-    """Bring a value from the basis of ``base_close`` to that of the row's date."""
+    """Bring a value from the basis of the grid's ``base_close`` to that of the row's date."""
     return base_value * F.col("price_scale")
 
 
 def latest_close() -> Factor:
     """The close of the session before; a missing one is not filled in."""
-    return Factor.of(F.col("close"), 1)
+    return Factor(
+        sessions=1,
+        add_to=lambda grid, name: grid.withColumn(name, F.col("close")),
+        of_window=lambda closes, _volumes: F.get(closes, 0),
+    )
+
+
+def _growth(last: Column, first: Column) -> Column:
+    return F.try_divide(last, first) - 1
 
 
 def returns(window_length: int = 2) -> Factor:
     """The change from the window's first close to its last, as a fraction."""
-    first = F.lag("base_close", window_length - 1).over(by_session())
-    return Factor.of(F.try_divide("base_close", first) - 1, window_length)
+
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        first = F.lag("base_close", window_length - 1).over(by_session())
+        return grid.withColumn(name, _growth(F.col("base_close"), first))
+
+    def of_window(closes: Column, _volumes: Column) -> Column:
+        return _growth(F.get(closes, 0), F.get(closes, window_length - 1))
+
+    return Factor(window_length, add_to, of_window)
 
 
 def average_dollar_volume(window_length: int = 5) -> Factor:
     """The mean of close times volume; a session without a bar or a volume counts as zero."""
-    traded = F.sum(F.expr("base_close * volume * share_scale")).over(last_sessions(window_length))
-    total = F.try_divide(as_price(F.coalesce(traded, F.lit(0.0))), "share_scale")
-    return Factor.of(total / window_length, window_length)
+
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        traded = F.expr("coalesce(base_close * volume * share_scale, 0)")
+        in_window = as_price(F.sum(traded).over(last_sessions(window_length)))
+        return grid.withColumn(name, F.try_divide(in_window, "share_scale") / window_length)
+
+    def of_window(closes: Column, volumes: Column) -> Column:
+        recent = (F.slice(values, 1, window_length) for values in (closes, volumes))
+        return total(F.zip_with(*recent, lambda close, volume: close * volume)) / window_length
+
+    return Factor(window_length, add_to, of_window)
 
 
 def rsi(window_length: int = 14) -> Factor:
@@ -78,50 +143,75 @@ def rsi(window_length: int = 14) -> Factor:
 
     It is null if the price did not move.
     """
+    change_count = window_length - 1
+
+    def rise(change: Column) -> Column:
+        return F.greatest(change, F.lit(0.0))
+
+    def index(rises: Column, movement: Column) -> Column:
+        return F.when(movement >= NOISE, 100 * F.try_divide(rises, movement))
 
     def add_to(grid: DataFrame, name: str) -> DataFrame:
         change = F.col("base_close") - F.lag("base_close").over(by_session())
-        changes = last_sessions(window_length - 1)
         sums = {
-            "_rises": F.sum(F.greatest(change, F.lit(0.0))).over(changes),
-            "_movement": F.sum(F.abs(change)).over(changes),
+            "_rises": as_price(F.sum(rise(F.col("_change"))).over(last_sessions(change_count))),
+            "_movement": as_price(F.sum(F.abs("_change")).over(last_sessions(change_count))),
         }
-        has_moved = as_price(F.col("_movement")) >= NOISE
-        index = F.when(has_moved, 100 * F.try_divide("_rises", "_movement"))
-        return grid.withColumns(sums).withColumn(name, index)
+        summed = grid.withColumn("_change", change).withColumns(sums)
+        return summed.withColumn(name, index(F.col("_rises"), F.col("_movement")))
 
-    return Factor(add_to, window_length)
+    def of_window(closes: Column, _volumes: Column) -> Column:
+        later, earlier = F.slice(closes, 1, change_count), F.slice(closes, 2, change_count)
+        changes = F.zip_with(later, earlier, lambda close, before: close - before)
+        return index(total(F.transform(changes, rise)), total(F.transform(changes, F.abs)))
+
+    return Factor(window_length, add_to, of_window)
 
 
 def bollinger_bands(window_length: int = 14, k: float = 1.8) -> Factor:
     """The mean close, and ``k`` population deviations below and above it; gaps are skipped."""
+    offsets = {"lower": -k, "middle": 0.0, "upper": k}
+
+    def bands(mean: Column, deviation: Column) -> Column:
+        return F.struct(*[(mean + by * deviation).alias(part) for part, by in offsets.items()])
 
     def add_to(grid: DataFrame, name: str) -> DataFrame:
-        window = last_sessions(window_length)
         moments = {
-            "_middle": as_price(F.avg("base_close").over(window)),
-            "_reach": k * as_price(F.stddev_pop("base_close").over(window)),
+            "_mean": as_price(F.avg("base_close").over(last_sessions(window_length))),
+            "_deviation": as_price(F.stddev_pop("base_close").over(last_sessions(window_length))),
         }
-        middle, reach = F.col("_middle"), F.col("_reach")
-        bands = {"lower": middle - reach, "middle": middle, "upper": middle + reach}
-        return grid.withColumns(moments).withColumns(
-            {f"{name}_{part}": band for part, band in bands.items()}
+        return grid.withColumns(moments).withColumn(name, bands(*map(F.col, moments)))
+
+    def of_window(closes: Column, _volumes: Column) -> Column:
+        return from_moments(
+            F.slice(closes, 1, window_length),
+            lambda m: bands(m["mean"], F.sqrt(F.try_divide(m["squares"], m["n"]))),
         )
 
-    return Factor(add_to, window_length)
+    return Factor(window_length, add_to, of_window, parts=tuple(offsets))
 
 
-def z_score(factor: Factor, window_length: int) -> Factor:
-    """How many sample deviations a factor stands above its own recent mean; gaps are skipped."""
+def mean_reversion(return_length: int = 10, window_length: int = 120) -> Factor:
+    """How many sample deviations the latest return stands above the mean of the recent ones.
 
-    def add_to(grid: DataFrame, name: str) -> DataFrame:
-        rows = with_trailing_moments(factor.add_to(grid, name), name, window_length)
-        score = F.try_divide(F.col(name) - F.col("_mean"), "_deviation")
-        return rows.withColumn(name, F.when(F.col("_deviation") >= NOISE, score))
+    A high score marks a run-up that may reverse. Missing returns are skipped.
+    """
 
-    return Factor(add_to, factor.sessions + window_length - 1)
+    def score(excess: Column, deviation: Column) -> Column:
+        return F.when(deviation >= NOISE, F.try_divide(excess, deviation))
 
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        rows = returns(return_length).add_to(grid, "_return")
+        return with_trailing_moments(rows, "_return", window_length).withColumn(
+            name, score(F.col("_return") - F.col("_mean"), F.col("_deviation"))
+        )
 
-def mean_reversion(return_length: int = 10, window_length: int = 120) -> Factor:
-    """How unusual the latest return is. A high score marks a run-up that may reverse."""
-    return z_score(returns(return_length), window_length)
+    def of_window(closes: Column, volumes: Column) -> Column:
+        last, first = (F.slice(closes, age, window_length) for age in (1, return_length))
+        latest = returns(return_length).of_window(closes, volumes)
+        return from_moments(
+            F.zip_with(last, first, _growth),
+            lambda m: score(latest - m["mean"], F.sqrt(F.try_divide(m["squares"], m["n"] - 1))),
+        )
+
+    return Factor(return_length + window_length - 1, add_to, of_window)

@@ -1,10 +1,12 @@
 """Moving average convergence/divergence (MACD), in a truncated and a recursive form.
 
-The recursive form looks like a loop: start each average from a plain mean, then update it close by
-close. Restarting that loop in every window would cost a window's length per row. But two runs of
-the same recursion differ only by their starting gap, which shrinks by a fixed factor each step. So
-each average is run once per ticker from zero, and a seed becomes a correction in closed form. All
-of it is running sums and lags, a constant amount of work per row.
+The recursive form is a loop: start each average from a plain mean, then update it close by close.
+For a single session, that loop simply runs over the window's array.
+
+Over a whole history it would cost a window's length per row. But two runs of the same recursion
+differ only by their starting gap, which shrinks by a fixed factor each step. So each average is run
+once per ticker from zero, and a seed becomes a correction in closed form. All of that is running
+sums and lags, a constant amount of work per row.
 """
 
 from __future__ import annotations
@@ -59,11 +61,20 @@ def macd_signal(spans: Spans = Spans()) -> Factor:
         return weights / weights.sum()
 
     line = np.pad(truncated(spans.fast), (0, spans.slow - spans.fast)) - truncated(spans.slow)
-    terms = [
-        f"{weight}D * lag(base_close, {age}) OVER (PARTITION BY ticker ORDER BY session_no)"
-        for age, weight in enumerate(np.convolve(line, truncated(spans.signal)))
-    ]
-    return Factor.of(as_price(F.expr(" + ".join(terms))), spans.warm_up)
+    weights = np.convolve(line, truncated(spans.signal))
+
+    def add_to(grid: DataFrame, name: str) -> DataFrame:
+        terms = [
+            f"{weight}D * lag(base_close, {age}) OVER (PARTITION BY ticker ORDER BY session_no)"
+            for age, weight in enumerate(weights)
+        ]
+        return grid.withColumn(name, as_price(F.expr(" + ".join(terms))))
+
+    def of_window(closes: Column, _volumes: Column) -> Column:
+        terms = F.transform(F.lit(weights), lambda weight, age: weight * F.get(closes, age))
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+    return Factor(spans.warm_up, add_to, of_window)
 
 
 def macd_signal_seeded(window_length: int = 120, spans: Spans = Spans()) -> Factor:
@@ -95,7 +106,13 @@ def macd_signal_seeded(window_length: int = 120, spans: Spans = Spans()) -> Fact
             .withColumn(name, as_price(_seeded_signal(spans)))
         )
 
-    return Factor(add_to, window_length)
+    def of_window(closes: Column, _volumes: Column) -> Column:
+        present = F.array_compact(F.slice(closes, 1, window_length))
+        is_unbroken = F.forall(F.slice(closes, 1, F.size(present)), F.isnotnull)
+        is_usable = is_unbroken & (F.size(present) >= spans.warm_up)
+        return F.when(is_usable, _last_signal(F.reverse(present), spans))
+
+    return Factor(window_length, add_to, of_window)
 
 
 def macd_history(bars: DataFrame, spans: Spans = Spans()) -> DataFrame:
@@ -120,6 +137,27 @@ def _decay(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
+def _last_signal(oldest_first: Column, spans: Spans) -> Column:
+    """Run the recursion through an array of closes."""
+
+    def advance(average: Column, value: Column, count: Column, span: int) -> Column:
+        """Until it has seen ``span`` values an average is their plain mean, which seeds it."""
+        weight = F.when(count > span, 1 - _decay(span)).when(count > 0, 1 / count).otherwise(0.0)
+        return average + weight * (value - average)
+
+    def update(state: Column, close: Column) -> Column:
+        count = state["count"] + 1
+        fast = advance(state["fast"], close, count - (spans.slow - spans.fast), spans.fast)
+        slow = advance(state["slow"], close, count, spans.slow)
+        signal = advance(state["signal"], fast - slow, count - (spans.slow - 1), spans.signal)
+        return F.struct(
+            count.alias("count"), fast.alias("fast"), slow.alias("slow"), signal.alias("signal")
+        )
+
+    nothing = F.expr("struct(0 AS count, 0D AS fast, 0D AS slow, 0D AS signal)")
+    return F.aggregate(oldest_first, nothing, update)["signal"]
+
+
 def _block_length(spans: Spans) -> int:
     """A number of steps after which even the slowest average has forgotten a close."""
     rates = [-math.log(_decay(span)) for span in (spans.fast, spans.slow, spans.signal)]
