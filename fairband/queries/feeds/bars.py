@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairband.plans.loads import load_bars
+from fairband.queries import RUN_DATE
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources import bars
 from fairband.sources.feeds import Feeds
 from fairband.technical import quality
+from fairband.technical.factor_table import warm_up_sessions
+from fairband.technical.signals import report_factors
 
 
 def load_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +23,19 @@ def load_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bars.read()
 
 
+def scan_bars(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The clean bars behind the two-week technical report, warm-up included."""
+    feeds = Feeds(spark, data_dir)
+    start, _ = feeds.calendar.report_range(run_date)
+    first_bar = feeds.calendar.sessions_before(start, warm_up_sessions(report_factors()))
+    return bars.scan_bars(feeds, first_bar, run_date)
+
+
+def scan_price_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The five years of clean closes behind the P/E range."""
+    return bars.scan_price_history(Feeds(spark, data_dir), run_date)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sessions without a usable bar, which blank out a ticker's indicators."""
     feeds = Feeds(spark, data_dir)

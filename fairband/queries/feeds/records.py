@@ -8,6 +8,7 @@ from fairband.plans.loads import load_broker, load_quotes
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources import broker, watchlists
 from fairband.sources.feeds import Feeds
+from fairband.sources.quotes import quote_info
 
 
 def scan_quote_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,13 @@ def watchlist_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_tickers(Feeds(spark, data_dir).read("watchlists"))
 
 
+def restrict_to_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes of the tickers that some watchlist names, which are the ones that get valued."""
+    feeds = Feeds(spark, data_dir)
+    quotes = quote_info(feeds.read("quote_payloads"))
+    return watchlists.restrict_to_watchlists(quotes, feeds.read("watchlists"))
+
+
 def scan_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's cash and holdings as numbers; unreadable values are recorded and null."""
     accounts, positions = load_broker(Feeds(spark, data_dir), Warehouse(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairband.queries import RUN_DATE
-from fairband.queries.valuation.snapshots import latest_snapshot
+from fairband.queries.valuation.snapshots import assemble_snapshot
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
 from fairband.streaming import bars, pages, quotes
@@ -48,8 +48,8 @@ def stream_price_band_position(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Every ticker's newest price against the band that was estimated up to the run date."""
-    warehouse, bands = Warehouse(spark), latest_snapshot(spark, data_dir, run_date)
-    catch_up(bars.band_positions(Feeds(spark, data_dir), warehouse, bands))
+    warehouse, snapshots = Warehouse(spark), assemble_snapshot(spark, data_dir, through=run_date)
+    catch_up(bars.band_positions(Feeds(spark, data_dir), warehouse, snapshots))
     return warehouse.live_positions.read()
 
 

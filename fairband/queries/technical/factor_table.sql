@@ -1,6 +1,3 @@
 -- The report's factors over the two weeks that end with the next session.
--- uses: all_factors, next_session
-SELECT * FROM all_factors
-WHERE date <= (FROM next_session)
-  AND date >= (SELECT coalesce(max(session_date) FILTER (session_date <= (FROM next_session) - 14),
-                               min(session_date)) FROM trading_sessions)
+-- uses: all_factors, report_sessions
+SELECT * FROM all_factors SEMI JOIN report_sessions ON date BETWEEN first_session AND last_session

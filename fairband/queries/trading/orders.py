@@ -10,10 +10,14 @@ from fairband.plans import orders as jobs
 from fairband.plans.nightly import run_watchlist_chain
 from fairband.plans.signals import store_signals
 from fairband.queries import RUN_DATE
+from fairband.queries.technical.signals import watchlist_signals
 from fairband.sinks.warehouse import Warehouse
+from fairband.sources.broker import scan_accounts, scan_positions
 from fairband.sources.feeds import Feeds
 from fairband.trading import orders
 
+CANDIDATE_COLUMNS = ("list_id", "ticker", "date", "rsi", "rsi_rank")
+
 
 def daily_orders(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """At most five sells and five buys for every account, from the stored market-wide signals."""
@@ -37,3 +41,24 @@ def replace_open_orders(spark: SparkSession, data_dir: str, run_date: date = RUN
     session = store_signals(feeds, warehouse, run_date)
     jobs.replace_open_orders(feeds, warehouse, session)
     return warehouse.order_actions.read_partitions([session]).drop("date")
+
+
+def buy_candidates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each watchlist's five most oversold tickers, before the RSI threshold is applied."""
+    ranked = watchlist_signals(spark, data_dir, run_date)
+    return orders.buy_candidates(ranked, ["list_id"]).select(*CANDIDATE_COLUMNS)
+
+
+def sell_candidates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each watchlist's five last tickers by RSI, before the threshold and the holdings count."""
+    ranked = watchlist_signals(spark, data_dir, run_date)
+    return orders.sell_candidates(ranked, ["list_id"]).select(*CANDIDATE_COLUMNS)
+
+
+def held_candidates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The holdings that their account's list marks as overbought, whatever they have gained."""
+    feeds, ranked = Feeds(spark, data_dir), watchlist_signals(spark, data_dir, run_date)
+    offers = orders.watchlist_offers(ranked, scan_accounts(feeds), orders.OrderRules())
+    return orders.held_candidates(offers, scan_positions(feeds)).select(
+        "account_id", "symbol", "qty", "unrealized_plpc", "limit_price"
+    )

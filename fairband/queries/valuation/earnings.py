@@ -10,9 +10,27 @@ from fairband.plans.snapshots import scan_ttm_eps
 from fairband.queries import RUN_DATE
 from fairband.sources import bars
 from fairband.sources.feeds import Feeds
+from fairband.sources.statements import NET_INCOME, LineItem, statement_item
 from fairband.valuation import earnings
 
 
+def scan_statement_item(
+    spark: SparkSession, data_dir: str, item: LineItem = NET_INCOME
+) -> DataFrame:
+    """The newest amount of one line item, by default net income, per ticker and quarter."""
+    return statement_item(Feeds(spark, data_dir).read("quarterly_statements"), item)
+
+
+def align_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net income beside shares issued, for the quarters that both statements cover."""
+    return earnings.align_statements(Feeds(spark, data_dir).read("quarterly_statements"))
+
+
+def quarterly_eps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarter's earnings per share; null marks a quarter that voids trailing sums."""
+    return earnings.quarterly_eps(Feeds(spark, data_dir).read("quarterly_statements"))
+
+
 def statement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quarters each ticker's two statements share, and whether that makes a year."""
     return earnings.statement_coverage(Feeds(spark, data_dir).read("quarterly_statements"))
@@ -23,6 +41,12 @@ def ttm_eps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_ttm_eps(Feeds(spark, data_dir))
 
 
+def asof_ttm_eps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close with the trailing earnings in force, including days with a loss or with none."""
+    feeds = Feeds(spark, data_dir)
+    return earnings.asof_ttm_eps(bars.scan_bars(feeds), scan_ttm_eps(feeds))
+
+
 def daily_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close over the latest trailing earnings, on the days when those are a profit."""
     feeds = Feeds(spark, data_dir)

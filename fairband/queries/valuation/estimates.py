@@ -28,6 +28,22 @@ def _rated_quotes(feeds: Feeds) -> DataFrame:
     return fx.with_fx_rate(quotes, fx.scan_fx_closes(feeds), feeds.calendar).drop("rate_source")
 
 
+def scan_earnings_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest low, high and average estimate per ticker, day and period, as reported."""
+    return estimates.current_estimates(Feeds(spark, data_dir).read("earnings_estimates"))
+
+
+def pivot_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's estimates side by side in the reporting currency, with or without a quote."""
+    return estimates.pivot_estimates(Feeds(spark, data_dir).read("earnings_estimates"))
+
+
+def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimates of every period in dollars, one row each."""
+    rated_quotes = _rated_quotes(Feeds(spark, data_dir))
+    return estimates.normalize_currency(scan_earnings_estimates(spark, data_dir), rated_quotes)
+
+
 def analyst_estimates_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote day's estimates in dollars, four periods by three statistics side by side."""
     feeds = Feeds(spark, data_dir)
@@ -37,14 +53,10 @@ def analyst_estimates_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in the analysts' average estimate from one quote day to the next."""
-    deliveries = Feeds(spark, data_dir).read("earnings_estimates")
-    return estimates.estimate_revisions(estimates.current_estimates(deliveries))
+    return estimates.estimate_revisions(scan_earnings_estimates(spark, data_dir))
 
 
 def earnings_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported EPS against the last estimate, to judge the estimates behind the price bands."""
-    feeds = Feeds(spark, data_dir)
-    return estimates.earnings_surprises(
-        quarterly_eps(feeds.read("quarterly_statements")),
-        estimates.current_estimates(feeds.read("earnings_estimates")),
-    )
+    eps = quarterly_eps(Feeds(spark, data_dir).read("quarterly_statements"))
+    return estimates.earnings_surprises(eps, scan_earnings_estimates(spark, data_dir))

@@ -28,6 +28,13 @@ def ingest_forward_pe_one_ticker(
     return history.select("ticker", "date", "forward_pe", F.col("from_page").alias("refreshed"))
 
 
+def append_forward_pe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the watched pages' values to a working copy of the log, and return it uncompacted."""
+    warehouse = Warehouse(spark)
+    jobs.append_forward_pe(Feeds(spark, data_dir), warehouse)
+    return warehouse.forward_pe_log.read()
+
+
 def compact_forward_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest finite insert of every ticker and quarter in the log, and return it."""
     warehouse = Warehouse(spark)

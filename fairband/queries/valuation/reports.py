@@ -16,7 +16,7 @@ from fairband.sources.feeds import Feeds
 from fairband.sources.quotes import quote_info
 from fairband.sources.watchlists import watchlist_tickers
 from fairband.valuation import report
-from fairband.valuation.forward_pe import logged_history
+from fairband.valuation.forward_pe import QUARTILES, logged_history
 from fairband.valuation.snapshot import with_forward_price_band
 
 
@@ -49,6 +49,11 @@ def price_report_documents(
     return warehouse.watchlist_price_outbox.read_partitions([run_date]).drop("date")
 
 
+def complete_estimates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The unrounded inputs of the price report: profitable tickers with every measure."""
+    return report.complete_estimates(latest_snapshot(spark, data_dir, run_date))
+
+
 def report_exclusions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Why each watched ticker that the price report lacks is missing from it."""
     watched = watchlist_tickers(Feeds(spark, data_dir).read("watchlists"))
@@ -60,6 +65,20 @@ def _banded_quotes(feeds: Feeds) -> DataFrame:
     return with_forward_price_band(quote_info(feeds.read("quote_payloads")), history)
 
 
+def forward_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote's expected earnings, priced at the quartiles of the forward P/E up to its day."""
+    banded = _banded_quotes(Feeds(spark, data_dir))
+    return banded.select("ticker", "date", "forward_eps", *QUARTILES, *report.BAND_ENDS)
+
+
+def peg_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote's expected EPS growth and forward PEG, beside the vendor's trailing PEG."""
+    quotes = quote_info(Feeds(spark, data_dir).read("quote_payloads"))
+    return report.with_peg_ratio(quotes).select(
+        "ticker", "date", "eps_growth", "peg_ratio", "trailing_peg_ratio"
+    )
+
+
 def price_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close against the band in force that day, with the crossings marked."""
     feeds = Feeds(spark, data_dir)

@@ -79,9 +79,12 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace, whole, each partition that ``rows`` fall in. No rows change nothing."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace, whole, each partition that ``rows`` fall in. No rows change nothing.
+
+        Rows that are already ``clustered`` by the partition columns are not shuffled again.
+        """
+        writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
 
     def overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
@@ -172,10 +175,10 @@ class Table:
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders]).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         """Gather each partition's rows into few files; ``rebalance`` splits the large ones."""
         rows = conform(rows, self.schema)
-        if self.partition_by:
+        if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         ordered = rows.sortWithinPartitions(*self.partition_by, *self._sort_key)
         return ordered.write.partitionBy(*self.partition_by)

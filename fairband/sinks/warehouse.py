@@ -144,7 +144,7 @@ class Warehouse:
     def _declare_live(self) -> None:
         estimate_key = (*TICKER_DAY, "period_code")
         self.live_bars = self._table(
-            "live/bars", f"{BAR}, ingest_seq bigint, reason string, yyyymm int", TICKER_DAY, BY_MONTH
+            "live/bars", f"{BAR}, ingest_seq bigint, usable boolean, yyyymm int", TICKER_DAY, BY_MONTH
         )
         self.live_rejected_bars = self._table(
             "live/rejected_bars", self.rejected_bars.columns, DELIVERY

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairband.functions.numbers import finite_or_null
 from fairband.functions.valuation import resolve_currency
 from fairband.operators.versions import newest
 from fairband.runtime import on_all_cores
@@ -55,8 +54,8 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
 
 
 def _number(value: Column) -> Column:
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, finite_or_null(value.try_cast("double")))
+    """Written back as JSON, only a finite number reads as one; strings and infinity are quoted."""
+    return F.to_json(value).try_cast("double")
 
 
 def _text(value: Column) -> Column:

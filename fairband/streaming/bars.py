@@ -20,7 +20,7 @@ from fairband.sources.feeds import Feeds
 from fairband.streaming.runner import checkpointed_writer
 from fairband.technical.factors import bollinger_bands, rsi, with_factors
 from fairband.technical.grid import session_grid
-from fairband.valuation.report import BAND_ENDS
+from fairband.valuation.report import BAND_ENDS, latest_snapshot
 
 INDICATOR_SESSIONS = 14
 # One bar more than the window, for a last bar that no session of the calendar follows.
@@ -29,7 +29,7 @@ TAIL_BARS = INDICATOR_SESSIONS + 1
 
 def stored_bars(warehouse: Warehouse) -> DataFrame:
     """The usable bars of the live store."""
-    return warehouse.live_bars.read().where(F.col("reason").isNull()).drop("reason")
+    return warehouse.live_bars.read().where("usable").drop("usable")
 
 
 def upsert_bars(feeds: Feeds, warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def upsert_bars(feeds: Feeds, warehouse: Warehouse, deliveries: DataFrame) -> Da
     """
     judged = materialize(bars.with_rejection_reason(bars.typed_bars(deliveries), feeds.calendar))
     warehouse.live_rejected_bars.append_new(judged.dropna(subset="reason").distinct())
-    warehouse.live_bars.upsert(judged)
+    warehouse.live_bars.upsert(judged.withColumn("usable", F.col("reason").isNull()))
     return judged
 
 
@@ -96,12 +96,16 @@ def _next_session_indicators(feeds: Feeds, tail: DataFrame) -> DataFrame:
     return top_rows(with_factors(grid, factors), ["ticker"], [F.desc("session_no")], 1)
 
 
-def band_positions(feeds: Feeds, warehouse: Warehouse, latest: DataFrame) -> DataStreamWriter:
-    """Keep each ticker's newest price and its position against the band in ``latest``.
+def band_positions(
+    feeds: Feeds, warehouse: Warehouse, snapshots: DataFrame | None = None
+) -> DataStreamWriter:
+    """Keep each ticker's newest price and its position against its latest band.
 
-    The stream's state is one price per ticker. Unusable bars are ignored and withdraw nothing.
+    The bands are fixed when the job starts, from ``snapshots`` or else from the stored ones. The
+    stream's state is one price per ticker. Unusable bars are ignored and withdraw nothing.
     """
-    bands = materialize(latest.select("ticker", *BAND_ENDS).dropna())
+    snapshots = warehouse.snapshots.read() if snapshots is None else snapshots
+    bands = materialize(latest_snapshot(snapshots).select("ticker", *BAND_ENDS).dropna())
     position = price_position(*[snap(F.col(name)) for name in ("current_price", *BAND_ENDS)])
     usable = bars.usable_bars(bars.typed_bars(feeds.stream("daily_bars")), feeds.calendar)
     prices = (

@@ -85,16 +85,16 @@ def trade_ideas(signals: DataFrame, by: Sequence[str], rules: OrderRules) -> Dat
 
 
 def held_candidates(offers: DataFrame, positions: DataFrame) -> DataFrame:
-    """Keep the offers that concern a holding, and add its quantity and gain.
+    """Keep the offers to sell that concern a holding, and add its quantity and gain.
 
     Account and symbol together are unique, so a stock that everyone holds causes no skew.
     """
-    return offers.join(positions, ["account_id", "symbol"])
+    return offers.where(F.col("side") == SELL).join(positions, ["account_id", "symbol"])
 
 
 def sell_orders(offers: DataFrame, positions: DataFrame, rules: OrderRules) -> DataFrame:
     """Sell a whole holding once it has gained enough."""
-    held = held_candidates(offers.where(F.col("side") == SELL), positions)
+    held = held_candidates(offers, positions)
     return held.where(F.col("unrealized_plpc") >= rules.min_gain).drop("unrealized_plpc")
 
 
@@ -129,21 +129,26 @@ def market_orders(
     There are at most ``2 * rules.candidates`` ideas, which reach the accounts as one scalar value.
     """
     ideas = trade_ideas(signals, ["date"], rules).agg(F.collect_list("idea")).scalar()
+    offers = accounts.withColumn("ideas", ideas).select("account_id", "cash", F.inline("ideas"))
     concerned = positions.where(F.array_contains(ideas["symbol"], F.col("symbol")))
-    return _orders(accounts.withColumn("ideas", ideas), concerned, rules)
+    return _orders(offers, concerned, rules)
+
+
+def watchlist_offers(signals: DataFrame, accounts: DataFrame, rules: OrderRules) -> DataFrame:
+    """Put each list's few trade ideas before every account that follows the list."""
+    per_list = trade_ideas(signals, ["list_id"], rules).groupBy("list_id")
+    ideas = per_list.agg(F.collect_list("idea").alias("ideas"))
+    return lookup(accounts, ideas, ["list_id"]).select("account_id", "cash", F.inline("ideas"))
 
 
 def watchlist_orders(
     signals: DataFrame, accounts: DataFrame, positions: DataFrame, rules: OrderRules = OrderRules()
 ) -> DataFrame:
     """The orders of accounts that each trade one session's ranking of the list they follow."""
-    per_list = trade_ideas(signals, ["list_id"], rules).groupBy("list_id")
-    ideas = per_list.agg(F.collect_list("idea").alias("ideas"))
-    return _orders(lookup(accounts, ideas, ["list_id"]), positions, rules)
+    return _orders(watchlist_offers(signals, accounts, rules), positions, rules)
 
 
-def _orders(accounts_with_ideas: DataFrame, positions: DataFrame, rules: OrderRules) -> DataFrame:
-    offers = accounts_with_ideas.select("account_id", "cash", F.inline("ideas"))
+def _orders(offers: DataFrame, positions: DataFrame, rules: OrderRules) -> DataFrame:
     batch = order_batch(sell_orders(offers, positions, rules), buy_orders(offers, rules))
     return order_ticket(batch)
 

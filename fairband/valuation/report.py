@@ -75,6 +75,12 @@ def report_exclusions(latest: DataFrame, watchlist_tickers: DataFrame) -> DataFr
     )
 
 
+def with_peg_ratio(rows: DataFrame) -> DataFrame:
+    """Add the expected ``eps_growth`` and the forward ``peg_ratio`` that follows from it."""
+    growing = rows.withColumn("eps_growth", eps_growth(F.col("forward_eps"), F.col("trailing_eps")))
+    return growing.withColumn("peg_ratio", peg_ratio(F.col("forward_pe"), F.col("eps_growth")))
+
+
 def one_year_price_band() -> list[Column]:
     """Next year's band. It is the more cautious one: it ends at the median, not the upper quartile."""
     low, high = ONE_YEAR_BAND_ENDS
@@ -87,9 +93,8 @@ def one_year_price_band() -> list[Column]:
 
 def price_report(latest: DataFrame, current_prices: DataFrame) -> DataFrame:
     """The rounded report rows. A position is judged before rounding, and is null without a price."""
-    growth = eps_growth(F.col("forward_eps"), F.col("trailing_eps"))
     position = price_position(F.col("current_price"), F.col(BAND_LOW), F.col(BAND_HIGH))
-    priced = complete_estimates(latest).join(current_prices, "ticker", "left")
+    priced = with_peg_ratio(complete_estimates(latest)).join(current_prices, "ticker", "left")
     return round_report(
         priced.select(
             "ticker",
@@ -97,7 +102,7 @@ def price_report(latest: DataFrame, current_prices: DataFrame) -> DataFrame:
             position.alias("position"),
             *BAND_ENDS,
             *one_year_price_band(),
-            peg_ratio(F.col("forward_pe"), growth).alias("peg_ratio"),
+            "peg_ratio",
             "latest_date",
         )
     )
