@@ -38,7 +38,8 @@ def style_clusters(profiles: DataFrame, clusters: int = 4, restarts: int = 3) ->
     """Assign each ticker a ``cluster`` by k-means, keeping the best of several seeded starts."""
     assembler = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="features")
     points = assembler.transform(style_features(profiles))
-    if points.isEmpty():
+    off_centre = F.greatest(*map(F.abs, STYLE_FEATURES)) > 0
+    if points.where(off_centre).isEmpty():
         return points.select("ticker", *STYLE_FEATURES, F.lit(0).alias("cluster"))
 
     # One seeding step per cluster finds that many distinct centres even among very few points.

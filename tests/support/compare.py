@@ -7,11 +7,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fairband.queries.definitions import sql_definitions
 from fairband.sources.feeds import SCHEMAS
+from tests.support.landing import NEXT_SESSION
 
 TOLERANCE = 1e-9
 
@@ -36,6 +38,14 @@ def expected(name: str, data_dir: str) -> pa.Table:
         return database.sql(definitions()[name]).to_arrow_table()
 
 
+def recent_returns(data_dir: str) -> pd.DataFrame:
+    """The last 60 daily returns, one column per ticker that has them all and moved."""
+    returns = expected("returns_history", data_dir).to_pandas()
+    table = returns.pivot(index="date", columns="ticker", values="daily_return")
+    complete = table.loc[:NEXT_SESSION].tail(60).dropna(axis="columns")
+    return complete.loc[:, complete.std() >= 1e-9]
+
+
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Same columns, types, nulls and rows in any order; doubles may differ by rounding noise."""
     actual, wanted = (_ordered(rows) for rows in (actual, wanted))
