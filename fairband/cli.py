@@ -59,7 +59,7 @@ def _instant(text: str) -> datetime:
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 INSTANT = {"type": _instant, "required": True, "metavar": "TIME"}
 
-# Each option fills the job parameter of the same name.
+# Apart from the common ones, each option fills the job parameter of the same name.
 OPTIONS = {
     "--run-date": {**DAY, "required": True, "help": "the day on whose evening the job runs"},
     "--session": {**DAY, "required": True, "help": "the session whose stored signals to trade"},
@@ -71,7 +71,10 @@ OPTIONS = {
     "--fetched-since": {**INSTANT, "help": "merge the bars that arrived from this time on"},
     "stream": {"choices": sorted(STREAMS)},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--price-store": {"action": "store_true", "help": "take bars from what load-bars has stored"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
 }
+COMMON_OPTIONS = ("--price-store", "--conf")
 
 COMMANDS: dict[str, tuple[Callable[..., object], Sequence[str]]] = {
     "create-tables": (create_tables, ["--database"]),
@@ -104,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--feeds", required=job is not create_tables, help="input folder")
         command.add_argument("--warehouse", required=True, help="output folder")
-        for option in options:
+        for option in [*options, *COMMON_OPTIONS]:
             command.add_argument(option, **OPTIONS[option])
         command.set_defaults(job=job)
     return parser
@@ -116,6 +119,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fairband").setLevel(logging.INFO)
 
-    job = options.pop("job")
-    spark = spark or build_session(f"fairband {job.__name__}")
-    job(Feeds(spark, options.pop("feeds")), Warehouse(spark, options.pop("warehouse")), **options)
+    job, settings = options.pop("job"), dict(pair.split("=", 1) for pair in options.pop("conf"))
+    spark = spark or build_session(f"fairband {job.__name__}", settings)
+    warehouse = Warehouse(spark, options.pop("warehouse"))
+    price_store = loads.price_store(warehouse) if options.pop("price_store") else None
+    job(Feeds(spark, options.pop("feeds"), price_store=price_store), warehouse, **options)

@@ -81,7 +81,7 @@ class Search:
 def correlated_pairs(
     profiles: DataFrame, threshold: float = THRESHOLD, miss_chance: float = 0.005
 ) -> DataFrame:
-    """Nearly all pairs whose ``returns`` correlate at ``threshold`` or more, each exactly scored."""
+    """Nearly all pairs whose ``returns`` correlate at ``threshold`` or more, exactly scored."""
     profiles = materialize(profiles.select("ticker", "returns"))
     return linked_pairs(profiles, Search.hashed(profiles.count(), threshold, miss_chance))
 

@@ -36,7 +36,7 @@ def direction_samples(feeds: Feeds) -> DataFrame:
 
 
 def train(samples: DataFrame, model_path: str) -> bool:
-    """Fit a logistic regression and save it. Returns false, saving nothing, without both outcomes."""
+    """Fit and save a logistic regression if both outcomes occur; return whether they do."""
     if samples.select("went_up").distinct().count() < 2:
         return False
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression()]

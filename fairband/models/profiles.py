@@ -16,7 +16,7 @@ PROFILE_SESSIONS = 60
 
 
 def return_profiles(feeds: Feeds, session: date, length: int = PROFILE_SESSIONS) -> DataFrame:
-    """One row per ticker that moved and has a return on all ``length`` sessions through ``session``.
+    """The tickers that moved and have a return on all ``length`` sessions through ``session``.
 
     A row holds those ``returns`` in order, their ``volatility``, and the ``dollar_volume`` and
     ``close`` of the last session.

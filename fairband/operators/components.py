@@ -29,7 +29,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    return links.select("node", "other").union(links.select("other", "node"))
 
 
 def _all_stars(links: DataFrame) -> bool:

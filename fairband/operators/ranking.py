@@ -37,11 +37,9 @@ def in_order(
     """Add each row's ``place`` in its group, counted from 1, and the ``group_size``.
 
     If ``neighbours`` names columns, the structs ``previous`` and ``following`` hold their values
-    in the adjacent rows. ``order`` must leave no ties and ``by`` no nulls; an empty ``by`` ranks
-    the whole table. The input is read more than once, so materialize it if it is costly.
+    in the adjacent rows. ``order`` must leave no ties and ``by`` no nulls. The input is read more
+    than once, so materialize it if it is costly.
     """
-    if not by:
-        return _order_in_slices(rows, by, order, neighbours)
     return _by_group_size(
         rows,
         by,

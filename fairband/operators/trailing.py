@@ -55,26 +55,27 @@ def with_trailing_moments(rows: DataFrame, value: str, length: int) -> DataFrame
     A ticker's rows must have consecutive ``session_no``. Nulls are skipped.
     """
 
-    def running(direction: str) -> Column:
-        so_far = f"PARTITION BY ticker, _block ORDER BY session_no {direction} ROWS UNBOUNDED PRECEDING"
-        return F.expr(
-            f"""struct(
-                _block AS block,
-                count(`{value}`) OVER ({so_far}) AS n,
-                coalesce(avg(`{value}`) OVER ({so_far}), 0) AS mean,
-                coalesce(var_pop(`{value}`) OVER ({so_far}), 0) AS variance)"""
+    def running(direction: Column) -> Column:
+        block = Window.partitionBy("ticker", "_block").orderBy(direction)
+        so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(
+            F.col("_block").alias("block"),
+            F.count(value).over(so_far).alias("n"),
+            F.coalesce(F.avg(value).over(so_far), F.lit(0.0)).alias("mean"),
+            F.coalesce(F.var_pop(value).over(so_far), F.lit(0.0)).alias("variance"),
         )
 
     in_order = Window.partitionBy("ticker").orderBy("_block", "session_no")
     ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A window that reaches back past the ticker's first row starts with that row.
     first_tail = F.coalesce(F.lag("_tail", length - 1).over(in_order), F.first("_tail").over(ever))
+    # The squared distances from the joint mean: those within each part, plus those between them.
     squares = """_head.n * _head.variance + _tail_n * _tail.variance
         + _head.n * _tail_share * pow(_tail.mean - _head.mean, 2)"""
     return (
         rows.withColumn("_block", F.floor(F.col("session_no") / length))
-        .withColumn("_tail", running("DESC"))
-        .withColumns({"_head": running("ASC"), "_tail": first_tail})
+        .withColumn("_tail", running(F.desc("session_no")))
+        .withColumns({"_head": running(F.asc("session_no")), "_tail": first_tail})
         .withColumn("_tail_n", F.expr("CASE WHEN _tail.block < _block THEN _tail.n ELSE 0 END"))
         .withColumn("_tail_share", F.expr("try_divide(_tail_n, _head.n + _tail_n)"))
         .withColumns(

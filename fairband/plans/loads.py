@@ -19,6 +19,13 @@ def load_bars(feeds: Feeds, warehouse: Warehouse) -> None:
     warehouse.bars.overwrite(judged.where(F.col("reason").isNull()))
 
 
+def price_store(warehouse: Warehouse) -> DataFrame:
+    """The loaded bars, for :class:`Feeds` to serve instead of the raw deliveries."""
+    if not (warehouse.bars.folder / "_SUCCESS").exists():
+        raise FileNotFoundError(f"No bar load has finished in {warehouse.bars.folder.path}")
+    return warehouse.bars.read()
+
+
 def load_quotes(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Quarantine unreadable payloads, and return the newest readable quote per ticker and day."""
     parsed = materialize(quotes.parse_quotes(feeds.read("quote_payloads")))

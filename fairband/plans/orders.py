@@ -1,7 +1,8 @@
 """Turning stored signals into the table of open orders.
 
 Every run replaces that table whole, so yesterday's orders are gone even if there are none today,
-and a rerun doubles nothing.
+and a rerun doubles nothing. Asking for a session whose signals were never stored is an error, so
+that a mistyped date cannot cancel every order.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def place_orders(
     feeds: Feeds, warehouse: Warehouse, session: date, rules: OrderRules = OrderRules()
 ) -> None:
     """Propose every account's orders from the market-wide signals stored for the session."""
-    signals = warehouse.signals.read_partitions([session])
+    signals = warehouse.signals.read_day(session)
     accounts, positions = load_broker(feeds, warehouse)
     warehouse.open_orders.overwrite(orders.market_orders(signals, accounts, positions, rules))
 
@@ -29,7 +30,7 @@ def place_watchlist_orders(
     feeds: Feeds, warehouse: Warehouse, session: date, rules: OrderRules = OrderRules()
 ) -> None:
     """Propose every account's orders from the stored signals of the list that it follows."""
-    signals = warehouse.watchlist_signals.read_partitions([session])
+    signals = warehouse.watchlist_signals.read_day(session)
     accounts, positions = load_broker(feeds, warehouse)
     warehouse.open_orders.overwrite(orders.watchlist_orders(signals, accounts, positions, rules))
 

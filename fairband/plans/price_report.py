@@ -24,16 +24,16 @@ def publish_price_report(feeds: Feeds, warehouse: Warehouse, run_date: date) ->
     rows = report.price_report(
         report.latest_snapshot(snapshots), scan_current_prices(feeds, run_date)
     )
-    warehouse.price_report.overwrite_partition(run_date, report.number_by_ticker(rows))
+    warehouse.price_report.overwrite_partition(run_date, report.number_by_ticker(rows, run_date))
 
-    stored = warehouse.price_report.read_partitions([run_date])
+    stored = warehouse.price_report.read_day(run_date)
     documents = paged_documents(stored, report.document_layout())
     warehouse.price_report_outbox.overwrite_partition(run_date, documents)
 
 
 def stored_price_report(warehouse: Warehouse, run_date: date) -> DataFrame:
     """The report that was published for the run date."""
-    return warehouse.price_report.read_partitions([run_date]).drop("date")
+    return warehouse.price_report.read_day(run_date).drop("date")
 
 
 def publish_watchlist_price_reports(
@@ -41,9 +41,9 @@ def publish_watchlist_price_reports(
 ) -> None:
     """Replace the day's outbox by one document per watchlist that has a reported ticker.
 
-    ``rows`` is the numbered report, by default the one stored for the run date.
+    ``rows`` is the dated and numbered report, by default the one stored for the run date.
     """
-    rows = stored_price_report(warehouse, run_date) if rows is None else rows
-    listed = per_watchlist(rows, feeds.read("watchlists")).withColumn("date", F.lit(run_date))
+    rows = warehouse.price_report.read_day(run_date) if rows is None else rows
+    listed = per_watchlist(rows, feeds.read("watchlists"))
     documents = report_documents(listed, ["list_id", "date"], report.document_layout())
     warehouse.watchlist_price_outbox.overwrite_partition(run_date, documents)

@@ -5,7 +5,8 @@ WITH objects AS (
   WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
 ), members AS (
   SELECT o.ingest_seq, m.key,
-         CASE WHEN m.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND isfinite(TRY_CAST(m.value AS DOUBLE))
+         CASE WHEN m.type IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+               AND isfinite(TRY_CAST(m.value AS DOUBLE))
               THEN TRY_CAST(m.value AS DOUBLE) END AS number,
          CASE WHEN m.type = 'VARCHAR' THEN nullif(m.value ->> '$', '') END AS text
   FROM objects o, json_each(o.payload) m

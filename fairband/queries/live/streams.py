@@ -1,4 +1,4 @@
-"""Each query works off the landed files, stops, resumes from its checkpoint, and reads its table."""
+"""Each query works off the landed files, stops, resumes once, and reads its table."""
 
 from __future__ import annotations
 

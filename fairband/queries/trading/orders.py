@@ -40,7 +40,7 @@ def replace_open_orders(spark: SparkSession, data_dir: str, run_date: date = RUN
     jobs.import_open_orders(feeds, warehouse)
     session = store_signals(feeds, warehouse, run_date)
     jobs.replace_open_orders(feeds, warehouse, session)
-    return warehouse.order_actions.read_partitions([session]).drop("date")
+    return warehouse.order_actions.read_day(session).drop("date")
 
 
 def buy_candidates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -16,6 +16,7 @@ WITH RECURSIVE pairs AS (
   FROM chains c JOIN steps s ON s.date = c.date AND s.quote = c.currency
   WHERE NOT list_contains(stops, s.base)
 )
-SELECT date, currency, array_to_string(stops, '>') AS path, CAST(len(stops) - 1 AS INT) AS hops, rate
+SELECT date, currency, array_to_string(stops, '>') AS path,
+       CAST(len(stops) - 1 AS INT) AS hops, rate
 FROM chains
 QUALIFY row_number() OVER (PARTITION BY date, currency ORDER BY hops, path) = 1

@@ -9,7 +9,8 @@ WITH exact AS (
          analyst_eps_range_avg_p1y * forward_pe_perc_25 AS estimated_1yr_forward_price_low,
          analyst_eps_range_avg_p1y * forward_pe_perc_50 AS estimated_1yr_forward_price_high,
          CASE WHEN forward_eps > trailing_eps
-              THEN forward_pe / (100 * (forward_eps - trailing_eps) / trailing_eps) END AS peg_ratio,
+              THEN forward_pe / (100 * (forward_eps - trailing_eps) / trailing_eps)
+         END AS peg_ratio,
          latest_date
   FROM complete_estimates LEFT JOIN current_prices USING (ticker)
 )

@@ -44,9 +44,9 @@ def price_report_documents(
 ) -> DataFrame:
     """Write the price report of each watchlist to the outbox as HTML, and return the documents."""
     warehouse = Warehouse(spark)
-    rows = report.number_by_ticker(price_position(spark, data_dir, run_date))
+    rows = report.number_by_ticker(price_position(spark, data_dir, run_date), run_date)
     price_report.publish_watchlist_price_reports(Feeds(spark, data_dir), warehouse, run_date, rows)
-    return warehouse.watchlist_price_outbox.read_partitions([run_date]).drop("date")
+    return warehouse.watchlist_price_outbox.read_day(run_date).drop("date")
 
 
 def complete_estimates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

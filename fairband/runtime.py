@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Window stages and partitioned writes do much work per shuffled byte.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The factor stage generates more classes than the default cache of 100 holds, and every task
     # would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -68,13 +70,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread_by(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle ahead of heavy per-row work, into partitions that are not merged for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
 def on_all_cores(landed: DataFrame) -> DataFrame:
-    """Spread text that landed in few files before parsing it. Many are parsed where they are read."""
+    """Spread a scan of few splits before parsing it; a large one is parsed where it is read."""
     cores = landed.sparkSession.sparkContext.defaultParallelism
     if landed.isStreaming or landed.rdd.getNumPartitions() >= cores:
         return landed

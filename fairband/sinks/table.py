@@ -58,6 +58,13 @@ class Table:
         """The rows of the given days or months, without listing the files of any other."""
         return self._read(self._folders_of(values))
 
+    def read_day(self, day: date) -> DataFrame:
+        """The rows of a day that an earlier job must have written, if only as empty."""
+        folders = self._folders_of([day])
+        if not folders:
+            raise FileNotFoundError(f"{day} has not been written to {self.folder.path}")
+        return self._read(folders)
+
     def has_partitions(self) -> bool:
         """Whether any partition has been written."""
         return bool(self._partitions())
@@ -94,7 +101,7 @@ class Table:
         content.write.mode("overwrite").parquet((self.folder / f"{column}={value}").path)
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = ("ingest_seq",)) -> list[date | int]:
-        """Keep the greatest ``version`` of each key, stored or new; return the partitions touched."""
+        """Keep each key's greatest ``version``, stored or new; return the partitions touched."""
         return self._rewrite(
             rows, lambda stored: newest(self._union(stored, rows), self.key, version)
         )
@@ -160,13 +167,19 @@ class Table:
         values = conform(rows, self.schema).select(self.partition_by[-1]).distinct()
         return [row[0] for row in values.collect()]
 
-    def _partitions(self) -> dict[str, Folder]:
-        folders = self.folder.matches("/".join(f"{name}=*" for name in self.partition_by))
-        return {folder.name.partition("=")[2]: folder for folder in folders}
+    def _partitions(self, values: str = "*") -> dict[str, Folder]:
+        """The folders by partition value, apart from those that a stopped write left behind."""
+        pattern = "=*/".join(self.partition_by) + f"={values}"
+        unfinished = {folder.path for folder in self.folder.matches(f"{pattern}/_temporary")}
+        return {
+            folder.name.partition("=")[2]: folder
+            for folder in self.folder.matches(pattern)
+            if (folder / "_temporary").path not in unfinished
+        }
 
     def _folders_of(self, values: Sequence[date | int]) -> list[Folder]:
-        wanted = {str(value) for value in values}
-        return [folder for value, folder in self._partitions().items() if value in wanted]
+        any_of = "{" + ",".join(map(str, set(values))) + "}"
+        return list(self._partitions(any_of).values()) if values else []
 
     def _read(self, folders: Sequence[Folder]) -> DataFrame:
         spark = self.folder.spark

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,21 @@ def _doubles(names: Iterable[str]) -> str:
 
 DATED = "ticker string, date date"
 BAR = f"{DATED}, close double, volume bigint"
+REJECTED_BAR = f"{BAR}, ingest_seq bigint, reason string"
 FORWARD_PE = f"{DATED}, forward_pe double, from_page boolean, ingest_seq bigint, position int"
 SIGNAL = f"{DATED}, {_doubles(SIGNAL_MEASURES)}, shorts boolean, rsi_rank bigint"
-DOCUMENT = "date date, subject string, heading string, row_count bigint, tickers string, html string"
+
+
+def _table(
+    name: str, columns: str, key: tuple[str, ...], partition_by: tuple[str, ...] = ()
+) -> cached_property[Table]:
+    return cached_property(lambda owner: Table(owner.root / name, columns, key, partition_by))
+
+
+def _outbox(name: str, identity: str) -> cached_property[Table]:
+    columns = f"""{identity} bigint, date date, subject string, heading string, row_count bigint,
+        tickers string, html string"""
+    return _table(f"outbox/{name}", columns, (identity, "date"), BY_DAY)
 
 
 class RunLedger:
@@ -59,139 +72,116 @@ class Warehouse:
         self.models = self.root / "models"
         self.stream_checkpoints = self.root / "stream_checkpoints"
         self.history_export = self.root / "forward_pe_json"
-        self._declare_loads()
-        self._declare_valuation()
-        self._declare_signals()
-        self._declare_orders()
-        self._declare_live()
-
-    def _table(
-        self, name: str, columns: str, key: tuple[str, ...], partition_by: tuple[str, ...] = ()
-    ) -> Table:
-        return Table(self.root / name, columns, key, partition_by)
-
-    def _declare_loads(self) -> None:
-        self.bars = self._table("bars", f"{BAR}, versions bigint, yyyymm int", TICKER_DAY, BY_MONTH)
-        self.rejected_bars = self._table(
-            "rejected_bars", f"{BAR}, ingest_seq bigint, reason string", DELIVERY
-        )
-        self.rejected_quotes = self._table(
-            "rejected_quotes", f"ingest_seq bigint, {DATED}, problem string", DELIVERY
-        )
-        self.skipped_pages = self._table(
-            "skipped_pages", "ingest_seq bigint, ticker string, reason string", DELIVERY
-        )
-        self.unreadable_broker_values = self._table(
-            "unreadable_broker_values",
-            "account_id bigint, symbol string, field string, text string",
-            ("account_id", "symbol", "field"),
-        )
-
-    def _declare_valuation(self) -> None:
-        self.forward_pe_log = self._table(
-            "forward_pe_log", FORWARD_PE, ("ingest_seq", "position", "from_page")
-        )
-        self.forward_pe_history = self._table(
-            "stock_forward_pe_history", f"{FORWARD_PE}, yyyymm int", TICKER_DAY, BY_MONTH
-        )
-        self.snapshots = self._table(
-            "stock_financial_data",
-            f"{DATED}, {_doubles(SNAPSHOT_MEASURES)}, yyyymm int",
-            TICKER_DAY,
-            BY_MONTH_AND_DAY,
-        )
-        self.unquoted_tickers = self._table("unquoted_tickers", DATED, TICKER_DAY, BY_DAY)
-        self.price_report = self._table(
-            "price_report",
-            f"""{DATED}, current_price double, position string,
-            {_doubles([*BAND_ENDS, *ONE_YEAR_BAND_ENDS])},
-            peg_ratio double, latest_date date, row_no bigint""",
-            TICKER_DAY,
-            BY_DAY,
-        )
-        self.price_report_outbox = self._outbox("price_report", "page")
-        self.watchlist_price_outbox = self._outbox("watchlist_price_reports", "list_id")
-
-    def _declare_signals(self) -> None:
-        self.signals = self._table(
-            "signals", f"{SIGNAL}, buy_candidate boolean, sell_candidate boolean", TICKER_DAY, BY_DAY
-        )
-        self.watchlist_signals = self._table(
-            "watchlist_signals", f"list_id bigint, {SIGNAL}", ("list_id", *TICKER_DAY), BY_DAY
-        )
-        self.rsi_signals = self._table(
-            "rsi_signals", f"{DATED}, close double, rsi double, yyyymm int", TICKER_DAY, BY_MONTH
-        )
-        self.signal_outbox = self._outbox("signal_report", "page")
-        self.watchlist_signal_outbox = self._outbox("watchlist_signal_reports", "list_id")
-
-    def _declare_orders(self) -> None:
-        self.open_orders = self._table(
-            "open_orders",
-            """account_id bigint, date date, seq int, symbol string, qty bigint, side string,
-            type string, time_in_force string, limit_price double, extended_hours boolean,
-            order_ref string""",
-            ("account_id", "seq"),
-        )
-        self.order_actions = self._table(
-            "order_actions",
-            """account_id bigint, action string, seq int, order_ref string, symbol string,
-            side string, qty bigint, limit_price double, date date""",
-            ("account_id", "action", "seq", "date"),
-            BY_DAY,
-        )
-
-    def _declare_live(self) -> None:
-        estimate_key = (*TICKER_DAY, "period_code")
-        self.live_bars = self._table(
-            "live/bars", f"{BAR}, ingest_seq bigint, usable boolean, yyyymm int", TICKER_DAY, BY_MONTH
-        )
-        self.live_rejected_bars = self._table(
-            "live/rejected_bars", self.rejected_bars.columns, DELIVERY
-        )
-        self.live_indicators = self._table(
-            "live/indicators", f"{DATED}, {_doubles(['close', 'rsi', *BAND_COLUMNS])}", TICKER
-        )
-        self.live_positions = self._table(
-            "live/band_positions",
-            f"""ticker string, price_date date, current_price double, {_doubles(BAND_ENDS)},
-            position string""",
-            TICKER,
-        )
-        self.live_measures = self._table(
-            "live/latest_quotes", f"ticker string, latest_date date, {_doubles(MEASURE_KEYS)}", TICKER
-        )
-        self.live_currencies = self._table(
-            "live/quote_currencies", f"{DATED}, currency string, ingest_seq bigint", TICKER_DAY, BY_DAY
-        )
-        self.live_estimates = self._table(
-            "live/estimates",
-            f"""{DATED}, period_code string, eps_low double, eps_high double, eps_avg double,
-            ingest_seq bigint""",
-            estimate_key,
-            BY_DAY,
-        )
-        self.live_estimates_usd = self._table(
-            "live/estimates_usd",
-            f"""{DATED}, period_code string, currency string,
-            low_usd double, high_usd double, avg_usd double""",
-            estimate_key,
-            BY_DAY,
-        )
-        self.live_fetches = self._table(
-            "live/fetches",
-            "ingest_seq bigint, hour_start timestamp, failed boolean, blocked boolean, date date",
-            DELIVERY,
-            BY_DAY,
-        )
-        self.live_fetch_health = self._table(
-            "live/fetch_health",
-            """hour_start timestamp, pages bigint, failed bigint, blocked bigint, alert boolean,
-            date date""",
-            ("hour_start",),
-            BY_DAY,
-        )
-
-    def _outbox(self, name: str, identity: str) -> Table:
-        columns = f"{identity} bigint, {DOCUMENT}"
-        return self._table(f"outbox/{name}", columns, (identity, "date"), BY_DAY)
+
+    # The price store, and the input that the loads set aside.
+    bars = _table("bars", f"{BAR}, versions bigint, yyyymm int", TICKER_DAY, BY_MONTH)
+    rejected_bars = _table("rejected_bars", REJECTED_BAR, DELIVERY)
+    rejected_quotes = _table(
+        "rejected_quotes", f"ingest_seq bigint, {DATED}, problem string", DELIVERY
+    )
+    skipped_pages = _table(
+        "skipped_pages", "ingest_seq bigint, ticker string, reason string", DELIVERY
+    )
+    unreadable_broker_values = _table(
+        "unreadable_broker_values",
+        "account_id bigint, symbol string, field string, text string",
+        ("account_id", "symbol", "field"),
+    )
+
+    # The valuation chain.
+    forward_pe_log = _table("forward_pe_log", FORWARD_PE, ("ingest_seq", "position", "from_page"))
+    forward_pe_history = _table(
+        "stock_forward_pe_history", f"{FORWARD_PE}, yyyymm int", TICKER_DAY, BY_MONTH
+    )
+    snapshots = _table(
+        "stock_financial_data",
+        f"{DATED}, {_doubles(SNAPSHOT_MEASURES)}, yyyymm int",
+        TICKER_DAY,
+        BY_MONTH_AND_DAY,
+    )
+    unquoted_tickers = _table("unquoted_tickers", DATED, TICKER_DAY, BY_DAY)
+    price_report = _table(
+        "price_report",
+        f"""{DATED}, current_price double, position string,
+        {_doubles([*BAND_ENDS, *ONE_YEAR_BAND_ENDS])},
+        peg_ratio double, latest_date date, row_no bigint""",
+        TICKER_DAY,
+        BY_DAY,
+    )
+    price_report_outbox = _outbox("price_report", "page")
+    watchlist_price_outbox = _outbox("watchlist_price_reports", "list_id")
+
+    # The technical chain.
+    signals = _table(
+        "signals", f"{SIGNAL}, buy_candidate boolean, sell_candidate boolean", TICKER_DAY, BY_DAY
+    )
+    watchlist_signals = _table(
+        "watchlist_signals", f"list_id bigint, {SIGNAL}", ("list_id", *TICKER_DAY), BY_DAY
+    )
+    rsi_signals = _table(
+        "rsi_signals", f"{DATED}, close double, rsi double, yyyymm int", TICKER_DAY, BY_MONTH
+    )
+    signal_outbox = _outbox("signal_report", "page")
+    watchlist_signal_outbox = _outbox("watchlist_signal_reports", "list_id")
+    open_orders = _table(
+        "open_orders",
+        """account_id bigint, date date, seq int, symbol string, qty bigint, side string,
+        type string, time_in_force string, limit_price double, extended_hours boolean,
+        order_ref string""",
+        ("account_id", "seq"),
+    )
+    order_actions = _table(
+        "order_actions",
+        """account_id bigint, action string, seq int, order_ref string, symbol string,
+        side string, qty bigint, limit_price double, date date""",
+        ("account_id", "action", "seq", "date"),
+        BY_DAY,
+    )
+
+    # The tables that streaming jobs keep current.
+    live_bars = _table(
+        "live/bars", f"{BAR}, ingest_seq bigint, usable boolean, yyyymm int", TICKER_DAY, BY_MONTH
+    )
+    live_rejected_bars = _table("live/rejected_bars", REJECTED_BAR, DELIVERY)
+    live_indicators = _table(
+        "live/indicators", f"{DATED}, {_doubles(['close', 'rsi', *BAND_COLUMNS])}", TICKER
+    )
+    live_positions = _table(
+        "live/band_positions",
+        f"""ticker string, price_date date, current_price double, {_doubles(BAND_ENDS)},
+        position string""",
+        TICKER,
+    )
+    live_measures = _table(
+        "live/latest_quotes", f"ticker string, latest_date date, {_doubles(MEASURE_KEYS)}", TICKER
+    )
+    live_currencies = _table(
+        "live/quote_currencies", f"{DATED}, currency string, ingest_seq bigint", TICKER_DAY, BY_DAY
+    )
+    live_estimates = _table(
+        "live/estimates",
+        f"""{DATED}, period_code string, eps_low double, eps_high double, eps_avg double,
+        ingest_seq bigint""",
+        (*TICKER_DAY, "period_code"),
+        BY_DAY,
+    )
+    live_estimates_usd = _table(
+        "live/estimates_usd",
+        f"""{DATED}, period_code string, currency string,
+        low_usd double, high_usd double, avg_usd double""",
+        (*TICKER_DAY, "period_code"),
+        BY_DAY,
+    )
+    live_fetches = _table(
+        "live/fetches",
+        "ingest_seq bigint, hour_start timestamp, failed boolean, blocked boolean, date date",
+        DELIVERY,
+        BY_DAY,
+    )
+    live_fetch_health = _table(
+        "live/fetch_health",
+        """hour_start timestamp, pages bigint, failed bigint, blocked bigint, alert boolean,
+        date date""",
+        ("hour_start",),
+        BY_DAY,
+    )

@@ -6,6 +6,7 @@ version never stands in, because that is how vendors withdraw a bar.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from fairband.sources.calendar import TradingCalendar
 from fairband.sources.feeds import Feeds
 
 BAR_KEY = ("ticker", "date")
+ONE_DAY = timedelta(days=1)
 
 
 def typed_bars(deliveries: DataFrame) -> DataFrame:
@@ -75,11 +77,21 @@ def clean_bars(deliveries: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 
 def scan_bars(
-    feeds: Feeds, start: date | Column | None = None, end: date | None = None
+    feeds: Feeds,
+    start: date | Column | None = None,
+    end: date | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The clean bars from ``start`` through ``end``."""
-    deliveries = feeds.read("daily_bars").where(within(F.col("bar_date"), start, end))
-    return clean_bars(deliveries, feeds.calendar)
+    """The clean bars from ``start`` through ``end``.
+
+    ``narrow`` may drop whole tickers. It is applied at the scan, where Spark would not move a join.
+    """
+    if feeds.price_store is None:
+        deliveries = feeds.read("daily_bars").where(within(F.col("bar_date"), start, end))
+        return clean_bars(narrow(deliveries), feeds.calendar)
+    months = [None if day is None else month_key(F.lit(day)) for day in (start, end)]
+    in_range = within(F.col("yyyymm"), *months) & within(F.col("date"), start, end)
+    return narrow(feeds.price_store.where(in_range)).select(*BAR_KEY, "close", "volume")
 
 
 def scan_price_history(feeds: Feeds, as_of: date, period: str = "5y") -> DataFrame:
@@ -101,10 +113,12 @@ def scan_bars_with_warm_up(feeds: Feeds, start: date, warm_up: int) -> DataFrame
     doubts = in_doubt.count()
     if doubts == 0:
         return recent
-    older = feeds.read("daily_bars").where(F.col("bar_date") < F.lit(recent_from))
-    if doubts <= broadcast_rows(feeds.spark):
-        older = older.join(F.broadcast(in_doubt), "ticker", "semi")
-    return recent.unionByName(clean_bars(older, feeds.calendar))
+
+    def only_in_doubt(rows: DataFrame) -> DataFrame:
+        is_small = doubts <= broadcast_rows(feeds.spark)
+        return rows.join(F.broadcast(in_doubt), "ticker", "semi") if is_small else rows
+
+    return recent.unionByName(scan_bars(feeds, end=recent_from - ONE_DAY, narrow=only_in_doubt))
 
 
 def scan_current_prices(feeds: Feeds, as_of: date) -> DataFrame:
@@ -117,13 +131,14 @@ def scan_current_prices(feeds: Feeds, as_of: date) -> DataFrame:
     def latest(bars: DataFrame) -> DataFrame:
         return newest(bars.select("ticker", "date", "close"), ["ticker"], version=["date"])
 
-    recent_from = as_of - timedelta(days=7)
+    recent_from = as_of - 7 * ONE_DAY
     recent = materialize(latest(scan_bars(feeds, recent_from, as_of)))
-    older = feeds.read("daily_bars").where(F.col("bar_date") < F.lit(recent_from))
-    if fits_broadcast(recent):
-        older = older.join(F.broadcast(recent), "ticker", "anti")
-    prices = latest(recent.unionByName(clean_bars(older, feeds.calendar).drop("volume")))
-    return prices.select("ticker", F.col("close").alias("current_price"))
+
+    def unpriced(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(recent), "ticker", "anti") if fits_broadcast(recent) else rows
+
+    older = scan_bars(feeds, end=recent_from - ONE_DAY, narrow=unpriced).drop("volume")
+    return latest(recent.unionByName(older)).select("ticker", F.col("close").alias("current_price"))
 
 
 def scan_actions(feeds: Feeds) -> DataFrame:

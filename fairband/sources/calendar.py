@@ -1,7 +1,7 @@
 """The trading calendar.
 
 It has at most one row per day, 366 a year however many tickers there are. That bound is why it
-may be numbered in one task, broadcast, and held as a list for date arithmetic.
+may be held as a list for date arithmetic, and why its lookups are broadcast without a size check.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -25,21 +26,21 @@ class TradingCalendar:
     def __init__(self, trading_sessions: DataFrame):
         self._days = trading_sessions.select(F.col("session_date").alias("date"))
 
-    @cached_property
-    def sessions(self) -> DataFrame:
-        """Every session's ``date``, ``session_no`` and ``previous_session``."""
-        by_date = Window.orderBy("date")
-        return self._days.coalesce(1).select(
-            "date",
-            (F.row_number().over(by_date) - 1).alias("session_no"),
-            F.lag("date").over(by_date).alias("previous_session"),
-        )
-
     @cached_property
     def dates(self) -> list[date]:
         """The sessions in order; a session's index is its ``session_no``."""
         return sorted(row.date for row in self._days.collect())
 
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """Every session's ``date``, ``session_no`` and ``previous_session``."""
+        columns = {
+            "date": pa.array(self.dates, pa.date32()),
+            "session_no": pa.array(range(len(self.dates)), pa.int32()),
+            "previous_session": pa.array([None, *self.dates][:-1], pa.date32()),
+        }
+        return self._days.sparkSession.createDataFrame(pa.table(columns))
+
     def on_sessions(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``date`` is a session."""
         return rows.join(F.broadcast(self._days), "date", "semi").select(*rows.columns)

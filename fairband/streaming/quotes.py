@@ -26,12 +26,8 @@ def latest_quotes(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     A payload that lacks a value never erases it, and a late payload for an old day never replaces
     a newer day's value.
     """
-    age = F.struct("date", "ingest_seq")
-    latest = (
-        _quote_stream(feeds)
-        .groupBy("ticker")
-        .agg(F.max("date").alias("latest_date"), *[latest_known(name, age) for name in MEASURE_KEYS])
-    )
+    known = [latest_known(name, F.struct("date", "ingest_seq")) for name in MEASURE_KEYS]
+    latest = _quote_stream(feeds).groupBy("ticker").agg(F.max("date").alias("latest_date"), *known)
 
     def apply_batch(updated: DataFrame, _batch_no: int) -> None:
         warehouse.live_measures.merge(updated)

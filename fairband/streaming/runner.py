@@ -13,7 +13,7 @@ from fairband.sinks.warehouse import Warehouse
 def checkpointed_writer(
     rows: DataFrame, warehouse: Warehouse, job: str, apply_batch: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Feed a stream's new and updated rows to ``apply_batch``, keeping progress in the warehouse."""
+    """Feed new and updated rows to ``apply_batch``, keeping the progress in the warehouse."""
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.stream_checkpoints / job).path)

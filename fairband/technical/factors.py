@@ -58,16 +58,14 @@ def factors_from_windows(grid: DataFrame, factors: Mapping[str, Factor], start:
     def window_of(value: str) -> Column:
         return F.expr(f"transform(slice(rows, age + 1, size(rows)), past -> {value})")
 
+    closes = window_of("past.close * try_divide(now.price_scale, past.price_scale)")
+    volumes = window_of("past.volume * try_divide(past.share_scale, now.share_scale)")
     windows = (
         grid.groupBy("ticker")
         .agg(newest_first.alias("rows"))
         .select("ticker", "rows", F.posexplode(wanted).alias("age", "now"))
         .select(
-            "ticker",
-            "now.date",
-            "now.session_no",
-            window_of("past.close * try_divide(now.price_scale, past.price_scale)").alias("closes"),
-            window_of("past.volume * try_divide(past.share_scale, now.share_scale)").alias("volumes"),
+            "ticker", "now.date", "now.session_no", closes.alias("closes"), volumes.alias("volumes")
         )
     )
     values = {name: f.of_window(F.col("closes"), F.col("volumes")) for name, f in factors.items()}

@@ -86,7 +86,7 @@ def with_fx_rate(
 
 
 def _conversion_steps(closes: DataFrame) -> DataFrame:
-    """Every session's single conversions from ``currency`` into ``via``, preferring direct quotes."""
+    """Every session's single steps from ``currency`` into ``via``, preferring direct quotes."""
     is_pair = F.col("pair_symbol").rlike(rf"\A[A-Z]{{6}}{re.escape(PAIR_SUFFIX)}\z")
     base, quote = F.substring("pair_symbol", 1, 3), F.substring("pair_symbol", 4, 3)
     is_direct, close = F.col("is_direct"), F.col("close")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def with_peg_ratio(rows: DataFrame) -> DataFrame:
 
 
 def one_year_price_band() -> list[Column]:
-    """Next year's band. It is the more cautious one: it ends at the median, not the upper quartile."""
+    """Next year's band, which is more cautious: it ends at the median, not the upper quartile."""
     low, high = ONE_YEAR_BAND_ENDS
     next_year_eps = F.col("analyst_eps_range_avg_p1y")
     return [
@@ -92,7 +94,7 @@ def one_year_price_band() -> list[Column]:
 
 
 def price_report(latest: DataFrame, current_prices: DataFrame) -> DataFrame:
-    """The rounded report rows. A position is judged before rounding, and is null without a price."""
+    """The rounded report rows. Positions are judged before rounding, and need a price."""
     position = price_position(F.col("current_price"), F.col(BAND_LOW), F.col(BAND_HIGH))
     priced = with_peg_ratio(complete_estimates(latest)).join(current_prices, "ticker", "left")
     return round_report(
@@ -108,9 +110,10 @@ def price_report(latest: DataFrame, current_prices: DataFrame) -> DataFrame:
     )
 
 
-def number_by_ticker(report: DataFrame) -> DataFrame:
-    """Add ``row_no``, since stored rows keep no order of their own."""
-    return with_rank(materialize(report), "row_no", by=[], order=["ticker"])
+def number_by_ticker(report: DataFrame, run_date: date) -> DataFrame:
+    """Add the report's ``date``, and ``row_no`` since stored rows keep no order of their own."""
+    dated = materialize(report.withColumn("date", F.lit(run_date)))
+    return with_rank(dated, "row_no", by=["date"], order=["ticker"])
 
 
 def document_layout() -> Layout:

@@ -17,7 +17,9 @@ PAIRS = ["EURUSD=X", "USDEUR=X", "USDJPY=X", "USDXTS=X", "EURSEK=X", "SEKJPY=X",
 BAD_NUMBERS = [None, NAN, INF, -INF, 0.0, -1.0]
 FIRST_DAY, LAST_DAY = date(2023, 5, 1), date(2024, 6, 27)
 QUARTER_ENDS = [
-    date(year, month, 1) - timedelta(days=1) for year in range(2021, 2025) for month in (3, 6, 9, 12)
+    date(year, month, 1) - timedelta(days=1)
+    for year in range(2021, 2025)
+    for month in (3, 6, 9, 12)
 ]
 # Among them a day before the calendar, a leap day, a Sunday and a day after the calendar.
 QUOTE_DAYS = [
@@ -168,7 +170,8 @@ def _pages(dice: _Dice):
                 page.replace("<tr><th>Quarterly</th></tr>", ""),
                 f"<!-- {page} -->",
             ]
-            yield f"https://example.com/{ticker}", dice.choice(faulty) if dice.chance(0.35) else page
+            html = dice.choice(faulty) if dice.chance(0.35) else page
+            yield f"https://example.com/{ticker}", html
 
 
 def _log(dice: _Dice):
@@ -183,7 +186,7 @@ def _watchlists(dice: _Dice):
     yield from [(1, None), (2, ""), (3, " ,\t,"), (4, "UNKNOWN"), (5, ",".join(TICKERS[:20]))]
     for list_id in range(6, 16):
         entries = dice.choices([*TICKERS[2:], "", "ZZVQ", "ZZVQ"], k=dice.randrange(1, 14))
-        pads = ["", " ", " ", "\n", "　"]
+        pads = ["", " ", "\u00a0", "\n", "\u3000"]
         yield list_id, ",".join(dice.choice(pads) + entry + dice.choice(pads) for entry in entries)
 
 
@@ -197,7 +200,7 @@ def _accounts(dice: _Dice):
 
 
 def _positions(dice: _Dice):
-    quantities = [None, "2.5", "-4", "0", " +7 ", "9" * 20, *["15"] * 8]
+    quantities = [None, "2.5", "-4", "0", " +7\u00a0", "9" * 20, *["15"] * 8]
     gains = [None, "", "NaN", "5e-2", "0.049", "-0.2", *["0.3"] * 6]
     for account_id in range(5, 64):
         for symbol in dice.sample([*TICKERS, "UNKNOWN"], k=dice.randrange(20)):

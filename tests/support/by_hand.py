@@ -50,7 +50,8 @@ def truncated_macd(closes, fast=12, slow=26, signal=9):
     if len(present(window)) < slow + signal - 1:
         return None
     heads = [window[:end] for end in range(slow, len(window) + 1)]
-    return truncated_mean([truncated_mean(h, fast) - truncated_mean(h, slow) for h in heads], signal)
+    line = [truncated_mean(head, fast) - truncated_mean(head, slow) for head in heads]
+    return truncated_mean(line, signal)
 
 
 def seeded_averages(values, span):

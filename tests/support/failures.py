@@ -11,8 +11,10 @@ MESSAGE = "stopped by the test"
 
 
 @contextmanager
-def stops_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
-    """Expect the block to be cut off at the first call of ``owner.name`` for which ``when`` holds."""
+def stops_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Expect the block to stop at the first call of ``owner.name`` for which ``when`` holds."""
     original = getattr(owner, name)
 
     def interrupted(*args, **kwargs):

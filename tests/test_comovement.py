@@ -37,7 +37,8 @@ def returns() -> pd.DataFrame:
 
     def partner(vector, correlation):
         noise = unit(dice.standard_normal(60))
-        return correlation * vector + np.sqrt(1 - correlation**2) * unit(noise - noise @ vector * vector)
+        unrelated = unit(noise - noise @ vector * vector)
+        return correlation * vector + np.sqrt(1 - correlation**2) * unrelated
 
     series = [unit(dice.standard_normal(60)) for _ in range(60)]
     for _ in range(25):

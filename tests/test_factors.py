@@ -146,7 +146,8 @@ def test_the_unbroken_macd_matches_a_plain_loop(spark, market):
     history = macd_full_history(spark, market.path).orderBy("date").toPandas()
     assert set(history["ticker"]) == set(SERIES) - {"ONE", "SILENT"}
     for ticker, rows in history.groupby("ticker"):
-        line, signal = by_hand.recursive_macd(by_hand.present(closes_seen_from(ticker, NEXT_SESSION)))
+        closes = by_hand.present(closes_seen_from(ticker, NEXT_SESSION))
+        line, signal = by_hand.recursive_macd(closes)
         assert rows["macd_line"].tolist() == pytest.approx(line, abs=1e-10)
         assert rows["signal_line"].tolist() == pytest.approx(signal, abs=1e-10)
 
@@ -162,7 +163,8 @@ def test_rows_do_not_depend_on_where_the_range_starts(market, days):
 
 def test_exact_values(landing):
     series = {"ZIGZAG": ZIGZAG, "FLAT": [5] * 130, "DOWN": [3, 2, 1]}
-    for ticker, closes in (series | {f"TO{n}": range(1, n + 1) for n in (33, 34, 120, 129)}).items():
+    series |= {f"TO{last}": range(1, last + 1) for last in (33, 34, 120, 129)}
+    for ticker, closes in series.items():
         landing.closes(ticker, closes)
     rows = factor_table(landing.feeds, report_factors(), NEXT_SESSION, NEXT_SESSION).collect()
     found = {row.ticker: row for row in rows}

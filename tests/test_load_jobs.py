@@ -33,8 +33,9 @@ def test_unusable_current_bars_are_quarantined_with_a_reason(landing, warehouse)
 
 
 def test_unreadable_payloads_are_quarantined_once(landing, warehouse):
+    payloads = [("A", RUN_DATE, text) for text in (None, "[]", "{}")]
     for _copy in range(2):
-        landing.land("quote_payloads", [("A", RUN_DATE, text) for text in (None, "[]", "{}")], seq=1)
+        landing.land("quote_payloads", payloads, seq=1)
     assert loads.load_quotes(landing.feeds, warehouse).count() == 1
     rejected = rows_of(warehouse.rejected_quotes.read(), "ingest_seq", "problem")
     assert rejected == [(1, "missing_payload"), (2, "not_a_json_object")]
@@ -54,7 +55,8 @@ def test_unreadable_broker_values_are_recorded(landing, warehouse):
 def test_coverage_estimates_are_within_five_percent(spark, sample_dir):
     exact = connect(sample_dir).sql(
         """SELECT period, count(*), count(DISTINCT ticker), count(DISTINCT (ticker, bar_date))
-        FROM daily_bars, unnest([strftime(bar_date, '%Y-%m'), strftime(bar_date, '%Y'), 'all']) p(period)
+        FROM daily_bars,
+             unnest([strftime(bar_date, '%Y-%m'), strftime(bar_date, '%Y'), 'all']) p(period)
         GROUP BY period ORDER BY period"""
     )
     found, wanted = rows_of(approx_feed_coverage(spark, sample_dir)), exact.fetchall()

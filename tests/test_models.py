@@ -21,15 +21,16 @@ def with_intercept(frame) -> np.ndarray:
 
 
 def least_squares_pe(samples: pd.DataFrame) -> np.ndarray:
-    inputs = with_intercept(np.log([samples.forward_eps / samples.trailing_eps, samples.median_pe]).T)
+    growth = samples.forward_eps / samples.trailing_eps
+    inputs = with_intercept(np.log([growth, samples.median_pe]).T)
     return np.exp(inputs @ np.linalg.lstsq(inputs, np.log(samples.forward_pe), rcond=1e-12)[0])
 
 
 def test_fair_pe_is_each_days_least_squares_fit(spark, sample_dir):
     medians = expected("forward_price_band", sample_dir).to_pandas()
-    medians = medians.rename(columns={"forward_pe_perc_50": "median_pe"}).drop(columns="forward_eps")
+    medians = medians.rename(columns={"forward_pe_perc_50": "median_pe"})
     samples = expected("scan_quote_info", sample_dir).to_pandas().merge(medians)
-    samples = samples[(samples[["forward_pe", "forward_eps", "trailing_eps", "median_pe"]] > 0).all(axis=1)]
+    samples = samples.query("forward_pe > 0 & forward_eps > 0 & trailing_eps > 0 & median_pe > 0")
     wanted = {
         (ticker, day): fair
         for day, rows in samples.groupby("date")
@@ -63,7 +64,8 @@ def test_fair_pe_with_inputs_that_add_nothing(spark, growth, usual):
 
 def test_a_line_needs_points_that_vary(spark):
     points = [("LINE", x, 3 - 2 * x) for x in (0.0, 1.0, 5.0)] + [("LINE", None, 1.0)]
-    points += [("FLAT", x, 4.0) for x in (0.0, 1.0, 5.0)] + [("UPRIGHT", 1.0, y) for y in (1.0, 2.0, 3.0)]
+    points += [("FLAT", x, 4.0) for x in (0.0, 1.0, 5.0)]
+    points += [("UPRIGHT", 1.0, y) for y in (1.0, 2.0, 3.0)]
     rows = spark.createDataFrame([*points, ("FEW", 1.0, 1.0)], "ticker string, x double, y double")
     fits = {row[0]: row[1:] for row in rows_of(regressions.fit_per_ticker(rows, "x", "y", 3))}
     assert fits == {
@@ -83,7 +85,8 @@ def test_direction_is_as_good_as_an_exact_logistic_fit(spark, sample_dir):
     samples = samples.sort_values(["ticker", "date"])
     samples["outcome"] = samples.groupby("ticker")["daily_return"].shift(-1)
     samples = samples.dropna(subset=[*direction.FEATURES, "outcome"])
-    inputs, went_up = with_intercept(samples[list(direction.FEATURES)]), (samples.outcome > 1e-9).values
+    inputs = with_intercept(samples[list(direction.FEATURES)])
+    went_up = (samples.outcome > 1e-9).values
     held_out, weights = (samples.date >= NEW_YEAR).values, np.zeros(4)
     x, y = inputs[~held_out], went_up[~held_out]
     for _ in range(20):
@@ -91,7 +94,7 @@ def test_direction_is_as_good_as_an_exact_logistic_fit(spark, sample_dir):
         weights += np.linalg.solve((x.T * p * (1 - p)) @ x, x.T @ (y - p))
     best = log_loss(went_up[held_out], 1 / (1 + np.exp(-inputs[held_out] @ weights)))
 
-    found = models.return_direction_model(spark, sample_dir).toPandas().sort_values(["ticker", "date"])
+    found = models.return_direction_model(spark, sample_dir).sort("ticker", "date").toPandas()
     assert found["date"].tolist() == samples.date[held_out].tolist()
     assert found["went_up"].tolist() == went_up[held_out].tolist()
     assert found["probability"].between(0, 1, inclusive="neither").all()
@@ -146,7 +149,8 @@ def test_an_eps_forecast_is_finite_and_blind_to_its_own_quarter(spark, past):
 
 
 def inertia(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(((points[labels == c] - points[labels == c].mean(0)) ** 2).sum() for c in set(labels))
+    clusters = [points[labels == label] for label in set(labels)]
+    return sum(((members - members.mean(0)) ** 2).sum() for members in clusters)
 
 
 def best_inertia(points: np.ndarray, restarts: int = 100) -> float:
@@ -190,7 +194,8 @@ def ranking_samples():
     """A market in which expected growth is rewarded and RSI means nothing."""
     dice = np.random.default_rng(7)
     days = weekdays(date(2023, 1, 2), date(2023, 10, 31))
-    rows = pd.DataFrame([(f"T{n}", day) for n in range(30) for day in days], columns=["ticker", "date"])
+    keys = [(f"T{n}", day) for n in range(30) for day in days]
+    rows = pd.DataFrame(keys, columns=["ticker", "date"])
     rows["yyyymm"] = [day.year * 100 + day.month for day in rows["date"]]
     for name in ("rsi", *walk_forward.FEATURES):
         rows[name] = dice.uniform(-1, 1, len(rows))
@@ -221,7 +226,8 @@ def test_picks_beat_rsi_and_never_depend_on_their_own_month(spark, ranking_sampl
     outcome = F.col("next_return")
     flipped = F.when(F.col("yyyymm") == 202310, -50 * outcome).otherwise(outcome)
     other_picks = walk_forward.walk_forward_picks(samples.withColumn("next_return", flipped))
-    assert rows_of(other_picks, "date", "pick_no", "ticker") == rows_of(picks, "date", "pick_no", "ticker")
+    choice = ("date", "pick_no", "ticker")
+    assert rows_of(other_picks, *choice) == rows_of(picks, *choice)
 
 
 def test_the_ranking_model_beats_rsi_on_the_sample_market(spark, sample_dir):

@@ -40,9 +40,8 @@ def test_asof_join_takes_the_latest_row_on_or_before(spark, probes, updates):
         return day if day and day % 3 else None
 
     left = spark.createDataFrame(list(probes), "ticker string, day int")
-    right = spark.createDataFrame(
-        [(ticker, day, value(day)) for ticker, day in updates], "ticker string, since int, value int"
-    )
+    valued = [(ticker, day, value(day)) for ticker, day in updates]
+    right = spark.createDataFrame(valued, "ticker string, since int, value int")
     wanted = []
     for ticker, day in sorted(probes):
         since = max((d for t, d in updates if t == ticker and d <= day), default=None)
@@ -70,16 +69,17 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, tight_limits, many_p
     assert max(per_task.values()) < 100
 
 
-@pytest.mark.parametrize("by", [["key"], []])
-def test_sliced_groups_are_numbered_across_their_slices(skewed, tight_limits, many_partitions, by):
+@pytest.mark.parametrize("groups", ["key", "'all in one'"])
+def test_groups_are_numbered_across_their_slices(skewed, tight_limits, many_partitions, groups):
+    skewed = skewed.withColumn("key", F.expr(groups))
     wanted, rows = [], rows_of(skewed)
-    for key in {row[0] for row in rows} if by else [None]:
-        group = [row for row in rows if key in (None, row[0])]
+    for key in {row[0] for row in rows}:
+        group = [row for row in rows if row[0] == key]
         ids = [row[2] for row in sorted(group, key=lambda row: (-(row[1] or 0), row[2]))]
         neighbours = zip([None, *ids], ids, [*ids[1:], None])
         wanted += [(b, place, len(ids), a, c) for place, (a, b, c) in enumerate(neighbours, 1)]
 
-    ordered = ranking.in_order(skewed, by, [F.desc_nulls_last("value"), "id"], neighbours=["id"])
+    ordered = ranking.in_order(skewed, ["key"], [F.desc("value"), "id"], neighbours=["id"])
     columns = ("id", "place", "group_size", "previous.id", "following.id")
     assert rows_of(ordered, *columns) == sorted(wanted)
 
@@ -102,15 +102,16 @@ def test_top_rows_keeps_short_groups_whole(skewed):
 def test_trailing_range_covers_whole_calendar_months(spark, months):
     dice = random.Random(months)
     days = [date(2019, 1, 1) + timedelta(days=offset) for offset in range(2300)]
-    series = {day: dice.choice([None, dice.random()]) for day in days if day.day > 26 or day.day < 3}
+    series = {day: dice.choice([None, dice.random()]) for day in days if not 3 <= day.day <= 26}
     wanted = []
     for day, value in series.items():
         start = (day - pd.DateOffset(months=months)).date()
         window = [v for d, v in series.items() if start <= d <= day and v is not None]
-        wanted.append((day, value, min(window, default=None), max(window, default=None), len(window)))
+        low, high = min(window, default=None), max(window, default=None)
+        wanted.append(("A", day, value, low, high, len(window)))
 
-    rows = spark.createDataFrame(series.items(), "date date, x double").withColumn("ticker", F.lit("A"))
-    assert rows_of(trailing_range(rows, "x", months, F.lit(True)).drop("ticker")) == wanted
+    rows = spark.createDataFrame([row[:3] for row in wanted], "ticker string, date date, x double")
+    assert rows_of(trailing_range(rows, "x", months, F.lit(True))) == wanted
 
 
 def test_trailing_moments_forget_an_outlier_completely(spark):
@@ -138,9 +139,10 @@ def test_components_follow_chains_of_any_length(spark):
 
 
 def test_a_long_report_continues_on_further_pages(spark):
-    rows = [(date(2024, 6, 24), f"<{rank}&>", rank, rank / 4 or None) for rank in range(12, 0, -1)]
+    rows = [(date(2024, 6, 24), f"<{rank}&>", rank, rank / 4) for rank in range(12, 0, -1)]
     report = spark.createDataFrame(rows, "date date, ticker string, rank long, x double")
-    layout = Layout(F.lit("s"), F.lit("a < b"), {"P&L": F.col("ticker"), "x": number_cell("x")}, "rank")
+    columns = {"P&L": F.col("ticker"), "x": number_cell("x")}
+    layout = Layout(F.lit("subject"), F.lit("a < b"), columns, "rank")
     pages = rows_of(paged_documents(report, layout, rows_per_page=5), "page", "row_count", "html")
 
     assert [page[:2] for page in pages] == [(1, 5), (2, 5), (3, 2)]

@@ -31,8 +31,9 @@ def orders(spark):
 
 def test_a_sell_needs_high_rsi_a_gain_and_a_long_holding(orders):
     rsi = {"AT": 80.0, "SOLD": 80.01, "SMALL_GAIN": 90.0, "SHORT": 91.0, "NOT_HELD": 92.0}
-    held = [(1, "AT", 5, 0.05), (1, "SOLD", 7, 0.05), (1, "SMALL_GAIN", 5, 0.049), (1, "SHORT", -5, 0.5)]
-    assert orders(rsi, {1: None}, [*held, (99, "SOLD", 1, 1.0)]) == [(1, 1, "sell", "SOLD", 7, 33)]
+    held = [(1, "AT", 5, 0.05), (1, "SOLD", 7, 0.05), (1, "SMALL_GAIN", 5, 0.049)]
+    held += [(1, "SHORT", -5, 0.5), (99, "SOLD", 1, 1.0)]
+    assert orders(rsi, {1: None}, held) == [(1, 1, "sell", "SOLD", 7, 33)]
 
 
 def test_a_buy_spends_a_tenth_of_the_cash_at_the_lower_band(orders):
@@ -43,7 +44,8 @@ def test_a_buy_spends_a_tenth_of_the_cash_at_the_lower_band(orders):
 def test_sells_come_first_and_cash_is_never_reduced(orders):
     rsi = {f"B{n}": float(n) for n in range(7)} | {"S": 99.0}
     batch = orders(rsi, {1: 600.0}, [(1, "S", 4, 0.5), (1, "B0", 9, 0.5)])
-    assert batch == [(1, 1, "sell", "S", 4, 33), *[(1, n + 2, "buy", f"B{n}", 2, 28.5) for n in range(5)]]
+    assert batch[0] == (1, 1, "sell", "S", 4, 33)
+    assert batch[1:] == [(1, n + 2, "buy", f"B{n}", 2, 28.5) for n in range(5)]
 
 
 def test_tickers_without_an_rsi_use_up_the_sell_places(orders):

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from fairband.plans import loads
 from fairband.plans.signals import session_factors
 from fairband.queries import RUN_DATE
-from fairband.sources.bars import scan_current_prices
+from fairband.sources.bars import scan_current_prices, scan_price_history
 from fairband.sources.feeds import Feeds
 from tests.support.catalogue import all_queries
 from tests.support.landing import NEXT_SESSION
@@ -41,7 +42,7 @@ def plan(spark, capsys):
 
 
 @pytest.mark.parametrize("name", FACTOR_HISTORIES)
-def test_a_factor_history_shuffles_by_ticker_once_and_stays_in_the_jvm(spark, awkward_dir, plan, name):
+def test_a_history_shuffles_by_ticker_once_and_stays_in_the_jvm(spark, awkward_dir, plan, name):
     text = plan(QUERIES[name](spark, awkward_dir))
     assert len(re.findall(r"hashpartitioning\(ticker, \d+\)", text)) == 1
     assert "partial_max_by(close, ingest_seq)" in text
@@ -69,8 +70,23 @@ def test_old_bars_are_narrowed_before_they_are_shuffled(spark, awkward_dir, plan
         assert "Exchange" not in down_to_scan
 
 
+def test_the_price_store_spares_a_shuffle_and_gives_the_same(spark, awkward_dir, warehouse, plan):
+    raw = Feeds(spark, awkward_dir)
+    with pytest.raises(FileNotFoundError):
+        loads.price_store(warehouse)
+    loads.load_bars(raw, warehouse)
+    stored = Feeds(spark, awkward_dir, price_store=loads.price_store(warehouse))
+
+    text = plan(scan_price_history(stored, RUN_DATE, "6mo"))
+    assert "Exchange" not in text
+    assert re.search(r"PartitionFilters: \[[^]]*yyyymm >= 202312", text)
+    assert_same(session_factors(stored, NEXT_SESSION), session_factors(raw, NEXT_SESSION))
+    assert_same(scan_current_prices(stored, RUN_DATE), scan_current_prices(raw, RUN_DATE))
+
+
 def test_top_tickers_are_limited_before_the_shuffle(spark, awkward_dir, plan):
-    assert re.search("WindowGroupLimit.*Partial", plan(QUERIES["liquidity_universe"](spark, awkward_dir)))
+    text = plan(QUERIES["liquidity_universe"](spark, awkward_dir))
+    assert re.search("WindowGroupLimit.*Partial", text)
 
 
 def test_the_latest_snapshot_skips_the_pe_range(spark, awkward_dir, plan):

@@ -73,6 +73,10 @@ def test_open_orders_are_replaced_even_by_an_empty_batch(market, warehouse):
             *[("place", *order) for order in placed],
         ]
 
+    with pytest.raises(FileNotFoundError):
+        orders.replace_open_orders(feeds, warehouse, RUN_DATE)
+    assert rows_of(warehouse.open_orders.read(), *columns) == placed
+
     without_rsi = signals.store_signals(feeds, warehouse, date(2024, 6, 18))
     orders.replace_open_orders(feeds, warehouse, without_rsi)
     assert feeds.spark.read.parquet(warehouse.open_orders.folder.path).isEmpty()

@@ -71,10 +71,12 @@ def test_pages_give_their_values_or_a_reason(landing):
 
 
 def test_only_a_tickers_newest_page_asks_for_a_refetch(landing):
-    for seq, ticker, html in [(1, "A", None), (2, "A", PAGE), (3, "B", PAGE), *[(4, "B", None)] * 2]:
+    fetches = [(1, "A", None), (2, "A", PAGE), (3, "B", PAGE), (4, "B", None), (4, "B", None)]
+    for seq, ticker, html in fetches:
         landing.page(ticker, html, seq=seq)
     outcomes = pages.fetch_outcomes(landing.feeds.read("forward_pe_pages"))
-    assert rows_of(outcomes, "ingest_seq", "refetch") == [(1, False), (2, False), (3, False), (4, True)]
+    refetch = rows_of(outcomes, "ingest_seq", "refetch")
+    assert refetch == [(1, False), (2, False), (3, False), (4, True)]
 
 
 def test_a_measure_is_a_finite_top_level_json_number(landing):
@@ -93,7 +95,8 @@ def test_a_measure_is_a_finite_top_level_json_number(landing):
         '{"FORWARDEPS": 1, "previous": {"forwardEps": 1}}': None,
         "{}": None,
     }
-    unreadable = [None, "", "null", "7", "[{}]", "{} x", "{}}", "{},{}", "{}]", "{'a': 1}", '{"a": 1']
+    unreadable = [None, "", "null", "7", "[{}]", "{'a': 1}", '{"a": 1']
+    unreadable += ["{} x", "{}}", "{},{}", "{}]"]
     payloads = [*readable, *unreadable]
     landing.land("quote_payloads", [("A", RUN_DATE, payload) for payload in payloads], seq=0)
 
@@ -110,7 +113,7 @@ def test_an_unreadable_refetch_does_not_hide_a_quote(landing):
 
 
 def test_watchlist_positions_count_repeats_but_not_blanks(landing):
-    landing.land("watchlists", [(1, " B,, B\t, b ,\nA"), (2, None), (3, " , ")])
+    landing.land("watchlists", [(1, " B,,\u00a0B\t, b ,\nA"), (2, None), (3, " , ")])
     tickers = watchlists.watchlist_tickers(landing.feeds.read("watchlists"))
     assert rows_of(tickers) == [(1, "A", 4), (1, "B", 1), (1, "b", 3)]
 

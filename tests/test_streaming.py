@@ -58,7 +58,8 @@ def test_band_positions(spark, replay, warehouse, awkward_dir):
     snapshots = spark.createDataFrame(expected("snapshot_backfill", awkward_dir))
     warehouse.snapshots.append(snapshots.where(F.col("date") <= RUN_DATE))
     replay(bars.band_positions, "daily_bars")
-    assert_same(warehouse.live_positions.read(), expected("stream_price_band_position", awkward_dir))
+    positions = warehouse.live_positions.read()
+    assert_same(positions, expected("stream_price_band_position", awkward_dir))
 
 
 def test_latest_quotes(replay, warehouse, awkward_dir):

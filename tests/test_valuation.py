@@ -84,14 +84,14 @@ def test_rates_are_direct_then_inverse_then_one(spark, landing):
 
 def test_rates_into_another_currency(spark, landing):
     landing.land("fx_quotes", [("EURUSD=X", RUN_DATE, 1.25)])
-    rows = spark.createDataFrame([("USD", RUN_DATE), ("EUR", RUN_DATE)], "currency string, date date")
-    feeds = landing.feeds
+    feeds, needed = landing.feeds, [("USD", RUN_DATE), ("EUR", RUN_DATE)]
+    rows = spark.createDataFrame(needed, "currency string, date date")
     rated = fx.with_fx_rate(rows, fx.scan_fx_closes(feeds), feeds.calendar, to="EUR")
     assert rows_of(rated.drop("date")) == [("EUR", 1, "same"), ("USD", 0.8, "inverse")]
 
 
 def test_cross_rates_take_the_shortest_and_then_the_least_path(spark, landing):
-    pairs = {"EURUSD": 2.0, "GBPUSD": 3.0, "EURSEK": 10.0, "SEKGBP": 7.0, "ISKSEK": 0.5, "KESUGX": 9.0}
+    pairs = {"EURUSD": 2, "GBPUSD": 3, "EURSEK": 10, "SEKGBP": 7, "ISKSEK": 0.5, "KESUGX": 9}
     landing.land("fx_quotes", [(f"{pair}=X", RUN_DATE, close) for pair, close in pairs.items()])
     rates = estimates.fx_cross_rates(spark, landing.path)
     found = {row.path: row.rate for row in rates.where(rates.date == RUN_DATE).collect()}

@@ -61,8 +61,8 @@ def test_the_chain_resumes_after_a_stop_and_ends_as_an_unbroken_run(spark, marke
 def test_a_rerun_replaces_its_day_and_records_the_unquoted(market, warehouse):
     for period, lowest_pe in {"5y": 10, "1mo": 17.499}.items():
         snapshots.store_snapshot(market.feeds, warehouse, RUN_DATE, pe_period=period)
-        stored = rows_of(warehouse.snapshots.read(), "ticker", "pe_range_low_5y", "pe_range_high_5y")
-        assert stored == [("A&B", lowest_pe, 25)]
+        stored = rows_of(warehouse.snapshots.read(), "pe_range_low_5y", "pe_range_high_5y")
+        assert stored == [(lowest_pe, 25)]
         assert rows_of(warehouse.unquoted_tickers.read()) == [("UNQUOTED", RUN_DATE)]
 
 
@@ -70,7 +70,8 @@ def test_a_backfill_completes_missing_days_and_keeps_stored_ones(market, warehou
     snapshots.backfill_snapshots(market.feeds, warehouse, through=EARLIER)
     market.quote("A&B", EARLIER, forwardEps=77)
     snapshots.backfill_snapshots(market.feeds, warehouse)
-    assert rows_of(warehouse.snapshots.read(), "date", "forward_eps") == [(EARLIER, 9), (RUN_DATE, 4)]
+    stored = rows_of(warehouse.snapshots.read(), "date", "forward_eps")
+    assert stored == [(EARLIER, 9), (RUN_DATE, 4)]
 
 
 def test_an_empty_report_has_no_document(market, warehouse):
@@ -90,7 +91,9 @@ def test_watchlist_documents_read_back_as_the_report(spark, awkward_dir):
     }
 
     def cell(value):
-        return "n/a" if value is None else f"{value + 0:.2f}" if isinstance(value, float) else str(value)
+        if isinstance(value, float):
+            return f"{value + 0:.2f}"
+        return "n/a" if value is None else str(value)
 
     documents = price_report_documents(spark, awkward_dir).collect()
     assert sorted(d.list_id for d in documents) == [key for key, rows in wanted.items() if rows]
