@@ -64,6 +64,7 @@ OPTIONS = {
     "--run-date": {**DAY, "required": True, "help": "the day on whose evening the job runs"},
     "--session": {**DAY, "required": True, "help": "the session whose stored signals to trade"},
     "--through": {**DAY, "help": "the last day to fill (default: all)"},
+    "--redo-from": {**DAY, "help": "recompute the stored days from this one on as well"},
     "--ticker": {"help": "load only this ticker, whether or not it is watched"},
     "--pe-period": {"default": snapshots.PE_PERIOD, "help": "span of the P/E range, such as 18mo"},
     "--database": {"default": "valuation", "help": "catalog database (default: %(default)s)"},
@@ -83,13 +84,16 @@ COMMANDS: dict[str, tuple[Callable[..., object], Sequence[str]]] = {
     "compact-forward-pe": (forward_pe.compact_forward_pe, []),
     "export-forward-pe": (forward_pe.export_history_json, []),
     "snapshot": (snapshots.store_snapshot, ["--run-date", "--pe-period"]),
-    "backfill-snapshots": (snapshots.backfill_snapshots, ["--through", "--pe-period"]),
+    "backfill-snapshots": (
+        snapshots.backfill_snapshots,
+        ["--through", "--redo-from", "--pe-period"],
+    ),
     "price-report": (price_report.publish_price_report, ["--run-date"]),
     "watchlist-price-reports": (price_report.publish_watchlist_price_reports, ["--run-date"]),
     "valuation-chain": (nightly.run_valuation_chain, ["--run-date"]),
     "signals": (signals.publish_signals, ["--run-date"]),
     "watchlist-signals": (signals.publish_watchlist_signals, ["--run-date"]),
-    "backfill-signals": (signals.backfill_signals, []),
+    "backfill-signals": (signals.backfill_signals, ["--redo-from"]),
     "publish-rsi": (restatement.publish_rsi_signals, ["--run-date", "--fetched-before"]),
     "restate-rsi": (restatement.restate_rsi_signals, ["--run-date", "--fetched-since"]),
     "orders": (orders.replace_open_orders, ["--session"]),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairband.functions.dates import within
+from fairband.functions.dates import period_start, within
 from fairband.plans.forward_pe import current_history
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
-from fairband.sources.bars import scan_bars, scan_price_history
+from fairband.sources.bars import scan_bars
 from fairband.sources.feeds import Feeds
 from fairband.sources.quotes import quote_info
 from fairband.sources.watchlists import watched_tickers
@@ -28,42 +28,27 @@ def scan_ttm_eps(feeds: Feeds) -> DataFrame:
     return earnings.ttm_eps(earnings.quarterly_eps(feeds.read("quarterly_statements")))
 
 
-def _watched_quotes(feeds: Feeds, on_days: Column) -> DataFrame:
-    quotes = quote_info(feeds.read("quote_payloads").where(on_days))
-    return quotes.join(watched_tickers(feeds.read("watchlists")), "ticker", "semi")
-
-
-def snapshot_of_day(
-    feeds: Feeds, history: DataFrame, day: date, pe_period: str = PE_PERIOD
-) -> DataFrame:
-    """The snapshot of every watched ticker that has a quote on ``day``."""
-    on_day = F.col("quote_date") == F.lit(day)
-    pe = earnings.daily_pe(scan_price_history(feeds, day, pe_period), scan_ttm_eps(feeds))
-    closes = fx.scan_fx_closes(feeds, day, day)
-    return assemble_snapshot(
-        fx.with_fx_rate(_watched_quotes(feeds, on_day), closes, feeds.calendar),
-        history,
-        pivot_estimates(feeds.read("earnings_estimates").where(on_day)),
-        earnings.pe_range(pe, day, [pe_period]).withColumn("date", F.lit(day)),
-    )
-
-
-def snapshots_of_all_days(
+def build_snapshots(
     feeds: Feeds,
     history: DataFrame,
-    through: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
     skip: Collection[date] = (),
     pe_period: str = PE_PERIOD,
 ) -> DataFrame:
-    """The snapshots of all quote days in one pass, each from the data dated up to that day."""
-    on_days = within(F.col("quote_date"), None, through) & ~F.col("quote_date").isin(*skip)
-    quotes = materialize(_watched_quotes(feeds, on_days))
-    bars = scan_bars(feeds, end=through)
+    """The watched tickers' snapshots for the quote days from ``start`` through ``end``.
+
+    All days are built in one pass, each from the data dated up to that day.
+    """
+    on_days = within(F.col("quote_date"), start, end) & ~F.col("quote_date").isin(*skip)
+    quotes = quote_info(feeds.read("quote_payloads").where(on_days))
+    quotes = materialize(quotes.join(watched_tickers(feeds.read("watchlists")), "ticker", "semi"))
+    bars = scan_bars(feeds, start and period_start(start, pe_period), end)
     return assemble_snapshot(
-        fx.with_fx_rate(quotes, fx.scan_fx_closes(feeds, end=through), feeds.calendar),
+        fx.with_fx_rate(quotes, fx.scan_fx_closes(feeds, start, end), feeds.calendar),
         history,
         pivot_estimates(feeds.read("earnings_estimates").where(on_days)),
-        earnings.pe_range_on_days(quotes, bars, scan_ttm_eps(feeds), pe_period),
+        earnings.pe_range_on_days(quotes, bars, scan_ttm_eps(feeds), feeds.calendar, pe_period),
     )
 
 
@@ -76,7 +61,7 @@ def store_snapshot(
     arrived at all, whatever is stored for the day stays.
     """
     history = current_history(feeds, warehouse)
-    snapshot = materialize(snapshot_of_day(feeds, history, run_date, pe_period))
+    snapshot = materialize(build_snapshots(feeds, history, run_date, run_date, pe_period=pe_period))
     unquoted = watched_tickers(feeds.read("watchlists")).join(snapshot, "ticker", "anti")
     warehouse.unquoted_tickers.overwrite_partition(run_date, unquoted)
     warehouse.snapshots.create()
@@ -84,11 +69,19 @@ def store_snapshot(
 
 
 def backfill_snapshots(
-    feeds: Feeds, warehouse: Warehouse, through: date | None = None, pe_period: str = PE_PERIOD
+    feeds: Feeds,
+    warehouse: Warehouse,
+    through: date | None = None,
+    redo_from: date | None = None,
+    pe_period: str = PE_PERIOD,
 ) -> None:
-    """Store the snapshot of every quote day that the table lacks; stored days are left alone."""
+    """Store the snapshot of every quote day that the table lacks.
+
+    Stored days are left alone, unless they are on or after ``redo_from``.
+    """
     table, history = warehouse.snapshots, current_history(feeds, warehouse)
+    done = table.stored_days(before=redo_from)
     table.create()
     table.replace_partitions(
-        snapshots_of_all_days(feeds, history, through, table.stored_days(), pe_period)
+        build_snapshots(feeds, history, end=through, skip=done, pe_period=pe_period)
     )

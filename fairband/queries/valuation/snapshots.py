@@ -52,7 +52,7 @@ def assemble_snapshot(spark: SparkSession, data_dir: str, through: date | None =
     """The snapshot of every quote day, straight from the feeds and without storing it."""
     feeds = Feeds(spark, data_dir)
     history = logged_history(feeds.read("forward_pe_log"))
-    return snapshots.snapshots_of_all_days(feeds, history, through)
+    return snapshots.build_snapshots(feeds, history, end=through)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -69,9 +69,10 @@ class Table:
         """Whether any partition has been written."""
         return bool(self._partitions())
 
-    def stored_days(self) -> set[date]:
+    def stored_days(self, before: date | None = None) -> set[date]:
         """The days that a table partitioned by day holds. A day appears only when it is whole."""
-        return {date.fromisoformat(value) for value in self._partitions()}
+        days = map(date.fromisoformat, self._partitions())
+        return {day for day in days if before is None or day < before}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

@@ -16,6 +16,7 @@ from fairband.functions.dates import month_key, period_months, period_start, wit
 from fairband.functions.numbers import NOISE, snap
 from fairband.operators.asof import asof_join
 from fairband.operators.trailing import trailing_range
+from fairband.sources.calendar import TradingCalendar
 from fairband.sources.statements import NET_INCOME, SHARES_ISSUED, statement_item
 
 QUARTERS_PER_YEAR = 4
@@ -96,13 +97,42 @@ def pe_range(pe: DataFrame, as_of: date, periods: Sequence[str] = ("5y",)) -> Da
     return per_ticker.select("ticker", F.inline("periods")).where(F.col("days") > 0)
 
 
-def pe_range_on_days(days: DataFrame, bars: DataFrame, ttm: DataFrame, period: str) -> DataFrame:
-    """The P/E range of the period that ends on each given ``ticker`` and ``date``."""
-    # The days travel as bars without a close, and so share the bars' one shuffle by ticker.
-    timeline = bars.unionByName(days.select("ticker", "date"), allowMissingColumns=True)
-    ranges = trailing_range(
-        asof_ttm_eps(timeline, ttm), "pe", period_months(period), wanted=F.col("close").isNull()
+def extreme_closes(bars: DataFrame, cuts: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Thin bars to the lowest and highest close of each stretch, dated on its first bar.
+
+    A new stretch begins with every month and on every day in the column ``cut``.
+    """
+    stretches = asof_join(
+        calendar.sessions.select("date", F.trunc("date", "month").alias("month")),
+        cuts.distinct().withColumn("month", F.trunc("cut", "month")),
+        left_on="date",
+        right_on="cut",
+        by="month",
+    )
+    return (
+        bars.join(F.broadcast(stretches), "date")
+        .groupBy("ticker", "month", "cut")
+        .agg(F.min("date").alias("date"), F.array(F.min("close"), F.max("close")).alias("closes"))
+        .select("ticker", "date", F.explode("closes").alias("close"))
+    )
+
+
+def pe_range_on_days(
+    days: DataFrame, bars: DataFrame, ttm: DataFrame, calendar: TradingCalendar, period: str
+) -> DataFrame:
+    """The P/E range of the period that ends on each given ``ticker`` and ``date``.
+
+    While no earnings change and no period starts or ends, only the extreme closes can matter. That
+    leaves about a tenth of the bars to be sorted.
+    """
+    months = period_months(period)
+    edges = F.explode(F.array(F.add_months("date", -months), F.date_add("date", 1)))
+    cuts = days.select(edges.alias("cut")).union(ttm.select("period_end"))
+    # The days travel as bars without a close, and so share the bars' shuffle by ticker.
+    timeline = extreme_closes(bars, cuts, calendar).unionByName(
+        days.select("ticker", "date"), allowMissingColumns=True
     )
+    ranges = trailing_range(asof_ttm_eps(timeline, ttm), "pe", months, F.col("close").isNull())
     return ranges.select(
         "ticker", "date", F.col("low").alias("pe_low"), F.col("high").alias("pe_high")
     )

@@ -8,10 +8,11 @@ from fairband.plans import nightly, price_report, snapshots
 from fairband.queries import RUN_DATE
 from fairband.queries.valuation.reports import price_report_documents
 from fairband.sinks.warehouse import RunLedger, Warehouse
+from fairband.valuation.forward_pe import logged_history
 from tests.support.compare import assert_same, expected
 from tests.support.documents import Document
 from tests.support.failures import stops_at
-from tests.support.landing import quarter_page, rows_of
+from tests.support.landing import quarter_page, rows_of, sessions_ending
 
 EARLIER = date(2024, 6, 20)
 QUARTERS = [date(2023, 6, 30), date(2023, 9, 30), date(2023, 12, 31), date(2024, 3, 31)]
@@ -73,6 +74,25 @@ def test_a_backfill_completes_missing_days_and_keeps_stored_ones(market, warehou
     stored = rows_of(warehouse.snapshots.read(), "date", "forward_eps")
     assert stored == [(EARLIER, 9), (RUN_DATE, 4)]
 
+    snapshots.backfill_snapshots(market.feeds, warehouse, redo_from=EARLIER)
+    assert rows_of(warehouse.snapshots.read(), "forward_eps") == [(4,), (77,)]
+
+
+def test_the_pe_range_is_exact_where_earnings_or_periods_change_in_mid_month(landing):
+    landing.land("watchlists", [(1, "A")])
+    landing.earnings("A", dict.fromkeys(QUARTERS, 0.25) | {date(2024, 6, 12): 1.25})
+    landing.closes("A", range(101, 161), last=date(2024, 6, 28))
+    for day in (date(2024, 6, 6), RUN_DATE):
+        landing.quote("A", day)
+    close_on = dict(zip(sessions_ending(date(2024, 6, 28), 60), range(101, 161)))
+
+    history = logged_history(landing.feeds.read("forward_pe_log"))
+    built = snapshots.build_snapshots(landing.feeds, history, pe_period="1mo")
+    assert rows_of(built, "date", "pe_range_low_5y", "pe_range_high_5y") == [
+        (date(2024, 6, 6), close_on[date(2024, 5, 6)], close_on[date(2024, 6, 6)]),
+        (RUN_DATE, close_on[date(2024, 6, 12)] / 2, close_on[date(2024, 6, 11)]),
+    ]
+
 
 def test_an_empty_report_has_no_document(market, warehouse):
     price_report.publish_price_report(market.feeds, warehouse, RUN_DATE)
