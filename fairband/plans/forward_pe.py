@@ -61,7 +61,10 @@ def current_history(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
 
 
 def export_history_json(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
-    """Write each ticker's most recently parsed values as JSON lines, and read them back."""
+    """Write each ticker's most recently parsed values as JSON lines.
+
+    Returns the export as read back.
+    """
     documents = forward_pe.history_documents(parse_pages(feeds.read("forward_pe_pages")))
     documents.write.mode("overwrite").json(warehouse.history_export.path)
     return feeds.spark.read.schema(documents.schema).json(warehouse.history_export.path)

@@ -1,4 +1,8 @@
-"""The two nightly chains. After a stop, starting a chain again skips its finished stages."""
+"""The two nightly chains.
+
+After a stop, starting a chain again skips its finished stages. A chain returns the names of the
+stages that it ran.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def run_valuation_chain(feeds: Feeds, warehouse: Warehouse, run_date: date) -> list[str]:
-    """Go from pages to history to snapshot to report, and return the stages that were run."""
+    """Go from pages to history to snapshot to price report."""
     stages = {
         "forward_pe_history": lambda: ingest_forward_pe(feeds, warehouse),
         "snapshot": lambda: store_snapshot(feeds, warehouse, run_date),
@@ -31,7 +35,7 @@ def run_valuation_chain(feeds: Feeds, warehouse: Warehouse, run_date: date) -> l
 def run_watchlist_chain(
     feeds: Feeds, warehouse: Warehouse, run_date: date, rules: OrderRules = OrderRules()
 ) -> list[str]:
-    """Go from bars to each list's signals to its followers' orders; return the stages run."""
+    """Go from bars to each watchlist's signals to its followers' orders."""
     session = feeds.calendar.session_after(run_date)
     stages = {
         "watchlist_signals": lambda: store_watchlist_signals(feeds, warehouse, run_date),

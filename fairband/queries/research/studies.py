@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fairband.models.regressions import fit_per_ticker
+from fairband.queries.valuation.reports import forward_price_band
 from fairband.sources.feeds import Feeds
 from fairband.technical import studies
 from fairband.technical.factor_table import factor_table
-from fairband.technical.factors import mean_reversion, rsi
+from fairband.technical.factors import latest_close, mean_reversion, rsi
 from fairband.technical.macd import macd_signal
 from fairband.technical.studies import future_return
+from fairband.valuation import report
 
 
 def rsi_extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def rsi_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.threshold_study(rows, outcomes={1: "after_1", 9: "after_9"})
 
 
+def band_position_study(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:
+    """Did stocks below their price band go on to beat those above it? Month by month."""
+    wanted = {"close": latest_close(), "outcome": future_return(horizon)}
+    sessions = factor_table(Feeds(spark, data_dir), wanted)
+    return report.band_position_study(sessions, forward_price_band(spark, data_dir), "outcome")
+
+
 def factor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each factor ranked the tickers' next returns, session by session."""
     judged = {"rsi": rsi(), "macd": macd_signal(), "mean_reversion": mean_reversion()}

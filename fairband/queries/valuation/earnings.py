@@ -53,6 +53,12 @@ def daily_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.daily_pe(bars.scan_bars(feeds), scan_ttm_eps(feeds))
 
 
+def point_in_time_pe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily P/E from only the statements that had arrived by each day, for backtests."""
+    feeds = Feeds(spark, data_dir)
+    return earnings.point_in_time_pe(bars.scan_bars(feeds), feeds.read("quarterly_statements"))
+
+
 def pe_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each ticker's lowest and highest daily P/E of the last one, two and five years."""
     feeds = Feeds(spark, data_dir)

@@ -51,6 +51,14 @@ def analyst_estimates_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.with_converted_estimates(_rated_quotes(feeds), pivoted)
 
 
+def unconverted_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-year estimates that entered the snapshots at a rate of 1, and their worth in dollars."""
+    feeds = Feeds(spark, data_dir)
+    quotes = quote_info(feeds.read("quote_payloads")).select("ticker", "date", "currency")
+    rerated = fx.rerate_defaults(quotes, fx.scan_fx_closes(feeds), feeds.calendar)
+    return estimates.revalue_next_year(scan_earnings_estimates(spark, data_dir), rerated)
+
+
 def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in the analysts' average estimate from one quote day to the next."""
     return estimates.estimate_revisions(scan_earnings_estimates(spark, data_dir))

@@ -84,16 +84,16 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. No rows leave it empty."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.folder.path)
+        self.finish_interrupted_rewrite()
+        self._write_over(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace, whole, each partition that ``rows`` fall in. No rows change nothing.
 
         Rows that are already ``clustered`` by the partition columns are not shuffled again.
         """
-        writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+        self.finish_interrupted_rewrite()
+        self._write_over(rows, "dynamic", clustered)
 
     def overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition. No rows leave it empty."""
@@ -117,7 +117,10 @@ class Table:
         )
 
     def finish_interrupted_rewrite(self) -> None:
-        """Publish again what an upsert or merge had staged when it was stopped."""
+        """Publish again what an upsert or merge had staged when it was stopped.
+
+        Overwrites do this first, so that such leftovers can never replace newer rows.
+        """
         for staged in self._staging.matches("*"):
             if staged.matches("publishing/*") and not (staged / "recovered").exists():
                 self._publish(staged)
@@ -135,7 +138,7 @@ class Table:
         touched = self._partition_values(changes)
         stored = self.read_partitions(touched) if self.partition_by else self.read()
         if not stored.inputFiles():
-            self.replace_partitions(combine(stored))
+            self._write_over(combine(stored), "dynamic")
             return touched
         with self._staging.temporary_child() as staged:
             combine(stored).write.parquet((staged / "rows").path)
@@ -147,7 +150,7 @@ class Table:
 
     def _publish(self, staged: Folder) -> DataFrame:
         rows = self.folder.spark.read.schema(self.schema).parquet((staged / "rows").path)
-        self.replace_partitions(rows)
+        self._write_over(rows, "dynamic")
         return rows
 
     @property
@@ -189,6 +192,10 @@ class Table:
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders]).select(*self.schema.names)
 
+    def _write_over(self, rows: DataFrame, mode: str, clustered: bool = False) -> None:
+        writer = self._writer(rows, clustered).option("partitionOverwriteMode", mode)
+        writer.mode("overwrite").parquet(self.folder.path)
+
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         """Gather each partition's rows into few files; ``rebalance`` splits the large ones."""
         rows = conform(rows, self.schema)

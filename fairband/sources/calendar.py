@@ -24,12 +24,12 @@ class TradingCalendar:
     """The sessions of an exchange, numbered from 0 so that windows can count them."""
 
     def __init__(self, trading_sessions: DataFrame):
-        self._days = trading_sessions.select(F.col("session_date").alias("date"))
+        self._feed = trading_sessions.select("session_date")
 
     @cached_property
     def dates(self) -> list[date]:
         """The sessions in order; a session's index is its ``session_no``."""
-        return sorted(row.date for row in self._days.collect())
+        return sorted(row.session_date for row in self._feed.collect())
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -39,15 +39,15 @@ class TradingCalendar:
             "session_no": pa.array(range(len(self.dates)), pa.int32()),
             "previous_session": pa.array([None, *self.dates][:-1], pa.date32()),
         }
-        return self._days.sparkSession.createDataFrame(pa.table(columns))
+        return self._feed.sparkSession.createDataFrame(pa.table(columns))
 
     def on_sessions(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``date`` is a session."""
-        return rows.join(F.broadcast(self._days), "date", "semi").select(*rows.columns)
+        return rows.join(F.broadcast(self.sessions), "date", "semi").select(*rows.columns)
 
     def with_session_flag(self, rows: DataFrame) -> DataFrame:
         """Add ``is_session``, which tells whether a row's ``date`` is a session."""
-        marked = F.broadcast(self._days.withColumn("is_session", F.lit(True)))
+        marked = F.broadcast(self.sessions.select("date", F.lit(True).alias("is_session")))
         return rows.join(marked, "date", "left").fillna({"is_session": False})
 
     def with_session_no(self, rows: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class TradingCalendar:
             F.col("date").alias("_day"),
             (F.col("session_no") - (~F.col("is_session")).cast("int")).alias("session_no"),
         )
-        final_session = self._days.agg(F.max("date")).scalar()
+        final_session = F.lit(max(self.dates, default=None))
         clamped = rows.withColumn("_day", F.least("date", final_session))
         return clamped.join(F.broadcast(days), "_day", "left").drop("_day")
 

@@ -66,7 +66,7 @@ def fetch_health(
     )
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
-        days = warehouse.live_fetches.upsert(batch)
+        days = warehouse.live_fetches.upsert(materialize(batch))
         counts = hourly_health(warehouse.live_fetches.read_partitions(days), alert_share)
         warehouse.live_fetch_health.replace_partitions(counts)
 

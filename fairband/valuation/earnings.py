@@ -1,7 +1,7 @@
 """Earnings per share from statements, and the P/E ratios that daily closes imply.
 
 Earnings apply from the last day of their quarter, although they are published some weeks later.
-That suits a description of the past; a backtest has to allow for the delay itself.
+That suits a description of the past; a backtest needs :func:`point_in_time_pe` instead.
 """
 
 from __future__ import annotations
@@ -17,7 +17,12 @@ from fairband.functions.numbers import NOISE, snap
 from fairband.operators.asof import asof_join
 from fairband.operators.trailing import trailing_range
 from fairband.sources.calendar import TradingCalendar
-from fairband.sources.statements import NET_INCOME, SHARES_ISSUED, statement_item
+from fairband.sources.statements import (
+    NET_INCOME,
+    SHARES_ISSUED,
+    item_as_first_reported,
+    statement_item,
+)
 
 QUARTERS_PER_YEAR = 4
 QUARTER_KEY = ["ticker", "period_end"]
@@ -78,6 +83,30 @@ def daily_pe(bars: DataFrame, ttm: DataFrame) -> DataFrame:
     return asof_ttm_eps(bars, ttm).where(F.col("ttm_eps") > 0)
 
 
+def point_in_time_pe(bars: DataFrame, statements: DataFrame) -> DataFrame:
+    """The daily P/E as it could have been computed at the time, without later restatements.
+
+    Trailing earnings count from the day after the last of their four quarters arrived.
+    """
+    income, shares = (item_as_first_reported(statements, i) for i in (NET_INCOME, SHARES_ISSUED))
+    by_quarter = Window.partitionBy("ticker").orderBy("period_end")
+    year = by_quarter.rowsBetween(1 - QUARTERS_PER_YEAR, Window.currentRow)
+    complete_on = F.max(F.greatest("net_income_arrived", "shares_arrived")).over(year)
+    eps = income.join(shares, QUARTER_KEY).withColumns(
+        {"eps": F.try_divide("net_income", "shares"), "known_from": F.date_add(complete_on, 1)}
+    )
+    # A sum that was known no sooner than a later quarter's was never the latest one.
+    overtaken_on = F.min("known_from").over(by_quarter.rowsBetween(1, Window.unboundedFollowing))
+    in_force = (
+        ttm_eps(eps)
+        .withColumn("overtaken_on", overtaken_on)
+        .where(F.col("overtaken_on").isNull() | (F.col("known_from") < F.col("overtaken_on")))
+        .select(*QUARTER_KEY, "known_from", "ttm_eps")
+    )
+    priced = asof_join(bars.select("ticker", "date", "close"), in_force, "date", "known_from")
+    return priced.where(F.col("ttm_eps") > 0).withColumn("pe", F.try_divide("close", "ttm_eps"))
+
+
 def pe_range(pe: DataFrame, as_of: date, periods: Sequence[str] = ("5y",)) -> DataFrame:
     """The lowest and highest daily P/E of each trailing period, and when each first occurred."""
 

@@ -13,7 +13,7 @@ from fairband.operators.versions import newest
 
 # The vendor's codes for this quarter, the next one, this year and the next one.
 PERIODS = ("0q", "+1q", "0y", "+1y")
-CURRENT_QUARTER = "0q"
+CURRENT_QUARTER, NEXT_YEAR = "0q", "+1y"
 STATISTICS = ("low", "high", "avg")
 
 
@@ -69,6 +69,14 @@ def normalize_currency(estimates: DataFrame, rated_quotes: DataFrame) -> DataFra
     )
 
 
+def revalue_next_year(estimates: DataFrame, rated_quotes: DataFrame) -> DataFrame:
+    """Add the estimate behind the one-year band to each quote, as reported and at its ``rate``."""
+    next_year = estimates.where(F.col("period_code") == NEXT_YEAR).dropna(subset="eps_avg")
+    return rated_quotes.join(next_year, ["ticker", "date"]).select(
+        *rated_quotes.columns, "eps_avg", (F.col("eps_avg") * F.col("rate")).alias("avg_usd")
+    )
+
+
 def estimate_revisions(estimates: DataFrame) -> DataFrame:
     """Each change of a period's average estimate against the last day that had one."""
     over_time = Window.partitionBy("ticker", "period_code").orderBy("date")

@@ -133,3 +133,17 @@ def cross_rates(closes: DataFrame, calendar: TradingCalendar, to: str = HOME_CUR
         )
         reached = reached.unionByName(frontier)
     return calendar.with_dates(reached).select("date", "currency", "path", "hops", "rate")
+
+
+def rerate_defaults(rows: DataFrame, closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The rows that :func:`with_fx_rate` leaves unconverted, with a chain's ``path`` and ``rate``.
+
+    Both are null where not even a chain of pairs leads to the home currency.
+    """
+    closes = materialize(closes)
+    defaulted = with_fx_rate(rows, closes, calendar).where(F.col("rate_source") == "default")
+    chains = calendar.with_session_no(cross_rates(closes, calendar)).drop("date", "hops")
+    numbered = calendar.with_last_session_no(defaulted.select(*rows.columns))
+    return lookup(numbered, chains, ["currency", "session_no"], "left").select(
+        *rows.columns, "path", "rate"
+    )

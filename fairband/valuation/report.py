@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairband.functions.dates import iso_day
-from fairband.functions.numbers import round_report, snap
+from fairband.functions.dates import iso_day, month_key
+from fairband.functions.numbers import NOISE, round_report, snap
 from fairband.functions.valuation import eps_growth, peg_ratio, price_position
 from fairband.operators.asof import asof_join
 from fairband.operators.documents import Layout, number_cell
@@ -149,3 +149,25 @@ def price_band_history(bars: DataFrame, banded_quotes: DataFrame) -> DataFrame:
         .withColumn("position", position)
         .withColumn("crossed", F.coalesce(F.col("position") != day_before, F.lit(False)))
     )
+
+
+def band_position_study(sessions: DataFrame, banded_quotes: DataFrame, outcome: str) -> DataFrame:
+    """Per month and position, the ``outcome`` that followed a session's last known ``close``.
+
+    A band is estimated after the close, so it counts from the following day.
+    """
+    bands = banded_quotes.dropna(subset=list(BAND_ENDS)).select(
+        "ticker", F.date_add("date", 1).alias("known_from"), *BAND_ENDS
+    )
+    position = price_position(*[snap(F.col(name)) for name in ("close", *BAND_ENDS)])
+    return (
+        asof_join(sessions.dropna(subset=outcome), bands, "date", "known_from")
+        .dropna(subset="known_from")
+        .groupBy(month_key(F.col("date")).alias("yyyymm"), position.alias("position"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_distinct("ticker").alias("tickers"),
+            F.avg(outcome).alias("mean_return"),
+            F.avg((F.col(outcome) > NOISE).cast("double")).alias("up_share"),
+        )
+    )

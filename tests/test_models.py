@@ -210,10 +210,12 @@ def test_a_months_model_equals_a_direct_ridge_fit_on_the_earlier_months(spark, r
     assert (month, trained_through) == (202308, 202307)
 
     earlier = ranking_samples[ranking_samples["yyyymm"] < month]
-    x, y = earlier[list(walk_forward.FEATURES[:-1])].values, earlier["next_return"].values
-    z = (x - x.mean(0)) / x.std(0)
+    by_session = earlier.groupby("date")[[*walk_forward.FEATURES[:-1], "next_return"]]
+    centred = by_session.transform(lambda values: values - values.mean()).values
+    x, y = centred[:, :-1], centred[:, -1]
+    z = x / x.std(0)
     slopes = np.linalg.solve(z.T @ z + penalty * len(z) * np.eye(z.shape[1]), z.T @ y) / x.std(0)
-    assert weights == pytest.approx([y.mean() - slopes @ x.mean(0), *slopes, 0], abs=1e-12)
+    assert weights == pytest.approx([*slopes, 0], abs=1e-12)
 
 
 def test_picks_beat_rsi_and_never_depend_on_their_own_month(spark, ranking_samples):

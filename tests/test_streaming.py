@@ -37,7 +37,7 @@ def replay(spark, awkward_dir, tmp_path, warehouse):
                 order = random.Random(name).sample(range(len(tables[name])), len(tables[name]))
                 landing.land_table(name, tables[name].take(order[delivery::DELIVERIES]))
             if delivery == 1:
-                with stops_at(Table, "replace_partitions"):
+                with stops_at(Table, "_write_over"):
                     drain(job(landing.feeds, warehouse))
             else:
                 drain(job(landing.feeds, warehouse))

@@ -8,7 +8,7 @@ from fairband.queries import RUN_DATE
 from fairband.queries.valuation import earnings, estimates, forward_pe
 from fairband.valuation import fx
 from tests.support.compare import expected
-from tests.support.landing import NAN, rows_of
+from tests.support.landing import EVENING, NAN, rows_of
 
 QUARTERS = [date(2023, month, 1) - timedelta(days=1) for month in (1, 4, 7, 10)] + [
     date(2023, 12, 31),
@@ -38,6 +38,24 @@ def test_a_loss_hides_its_days_but_a_missing_sum_does_not(spark, landing):
     ]
 
 
+def test_point_in_time_pe_waits_for_statements_and_ignores_restatements(spark, landing):
+    def report(quarters, income, arrival):
+        rows = [("A", "income", day, "Net Income", income) for day in quarters]
+        rows += [("A", "balance", day, "Share Issued", 1.0) for day in quarters]
+        landing.land("quarterly_statements", rows, at=EVENING - timedelta(days=arrival))
+
+    report(QUARTERS[:5], 1.0, arrival=4)
+    report(QUARTERS[5:], 2.0, arrival=2)
+    report(QUARTERS, 50.0, arrival=1)
+    landing.closes("A", [100] * 5)
+    assert rows_of(earnings.point_in_time_pe(spark, landing.path), "date", "period_end", "pe") == [
+        (date(2024, 6, 18), QUARTERS[4], 25),
+        (date(2024, 6, 19), QUARTERS[4], 25),
+        (date(2024, 6, 20), QUARTERS[5], 20),
+        (RUN_DATE, QUARTERS[5], 20),
+    ]
+
+
 def test_quartiles_interpolate_and_need_four_quarters(spark, landing):
     landing.land("forward_pe_log", [("A", *entry) for entry in zip(QUARTERS, [10, 20, 30, 50])])
     landing.land("forward_pe_log", [("A", QUARTERS[0], NAN)])
