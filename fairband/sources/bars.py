@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairband.functions.dates import period_start, within
+from fairband.functions.dates import month_key, period_start, within
 from fairband.functions.numbers import is_finite, is_positive
 from fairband.operators.lookup import fits_broadcast
 from fairband.operators.versions import newest

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairband.functions.dates import utc_day
 from fairband.functions.numbers import finite_or_null
 from fairband.operators.versions import newest
 
