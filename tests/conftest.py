@@ -12,10 +12,20 @@ from fairband.sinks.warehouse import Warehouse
 from tests.support.awkward_market import land_awkward_market
 from tests.support.landing import Landing
 
+# With little data on one machine, these fixed costs would otherwise dominate: huge memory pages,
+# checksum files, jobs that only list folders, and formatting every plan for listeners.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **SMALL_DATA_SETTINGS,
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
