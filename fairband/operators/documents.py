@@ -26,8 +26,9 @@ class Layout:
 
 
 def number_cell(name: str) -> Column:
-    """A rounded number with two decimals."""
-    return F.when(F.col(name).isNull(), MISSING).otherwise(F.format_string("%.2f", name))
+    """A rounded number with two decimals, or with an exponent if it is too large for that."""
+    fixed = F.col(name).try_cast("decimal(38, 2)")
+    return F.coalesce(fixed.cast("string"), F.col(name).cast("string"), F.lit(MISSING))
 
 
 def report_documents(rows: DataFrame, by: Sequence[str], layout: Layout) -> DataFrame:
