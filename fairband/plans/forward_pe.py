@@ -13,8 +13,7 @@ from fairband.functions.text import url_ticker
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
-from fairband.sources.pages import parse_pages, skipped_pages
-from fairband.sources.watchlists import restrict_to_watchlists
+from fairband.sources.pages import parse_pages, parse_watched_pages, skip_reasons
 from fairband.valuation import forward_pe
 
 
@@ -22,17 +21,17 @@ def append_forward_pe(feeds: Feeds, warehouse: Warehouse, ticker: str | None = N
     """Bring the working copy of the log up to date with the landed log and the stored pages.
 
     Only the pages of watched tickers count, or those of ``ticker``, in upper case, if it is given.
-    Pages that yield nothing are recorded with their reason.
+    A page that adds nothing is recorded with the reason, until a later load takes it.
     """
     pages = feeds.read("forward_pe_pages")
     if ticker is None:
-        parsed = restrict_to_watchlists(parse_pages(pages), feeds.read("watchlists"))
+        parsed = parse_watched_pages(pages, feeds.read("watchlists"))
     else:
         parsed = parse_pages(pages.where(url_ticker(F.col("url")) == ticker.upper()))
     parsed = materialize(parsed)
 
     landed = forward_pe.logged_entries(feeds.read("forward_pe_log"))
-    warehouse.skipped_pages.append_new(skipped_pages(parsed))
+    warehouse.skipped_pages.merge(skip_reasons(parsed), is_delete=F.col("reason").isNull())
     warehouse.forward_pe_log.append_new(landed.unionByName(forward_pe.page_entries(parsed)))
 
 

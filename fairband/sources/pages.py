@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fairband.functions.dates import month_end
 from fairband.functions.numbers import parse_number
 from fairband.functions.text import strip, url_ticker
+from fairband.operators.lookup import lookup
 from fairband.runtime import on_all_cores
 from fairband.sources.html_table import table_cells
+from fairband.sources.watchlists import watched_tickers
 
 # How the site marks its quarterly table, and how its bot filter titles a refusal.
 QUARTER_HEAD_ID = "historical-quarter"
@@ -90,16 +92,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def parse_watched_pages(pages: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Like :func:`parse_pages`, with the outcome ``not_watched`` where no list names the ticker."""
+    watched = watched_tickers(watchlists).withColumn("is_watched", F.lit(True))
+    outcome = F.when(F.col("is_watched"), F.col("outcome")).otherwise("not_watched")
+    parsed = lookup(parse_pages(pages), watched, ["ticker"], "left")
+    return parsed.withColumn("outcome", outcome).drop("is_watched")
+
+
 def page_values(parsed: DataFrame) -> DataFrame:
     """One row per value of a parsed page; ``date`` is null where the label is not a month."""
     values = parsed.select("ingest_seq", "ticker", F.inline("values"))
     return values.select("ingest_seq", "position", "ticker", "date_text", "date", "forward_pe")
 
 
-def skipped_pages(parsed: DataFrame) -> DataFrame:
-    """The parsed pages that gave no dated value, with the ``reason``."""
-    skipped = parsed.where(F.col("outcome") != OK)
-    return skipped.select("ingest_seq", "ticker", F.col("outcome").alias("reason"))
+def skip_reasons(parsed: DataFrame) -> DataFrame:
+    """The ``reason`` why each parsed page is not loaded, which is null if it is."""
+    return parsed.select("ingest_seq", "ticker", F.nullif("outcome", F.lit(OK)).alias("reason"))
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from fairband.functions.dates import utc_day, utc_hour
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
-from fairband.sources.pages import is_blocked, parse_pages, skipped_pages
-from fairband.sources.watchlists import restrict_to_watchlists
+from fairband.sources.pages import is_blocked, parse_watched_pages, skip_reasons
 from fairband.streaming.runner import checkpointed_writer
 from fairband.valuation.forward_pe import PRECEDENCE, logged_entries, page_entries
 
@@ -25,11 +24,11 @@ def forward_pe_ingest(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def apply_batch(pages: DataFrame, batch_no: int) -> None:
-        parsed = materialize(restrict_to_watchlists(parse_pages(pages), feeds.read("watchlists")))
+        parsed = materialize(parse_watched_pages(pages, feeds.read("watchlists")))
         entries = page_entries(parsed)
         if batch_no == 0:
             entries = entries.unionByName(logged_entries(feeds.read("forward_pe_log")))
-        warehouse.skipped_pages.append_new(skipped_pages(parsed))
+        warehouse.skipped_pages.append_new(skip_reasons(parsed).dropna(subset="reason"))
         warehouse.forward_pe_log.append_new(entries)
         warehouse.forward_pe_history.upsert(entries, version=PRECEDENCE)
 

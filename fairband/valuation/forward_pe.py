@@ -10,7 +10,7 @@ from fairband.operators.asof import asof_join
 from fairband.operators.ranking import in_order
 from fairband.operators.versions import newest
 from fairband.runtime import materialize
-from fairband.sources.pages import page_values
+from fairband.sources.pages import OK, page_values
 
 QUARTILES = {"forward_pe_perc_25": 0.25, "forward_pe_perc_50": 0.5, "forward_pe_perc_75": 0.75}
 MIN_QUARTERS = 4
@@ -33,8 +33,9 @@ def logged_entries(log: DataFrame) -> DataFrame:
 
 
 def page_entries(parsed_pages: DataFrame) -> DataFrame:
-    """The dated values of parsed pages, as log entries. A bad label loses only its own value."""
-    dated = page_values(parsed_pages).dropna(subset="date").withColumn("from_page", F.lit(True))
+    """The dated values of good pages, as log entries. A bad label loses only its own value."""
+    values = page_values(parsed_pages.where(F.col("outcome") == OK))
+    dated = values.dropna(subset="date").withColumn("from_page", F.lit(True))
     return dated.select("ticker", "date", "forward_pe", *PRECEDENCE)
 
 

@@ -27,7 +27,8 @@ def test_jobs_hand_over_through_the_warehouse(spark, landing, warehouse):
     landing.land("broker_accounts", [(1, None, "1000", None)])
     places = ["--feeds", landing.path, "--warehouse", warehouse.root.path]
 
-    cli.main(["signals", *places, "--run-date", "2024-06-21"], spark)
+    cli.main(["load-bars", *places], spark)
+    cli.main(["signals", *places, "--price-store", "--run-date", "2024-06-21"], spark)
     cli.main(["orders", *places, "--session", "2024-06-24"], spark)
     cli.main(["stream", "bars", *places], spark)
     assert rows_of(warehouse.open_orders.read(), "side", "symbol", "qty") == [("buy", "DOWN", 10)]

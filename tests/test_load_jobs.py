@@ -88,7 +88,7 @@ def test_a_load_that_stopped_after_appending_is_completed_by_its_rerun(crawl, wa
     forward_pe.ingest_forward_pe(crawl.feeds, warehouse)
     assert history(warehouse) == LOADED
     assert warehouse.forward_pe_log.read().count() == 5
-    assert rows_of(warehouse.skipped_pages.read()) == [(2, "B", "failed")]
+    assert rows_of(warehouse.skipped_pages.read()) == [(2, "B", "failed"), (3, "C", "not_watched")]
 
 
 def test_loading_one_ticker_and_compacting_keep_what_earlier_loads_brought(crawl, warehouse):
@@ -96,6 +96,7 @@ def test_loading_one_ticker_and_compacting_keep_what_earlier_loads_brought(crawl
     crawl.page("A", quarter_page(["2023-11"], [99]), seq=4)
     forward_pe.ingest_forward_pe(crawl.feeds, warehouse, ticker="c")
     assert history(warehouse) == [*LOADED[:2], ("C", NOVEMBER, 7)]
+    assert rows_of(warehouse.skipped_pages.read()) == [(2, "B", "failed")]
     forward_pe.compact_forward_pe(crawl.feeds, warehouse)
     assert history(warehouse) == [*LOADED[:2], ("C", NOVEMBER, 7)]
 

@@ -57,6 +57,11 @@ def test_a_backfill_fills_in_around_stored_sessions(spark, market, warehouse):
         assert_same(warehouse.signals.read(), unbroken.signals.read())
     assert warehouse.signals.read_partitions([session]).inputFiles() == files
 
+    market.closes("UP", [20, 21, 22])
+    signals.backfill_signals(market.feeds, warehouse, redo_from=RUN_DATE)
+    closes = rows_of(warehouse.signals.read().where("ticker = 'UP'"), "date", "close")
+    assert [close for _, close in closes] == [10, 11, 21, 22]
+
 
 def test_open_orders_are_replaced_even_by_an_empty_batch(market, warehouse):
     feeds, columns = market.feeds, ("seq", "side", "symbol", "qty")
