@@ -10,7 +10,7 @@ from fairband.plans import forward_pe, loads
 from fairband.queries import RUN_DATE
 from fairband.queries.feeds.bars import approx_feed_coverage
 from fairband.sinks.table import Table
-from tests.support.compare import connect
+from tests.support.compare import expected
 from tests.support.failures import stops_at
 from tests.support.landing import INF, NAN, quarter_page, rows_of
 
@@ -53,13 +53,9 @@ def test_unreadable_broker_values_are_recorded(landing, warehouse):
 
 
 def test_coverage_estimates_are_within_five_percent(spark, sample_dir):
-    exact = connect(sample_dir).sql(
-        """SELECT period, count(*), count(DISTINCT ticker), count(DISTINCT (ticker, bar_date))
-        FROM daily_bars,
-             unnest([strftime(bar_date, '%Y-%m'), strftime(bar_date, '%Y'), 'all']) p(period)
-        GROUP BY period ORDER BY period"""
-    )
-    found, wanted = rows_of(approx_feed_coverage(spark, sample_dir)), exact.fetchall()
+    exact = expected("exact_feed_coverage", sample_dir).to_pylist()
+    wanted = sorted(tuple(row.values()) for row in exact)
+    found = rows_of(approx_feed_coverage(spark, sample_dir))
     assert [row[:2] for row in found] == [row[:2] for row in wanted]
     for estimate, truth in zip(found, wanted):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
