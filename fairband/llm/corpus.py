@@ -1,17 +1,15 @@
-"""Where the tables of a text corpus lie and what columns they have."""
+"""The tables of a text corpus.
+
+``documents`` (doc_id, text, lang, ...) holds the texts, ``labels`` (doc_id, quality, toxic) marks
+some of them with 0 or 1, ``benchmark`` (item_id, text) has the test items to keep out of training,
+and ``pages`` (page_id, url, html) is the raw crawl.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the Parquet file or folder ``<table>.parquet``, which may have further columns."""
+    """Read the Parquet file or folder ``<table>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,14 @@ def unpack_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def keep_where(
+    rows: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """Filter rows on columns that ``annotate`` adds, and return them just as they came."""
+    saved = rows.withColumn("row", F.struct("*"))
+    return unpack_row(annotate(saved).where(condition), {})
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Materialize and count a narrow join side, and have it broadcast if it is within the limit.
 

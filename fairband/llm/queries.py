@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairband.llm import recipe
 from fairband.llm.corpus import read_table
 from fairband.llm.decontamination import benchmark_overlaps
+from fairband.llm.html_text import extract_text
+from fairband.llm.minhash import MinHash
+from fairband.llm.near_dedup import near_duplicate_classes
 from fairband.llm.packing import cut_documents, pack_pieces, pool_count
+from fairband.llm.quality_classifier import fit_quality_classifier
+from fairband.llm.quality_rules import judge_quality
 from fairband.llm.sharding import assign_shards
 from fairband.llm.tokens import tokenizer_file
+from fairband.llm.toxicity import fit_toxicity_classifier
+from fairband.llm.training import LinearModel
 from fairband.runtime import materialize
 
 SHARDS = 40
 RECORD_OVERHEAD = 16
 
-VOCABULARY = "word_bpe_49k.json"
-END_OF_DOCUMENT = 1
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, where a link means sharing 80% of the two-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, MinHash(shingle_words=2))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +58,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out labels."""
+    return _predictions(spark, data_dir, recipe.TOXICITY, fit_toxicity_classifier)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the held-out labels."""
+    return _predictions(spark, data_dir, recipe.QUALITY, fit_quality_classifier)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distances from the corpus's languages, and whether it passes."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, and its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = cut_documents(docs, tokenizer_file(VOCABULARY), END_OF_DOCUMENT)
+    pieces = cut_documents(docs, tokenizer_file(recipe.VOCABULARY), recipe.END_OF_DOCUMENT)
     digests = pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
@@ -67,3 +103,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _predictions(
+    spark: SparkSession,
+    data_dir: str,
+    target: recipe.Target,
+    fit: Callable[[DataFrame, DataFrame], LinearModel],
+) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    model = fit(docs, target.training_labels(read_table(spark, data_dir, "labels")))
+    return model.score(docs).select(
+        "doc_id",
+        target.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= target.threshold).cast("int").alias("predicted"),
+    )
