@@ -115,7 +115,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .withColumn("slot", F.when(start > 0, _slot(F.get("words", start - 1))))
         .join(F.broadcast(openings.distinct()), "slot", "left")
-        .where((start == 0) | F.isnotnull("length"))
+        .where((start == 0) | (start + F.col("length") - 1 <= F.size("words")))
         .select(
             "doc_id",
             "text_hash",
