@@ -22,7 +22,7 @@ from fairband.llm.words import WHITESPACE, byte_table, hash_each, split_words
 
 WORDS_AND_MARKS = byte_table(WHITESPACE, string.punctuation.encode())
 SHAPE_TESTS = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alnum)
-ECHO_SHAPE = len(SHAPE_TESTS)
+ECHO_SHAPE = len(SHAPE_TESTS) + 1
 
 CALIBRATION_FOLDS = 4
 MAX_EPOCHS = 40
@@ -30,18 +30,19 @@ GRADIENT_TOLERANCE = 0.05
 
 
 def quality_features(texts: pa.Array) -> Occurrences:
-    """Tokens and token pairs, and runs of three and six token shapes.
+    """Tokens and token pairs, and runs of two to six token shapes.
 
     A token is a word or a run of punctuation. A word's shape is its use of capitals, or that it
-    echoes the token before it; punctuation is its own shape.
+    echoes the token before it. A single mark is its own shape, and all longer runs share one.
     """
     words = split_words(texts, WORDS_AND_MARKS)
     hashes, spelt = hash_each(words.vocabulary), words.vocabulary.view(pa.string())
     tests = [test(spelt).to_numpy(zero_copy_only=False) for test in SHAPE_TESTS]
+    tests.append(pc.utf8_length(spelt).to_numpy() > 1)
     shapes = np.select(tests, np.arange(len(tests), dtype=np.uint64), hashes)[words.codes]
     shapes[1:][(np.diff(words.codes) == 0) & (np.diff(words.owners()) == 0)] = ECHO_SHAPE
     tokens = hashes[words.codes]
-    kinds = ((tokens, 1), (tokens, 2), (shapes, 3), (shapes, 6))
+    kinds = ((tokens, 1), (tokens, 2), *((shapes, length) for length in (2, 3, 4, 6)))
     return training.joined(*(training.ngrams(words, values, length) for values, length in kinds))
 
 
