@@ -28,7 +28,7 @@ SPACE, LETTER, STOP = range(3)
 CUT_CLASSES = byte_table(WHITESPACE, string.ascii_letters.encode(), b".,;:!?")
 
 # Has every kind of place at which a text is cut into words.
-PROBE = "It's one, two.  Three!?\n\n\tcafé ́x   3.14, (a-b): don't.' 漢 end. "
+PROBE = "It's one, two.  Three!?\n\n\tcafé \N{COMBINING TILDE}x \xa0 3.14, (a-b): don't.' end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
