@@ -6,11 +6,14 @@ never grows, and long chains shrink geometrically instead of one link at a time.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairband.operators.lookup import lookup
-from fairband.runtime import materialize
+from fairband.runtime import materialize, shared_folder
+from fairband.sinks.files import Folder
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,14 +21,20 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     Roots themselves have no row.
     """
-    links = materialize(
-        edges.where(F.col(left) != F.col(right))
-        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
-        .distinct()
-    )
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("other", "root")
+    spark, steps = edges.sparkSession, itertools.count()
+    ends = F.greatest(left, right).alias("node"), F.least(left, right).alias("other")
+    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
+        # A checkpoint keeps Spark's estimate of its size, which every join multiplies, until after
+        # a few steps the planner is busy with numbers of millions of digits. Files have a true size.
+        def stored(links: DataFrame) -> DataFrame:
+            path = (folder / str(next(steps))).path
+            links.write.parquet(path)
+            return spark.read.schema(links.schema).parquet(path)
+
+        links = stored(edges.where(F.col(left) != F.col(right)).select(*ends).distinct())
+        while not _all_stars(links):
+            links = stored(_small_star(_large_star(links)))
+        return materialize(links.withColumnRenamed("other", "root"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
