@@ -4,10 +4,11 @@ The correlation of two return series is the dot product of their centred unit ve
 the vectors to tiles of bounded size, and a task multiplies its tile as a matrix. Candidate pairs
 never become rows; only the links that pass the threshold leave a task.
 
-Which vectors meet is decided by random hyperplanes (Charikar, "Similarity Estimation Techniques
-from Rounding Algorithms", STOC 2002). A hash table puts vectors in one bucket if they lie on the
-same side of each of its planes, which correlated vectors tend to do, and enough tables are used to
-meet a given chance of missing a link. With no planes there is one bucket and nothing is missed.
+Groups need every link, so each block of vectors meets every other, and the arithmetic grows with
+the square of the market. The search for nearly all pairs avoids that with random hyperplanes
+(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", STOC 2002). A hash table
+puts vectors in one bucket if they lie on the same side of each of its planes, which correlated
+vectors tend to do, and enough tables are used to meet a given chance of missing a link.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -29,15 +31,11 @@ THRESHOLD = 0.8
 # Correlations are compared at eight decimals.
 SLACK = 0.5e-8
 
-# A bucket is cut into blocks of about this many tickers, and a tile holds two blocks.
-BLOCK_SIZE = 8192
-ROWS_PER_PRODUCT = 512
-
-# Up to this many tickers, far more than are listed worldwide, an exhaustive search moves less data
-# than hashing to near certainty does. Beyond it hashing takes over, since it grows less than
-# quadratically.
-EXHAUSTIVE_UP_TO = 2_000_000
-NEAR_CERTAIN_MISS = 1e-12
+# A tile holds two blocks of about so many tickers. In the exact search every block is sent to every
+# other, so larger blocks mean fewer copies; one of 60 returns per ticker has 30 MB.
+HASHED_BLOCK_SIZE = 8192
+EXACT_BLOCK_SIZE = 65_536
+CELLS_PER_PRODUCT = 1 << 22
 
 TILE_KEY = ("table", "bucket", "first_block", "second_block")
 
@@ -46,26 +44,19 @@ TILE_KEY = ("table", "bucket", "first_block", "second_block")
 class Search:
     """How a search is laid out: ``tables`` hash tables of ``planes`` hyperplanes each."""
 
-    threshold: float = THRESHOLD
-    planes: int = 0
-    tables: int = 1
-    block_size: int = BLOCK_SIZE
+    threshold: float
+    planes: int
+    tables: int
+    block_size: int = HASHED_BLOCK_SIZE
     seed: int = 0
 
     @classmethod
     def hashed(cls, tickers: int, threshold: float, miss_chance: float) -> Search:
         """Use buckets of about half a block, and miss a link at the threshold only that rarely."""
-        planes = max(3, math.ceil(math.log2(max(2 * tickers / BLOCK_SIZE, 1))))
+        planes = max(3, math.ceil(math.log2(max(2 * tickers / HASHED_BLOCK_SIZE, 1))))
         same_bucket = (1 - math.acos(threshold - SLACK) / math.pi) ** planes
         return cls(threshold, planes, math.ceil(math.log(miss_chance) / math.log1p(-same_bucket)))
 
-    @classmethod
-    def complete(cls, tickers: int, threshold: float) -> Search:
-        """Find every link, in blocks small enough to occupy several tasks."""
-        if tickers > EXHAUSTIVE_UP_TO:
-            return cls.hashed(tickers, threshold, NEAR_CERTAIN_MISS)
-        return cls(threshold, block_size=min(BLOCK_SIZE, tickers // 4 + 1))
-
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each vector's bucket in every table.
 
@@ -86,12 +77,6 @@ def correlated_pairs(
     return linked_pairs(profiles, Search.hashed(profiles.count(), threshold, miss_chance))
 
 
-def comovement_groups(profiles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Group the tickers that chains of highly correlated ``returns`` connect."""
-    profiles = materialize(profiles.select("ticker", "returns"))
-    return linked_groups(profiles, Search.complete(profiles.count(), threshold))
-
-
 def linked_pairs(profiles: DataFrame, search: Search) -> DataFrame:
     """The links that a search finds, once each, with ``ticker_a`` before ``ticker_b``."""
 
@@ -109,25 +94,31 @@ def linked_pairs(profiles: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def linked_groups(profiles: DataFrame, search: Search) -> DataFrame:
-    """Each ticker's group, named by its least ticker, the group's size and its own ``links``.
+def comovement_groups(
+    profiles: DataFrame, threshold: float = THRESHOLD, block_size: int = EXACT_BLOCK_SIZE
+) -> DataFrame:
+    """Group the tickers that chains of highly correlated ``returns`` connect, exactly at any size.
 
+    A row has the ticker's group, named by its least ticker, the group's size and its own ``links``.
     A tile reports one row per linked ticker, not per link, so even a huge group of tickers that
     all move together yields no more rows than went in.
     """
 
-    def summarize_links(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("ticker")
-        tickers = tile["ticker"].to_numpy()
-        leader, links = np.arange(len(tile)), np.zeros(len(tile), int)
-        for lesser, greater, _ in _links(tile, search):
-            links += np.bincount(np.concatenate([lesser, greater]), minlength=len(tile))
-            leader = _unite(leader, lesser, greater)
-        summary = pd.DataFrame({"ticker": tickers, "leader": tickers[leader], "links": links})
-        return summary[links > 0]
+    def summarize_links(blocks: pa.Table) -> pa.Table:
+        members = blocks["members"].combine_chunks()
+        tickers, returns = members.flatten().flatten()
+        units = _unit_vectors(returns.flatten().to_numpy().reshape(len(tickers), -1))
+        rows, links = np.arange(len(tickers)), np.zeros(len(tickers), int)
+        leader, left, right = rows.copy(), rows[: len(members[0])], rows[-len(members[-1]) :]
+        for a, b, _ in _links_between(units, left, right, threshold):
+            links += np.bincount(np.concatenate([a, b]), minlength=len(rows))
+            leader = _unite(leader, a, b)
+        summary = pa.table({"ticker": tickers, "leader": tickers.take(leader), "links": links})
+        return summary.filter(links > 0)
 
+    profiles = materialize(profiles.select("ticker", "returns"))
     summaries = materialize(
-        _tiles(profiles, search).applyInPandas(
+        _block_pairs(profiles, block_size).applyInArrow(
             summarize_links, "ticker string, leader string, links bigint"
         )
     )
@@ -147,18 +138,29 @@ def linked_groups(profiles: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _unit_vectors(returns: pd.Series) -> np.ndarray:
-    centred = np.stack(returns.to_numpy())
-    centred -= centred.mean(axis=1, keepdims=True)
+def _unit_vectors(returns: np.ndarray) -> np.ndarray:
+    centred = returns - returns.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
+def _block_pairs(profiles: DataFrame, block_size: int) -> GroupedData:
+    """Pack the profiles into one row per block, and group each block with each, itself included."""
+    blocks = max(math.ceil(profiles.count() / block_size), 1)
+    return (
+        profiles.groupBy(F.pmod(F.xxhash64("ticker"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("ticker", "returns")).alias("members"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
+        .groupBy("tile")
+    )
+
+
 def _tiles(profiles: DataFrame, search: Search) -> GroupedData:
     """Group the profiles so that any two in a bucket share one tile, however full the bucket is."""
 
     @F.pandas_udf("array<bigint>")
     def buckets(returns: pd.Series) -> pd.Series:
-        return pd.Series(list(search.buckets(_unit_vectors(returns))))
+        return pd.Series(list(search.buckets(_unit_vectors(np.stack(returns.to_numpy())))))
 
     hashed = materialize(profiles.withColumn("buckets", buckets("returns")))
     members = hashed.select("ticker", "returns", F.posexplode("buckets").alias("table", "bucket"))
@@ -182,20 +184,30 @@ def _tiles(profiles: DataFrame, search: Search) -> GroupedData:
 def _links(tile: pd.DataFrame, search: Search) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield a tile's links in batches: the lesser row number, the greater one, the correlation."""
     table, _, first_block, second_block = (tile[name].iloc[0] for name in TILE_KEY)
-    units = _unit_vectors(tile["returns"])
+    units = _unit_vectors(np.stack(tile["returns"].to_numpy()))
     earlier_buckets = search.buckets(units)[:, :table]
     left, right = (np.flatnonzero(tile["block"] == block) for block in (first_block, second_block))
-    partners = units[right].T
-    for start in range(0, len(left), ROWS_PER_PRODUCT):
-        rows = left[start : start + ROWS_PER_PRODUCT]
-        products = units[rows] @ partners
-        row, column = np.nonzero(products >= search.threshold - SLACK)
-        a, b = rows[row], right[column]
-        is_new = (a < b) | (first_block != second_block)
+    for a, b, correlation in _links_between(units, left, right, search.threshold):
         # A pair belongs to the first table in which it shares a bucket.
+        is_new = np.ones(len(a), bool)
         for bucket in earlier_buckets.T:
             is_new &= bucket[a] != bucket[b]
-        yield np.minimum(a, b)[is_new], np.maximum(a, b)[is_new], products[row, column][is_new]
+        yield np.minimum(a, b)[is_new], np.maximum(a, b)[is_new], correlation[is_new]
+
+
+def _links_between(
+    units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield each link between two blocks of rows once, a bounded slice of the product at a time."""
+    partners, is_one_block = units[right].T, np.array_equal(left, right)
+    step = max(CELLS_PER_PRODUCT // max(len(right), 1), 1)
+    for start in range(0, len(left), step):
+        rows = left[start : start + step]
+        products = units[rows] @ partners
+        row, column = np.nonzero(products >= threshold - SLACK)
+        a, b = rows[row], right[column]
+        counts = (a < b) | (not is_one_block)
+        yield a[counts], b[counts], products[row, column][counts]
 
 
 def _unite(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

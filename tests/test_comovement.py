@@ -1,13 +1,10 @@
 """The search for correlated tickers against a full correlation matrix."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from fairband.models import comovement
-from fairband.models.comovement import Search
 from fairband.queries.research.models import approx_correlated_pairs, comovement_groups
 from tests.support.compare import recent_returns
 from tests.support.landing import rows_of
@@ -56,14 +53,15 @@ def profiles(spark, returns):
     return spark.createDataFrame(rows, "ticker string, returns array<double>")
 
 
-def test_the_exhaustive_search_finds_every_group(profiles, returns):
-    assert rows_of(comovement.comovement_groups(profiles)) == true_groups(returns)
+@pytest.mark.parametrize("block_size", [comovement.EXACT_BLOCK_SIZE, 40, 3])
+def test_every_group_is_found_across_any_number_of_blocks(profiles, returns, block_size):
+    groups = comovement.comovement_groups(profiles, block_size=block_size)
+    assert rows_of(groups) == true_groups(returns)
 
 
-def test_the_search_for_huge_markets_finds_them_too(profiles, returns):
-    search = replace(Search.hashed(200, 0.8, comovement.NEAR_CERTAIN_MISS), block_size=40)
-    assert rows_of(comovement.linked_groups(profiles, search)) == true_groups(returns)
-    assert Search.complete(10 * comovement.EXHAUSTIVE_UP_TO, 0.8).planes > 10
+def test_slicing_a_tiles_product_changes_nothing(profiles, returns, monkeypatch):
+    monkeypatch.setattr(comovement, "CELLS_PER_PRODUCT", 500)
+    assert rows_of(comovement.comovement_groups(profiles, block_size=100)) == true_groups(returns)
 
 
 def assert_nearly_all(found, wanted):
