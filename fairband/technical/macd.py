@@ -1,16 +1,17 @@
 """Moving average convergence/divergence (MACD), in a truncated and a recursive form.
 
 The recursive form is a loop: start each average from a plain mean, then update it close by close.
-For a single session, that loop simply runs over the window's array.
+Its result is linear in the closes. Seeded afresh in each window, it is therefore a weighted sum of
+that window's closes and of nothing else, with weights that are worked out once.
 
-Over a whole history it would cost a window's length per row. But two runs of the same recursion
-differ only by their starting gap, which shrinks by a fixed factor each step. So each average is run
-once per ticker from zero, and a seed becomes a correction in closed form. All of that is running
-sums and lags, a constant amount of work per row.
+Seeded only once, it has to run through a whole history. Two runs of the same recursion differ only
+by their starting gap, which shrinks by a fixed factor each step. So each average is a running sum
+that starts from zero, and its seed becomes a correction in closed form.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,13 +20,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairband.technical.factors import Factor, as_price
+from fairband.technical.factors import Factor, as_price, by_session, last_sessions
 
 # A weight below the first is lost in double precision; one above the second leaves no room for
 # the price that it multiplies.
 NEGLIGIBLE_WEIGHT = 1e-18
 LARGEST_WEIGHT = 1e270
 
+WEIGHT_TABLE = "array<array<double>>"
+
 IN_ORDER = "PARTITION BY ticker ORDER BY _block, _step"
 SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
 BEFORE_NOW = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -85,32 +88,34 @@ def macd_signal_seeded(window_length: int = 120, spans: Spans = Spans()) -> Fact
     if window_length < spans.warm_up:
         raise ValueError(f"A window of {window_length} sessions is too short for {spans}")
 
+    weights = F.from_json(F.lit(json.dumps(_signal_weights(window_length, spans))), WEIGHT_TABLE)
+
+    def signal(oldest_first: Column) -> Column:
+        # The weights add up to zero. Measured from the last close, a flat series gives exactly that.
+        last, own_weights = F.element_at(oldest_first, -1), weights[F.size(oldest_first) - 1]
+        terms = F.zip_with(oldest_first, own_weights, lambda close, weight: (close - last) * weight)
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+        return F.when(F.size(oldest_first) >= spans.warm_up, total)
+
     def add_to(grid: DataFrame, name: str) -> DataFrame:
-        last_hole = f"""coalesce(
-            max(CASE WHEN base_close IS NULL THEN _step END) OVER ({SO_FAR}),
-            min(_step) OVER ({SO_FAR}) - 1)"""
-        progress = {
-            "_gaps": _seed_gaps("base_close", spans),
-            "_run": F.expr(f"least(_step - {last_hole}, {window_length})"),
-            "_seen": F.expr(f"count(base_close) OVER ({SO_FAR})"),
+        holes = F.when(F.col("base_close").isNull(), F.col("session_no"))
+        so_far = by_session().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        window = {
+            "_closes": F.collect_list("base_close").over(last_sessions(window_length)),
+            "_since_hole": F.col("session_no") - F.max(holes).over(so_far),
         }
-        # Closes before the unbroken run mean a hole in the window.
-        gaps_in_force = f"""CASE
-            WHEN _seen - lag(_seen, {window_length}, 0) OVER ({IN_ORDER}) > _run THEN NULL
-            WHEN _run < {window_length} THEN {_gaps_of_run(spans)}
-            ELSE lag(_gaps, {window_length - spans.warm_up}) OVER ({IN_ORDER}) END"""
-        return (
-            _with_unseeded_averages(grid, "base_close", "session_no", spans)
-            .withColumns(progress)
-            .withColumn("_gaps", F.expr(gaps_in_force))
-            .withColumn(name, as_price(_seeded_signal(spans)))
-        )
+        is_unbroken = F.isnull("_since_hole") | (F.col("_since_hole") >= F.size("_closes"))
+        value = F.when(is_unbroken, as_price(signal(F.col("_closes"))))
+        return grid.withColumns(window).withColumn(name, value).drop("_closes")
 
     def of_window(closes: Column, _volumes: Column) -> Column:
-        present = F.array_compact(F.slice(closes, 1, window_length))
-        is_unbroken = F.forall(F.slice(closes, 1, F.size(present)), F.isnotnull)
-        is_usable = is_unbroken & (F.size(present) >= spans.warm_up)
-        return F.when(is_usable, _last_signal(F.reverse(present), spans))
+        def if_unbroken(present: Column) -> Column:
+            is_unbroken = F.forall(F.slice(closes, 1, F.size(present)), F.isnotnull)
+            return F.when(is_unbroken, signal(present))
+
+        # As the argument of a function, the closes are gathered once and not at every use.
+        gathered = F.reverse(F.array_compact(F.slice(closes, 1, window_length)))
+        return F.transform(F.array(gathered), if_unbroken)[0]
 
     return Factor(window_length, add_to, of_window)
 
@@ -137,25 +142,23 @@ def _decay(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
-def _last_signal(oldest_first: Column, spans: Spans) -> Column:
-    """Run the recursion through an array of closes."""
+def _signal_weights(length: int, spans: Spans) -> list[list[float]]:
+    """For 1 to ``length`` closes, each one's weight in the last signal: the loop on unit vectors."""
 
-    def advance(average: Column, value: Column, count: Column, span: int) -> Column:
+    def advance(average: np.ndarray, value: np.ndarray, count: int, span: int) -> np.ndarray:
         """Until it has seen ``span`` values an average is their plain mean, which seeds it."""
-        weight = F.when(count > span, 1 - _decay(span)).when(count > 0, 1 / count).otherwise(0.0)
-        return average + weight * (value - average)
-
-    def update(state: Column, close: Column) -> Column:
-        count = state["count"] + 1
-        fast = advance(state["fast"], close, count - (spans.slow - spans.fast), spans.fast)
-        slow = advance(state["slow"], close, count, spans.slow)
-        signal = advance(state["signal"], fast - slow, count - (spans.slow - 1), spans.signal)
-        return F.struct(
-            count.alias("count"), fast.alias("fast"), slow.alias("slow"), signal.alias("signal")
-        )
-
-    nothing = F.expr("struct(0 AS count, 0D AS fast, 0D AS slow, 0D AS signal)")
-    return F.aggregate(oldest_first, nothing, update)["signal"]
+        if count < 1:
+            return average
+        return average + (1 - _decay(span) if count > span else 1 / count) * (value - average)
+
+    fast = slow = signal = np.zeros(length)
+    weights = []
+    for count, close in enumerate(np.eye(length), 1):
+        fast = advance(fast, close, count - (spans.slow - spans.fast), spans.fast)
+        slow = advance(slow, close, count, spans.slow)
+        signal = advance(signal, fast - slow, count - (spans.slow - 1), spans.signal)
+        weights.append(signal[:count].tolist())
+    return weights
 
 
 def _block_length(spans: Spans) -> int:
