@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,21 +19,41 @@ def asof_join(
     sides share no column name.
     """
     carried = [name for name in right.columns if name != by]
-    updates = right.select(
-        by,
-        F.col(right_on).alias("_day"),
-        F.lit(False).alias("_is_left"),
-        F.struct(*carried).alias("_match"),
-    )
-    probes = left.withColumns({"_day": F.col(left_on), "_is_left": F.lit(True)})
+    return _carry_forward(left, [(right, carried)], left_on, right_on, by)
+
+
+def asof_join_all(
+    left: DataFrame, rights: Sequence[DataFrame], left_on: str, right_on: str, by: str = "ticker"
+) -> DataFrame:
+    """Like :func:`asof_join` with several series, still in one shuffle; their dates are dropped."""
+    sides = [(right, [c for c in right.columns if c not in (by, right_on)]) for right in rights]
+    return _carry_forward(left, sides, left_on, right_on, by)
+
+
+def _carry_forward(
+    left: DataFrame,
+    sides: Sequence[tuple[DataFrame, Sequence[str]]],
+    left_on: str,
+    right_on: str,
+    by: str,
+) -> DataFrame:
+    timeline = left.withColumns({"_day": F.col(left_on), "_is_left": F.lit(True)})
+    matches = [f"_match_{number}" for number in range(len(sides))]
+    for match, (right, carried) in zip(matches, sides):
+        updates = right.select(
+            by,
+            F.col(right_on).alias("_day"),
+            F.lit(False).alias("_is_left"),
+            F.struct(*carried).alias(match),
+        )
+        timeline = timeline.unionByName(updates, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(by)
         .orderBy("_day", "_is_left")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        probes.unionByName(updates, allowMissingColumns=True)
-        .withColumn("_match", F.last("_match", ignorenulls=True).over(so_far))
+        timeline.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in matches})
         .where("_is_left")
-        .select(*left.columns, "_match.*")
+        .select(*left.columns, *(f"{name}.*" for name in matches))
     )

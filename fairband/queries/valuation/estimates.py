@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairband.sources.feeds import Feeds
 from fairband.sources.quotes import quote_info
+from fairband.sources.watchlists import restrict_to_watchlists
 from fairband.valuation import estimates, fx
 from fairband.valuation.earnings import quarterly_eps
 
@@ -55,7 +56,8 @@ def unconverted_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-year estimates that entered the snapshots at a rate of 1, and their worth in dollars."""
     feeds = Feeds(spark, data_dir)
     quotes = quote_info(feeds.read("quote_payloads")).select("ticker", "date", "currency")
-    rerated = fx.rerate_defaults(quotes, fx.scan_fx_closes(feeds), feeds.calendar)
+    watched = restrict_to_watchlists(quotes, feeds.read("watchlists"))
+    rerated = fx.rerate_defaults(watched, fx.scan_fx_closes(feeds), feeds.calendar)
     return estimates.revalue_next_year(scan_earnings_estimates(spark, data_dir), rerated)
 
 

@@ -1,22 +1,26 @@
--- Every close over the latest trailing earnings whose first reports had all arrived before its day.
+-- Every close over the latest trailing earnings, from the newest amounts fetched before its day.
 -- uses: usable_bars
-WITH first_reports AS (
-  SELECT ticker, statement_kind, period_end, line_item,
+WITH reports AS (
+  SELECT ticker, period_end, line_item, ingest_seq,
          CASE WHEN isfinite(amount) THEN amount END AS amount,
          CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS arrived
   FROM quarterly_statements
-  QUALIFY row_number() OVER (PARTITION BY ticker, statement_kind, period_end, line_item
-                             ORDER BY ingest_seq) = 1
+  WHERE (statement_kind, line_item) IN (('income', 'Net Income'), ('balance', 'Share Issued'))
+), known AS (
+  SELECT date, close, reports.*
+  FROM usable_bars JOIN reports USING (ticker)
+  WHERE arrived < date
+  QUALIFY row_number() OVER (PARTITION BY ticker, date, period_end, line_item
+                             ORDER BY ingest_seq DESC) = 1
 ), years AS (
-  SELECT ticker, period_end, max(greatest(i.arrived, b.arrived)) OVER w + 1 AS known_from,
+  SELECT ticker, date, close, period_end,
+         max(greatest(i.arrived, b.arrived)) OVER w + 1 AS known_from,
          sum(i.amount / nullif(b.amount, 0)) OVER w AS ttm_eps
-  FROM first_reports i JOIN first_reports b USING (ticker, period_end)
-  WHERE i.statement_kind = 'income' AND i.line_item = 'Net Income'
-    AND b.statement_kind = 'balance' AND b.line_item = 'Share Issued'
-  WINDOW w AS (PARTITION BY ticker ORDER BY period_end ROWS 3 PRECEDING)
+  FROM known i JOIN known b USING (ticker, date, close, period_end)
+  WHERE i.line_item = 'Net Income' AND b.line_item = 'Share Issued'
+  WINDOW w AS (PARTITION BY ticker, date ORDER BY period_end ROWS 3 PRECEDING)
   QUALIFY count(i.amount / nullif(b.amount, 0)) OVER w = 4
 )
-SELECT ticker, date, close, period_end, known_from, ttm_eps, close / ttm_eps AS pe
-FROM usable_bars JOIN years USING (ticker)
-WHERE known_from <= date
+SELECT *, close / ttm_eps AS pe
+FROM years
 QUALIFY period_end = max(period_end) OVER (PARTITION BY ticker, date) AND ttm_eps > 0

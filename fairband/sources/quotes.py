@@ -22,27 +22,29 @@ CURRENCY_KEYS = ("financialCurrency", "currency")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_quotes(payloads: DataFrame) -> DataFrame:
-    """Type every payload, on a batch or a stream.
+def parse_quotes(payloads: DataFrame, *carried: str) -> DataFrame:
+    """Type every payload, on a batch or a stream, and keep the ``carried`` columns beside it.
 
     ``problem`` says why a payload is unreadable, and is null if it is a JSON object. A measure is
     taken only from a finite JSON number, so text such as ``"Infinity"`` costs that one value.
     """
-    fields = ", ".join(f"{key}: variant" for key in [*MEASURE_KEYS.values(), *CURRENCY_KEYS])
-    # ``from_json`` ignores whatever follows the first value. Inside an envelope, such a
-    # remainder is a syntax error.
-    envelope = F.concat(F.lit('{"items": ['), "payload", F.lit('], "closed": true}'))
-    parsed = F.from_json(envelope, f"items array<struct<{fields}>>, closed boolean", STRICT_JSON)
-
-    quote = F.get("items", 0)
-    is_object = F.col("closed") & (F.size("items") == 1) & quote.isNotNull()
+    keys = [*MEASURE_KEYS.values(), *CURRENCY_KEYS, "seal"]
+    fields = ", ".join(f"{key}: variant" for key in keys)
+    # ``from_json`` ignores whatever follows the first value. So the payload goes into an array
+    # whose second item, which it cannot forge, is reached only after exactly one whole value.
+    seal = F.xxhash64("payload").cast("string")
+    envelope = F.concat(F.lit("["), "payload", F.lit(', {"seal": "'), seal, F.lit('"}]'))
+    parsed = F.from_json(envelope, f"array<struct<{fields}>>", STRICT_JSON)
+
+    quote, is_sealed = F.get("items", 0), _text(F.get("items", 1)["seal"]) == seal
+    is_object = is_sealed & quote.isNotNull()
     problem = (
         F.when(F.col("payload").isNull(), "missing_payload")
         .when(is_object, F.lit(None))
         .otherwise("not_a_json_object")
     )
     # As a generator the parse runs once; in a projection, later filters would repeat it.
-    opened = on_all_cores(payloads).select("*", F.inline_outer(F.array(parsed)))
+    opened = on_all_cores(payloads).select("*", F.explode(F.array(parsed)).alias("items"))
     return opened.select(
         "ticker",
         F.col("quote_date").alias("date"),
@@ -50,6 +52,7 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
         resolve_currency(*[_text(quote[key]) for key in CURRENCY_KEYS]).alias("currency"),
         "ingest_seq",
         problem.alias("problem"),
+        *carried,
     )
 
 

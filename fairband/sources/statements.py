@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairband.functions.dates import utc_day
 from fairband.functions.numbers import finite_or_null
 from fairband.operators.versions import newest
 
@@ -36,15 +35,3 @@ def statement_item(statements: DataFrame, item: LineItem) -> DataFrame:
     return reported.select(
         "ticker", "period_end", finite_or_null(F.col("amount")).alias(item.column)
     )
-
-
-def item_as_first_reported(statements: DataFrame, item: LineItem) -> DataFrame:
-    """One item's first amount per ticker and quarter, and the UTC day ``<item>_arrived``."""
-    return (
-        statements.where(item.matches())
-        .groupBy("ticker", "period_end")
-        .agg(
-            finite_or_null(F.min_by("amount", "ingest_seq")).alias(item.column),
-            utc_day(F.min_by("fetched_at", "ingest_seq")).alias(f"{item.column}_arrived"),
-        )
-    )

@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairband.functions.dates import month_key, period_months, period_start, within
-from fairband.functions.numbers import NOISE, snap
+from fairband.functions.numbers import NOISE, finite_or_null, snap
 from fairband.operators.asof import asof_join
+from fairband.operators.point_in_time import day_after_arrival, states_over_time
 from fairband.operators.trailing import trailing_range
 from fairband.sources.calendar import TradingCalendar
-from fairband.sources.statements import (
-    NET_INCOME,
-    SHARES_ISSUED,
-    item_as_first_reported,
-    statement_item,
-)
+from fairband.sources.statements import NET_INCOME, SHARES_ISSUED, statement_item
 
 QUARTERS_PER_YEAR = 4
 QUARTER_KEY = ["ticker", "period_end"]
@@ -84,27 +80,38 @@ def daily_pe(bars: DataFrame, ttm: DataFrame) -> DataFrame:
 
 
 def point_in_time_pe(bars: DataFrame, statements: DataFrame) -> DataFrame:
-    """The daily P/E as it could have been computed at the time, without later restatements.
+    """The daily P/E as it could have been computed at the time.
 
-    Trailing earnings count from the day after the last of their four quarters arrived.
+    Each day uses the newest version of every amount that had been fetched before it, so a report or
+    a correction counts from the day after its arrival. ``known_from`` is that day for the last of
+    the eight amounts behind the trailing earnings.
     """
-    income, shares = (item_as_first_reported(statements, i) for i in (NET_INCOME, SHARES_ISSUED))
-    by_quarter = Window.partitionBy("ticker").orderBy("period_end")
-    year = by_quarter.rowsBetween(1 - QUARTERS_PER_YEAR, Window.currentRow)
-    complete_on = F.max(F.greatest("net_income_arrived", "shares_arrived")).over(year)
-    eps = income.join(shares, QUARTER_KEY).withColumns(
-        {"eps": F.try_divide("net_income", "shares"), "known_from": F.date_add(complete_on, 1)}
+    reports = statements.where(NET_INCOME.matches() | SHARES_ISSUED.matches()).select(
+        *QUARTER_KEY, "statement_kind", "line_item", "amount", "ingest_seq", day_after_arrival()
+    )
+    income, shares = (
+        F.max(F.when(item.matches(), finite_or_null(F.col("amount"))))
+        for item in (NET_INCOME, SHARES_ISSUED)
+    )
+    quarters = Window.partitionBy("ticker", "as_of").orderBy("period_end")
+    year = quarters.rowsBetween(1 - QUARTERS_PER_YEAR, Window.currentRow)
+    trailing = F.struct(
+        "period_end",
+        F.max("known_from").over(year).alias("known_from"),
+        F.sum("eps").over(year).alias("ttm_eps"),
     )
-    # A sum that was known no sooner than a later quarter's was never the latest one.
-    overtaken_on = F.min("known_from").over(by_quarter.rowsBetween(1, Window.unboundedFollowing))
     in_force = (
-        ttm_eps(eps)
-        .withColumn("overtaken_on", overtaken_on)
-        .where(F.col("overtaken_on").isNull() | (F.col("known_from") < F.col("overtaken_on")))
-        .select(*QUARTER_KEY, "known_from", "ttm_eps")
+        states_over_time(reports, ["period_end", "line_item"])
+        .groupBy(*QUARTER_KEY, "as_of")
+        .agg(F.try_divide(income, shares).alias("eps"), F.max("known_from").alias("known_from"))
+        .withColumn("year", F.when(F.count("eps").over(year) == QUARTERS_PER_YEAR, trailing))
+        .groupBy("ticker", "as_of")
+        .agg(F.max("year").alias("latest"))
+        .select("ticker", "as_of", "latest.*")
     )
-    priced = asof_join(bars.select("ticker", "date", "close"), in_force, "date", "known_from")
-    return priced.where(F.col("ttm_eps") > 0).withColumn("pe", F.try_divide("close", "ttm_eps"))
+    priced = asof_join(bars.select("ticker", "date", "close"), in_force, "date", "as_of")
+    profitable = priced.where(F.col("ttm_eps") > 0).drop("as_of")
+    return profitable.withColumn("pe", F.try_divide("close", "ttm_eps"))
 
 
 def pe_range(pe: DataFrame, as_of: date, periods: Sequence[str] = ("5y",)) -> DataFrame:

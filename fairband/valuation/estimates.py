@@ -13,7 +13,7 @@ from fairband.operators.versions import newest
 
 # The vendor's codes for this quarter, the next one, this year and the next one.
 PERIODS = ("0q", "+1q", "0y", "+1y")
-CURRENT_QUARTER, NEXT_YEAR = "0q", "+1y"
+CURRENT_QUARTER, CURRENT_YEAR, NEXT_YEAR = "0q", "0y", "+1y"
 STATISTICS = ("low", "high", "avg")
 
 

@@ -1,6 +1,7 @@
 """The models against direct NumPy fits and on held-out data."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fairband.models import direction, regressions, styles, walk_forward
 from fairband.models.eps_forecast import forecast_held_out
+from fairband.models.valuation_features import VALUATION_FEATURES
 from fairband.queries.research import models
 from tests.support.compare import expected, recent_returns
-from tests.support.landing import NEXT_SESSION, rows_of, weekdays
+from tests.support.landing import EVENING, NEXT_SESSION, rows_of, weekdays
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -232,6 +234,36 @@ def test_picks_beat_rsi_and_never_depend_on_their_own_month(spark, ranking_sampl
     assert rows_of(other_picks, *choice) == rows_of(picks, *choice)
 
 
+def test_the_scorecard_shows_returns_as_they_were(spark):
+    columns = "date date, penalty double, next_return double, rsi_next_return double"
+    picks = spark.createDataFrame([(NEW_YEAR, 1.0, 0.3, -0.2)], columns)
+    assert rows_of(walk_forward.scorecard(picks)) == [(202401, 1, 1, 0.3, -0.2, 0.5)]
+
+
+def test_a_late_delivery_changes_no_feature_before_the_day_after_it(landing):
+    quarters = [date(2023, month, 30) for month in (3, 6, 9, 12)]
+
+    def deliver(level, at):
+        statements = [("A", "income", day, "Net Income", level) for day in quarters]
+        statements += [("A", "balance", day, "Share Issued", 1.0) for day in quarters]
+        payload = json.dumps({"forwardPE": 10, "forwardEps": level, "trailingEps": 1})
+        estimates = [("A", NEW_YEAR, p, 0.0, 9.0, x, 1) for p, x in (("0y", 1.0), ("+1y", level))]
+        landing.land("quarterly_statements", statements, at=at)
+        landing.land("forward_pe_log", [("A", day, 10 * level) for day in quarters], at=at)
+        landing.land("quote_payloads", [("A", NEW_YEAR, payload)], at=at)
+        landing.land("earnings_estimates", estimates, at=at)
+
+    landing.closes("A", range(100, 110))
+    deliver(1.0, at=EVENING - timedelta(days=100))
+    deliver(1.25, at=EVENING - timedelta(days=1))
+    *earlier, friday, monday = rows_of(
+        walk_forward.ranking_samples(landing.feeds), "date", *VALUATION_FEATURES
+    )
+    assert {row[1:] for row in earlier} == {(0, 0.5, 0, 0)}
+    assert friday[1:] == pytest.approx((-0.2, 0.5, 0.25, 0.25))
+    assert monday[1:] == pytest.approx((-0.2, -0.5, 0.25, 0.25))
+
+
 def test_the_ranking_model_beats_rsi_on_the_sample_market(spark, sample_dir):
     months = models.walk_forward_scorecard(spark, sample_dir).toPandas()
     assert len(months) > 50
