@@ -10,8 +10,9 @@ from fairband.plans.snapshots import scan_ttm_eps
 from fairband.queries import RUN_DATE
 from fairband.sources import bars
 from fairband.sources.feeds import Feeds
+from fairband.sources.quotes import quote_info
 from fairband.sources.statements import NET_INCOME, LineItem, statement_item
-from fairband.valuation import earnings
+from fairband.valuation import earnings, fx, share_basis
 
 
 def scan_statement_item(
@@ -66,6 +67,24 @@ def pe_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> D
     return earnings.pe_range(pe, run_date, ["1y", "2y", "5y"])
 
 
+def split_adjusted_pe_range(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The five-year P/E range on one share basis, so that a split sets no false low or high."""
+    feeds = Feeds(spark, data_dir)
+    closes, eps = bars.scan_price_history(feeds, run_date, "5y"), quarterly_eps(spark, data_dir)
+    pe = share_basis.split_adjusted_pe(closes, eps, bars.scan_actions(feeds), run_date)
+    return earnings.pe_range(pe, run_date, ["5y"]).drop("period")
+
+
+def trailing_eps_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each quote's trailing EPS agrees with the statements, as they are or in dollars."""
+    feeds = Feeds(spark, data_dir)
+    quotes, eps = quote_info(feeds.read("quote_payloads")), quarterly_eps(spark, data_dir)
+    rated = fx.with_fx_rate(quotes, fx.scan_fx_closes(feeds), feeds.calendar)
+    return share_basis.reconcile_trailing_eps(rated, eps, bars.scan_actions(feeds))
+
+
 def rolling_pe_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's trailing five-year P/E range, and where that day stands in it."""
     return earnings.rolling_pe_range(daily_pe(spark, data_dir))

@@ -8,7 +8,7 @@ from fairband.queries import RUN_DATE
 from fairband.queries.valuation import earnings, estimates, forward_pe
 from fairband.valuation import fx
 from tests.support.compare import expected
-from tests.support.landing import EVENING, NAN, rows_of
+from tests.support.landing import EVENING, NAN, NEXT_SESSION, rows_of
 
 QUARTERS = [date(2023, month, 1) - timedelta(days=1) for month in (1, 4, 7, 10)] + [
     date(2023, 12, 31),
@@ -38,21 +38,55 @@ def test_a_loss_hides_its_days_but_a_missing_sum_does_not(spark, landing):
     ]
 
 
-def test_point_in_time_pe_waits_for_statements_and_ignores_restatements(spark, landing):
-    def report(quarters, income, arrival):
+def test_reports_and_corrections_count_from_the_day_after_they_arrive(spark, landing):
+    def report(quarters, income, arrival, seq=None):
         rows = [("A", "income", day, "Net Income", income) for day in quarters]
         rows += [("A", "balance", day, "Share Issued", 1.0) for day in quarters]
-        landing.land("quarterly_statements", rows, at=EVENING - timedelta(days=arrival))
+        landing.land("quarterly_statements", rows, seq, at=EVENING - timedelta(days=arrival))
 
     report(QUARTERS[:5], 1.0, arrival=4)
+    report(QUARTERS[5:], NAN, arrival=3)
     report(QUARTERS[5:], 2.0, arrival=2)
+    report(QUARTERS, 777.0, arrival=2, seq=0)
     report(QUARTERS, 50.0, arrival=1)
     landing.closes("A", [100] * 5)
     assert rows_of(earnings.point_in_time_pe(spark, landing.path), "date", "period_end", "pe") == [
         (date(2024, 6, 18), QUARTERS[4], 25),
         (date(2024, 6, 19), QUARTERS[4], 25),
         (date(2024, 6, 20), QUARTERS[5], 20),
-        (RUN_DATE, QUARTERS[5], 20),
+        (RUN_DATE, QUARTERS[5], 0.5),
+    ]
+
+
+def test_a_pure_split_leaves_the_adjusted_pe_range_unchanged(spark, landing):
+    split_day, low_day = date(2024, 2, 1), date(2024, 1, 31)
+    for ticker, ratio in {"WHOLE": 1, "SPLIT": 0.5}.items():
+        landing.earnings(ticker, dict(zip(QUARTERS, [1, 1, 1, 1, 1, ratio])))
+        landing.closes(ticker, [80, 90 * ratio], last=split_day)
+        landing.closes(ticker, [120 * ratio])
+    actions = [(split_day, "split", 0.5), (split_day, "dividend", 0.9), (NEXT_SESSION, "split", 0.1)]
+    landing.land("corporate_actions", [("SPLIT", *action) for action in actions])
+    assert rows_of(earnings.split_adjusted_pe_range(spark, landing.path)) == [
+        (ticker, 20, 30, low_day, RUN_DATE, 3) for ticker in ("SPLIT", "WHOLE")
+    ]
+
+
+def test_the_vendors_earnings_are_held_against_the_statements(spark, landing):
+    quoted = {"EDGE": 5, "EUR": 8, "OFF": 5.01, "SPLIT": 2.5, "UNQUOTED": None}
+    for ticker, eps in quoted.items():
+        landing.earnings(ticker, dict.fromkeys(QUARTERS, 1))
+        landing.quote(ticker, trailingEps=eps, currency="EUR" if ticker == "EUR" else "USD")
+    landing.quote("YOUNG", trailingEps=1)
+    landing.land("fx_quotes", [("EURUSD=X", RUN_DATE, 2.0)])
+    landing.land("corporate_actions", [("SPLIT", QUARTERS[5], "split", 0.5)])
+    found = earnings.trailing_eps_reconciliation(spark, landing.path)
+    assert rows_of(found, "ticker", "statement_eps", "statement_eps_usd", "status") == [
+        ("EDGE", 4, 4, "agrees"),
+        ("EUR", 4, 8, "currency"),
+        ("OFF", 4, 4, "differs"),
+        ("SPLIT", 2.5, 2.5, "agrees"),
+        ("UNQUOTED", 4, 4, "missing"),
+        ("YOUNG", None, None, "missing"),
     ]
 
 
