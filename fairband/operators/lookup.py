@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fairband.runtime import broadcast_rows, materialize, rows_per_task
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Count a narrow, materialized table against the session's broadcast limit."""
-    return table.count() <= broadcast_rows(table.sparkSession)
+def fits_broadcast(table: DataFrame, row_weight: int = 1) -> bool:
+    """Count a materialized table against the broadcast limit; a narrow row has a weight of 1."""
+    return table.count() * row_weight <= broadcast_rows(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,14 +26,16 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(tasks).where(F.col("_tasks") > 1)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", row_weight: int = 1
+) -> DataFrame:
     """Join distinct ``rows`` to a table that has a handful of rows per key at most.
 
     The table is counted, and broadcast if it is small. Otherwise the rows of each hot key are
     salted over as many tasks as they need. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     table = materialize(table)
-    if fits_broadcast(table):
+    if fits_broadcast(table, row_weight):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(materialize(rows), table, list(on), how)
 
