@@ -35,11 +35,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def nan_to_null(value: Column) -> Column:
-    """Replace NaN by null and keep everything else."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -32,11 +32,6 @@ def url_ticker(url: Column) -> Column:
     return F.substring_index(url, "/", -1)
 
 
-def pair_symbol(base: Column, quote: Column) -> Column:
-    """The symbol of the pair that prices one unit of ``base`` in ``quote``."""
-    return F.concat(base, quote, F.lit(PAIR_SUFFIX))
-
-
 def period_suffix(period_code: str) -> str:
     """Spell an estimate period so that it can end a column name: ``+1q`` becomes ``p1q``."""
     return period_code.replace("+", "p")

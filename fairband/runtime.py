@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -48,17 +49,23 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the application's checkpoint folder, which every executor can reach.
 
     A cluster has to name it in ``spark.checkpoint.dir``. Only a local session, where all tasks
-    share one disk, falls back to a temporary folder.
+    share one disk, falls back to a new temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
         if not folder and not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fairband-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="fairband-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh location inside the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
