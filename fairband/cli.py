@@ -17,6 +17,7 @@ from fairband.plans import (
     price_report,
     restatement,
     signals,
+    simulations,
     snapshots,
 )
 from fairband.runtime import build_session
@@ -25,6 +26,7 @@ from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
 from fairband.streaming import bars, pages, quotes
 from fairband.streaming.runner import drain
+from fairband.trading.backtest import STARTING_CASH
 
 STREAMS = {
     "bars": bars.bar_upserts,
@@ -70,6 +72,7 @@ OPTIONS = {
     "--database": {"default": "valuation", "help": "catalog database (default: %(default)s)"},
     "--fetched-before": {**INSTANT, "help": "use the bars known at this time (UTC by default)"},
     "--fetched-since": {**INSTANT, "help": "merge the bars that arrived from this time on"},
+    "--starting-cash": {"type": float, "default": STARTING_CASH, "help": "dollars per watchlist"},
     "stream": {"choices": sorted(STREAMS)},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--price-store": {"action": "store_true", "help": "take bars from what load-bars has stored"},
@@ -98,6 +101,8 @@ COMMANDS: dict[str, tuple[Callable[..., object], Sequence[str]]] = {
     "restate-rsi": (restatement.restate_rsi_signals, ["--run-date", "--fetched-since"]),
     "orders": (orders.replace_open_orders, ["--session"]),
     "watchlist-chain": (nightly.run_watchlist_chain, ["--run-date"]),
+    "value-at-risk": (simulations.store_value_at_risk, ["--run-date"]),
+    "backtest": (simulations.backtest_watchlists, ["--starting-cash"]),
     "stream": (run_stream, ["stream", "--every"]),
 }
 

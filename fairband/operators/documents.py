@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fairband.functions.text import escape_html
 
-ROWS_PER_PAGE = 20_000
+ROWS_PER_FRAGMENT = 5000
 MISSING = "n/a"
+CLOSING = "</tbody>\n</table>\n</body></html>\n"
 
 
 @dataclass(frozen=True)
@@ -34,39 +35,61 @@ def number_cell(name: str) -> Column:
 def report_documents(rows: DataFrame, by: Sequence[str], layout: Layout) -> DataFrame:
     """Render one document per group: a heading, then a table of its rows in rank order.
 
-    A document is a single value, so a group must be of bounded size, as a watchlist or a page is.
+    A document is a single value, so a group must be of bounded size, as a watchlist is.
     """
-    cells = [
-        F.coalesce(escape_html(cell.cast("string")), F.lit(MISSING))
-        for cell in layout.cells.values()
-    ]
-    line = F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>\n"))
+    whole = F.concat(_opening(layout), "html", F.lit(CLOSING))
+    return _labelled(_table_rows(rows, by, layout).withColumn("html", whole), by, layout)
+
+
+def document_fragments(
+    rows: DataFrame, layout: Layout, rows_per_fragment: int = ROWS_PER_FRAGMENT
+) -> DataFrame:
+    """Render one market-wide document per ``date``, in parts that tasks write side by side.
+
+    The document is the ``html`` of its rows in the order of ``fragment``: the head at 0, the runs
+    of table rows, and the tail. It reads the same whatever the size of a run.
+    """
+    by = ["date", "fragment"]
+    numbered = rows.withColumn("fragment", F.ceil(F.col(layout.rank) / rows_per_fragment))
+    ends = F.array(
+        F.struct(F.lit(0).cast("bigint").alias("fragment"), _opening(layout).alias("html")),
+        F.struct((F.col("last") + 1).alias("fragment"), F.lit(CLOSING).alias("html")),
+    )
+    frames = numbered.groupBy("date").agg(F.max("fragment").alias("last"))
+    parts = _table_rows(numbered, by, layout).unionByName(
+        frames.select("date", F.inline(ends)), allowMissingColumns=True
+    )
+    return _labelled(parts.fillna({"row_count": 0, "tickers": ""}), by, layout)
+
+
+def _opening(layout: Layout) -> Column:
     header = "".join(f"<th>{html.escape(title)}</th>" for title in layout.cells)
-    document = F.concat(
+    return F.concat(
         F.lit('<!DOCTYPE html>\n<html><head><meta charset="utf-8"></head><body>\n<h2>'),
         escape_html(layout.heading),
         F.lit(f'</h2>\n<table border="1">\n<thead><tr>{header}</tr></thead>\n<tbody>\n'),
-        F.array_join("lines.line", ""),
-        F.lit("</tbody>\n</table>\n</body></html>\n"),
     )
+
+
+def _table_rows(rows: DataFrame, by: Sequence[str], layout: Layout) -> DataFrame:
+    cells = [
+        F.coalesce(escape_html(cell.cast("string")), F.lit(MISSING))
+        for cell in layout.cells.values()
+    ]
+    line = F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>\n"))
     return (
         rows.select(*by, F.struct(layout.rank, "ticker", line.alias("line")).alias("line"))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
         .select(
             *by,
-            layout.subject.alias("subject"),
-            layout.heading.alias("heading"),
             F.size("lines").cast("bigint").alias("row_count"),
             F.array_join("lines.ticker", ",").alias("tickers"),
-            document.alias("html"),
+            F.array_join("lines.line", "").alias("html"),
         )
     )
 
 
-def paged_documents(
-    rows: DataFrame, layout: Layout, rows_per_page: int = ROWS_PER_PAGE
-) -> DataFrame:
-    """Render a market-wide report per ``date``, continued on further pages if it is long."""
-    page = F.ceil(F.col(layout.rank) / rows_per_page)
-    return report_documents(rows.withColumn("page", page), ["date", "page"], layout)
+def _labelled(parts: DataFrame, by: Sequence[str], layout: Layout) -> DataFrame:
+    labels = layout.subject.alias("subject"), layout.heading.alias("heading")
+    return parts.select(*by, *labels, "row_count", "tickers", "html")

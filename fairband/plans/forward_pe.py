@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairband.functions.text import url_ticker
+from fairband.operators.key_filter import KeyFilter
 from fairband.runtime import materialize
+from fairband.sinks.table import Table
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
-from fairband.sources.pages import parse_pages, parse_watched_pages, skip_reasons
+from fairband.sources.pages import (
+    NOT_WATCHED,
+    page_arrivals,
+    parse_pages,
+    parse_watched_pages,
+    skip_reasons,
+)
 from fairband.valuation import forward_pe
 
 
@@ -21,18 +28,51 @@ def append_forward_pe(feeds: Feeds, warehouse: Warehouse, ticker: str | None = N
     """Bring the working copy of the log up to date with the landed log and the stored pages.
 
     Only the pages of watched tickers count, or those of ``ticker``, in upper case, if it is given.
-    A page that adds nothing is recorded with the reason, until a later load takes it.
+    No page is parsed twice. One that adds nothing is recorded with the reason, until a later load
+    takes it.
     """
     pages = feeds.read("forward_pe_pages")
+    unparsed = page_arrivals(pages).join(warehouse.parsed_pages.read(), "ingest_seq", "anti")
     if ticker is None:
-        parsed = parse_watched_pages(pages, feeds.read("watchlists"))
+        parsed = parse_watched_pages(pages, unparsed, feeds.read("watchlists"))
     else:
-        parsed = parse_pages(pages.where(url_ticker(F.col("url")) == ticker.upper()))
-    parsed = materialize(parsed)
+        own = unparsed.where(F.col("ticker") == ticker.upper()).select("ingest_seq")
+        parsed = parse_pages(pages, KeyFilter(own))
+    warehouse.forward_pe_log.append_new(uncopied_entries(feeds, warehouse))
+    record_pages(warehouse, materialize(parsed))
 
+
+def uncopied_entries(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """The entries of the landed log that arrived after all those in the working copy.
+
+    If the copy has a hole, as after a stop or a late file, all entries are offered again.
+    """
     landed = forward_pe.logged_entries(feeds.read("forward_pe_log"))
-    warehouse.skipped_pages.merge(skip_reasons(parsed), is_delete=F.col("reason").isNull())
-    warehouse.forward_pe_log.append_new(landed.unionByName(forward_pe.page_entries(parsed)))
+    if not warehouse.forward_pe_log.folder.exists():
+        return landed
+    copied = warehouse.forward_pe_log.read().where("NOT from_page")
+    count, last = copied.agg(F.count("*"), F.max("ingest_seq")).first()
+    is_whole = count and landed.where(F.col("ingest_seq") <= last).count() == count
+    return landed.where(F.col("ingest_seq") > last) if is_whole else landed
+
+
+def record_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Log the values of parsed pages, or why they have none, and only then mark them as parsed."""
+    _record_skips(warehouse.skipped_pages, skip_reasons(parsed))
+    warehouse.forward_pe_log.append_new(forward_pe.page_entries(parsed))
+    warehouse.parsed_pages.append_new(parsed.where(F.col("outcome") != NOT_WATCHED))
+
+
+def _record_skips(skipped: Table, reasons: DataFrame) -> None:
+    """Add the new reasons. The table is rewritten only if an unwatched page has since been parsed."""
+    if skipped.folder.exists():
+        skipped.finish_interrupted_rewrite()
+        is_unwatched = F.col("reason").eqNullSafe(NOT_WATCHED)
+        passed_over = skipped.read().where(is_unwatched)
+        taken = reasons.where(~is_unwatched).join(passed_over, "ingest_seq", "semi")
+        if not taken.isEmpty():
+            skipped.merge(taken, is_delete=F.col("reason").isNull())
+    skipped.append_new(reasons.dropna(subset="reason"))
 
 
 def ingest_forward_pe(feeds: Feeds, warehouse: Warehouse, ticker: str | None = None) -> None:
@@ -52,10 +92,19 @@ def _rewrite_history(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.forward_pe_history.replace_partitions(forward_pe.dedup_forward_pe(entries))
 
 
+def stored_history(warehouse: Warehouse, ticker: str | None = None) -> DataFrame:
+    """The stored values of all tickers, or of the one spelt exactly as ``ticker``.
+
+    The ticker is pushed to the scan, where files sorted by it let most row groups be skipped.
+    """
+    history = warehouse.forward_pe_history.read().select("ticker", "date", "forward_pe")
+    return history if ticker is None else history.where(F.col("ticker") == ticker)
+
+
 def current_history(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """The stored history or, until a job has written one, what the landed log gives."""
     if warehouse.forward_pe_history.has_partitions():
-        return warehouse.forward_pe_history.read()
+        return stored_history(warehouse)
     return forward_pe.logged_history(feeds.read("forward_pe_log"))
 
 

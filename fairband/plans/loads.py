@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources import bars, broker, quotes
-from fairband.sources.feeds import Feeds
+from fairband.sources.feeds import Feeds, PriceStore
 
 
 def load_bars(feeds: Feeds, warehouse: Warehouse) -> None:
@@ -16,14 +16,17 @@ def load_bars(feeds: Feeds, warehouse: Warehouse) -> None:
     current = bars.current_bars_with_versions(feeds.read("daily_bars"))
     judged = materialize(bars.with_rejection_reason(current, feeds.calendar))
     warehouse.rejected_bars.overwrite(judged.where(F.col("reason").isNotNull()))
-    warehouse.bars.overwrite(judged.where(F.col("reason").isNull()))
+    usable = judged.where(F.col("reason").isNull())
+    warehouse.listing_ends.overwrite(bars.listing_ends(usable))
+    warehouse.bars.overwrite(usable)
 
 
-def price_store(warehouse: Warehouse) -> DataFrame:
+def price_store(warehouse: Warehouse) -> PriceStore:
     """The loaded bars, for :class:`Feeds` to serve instead of the raw deliveries."""
-    if not (warehouse.bars.folder / "_SUCCESS").exists():
+    tables = (warehouse.bars, warehouse.listing_ends)
+    if not all((table.folder / "_SUCCESS").exists() for table in tables):
         raise FileNotFoundError(f"No bar load has finished in {warehouse.bars.folder.path}")
-    return warehouse.bars.read()
+    return PriceStore(*(table.read() for table in tables))
 
 
 def load_quotes(feeds: Feeds, warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairband.operators.documents import paged_documents, report_documents
+from fairband.operators.documents import document_fragments, report_documents
+from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.bars import scan_current_prices
 from fairband.sources.feeds import Feeds
@@ -15,19 +16,23 @@ from fairband.sources.watchlists import per_watchlist
 from fairband.valuation import report
 
 
+def priced_report(feeds: Feeds, latest: DataFrame, run_date: date) -> DataFrame:
+    """The report's rows, for which only the prices of reported tickers are looked up."""
+    reported = materialize(report.complete_estimates(latest))
+    return report.price_report(reported, scan_current_prices(feeds, run_date, reported))
+
+
 def publish_price_report(feeds: Feeds, warehouse: Warehouse, run_date: date) -> None:
     """Store the run date's report from the snapshots stored up to then, and its HTML document.
 
     An empty report has no document.
     """
     snapshots = warehouse.snapshots.read().where(F.col("date") <= F.lit(run_date))
-    rows = report.price_report(
-        report.latest_snapshot(snapshots), scan_current_prices(feeds, run_date)
-    )
+    rows = priced_report(feeds, report.latest_snapshot(snapshots), run_date)
     warehouse.price_report.overwrite_partition(run_date, report.number_by_ticker(rows, run_date))
 
     stored = warehouse.price_report.read_day(run_date)
-    documents = paged_documents(stored, report.document_layout())
+    documents = document_fragments(stored, report.document_layout())
     warehouse.price_report_outbox.overwrite_partition(run_date, documents)
 
 

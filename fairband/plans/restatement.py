@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairband.functions.numbers import round_report
-from fairband.operators.lookup import fits_broadcast
+from fairband.operators.key_filter import KeyFilter
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.bars import clean_bars, scan_actions
@@ -41,19 +41,17 @@ def restate_rsi_signals(
 ) -> DataFrame:
     """Merge the effect of later deliveries into the stored signals, and return what changed.
 
-    Only the tickers that those deliveries can affect are recomputed, unless there are too many to
-    broadcast, and only the months with a change are rewritten. The table then equals a full
-    recomputation.
+    Only the tickers that those deliveries can affect are recomputed, and only the months with a
+    change are rewritten. The table then equals a full recomputation.
     """
     table, session = warehouse.rsi_signals, feeds.calendar.session_after(run_date)
     table.finish_interrupted_rewrite()
     stored, deliveries = table.read(), feeds.read("daily_bars")
     late = deliveries.where(F.col("fetched_at") >= F.lit(fetched_since))
 
-    affected = materialize(_affected_tickers(late, stored, session))
-    if fits_broadcast(affected):
-        stored = stored.join(F.broadcast(affected), "ticker", "semi")
-        deliveries = deliveries.join(F.broadcast(affected), "ticker", "semi")
+    # Recomputing a few tickers too many finds no change in them.
+    affected = KeyFilter(_affected_tickers(late, stored, session))
+    stored, deliveries = affected.roughly(stored), affected.roughly(deliveries)
     changes = materialize(signal_changes(stored, rsi_signals(feeds, deliveries, session)))
 
     new_values = changes.withColumnsRenamed({f"new_{name}": name for name in VALUES})

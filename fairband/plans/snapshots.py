@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairband.functions.dates import period_start, within
+from fairband.operators.key_filter import KeyFilter
 from fairband.plans.forward_pe import current_history
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
@@ -38,17 +39,20 @@ def build_snapshots(
 ) -> DataFrame:
     """The watched tickers' snapshots for the quote days from ``start`` through ``end``.
 
-    All days are built in one pass, each from the data dated up to that day.
+    All days are built in one pass, each from the data dated up to that day. The rows of tickers
+    that get no snapshot are dropped where they are read.
     """
     on_days = within(F.col("quote_date"), start, end) & ~F.col("quote_date").isin(*skip)
     quotes = quote_info(feeds.read("quote_payloads").where(on_days))
     quotes = materialize(quotes.join(watched_tickers(feeds.read("watchlists")), "ticker", "semi"))
-    bars = scan_bars(feeds, start and period_start(start, pe_period), end)
+    quoted = KeyFilter(quotes.select("ticker").distinct())
+    bars = scan_bars(feeds, start and period_start(start, pe_period), end, quoted)
+    eps = earnings.quarterly_eps(quoted.roughly(feeds.read("quarterly_statements")))
     return assemble_snapshot(
         fx.with_fx_rate(quotes, fx.scan_fx_closes(feeds, start, end), feeds.calendar),
-        history,
-        pivot_estimates(feeds.read("earnings_estimates").where(on_days)),
-        earnings.pe_range_on_days(quotes, bars, scan_ttm_eps(feeds), feeds.calendar, pe_period),
+        quoted.roughly(history),
+        pivot_estimates(quoted.roughly(feeds.read("earnings_estimates").where(on_days))),
+        earnings.pe_range_on_days(quotes, bars, earnings.ttm_eps(eps), feeds.calendar, pe_period),
     )
 
 

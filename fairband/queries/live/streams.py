@@ -34,14 +34,14 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean price store after all provisional, final, late and corrected bars."""
     warehouse = Warehouse(spark)
     catch_up(bars.bar_upserts(Feeds(spark, data_dir), warehouse))
-    return bars.stored_bars(warehouse).drop("yyyymm")
+    return bars.stored_bars(warehouse)
 
 
 def stream_rsi_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's close, RSI and Bollinger bands for the session after its last bar."""
     warehouse = Warehouse(spark)
     catch_up(bars.rsi_and_bands(Feeds(spark, data_dir), warehouse))
-    return warehouse.live_indicators.read()
+    return warehouse.live_indicators.read().drop("bucket")
 
 
 def stream_price_band_position(
@@ -50,14 +50,14 @@ def stream_price_band_position(
     """Every ticker's newest price against the band that was estimated up to the run date."""
     warehouse, snapshots = Warehouse(spark), assemble_snapshot(spark, data_dir, through=run_date)
     catch_up(bars.band_positions(Feeds(spark, data_dir), warehouse, snapshots))
-    return warehouse.live_positions.read()
+    return warehouse.live_positions.read().drop("bucket")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's latest known EPS, P/E and PEG figures."""
     warehouse = Warehouse(spark)
     catch_up(quotes.latest_quotes(Feeds(spark, data_dir), warehouse))
-    return warehouse.live_measures.read()
+    return warehouse.live_measures.read().drop("bucket")
 
 
 def stream_estimates_usd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Crowded trades, exposure to valuation, and where both chains agree."""
+"""Crowded trades, exposure and value at risk, where both chains agree, and how the rules fared."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fairband.functions.numbers import round_report
+from fairband.plans import simulations
 from fairband.plans.signals import session_factors
 from fairband.queries import RUN_DATE
 from fairband.queries.valuation.reports import price_position
 from fairband.queries.valuation.snapshots import latest_snapshot
 from fairband.runtime import materialize
+from fairband.sinks.warehouse import Warehouse
 from fairband.sources.bars import scan_current_prices
-from fairband.sources.broker import scan_accounts, scan_positions
+from fairband.sources.broker import held_tickers, scan_accounts, scan_positions
 from fairband.sources.feeds import Feeds
-from fairband.technical.factor_table import factor_table
+from fairband.technical.factor_table import factors_on_session
 from fairband.technical.factors import rsi
 from fairband.technical.signals import watchlist_signals
 from fairband.trading import risk
@@ -39,7 +41,7 @@ def portfolio_band_exposure(
 ) -> DataFrame:
     """Each account's market value, split by whether a stock is below, within or above its band."""
     feeds = Feeds(spark, data_dir)
-    prices = materialize(scan_current_prices(feeds, run_date))
+    prices = materialize(scan_current_prices(feeds, run_date, held_tickers(feeds)))
     report = price_report(latest_snapshot(spark, data_dir, run_date), prices)
     return risk.band_exposure(scan_accounts(feeds), scan_positions(feeds), prices, report)
 
@@ -50,5 +52,21 @@ def value_and_rsi_screen(
     """Which stocks are both cheap and oversold, or both dear and overbought?"""
     feeds = Feeds(spark, data_dir)
     session = feeds.calendar.session_after(run_date)
-    published_rsi = round_report(factor_table(feeds, {"rsi": rsi()}, session, session))
+    published_rsi = round_report(factors_on_session(feeds, {"rsi": rsi()}, session))
     return risk.value_and_rsi_screen(price_position(spark, data_dir, run_date), published_rsi)
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Store and return each account's 95% one-day loss, had the last 250 sessions come again."""
+    warehouse = Warehouse(spark)
+    simulations.store_value_at_risk(Feeds(spark, data_dir), warehouse, run_date)
+    return warehouse.account_risk.read_day(run_date).drop("date")
+
+
+def watchlist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade each watchlist from 100,000 in cash through all history; return the monthly results."""
+    warehouse = Warehouse(spark)
+    simulations.backtest_watchlists(Feeds(spark, data_dir), warehouse)
+    return warehouse.backtest_months.read()

@@ -42,6 +42,15 @@ def compact_forward_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.forward_pe_history.read().drop("from_page", "position")
 
 
+def scan_forward_pe_history(
+    spark: SparkSession, data_dir: str, ticker: str | None = "ZZVQ"
+) -> DataFrame:
+    """Store the compacted history, and look up one ticker's values in it, or else all."""
+    warehouse = Warehouse(spark)
+    jobs.compact_forward_pe(Feeds(spark, data_dir), warehouse)
+    return jobs.stored_history(warehouse, ticker)
+
+
 def forward_pe_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's exact forward P/E quartiles over its whole history."""
     log = Feeds(spark, data_dir).read("forward_pe_log")

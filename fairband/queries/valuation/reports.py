@@ -11,7 +11,7 @@ from fairband.plans.snapshots import backfill_snapshots
 from fairband.queries import RUN_DATE
 from fairband.queries.valuation.snapshots import latest_snapshot
 from fairband.sinks.warehouse import Warehouse
-from fairband.sources.bars import scan_bars, scan_current_prices
+from fairband.sources.bars import scan_bars
 from fairband.sources.feeds import Feeds
 from fairband.sources.quotes import quote_info
 from fairband.sources.watchlists import watchlist_tickers
@@ -35,8 +35,8 @@ def forward_price_report(
 
 def price_position(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows of the price report, straight from the feeds, neither numbered nor stored."""
-    prices = scan_current_prices(Feeds(spark, data_dir), run_date)
-    return report.price_report(latest_snapshot(spark, data_dir, run_date), prices)
+    latest = latest_snapshot(spark, data_dir, run_date)
+    return price_report.priced_report(Feeds(spark, data_dir), latest, run_date)
 
 
 def price_report_documents(

@@ -21,14 +21,19 @@ from fairband.operators.versions import newest
 from fairband.runtime import materialize
 from fairband.sinks.files import Folder
 
+# A table with one row per ticker is spread over so many folders, of which a change rewrites one.
+TICKER_BUCKETS = 32
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange rows as ``schema``: missing columns become null and extra ones are dropped.
 
-    The partition column ``yyyymm`` is always derived from ``date``.
+    The partition columns ``yyyymm`` and ``bucket`` are derived from ``date`` and ``ticker``.
     """
-    if "yyyymm" in schema.names:
+    if {"yyyymm", "date"} <= set(schema.names):
         rows = rows.withColumn("yyyymm", month_key(F.col("date")))
+    if "bucket" in schema.names:
+        rows = rows.withColumn("bucket", F.crc32(F.col("ticker").cast("binary")) % TICKER_BUCKETS)
     return rows.to(schema)
 
 
@@ -79,8 +84,20 @@ class Table:
         self._writer(rows).mode("append").parquet(self.folder.path)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        self.append(rows.join(self.read(), list(self.key), "anti"))
+        """Add the rows whose key is not stored yet.
+
+        They are held only against the stored rows in their range of the first key column. Files are
+        sorted by it, so the scan skips the loads that lie outside.
+        """
+        self.finish_interrupted_rewrite()
+        if self.folder.exists():
+            rows, first = materialize(rows), F.col(self.key[0])
+            least, greatest = rows.agg(F.min(first), F.max(first)).first()
+            if least is None:
+                return
+            nearby = self.read().where(first.between(least, greatest))
+            rows = rows.join(nearby, list(self.key), "anti")
+        self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. No rows leave it empty."""
@@ -165,7 +182,7 @@ class Table:
         return stored.unionByName(conform(rows, self.schema))
 
     def _partition_values(self, rows: DataFrame) -> list[date | int]:
-        """The days or months that ``rows`` fall in, a list that the calendar bounds."""
+        """The days, months or buckets that ``rows`` fall in, a list of bounded length."""
         if not self.partition_by:
             return []
         values = conform(rows, self.schema).select(self.partition_by[-1]).distinct()

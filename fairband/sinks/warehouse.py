@@ -13,12 +13,14 @@ from fairband.sinks.files import Folder
 from fairband.sinks.table import Table
 from fairband.sources.quotes import MEASURE_KEYS
 from fairband.technical.signals import BAND_COLUMNS, SIGNAL_MEASURES
+from fairband.trading.backtest import FILL
 from fairband.valuation.report import BAND_ENDS, ONE_YEAR_BAND_ENDS
 from fairband.valuation.snapshot import SNAPSHOT_MEASURES
 
 BY_DAY = ("date",)
 BY_MONTH = ("yyyymm",)
 BY_MONTH_AND_DAY = ("yyyymm", "date")
+BY_BUCKET = ("bucket",)
 
 TICKER = ("ticker",)
 TICKER_DAY = ("ticker", "date")
@@ -42,6 +44,10 @@ def _table(
     return cached_property(lambda owner: Table(owner.root / name, columns, key, partition_by))
 
 
+def _per_ticker(name: str, columns: str) -> cached_property[Table]:
+    return _table(name, f"ticker string, {columns}, bucket int", TICKER, BY_BUCKET)
+
+
 def _outbox(name: str, identity: str) -> cached_property[Table]:
     columns = f"""{identity} bigint, date date, subject string, heading string, row_count bigint,
         tickers string, html string"""
@@ -75,6 +81,7 @@ class Warehouse:
 
     # The price store, and the input that the loads set aside.
     bars = _table("bars", f"{BAR}, versions bigint, yyyymm int", TICKER_DAY, BY_MONTH)
+    listing_ends = _table("listing_ends", BAR, TICKER_DAY)
     rejected_bars = _table("rejected_bars", REJECTED_BAR, DELIVERY)
     rejected_quotes = _table(
         "rejected_quotes", f"ingest_seq bigint, {DATED}, problem string", DELIVERY
@@ -89,6 +96,7 @@ class Warehouse:
     )
 
     # The valuation chain.
+    parsed_pages = _table("parsed_pages", "ingest_seq bigint", DELIVERY)
     forward_pe_log = _table("forward_pe_log", FORWARD_PE, ("ingest_seq", "position", "from_page"))
     forward_pe_history = _table(
         "stock_forward_pe_history", f"{FORWARD_PE}, yyyymm int", TICKER_DAY, BY_MONTH
@@ -108,7 +116,7 @@ class Warehouse:
         TICKER_DAY,
         BY_DAY,
     )
-    price_report_outbox = _outbox("price_report", "page")
+    price_report_outbox = _outbox("price_report", "fragment")
     watchlist_price_outbox = _outbox("watchlist_price_reports", "list_id")
 
     # The technical chain.
@@ -121,7 +129,7 @@ class Warehouse:
     rsi_signals = _table(
         "rsi_signals", f"{DATED}, close double, rsi double, yyyymm int", TICKER_DAY, BY_MONTH
     )
-    signal_outbox = _outbox("signal_report", "page")
+    signal_outbox = _outbox("signal_report", "fragment")
     watchlist_signal_outbox = _outbox("watchlist_signal_reports", "list_id")
     open_orders = _table(
         "open_orders",
@@ -138,23 +146,32 @@ class Warehouse:
         BY_DAY,
     )
 
-    # The tables that streaming jobs keep current.
-    live_bars = _table(
-        "live/bars", f"{BAR}, ingest_seq bigint, usable boolean, yyyymm int", TICKER_DAY, BY_MONTH
+    # What the rules would have earned, and what the accounts could lose.
+    backtest_fills = _table("backtest/fills", FILL, ("list_id", "date", "ticker"))
+    backtest_months = _table(
+        "backtest/months",
+        "list_id bigint, yyyymm int, buys bigint, sells bigint, cash double, market_value double",
+        ("list_id", "yyyymm"),
+    )
+    account_risk = _table(
+        "account_risk",
+        """account_id bigint, gross_value double, value_at_risk double, expected_shortfall double,
+        coverage double, date date""",
+        ("account_id", "date"),
+        BY_DAY,
     )
+
+    # The tables that streaming jobs keep current.
+    live_bars = _table("live/bars", f"{BAR}, ingest_seq bigint, usable boolean", TICKER_DAY, BY_DAY)
     live_rejected_bars = _table("live/rejected_bars", REJECTED_BAR, DELIVERY)
-    live_indicators = _table(
-        "live/indicators", f"{DATED}, {_doubles(['close', 'rsi', *BAND_COLUMNS])}", TICKER
+    live_indicators = _per_ticker(
+        "live/indicators", f"date date, {_doubles(['close', 'rsi', *BAND_COLUMNS])}"
     )
-    live_positions = _table(
+    live_positions = _per_ticker(
         "live/band_positions",
-        f"""ticker string, price_date date, current_price double, {_doubles(BAND_ENDS)},
-        position string""",
-        TICKER,
-    )
-    live_measures = _table(
-        "live/latest_quotes", f"ticker string, latest_date date, {_doubles(MEASURE_KEYS)}", TICKER
+        f"price_date date, current_price double, {_doubles(BAND_ENDS)}, position string",
     )
+    live_measures = _per_ticker("live/latest_quotes", f"latest_date date, {_doubles(MEASURE_KEYS)}")
     live_currencies = _table(
         "live/quote_currencies", f"{DATED}, currency string, ingest_seq bigint", TICKER_DAY, BY_DAY
     )

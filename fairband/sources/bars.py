@@ -6,23 +6,27 @@ version never stands in, because that is how vendors withdraw a bar.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairband.functions.dates import month_key, period_start, within
 from fairband.functions.numbers import is_finite, is_positive
-from fairband.operators.lookup import fits_broadcast
+from fairband.operators.key_filter import KeyFilter
 from fairband.operators.versions import newest
-from fairband.runtime import broadcast_rows, materialize
+from fairband.runtime import materialize
 from fairband.sources.calendar import TradingCalendar
 from fairband.sources.feeds import Feeds
 
 BAR_KEY = ("ticker", "date")
+BAR_COLUMNS = (*BAR_KEY, "close", "volume")
 ONE_DAY = timedelta(days=1)
 
+# A latest price is looked for this far back, in turn, before the rest of the history is opened.
+PRICE_SEARCH = (timedelta(days=7), timedelta(days=200))
+
 
 def typed_bars(deliveries: DataFrame) -> DataFrame:
     """Give raw deliveries the library's column names; a negative volume is unknown."""
@@ -76,22 +80,32 @@ def clean_bars(deliveries: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return usable_bars(current_bars(deliveries), calendar).drop("ingest_seq")
 
 
+def listing_ends(bars: DataFrame) -> DataFrame:
+    """Each ticker's first and last bar."""
+    bar = F.struct("date", "close", "volume")
+    ends = bars.groupBy("ticker").agg(F.array(F.min(bar), F.max(bar)).alias("ends"))
+    return ends.select("ticker", F.inline(F.array_distinct("ends")))
+
+
 def scan_bars(
     feeds: Feeds,
     start: date | Column | None = None,
     end: date | None = None,
-    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    tickers: KeyFilter | None = None,
 ) -> DataFrame:
-    """The clean bars from ``start`` through ``end``.
+    """The clean bars from ``start`` through ``end``, of all tickers or of the given ones."""
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return tickers.roughly(rows) if tickers else rows
 
-    ``narrow`` may drop whole tickers. It is applied at the scan, where Spark would not move a join.
-    """
     if feeds.price_store is None:
         deliveries = feeds.read("daily_bars").where(within(F.col("bar_date"), start, end))
-        return clean_bars(narrow(deliveries), feeds.calendar)
-    months = [None if day is None else month_key(F.lit(day)) for day in (start, end)]
-    in_range = within(F.col("yyyymm"), *months) & within(F.col("date"), start, end)
-    return narrow(feeds.price_store.where(in_range)).select(*BAR_KEY, "close", "volume")
+        bars = clean_bars(narrowed(deliveries), feeds.calendar)
+    else:
+        months = [None if day is None else month_key(F.lit(day)) for day in (start, end)]
+        in_range = within(F.col("yyyymm"), *months) & within(F.col("date"), start, end)
+        bars = narrowed(feeds.price_store.bars.where(in_range)).select(*BAR_COLUMNS)
+    return tickers.finish(bars) if tickers else bars
 
 
 def scan_price_history(feeds: Feeds, as_of: date, period: str = "5y") -> DataFrame:
@@ -99,46 +113,49 @@ def scan_price_history(feeds: Feeds, as_of: date, period: str = "5y") -> DataFra
     return scan_bars(feeds, period_start(as_of, period), as_of).drop("volume")
 
 
-def scan_bars_with_warm_up(feeds: Feeds, start: date, warm_up: int) -> DataFrame:
-    """The clean bars that sessions from ``start`` on depend on, given windows of ``warm_up``.
+def scan_bars_with_warm_up(feeds: Feeds, start: date, end: date | None, warm_up: int) -> DataFrame:
+    """The clean bars that the sessions from ``start`` through ``end`` depend on.
 
-    Older bars matter only to tell a ticker that resumes after a long gap from a new listing. If
-    the tickers in doubt can be broadcast, all other old deliveries are dropped at the scan, and if
-    there are none, as in a run on the day itself, old deliveries are not read at all.
+    Those are the bars of their windows of ``warm_up`` sessions. Bars outside matter only to tell a
+    gap from the start or end of a listing, so two at most are added per ticker and side. The price
+    store has them ready. Raw deliveries are searched for just the tickers in doubt, if any.
     """
-    recent_from = feeds.calendar.sessions_before(start, warm_up)
-    recent = materialize(scan_bars(feeds, recent_from))
-    first_bars = recent.groupBy("ticker").agg(F.min("date").alias("date"))
-    in_doubt = first_bars.where(F.col("date") >= F.lit(start)).select("ticker")
-    doubts = in_doubt.count()
-    if doubts == 0:
-        return recent
-
-    def only_in_doubt(rows: DataFrame) -> DataFrame:
-        is_small = doubts <= broadcast_rows(feeds.spark)
-        return rows.join(F.broadcast(in_doubt), "ticker", "semi") if is_small else rows
-
-    return recent.unionByName(scan_bars(feeds, end=recent_from - ONE_DAY, narrow=only_in_doubt))
-
-
-def scan_current_prices(feeds: Feeds, as_of: date) -> DataFrame:
-    """Each ticker's ``current_price``: its latest usable close up to ``as_of``, however old.
-
-    The last week prices nearly all tickers. If the list of those can be broadcast, their older
-    deliveries are dropped at the scan and never shuffled.
+    first_day, last_day = feeds.calendar.sessions_before(start, warm_up), end and end - ONE_DAY
+    inside = scan_bars(feeds, first_day, last_day)
+    if feeds.price_store is not None:
+        is_outside = ~within(F.col("date"), first_day, last_day)
+        return inside.unionByName(feeds.price_store.listing_ends.where(is_outside))
+
+    known = materialize(inside)
+    if end is not None:
+        up_to_date = known.where(F.col("date") == F.lit(feeds.calendar.sessions_before(end, 1)))
+        later = feeds.read("daily_bars").where(F.col("bar_date") >= F.lit(end)).select("ticker")
+        may_resume = KeyFilter(later.distinct().join(up_to_date, "ticker", "anti"))
+        known = known.unionByName(materialize(listing_ends(scan_bars(feeds, end, None, may_resume))))
+    first_bars = known.groupBy("ticker").agg(F.min("date").alias("date"))
+    may_be_new = KeyFilter(first_bars.where(F.col("date") >= F.lit(start)).select("ticker"))
+    return known.unionByName(listing_ends(scan_bars(feeds, None, first_day - ONE_DAY, may_be_new)))
+
+
+def scan_current_prices(feeds: Feeds, as_of: date, tickers: DataFrame) -> DataFrame:
+    """The ``current_price`` of each given ``ticker``: its latest usable close up to ``as_of``.
+
+    The search steps back through ever longer periods, each for the tickers that are still without a
+    price, and stops as soon as there are none.
     """
 
-    def latest(bars: DataFrame) -> DataFrame:
-        return newest(bars.select("ticker", "date", "close"), ["ticker"], version=["date"])
-
-    recent_from = as_of - 7 * ONE_DAY
-    recent = materialize(latest(scan_bars(feeds, recent_from, as_of)))
-
-    def unpriced(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(recent), "ticker", "anti") if fits_broadcast(recent) else rows
-
-    older = scan_bars(feeds, end=recent_from - ONE_DAY, narrow=unpriced).drop("volume")
-    return latest(recent.unionByName(older)).select("ticker", F.col("close").alias("current_price"))
+    def latest(start: date | None, end: date, among: KeyFilter) -> DataFrame:
+        bars = scan_bars(feeds, start, end, among).groupBy("ticker")
+        return bars.agg(F.max_by("close", "date").alias("current_price"))
+
+    unpriced, end, found = KeyFilter(tickers.select("ticker").distinct()), as_of, []
+    for reach in PRICE_SEARCH:
+        found.append(materialize(latest(as_of - reach, end, unpriced)))
+        unpriced = KeyFilter(unpriced.keys.join(found[-1], "ticker", "anti"))
+        end = as_of - reach - ONE_DAY
+        if not unpriced.count:
+            break
+    return reduce(DataFrame.union, found, latest(None, end, unpriced))
 
 
 def scan_actions(feeds: Feeds) -> DataFrame:

@@ -33,6 +33,11 @@ def scan_positions(feeds: Feeds) -> DataFrame:
     return positions.dropDuplicates(["account_id", "symbol"])
 
 
+def held_tickers(feeds: Feeds) -> DataFrame:
+    """The ``ticker`` of every holding."""
+    return feeds.read("broker_positions").select(F.col("symbol").alias("ticker"))
+
+
 def portfolio(accounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Put each typed account's cash beside its typed holdings.
 

@@ -43,19 +43,27 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class PriceStore:
+    """The clean ``bars``, and among them each ticker's first and last as ``listing_ends``."""
+
+    bars: DataFrame
+    listing_ends: DataFrame
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The input tables under ``root``, each a Parquet file or folder named ``<table>.parquet``.
 
     ``files_per_batch`` bounds how much of a backlog a stream takes on in one micro-batch. Given a
     ``price_store`` that the bar load has written, batch jobs take their bars from it, which spares
-    each of them the shuffle that picks the newest deliveries.
+    each of them the shuffle that picks the newest deliveries, and the search for where listings end.
     """
 
     spark: SparkSession
     root: str
     files_per_batch: int = 10_000
-    price_store: DataFrame | None = None
+    price_store: PriceStore | None = None
 
     def read(self, table: str) -> DataFrame:
         """Read a table as it stands, with its declared schema."""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairband.functions.dates import month_end
 from fairband.functions.numbers import parse_number
 from fairband.functions.text import strip, url_ticker
+from fairband.operators.key_filter import KeyFilter
 from fairband.operators.lookup import lookup
-from fairband.runtime import on_all_cores
+from fairband.runtime import materialize, on_all_cores
 from fairband.sources.html_table import table_cells
 from fairband.sources.watchlists import watched_tickers
 
@@ -20,26 +23,44 @@ BLOCKED_TITLE = "Attention Required!"
 # The table's second row holds the month labels; its third holds a caption and then the values.
 LABEL_ROW, VALUE_ROW = 1, 2
 
-OK = "ok"
+OK, NOT_WATCHED = "ok", "not_watched"
 
-# Comments, scripts, styles and declarations, none of which holds elements.
-INERT_MARKUP = (
-    r"<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)|<[!?][^>]*+>?"
-)
 # The rest of a tag, in which a quoted attribute value may contain ">".
 TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?"""
+NAME_END = r"(?=[\s/>])"
+# Comments, scripts, styles and declarations, none of which holds elements.
+INERT_MARKUP = "|".join(
+    [
+        r"<!--.*?(?:-->|\z)",
+        rf"<script{NAME_END}{TAG_REST}.*?(?:</script{NAME_END}[^>]*+>?|\z)",
+        rf"<style{NAME_END}{TAG_REST}.*?(?:</style{NAME_END}[^>]*+>?|\z)",
+        r"<[!?][^>]*+>?",
+    ]
+)
+# Tags are consumed whole on the way to the title, so text in an attribute is never markup.
+BEFORE_TITLE = rf"(?:[^<]++|{INERT_MARKUP}|(?!<title{NAME_END})<(?:/?[a-z]{TAG_REST})?)*+"
+TITLE = rf"(?is)\A{BEFORE_TITLE}<title{TAG_REST}(.*?)(?:</title{NAME_END}|\z)"
+
+# Of the characters in the blocked title, only this one has a named entity.
+NAMED_ENTITIES = {"!": "&excl;"}
 
 
 def is_blocked(html: Column) -> Column:
     """True if the page's title is the bot filter's. The phrase elsewhere does not count."""
-    elements = F.regexp_replace(html, f"(?is){INERT_MARKUP}", "")
-    title = F.regexp_extract(elements, rf"(?is)<title(?=[\s>]){TAG_REST}(.*?)(?:</title|\z)", 1)
-    return html.isNotNull() & html.contains(BLOCKED_TITLE) & title.contains(BLOCKED_TITLE)
+    phrase = "".join(map(_any_spelling, BLOCKED_TITLE))
+    return html.isNotNull() & F.regexp_extract(html, TITLE, 1).rlike(phrase)
+
+
+def _any_spelling(character: str) -> str:
+    """A pattern for a character or any entity that stands for it."""
+    code, plain = ord(character), re.escape(character)
+    numeric = rf"&#(?:0*{code}(?![0-9])|(?i:x0*{code:x}(?![0-9a-f])));?"
+    return f"(?:{plain}|{numeric}|{NAMED_ENTITIES.get(character, plain)})"
 
 
 def _table_markup(html: Column) -> Column:
     """Drop all markup but that of tables, which leaves the Python parser little to do."""
-    table_tag = rf"</?(?:table|thead|tr|td|th)(?=[\s/>]){TAG_REST}"
+    table_tag = rf"</?(?:table|thead|tr|td|th){NAME_END}{TAG_REST}"
     return F.regexp_replace(html, rf"(?is)({table_tag})|{INERT_MARKUP}|</?[a-z]{TAG_REST}", "$1")
 
 
@@ -61,12 +82,13 @@ def _quarter_values(cells: Column) -> Column:
     return F.coalesce(F.filter(pairs, lambda pair: pair.forward_pe.isNotNull()), F.array())
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, only: KeyFilter | None = None) -> DataFrame:
     """One row per distinct page: its ``values``, how many have a date, and the ``outcome``.
 
     The outcome is ``ok`` or the first thing that went wrong: ``failed`` (no HTML), ``blocked``,
     ``no_table``, ``too_few_rows`` or ``no_values``. Copies are dropped after parsing, so that the
-    shuffle carries a few numbers per page and not its HTML.
+    shuffle carries a few numbers per page and not its HTML. With ``only``, all other pages are
+    dropped before they are parsed.
     """
     html = F.col("html")
     refusal = F.when(html.isNull(), "failed").when(is_blocked(html), "blocked")
@@ -80,9 +102,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     markup = F.when(worth_parsing, _table_markup(html))
+    wanted = only.exactly(on_all_cores(pages)) if only else on_all_cores(pages)
     return (
-        on_all_cores(pages)
-        .withColumns({"ticker": url_ticker(F.col("url")), "refusal": refusal})
+        wanted.withColumns({"ticker": url_ticker(F.col("url")), "refusal": refusal})
         .select("ingest_seq", "ticker", "refusal", markup.alias("markup"))
         .withColumn("cells", table_cells(F.col("markup"), QUARTER_HEAD_ID))
         .withColumn("values", _quarter_values(F.col("cells")))
@@ -92,12 +114,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_watched_pages(pages: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Like :func:`parse_pages`, with the outcome ``not_watched`` where no list names the ticker."""
+def page_arrivals(pages: DataFrame) -> DataFrame:
+    """The ``ingest_seq`` and ``ticker`` of each distinct page, which need none of its HTML."""
+    return pages.select("ingest_seq", url_ticker(F.col("url")).alias("ticker")).distinct()
+
+
+def parse_watched_pages(pages: DataFrame, arrivals: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Like :func:`parse_pages`, for the given ``arrivals``.
+
+    Where no list names the ticker, the page is not parsed and its outcome is ``not_watched``.
+    """
     watched = watched_tickers(watchlists).withColumn("is_watched", F.lit(True))
-    outcome = F.when(F.col("is_watched"), F.col("outcome")).otherwise("not_watched")
-    parsed = lookup(parse_pages(pages), watched, ["ticker"], "left")
-    return parsed.withColumn("outcome", outcome).drop("is_watched")
+    flagged = materialize(lookup(arrivals, watched, ["ticker"], "left"))
+    parsed = parse_pages(pages, KeyFilter(flagged.where("is_watched").select("ingest_seq")))
+    others = flagged.where(F.isnull("is_watched")).withColumn("outcome", F.lit(NOT_WATCHED))
+    return parsed.unionByName(others.drop("is_watched"), allowMissingColumns=True)
 
 
 def page_values(parsed: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fairband.functions.dates import month_key
 from fairband.functions.numbers import snap
 from fairband.functions.valuation import price_position
-from fairband.operators.lookup import fits_broadcast
+from fairband.operators.key_filter import KeyFilter
 from fairband.operators.ranking import top_rows
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
@@ -25,6 +24,7 @@ from fairband.valuation.report import BAND_ENDS, latest_snapshot
 INDICATOR_SESSIONS = 14
 # One bar more than the window, for a last bar that no session of the calendar follows.
 TAIL_BARS = INDICATOR_SESSIONS + 1
+RECENT_DAYS = 3 * TAIL_BARS
 
 
 def stored_bars(warehouse: Warehouse) -> DataFrame:
@@ -61,37 +61,33 @@ def rsi_and_bands(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply_batch(deliveries: DataFrame, _batch_no: int) -> None:
         arrived = upsert_bars(feeds, warehouse, deliveries)
-        (latest_day,) = arrived.agg(F.max("date")).first()
-        if latest_day is None:
+        touched = KeyFilter(arrived.select("ticker").distinct())
+        if not touched.count:
             return
-        touched = materialize(arrived.select("ticker").distinct())
-        recent_from = feeds.calendar.sessions_before(latest_day, 2 * TAIL_BARS)
-        tail = _last_stored_bars(warehouse, touched, recent_from)
+        tail = _last_stored_bars(warehouse, touched)
         # A ticker whose bars were all withdrawn has no indicators left, and loses its row.
-        changes = touched.join(_next_session_indicators(feeds, tail), "ticker", "left")
+        indicators = _next_session_indicators(feeds, tail, touched)
+        changes = touched.keys.join(indicators, "ticker", "left")
         warehouse.live_indicators.merge(changes, is_delete=F.col("date").isNull())
 
     return checkpointed_writer(feeds.stream("daily_bars"), warehouse, "indicators", apply_batch)
 
 
-def _last_stored_bars(warehouse: Warehouse, tickers: DataFrame, recent_from: date) -> DataFrame:
-    """The given tickers' last bars. Older months are read only for those that are still short."""
+def _last_stored_bars(warehouse: Warehouse, tickers: KeyFilter) -> DataFrame:
+    """The given tickers' last bars. Older days are opened only for those that are still short."""
 
-    def tail(rows: DataFrame, of: DataFrame) -> DataFrame:
-        wanted = rows.join(of, "ticker", "semi").select("ticker", "date", "close", "volume")
-        return top_rows(wanted, ["ticker"], [F.desc("date")], TAIL_BARS, "age")
+    def tail(days: list[date], of: KeyFilter) -> DataFrame:
+        stored = warehouse.live_bars.read_partitions(days).where("usable").select(*bars.BAR_COLUMNS)
+        return top_rows(of.exactly(stored), ["ticker"], [F.desc("date")], TAIL_BARS, "age")
 
-    stored, is_recent = stored_bars(warehouse), F.col("yyyymm") >= month_key(F.lit(recent_from))
-    recent = materialize(tail(stored.where(is_recent), tickers))
-    short = materialize(tickers.join(recent.where(F.col("age") == TAIL_BARS), "ticker", "anti"))
-    if short.isEmpty():
-        return recent
-    short = F.broadcast(short) if fits_broadcast(short) else short
-    return recent.unionByName(tail(stored.where(~is_recent), short))
+    newest_first = sorted(warehouse.live_bars.stored_days(), reverse=True)
+    recent = materialize(tail(newest_first[:RECENT_DAYS], tickers))
+    short = KeyFilter(tickers.keys.join(recent.where(F.col("age") == TAIL_BARS), "ticker", "anti"))
+    return recent.unionByName(tail(newest_first[RECENT_DAYS:], short)) if short.count else recent
 
 
-def _next_session_indicators(feeds: Feeds, tail: DataFrame) -> DataFrame:
-    grid = session_grid(tail, bars.scan_actions(feeds), feeds.calendar)
+def _next_session_indicators(feeds: Feeds, tail: DataFrame, tickers: KeyFilter) -> DataFrame:
+    grid = session_grid(tail, tickers.roughly(bars.scan_actions(feeds)), feeds.calendar)
     factors = {"rsi": rsi(INDICATOR_SESSIONS), "bollinger": bollinger_bands(INDICATOR_SESSIONS)}
     return top_rows(with_factors(grid, factors), ["ticker"], [F.desc("session_no")], 1)
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fairband.functions.dates import utc_day, utc_hour
+from fairband.plans.forward_pe import compact_forward_pe, record_pages, uncopied_entries
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
-from fairband.sources.pages import is_blocked, parse_watched_pages, skip_reasons
+from fairband.sources.pages import is_blocked, page_arrivals, parse_watched_pages
 from fairband.streaming.runner import checkpointed_writer
-from fairband.valuation.forward_pe import PRECEDENCE, logged_entries, page_entries
+from fairband.valuation.forward_pe import PRECEDENCE, page_entries
 
 ALERT_SHARE = 0.25
 
@@ -20,17 +21,21 @@ ALERT_SHARE = 0.25
 def forward_pe_ingest(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """Merge the values of watched tickers' pages into the stored history.
 
-    The first batch also brings in the landed log, from which the history starts.
+    The history starts from the landed log, which is brought in before the stream starts, whether
+    or not a page has landed.
     """
-
-    def apply_batch(pages: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_watched_pages(pages, feeds.read("watchlists")))
-        entries = page_entries(parsed)
-        if batch_no == 0:
-            entries = entries.unionByName(logged_entries(feeds.read("forward_pe_log")))
-        warehouse.skipped_pages.append_new(skip_reasons(parsed).dropna(subset="reason"))
-        warehouse.forward_pe_log.append_new(entries)
-        warehouse.forward_pe_history.upsert(entries, version=PRECEDENCE)
+    landed = materialize(uncopied_entries(feeds, warehouse))
+    if warehouse.forward_pe_history.has_partitions():
+        warehouse.forward_pe_history.upsert(landed, version=PRECEDENCE)
+    else:
+        compact_forward_pe(feeds, warehouse)
+    warehouse.forward_pe_log.append_new(landed)
+
+    def apply_batch(pages: DataFrame, _batch_no: int) -> None:
+        watchlists = feeds.read("watchlists")
+        parsed = materialize(parse_watched_pages(pages, page_arrivals(pages), watchlists))
+        warehouse.forward_pe_history.upsert(page_entries(parsed), version=PRECEDENCE)
+        record_pages(warehouse, parsed)
 
     return checkpointed_writer(
         feeds.stream("forward_pe_pages"), warehouse, "forward_pe_history", apply_batch

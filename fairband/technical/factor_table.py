@@ -19,10 +19,6 @@ Factors = Mapping[str, Factor | RollingFactor]
 
 ROW_KEY = ("ticker", "date", "session_no")
 
-# Up to this many calendar days, computing each row from its own window is cheaper than running
-# the factors through all the warm-up rows.
-SHORT_RANGE_DAYS = 21
-
 
 def warm_up_sessions(factors: Factors) -> int:
     """Enough sessions for every factor, even if each rolling factor builds on all before it."""
@@ -39,24 +35,26 @@ def factor_table(
     Only as much earlier history is processed as the factors need, so the cost of a daily run does
     not grow with the years, and a value never depends on where the range starts.
     """
+    built_in = {name: f for name, f in factors.items() if isinstance(f, Factor)}
+    rolling = {name: f for name, f in factors.items() if isinstance(f, RollingFactor)}
+    rows = with_rolling_factors(with_factors(_grid(feeds, factors, start, end), built_in), rolling)
+    values = [c for name in factors for c in _columns_of(name, factors[name])]
+    return rows.where(within(F.col("date"), start, None)).select(*ROW_KEY, *values)
+
+
+def factors_on_session(feeds: Feeds, factors: Mapping[str, Factor], session: date) -> DataFrame:
+    """One session's rows of :func:`factor_table`, without evaluating the warm-up rows as well."""
+    return factors_from_windows(_grid(feeds, factors, session, session), factors, session)
+
+
+def _grid(feeds: Feeds, factors: Factors, start: date | None, end: date | None) -> DataFrame:
     if start is None:
         bars, first_row = scan_bars(feeds), None
     else:
         warm_up = warm_up_sessions(factors)
-        bars = scan_bars_with_warm_up(feeds, start, warm_up)
+        bars = scan_bars_with_warm_up(feeds, start, end, warm_up)
         first_row = feeds.calendar.sessions_before(start, warm_up - 1)
-    grid = session_grid(bars, scan_actions(feeds), feeds.calendar, first_row, end)
-
-    built_in = {name: f for name, f in factors.items() if isinstance(f, Factor)}
-    rolling = {name: f for name, f in factors.items() if isinstance(f, RollingFactor)}
-    is_short = start is not None and end is not None and (end - start).days <= SHORT_RANGE_DAYS
-    if is_short and not rolling and all(factor.of_window for factor in built_in.values()):
-        rows = factors_from_windows(grid, built_in, start)
-    else:
-        rows = with_rolling_factors(with_factors(grid, built_in), rolling)
-
-    values = [c for name in factors for c in _columns_of(name, factors[name])]
-    return rows.where(within(F.col("date"), start, None)).select(*ROW_KEY, *values)
+    return session_grid(bars, scan_actions(feeds), feeds.calendar, first_row, end)
 
 
 def _columns_of(name: str, factor: Factor | RollingFactor) -> list[str]:

@@ -49,24 +49,22 @@ def with_factors(grid: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
     return _flatten(grid.drop(*[name for name in grid.columns if name.startswith("_")]), factors)
 
 
-def factors_from_windows(grid: DataFrame, factors: Mapping[str, Factor], start: date) -> DataFrame:
-    """The named factors for the rows from ``start`` on, of a grid that is cut to their warm-up."""
+def factors_from_windows(grid: DataFrame, factors: Mapping[str, Factor], session: date) -> DataFrame:
+    """The named factors for the last ``session`` of a grid that is cut to their warm-up."""
     row = F.struct("session_no", "date", "close", "volume", "price_scale", "share_scale")
-    newest_first = F.sort_array(F.collect_list(row), asc=False)
-    wanted = F.filter("rows", lambda row: row["date"] >= F.lit(start))
-
-    def window_of(value: str) -> Column:
-        return F.expr(f"transform(slice(rows, age + 1, size(rows)), past -> {value})")
-
-    closes = window_of("past.close * try_divide(now.price_scale, past.price_scale)")
-    volumes = window_of("past.volume * try_divide(past.share_scale, now.share_scale)")
+    close = "past.close * try_divide(rows[0].price_scale, past.price_scale)"
+    volume = "past.volume * try_divide(past.share_scale, rows[0].share_scale)"
     windows = (
         grid.groupBy("ticker")
-        .agg(newest_first.alias("rows"))
-        .select("ticker", "rows", F.posexplode(wanted).alias("age", "now"))
-        .select(
-            "ticker", "now.date", "now.session_no", closes.alias("closes"), volumes.alias("volumes")
+        .agg(F.sort_array(F.collect_list(row), asc=False).alias("rows"))
+        .selectExpr(
+            "ticker",
+            "rows[0].date AS date",
+            "rows[0].session_no AS session_no",
+            f"transform(rows, past -> {close}) AS closes",
+            f"transform(rows, past -> {volume}) AS volumes",
         )
+        .where(F.col("date") == F.lit(session))
     )
     values = {name: f.of_window(F.col("closes"), F.col("volumes")) for name, f in factors.items()}
     return _flatten(windows.withColumns(values).drop("closes", "volumes"), factors)

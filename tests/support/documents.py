@@ -3,6 +3,27 @@
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row
+
+
+def assembled(fragments: DataFrame) -> list[Row]:
+    """Each day's document, put together from its fragments as a mailer would."""
+    documents = []
+    for day, group in groupby(fragments.orderBy("date", "fragment").collect(), lambda p: p.date):
+        parts = list(group)
+        documents.append(
+            Row(
+                date=day,
+                subject=parts[0].subject,
+                heading=parts[0].heading,
+                row_count=sum(part.row_count for part in parts),
+                tickers=",".join(part.tickers for part in parts if part.row_count),
+                html="".join(part.html for part in parts),
+            )
+        )
+    return documents
 
 
 class Document(HTMLParser):

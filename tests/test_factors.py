@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fairband.queries import RUN_DATE
 from fairband.queries.technical.factors import adjusted_bars, macd_full_history, session_grid
 from fairband.technical import custom, factors
-from fairband.technical.factor_table import factor_table
+from fairband.technical.factor_table import factor_table, factors_on_session
 from fairband.technical.macd import Spans, macd_signal, macd_signal_seeded
 from fairband.technical.signals import report_factors
 from tests.support import by_hand
@@ -72,10 +72,12 @@ def assert_matches_loops(rows, loops):
 
 
 RANGES = {"history": (None, None), "short range": (RUN_DATE - timedelta(days=11), NEXT_SESSION)}
+WAYS = {name: partial(factor_table, start=start, end=end) for name, (start, end) in RANGES.items()}
+WAYS["one session"] = partial(factors_on_session, session=NEXT_SESSION)
 
 
-@pytest.mark.parametrize("span", RANGES)
-def test_report_factors_match_plain_loops(market, span):
+@pytest.mark.parametrize("way", WAYS)
+def test_report_factors_match_plain_loops(market, way):
     loops = {
         "close": lambda closes: closes[-1],
         "daily_return": partial(by_hand.window_return, length=2),
@@ -85,11 +87,18 @@ def test_report_factors_match_plain_loops(market, span):
         "bollinger_upper": by_hand.upper_band,
         "score": by_hand.reversion_score,
     }
-    assert_matches_loops(factor_table(market.feeds, report_factors(), *RANGES[span]), loops)
+    assert_matches_loops(WAYS[way](market.feeds, report_factors()), loops)
 
 
-@pytest.mark.parametrize("span", RANGES)
-def test_other_window_lengths_match_plain_loops(market, span):
+@pytest.mark.parametrize("way", WAYS)
+def test_a_wild_tick_outside_the_window_leaves_no_trace(landing, way):
+    landing.closes("A", [1e30, *[10] * 125])
+    rows = WAYS[way](landing.feeds, {"macdhist": macd_signal_seeded()})
+    assert rows_of(rows.where(F.col("date") == NEXT_SESSION), "macdhist") == [(0,)]
+
+
+@pytest.mark.parametrize("way", WAYS)
+def test_other_window_lengths_match_plain_loops(market, way):
     wanted = {
         "rsi": factors.rsi(3),
         "band": factors.bollinger_bands(20, 2.0),
@@ -106,7 +115,7 @@ def test_other_window_lengths_match_plain_loops(market, span):
         "equal_spans": partial(by_hand.seeded_macd, length=50, fast=5, slow=35, signal=5),
         "shortest": partial(by_hand.seeded_macd, length=25, fast=3, slow=10, signal=16),
     }
-    assert_matches_loops(factor_table(market.feeds, wanted, *RANGES[span]), loops)
+    assert_matches_loops(WAYS[way](market.feeds, wanted), loops)
 
 
 @pytest.mark.parametrize("span", RANGES)
@@ -166,7 +175,7 @@ def test_exact_values(landing):
     series |= {f"TO{last}": range(1, last + 1) for last in (33, 34, 120, 129)}
     for ticker, closes in series.items():
         landing.closes(ticker, closes)
-    rows = factor_table(landing.feeds, report_factors(), NEXT_SESSION, NEXT_SESSION).collect()
+    rows = factors_on_session(landing.feeds, report_factors(), NEXT_SESSION).collect()
     found = {row.ticker: row for row in rows}
     wanted = {
         ("ZIGZAG", "daily_return"): 0.018868,

@@ -5,11 +5,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fairband.plans import forward_pe, loads
 from fairband.queries import RUN_DATE
 from fairband.queries.feeds.bars import approx_feed_coverage
 from fairband.sinks.table import Table
+from fairband.sources import pages
 from tests.support.compare import expected
 from tests.support.failures import stops_at
 from tests.support.landing import INF, NAN, quarter_page, rows_of
@@ -97,6 +99,52 @@ def test_loading_one_ticker_and_compacting_keep_what_earlier_loads_brought(crawl
     assert history(warehouse) == [*LOADED[:2], ("C", NOVEMBER, 7)]
 
 
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_only_new_pages_of_watched_tickers_reach_the_parser(
+    spark, crawl, warehouse, monkeypatch, request, limits
+):
+    if limits:
+        request.getfixturevalue(limits)
+    reached, table_cells = spark.sparkContext.accumulator(0), pages.table_cells
+
+    @F.udf("string")
+    def counted(markup):
+        reached.add(1)
+        return markup
+
+    def load() -> int:
+        before = reached.value
+        forward_pe.ingest_forward_pe(crawl.feeds, warehouse)
+        return reached.value - before
+
+    monkeypatch.setattr(pages, "table_cells", lambda html, head: table_cells(counted(html), head))
+    assert [load(), load()] == [2, 0]
+    assert history(warehouse) == LOADED
+
+    crawl.land("watchlists", [(3, "C")])
+    assert load() == 1
+    assert history(warehouse) == [*LOADED[:2], ("C", NOVEMBER, 7)]
+    assert rows_of(warehouse.skipped_pages.read()) == [(2, "B", "failed")]
+
+
+def test_the_landed_log_is_copied_from_where_the_last_load_stopped(crawl, warehouse):
+    forward_pe.append_forward_pe(crawl.feeds, warehouse)
+    crawl.land("forward_pe_log", [("D", NOVEMBER, 8.0)], seq=950)
+    assert rows_of(forward_pe.uncopied_entries(crawl.feeds, warehouse), "ticker") == [("D",)]
+    crawl.land("forward_pe_log", [("E", NOVEMBER, 9.0)], seq=10)
+    forward_pe.ingest_forward_pe(crawl.feeds, warehouse)
+    assert history(warehouse) == [*LOADED, ("D", NOVEMBER, 8), ("E", NOVEMBER, 9)]
+    assert warehouse.forward_pe_log.read().count() == 7
+
+
+def test_a_looked_up_ticker_is_only_ever_a_value(crawl, warehouse):
+    forward_pe.compact_forward_pe(crawl.feeds, warehouse)
+    assert rows_of(forward_pe.stored_history(warehouse, "C")) == [("C", NOVEMBER, 2)]
+    assert forward_pe.stored_history(warehouse).count() == 2
+    for other in ("c", "C ", "%", "", "C' OR '1' = '1"):
+        assert forward_pe.stored_history(warehouse, other).isEmpty()
+
+
 def test_the_export_holds_the_newest_page_that_has_values(crawl, warehouse):
     crawl.page("A", quarter_page(["2020-01"], [1], title="Attention Required!"), seq=4)
     crawl.page("C", quarter_page(['"é"'], ["1e2"]), seq=5)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from fairband.operators import ranking
 from fairband.operators.asof import asof_join
 from fairband.operators.components import component_roots
-from fairband.operators.documents import Layout, number_cell, paged_documents
+from fairband.operators.documents import Layout, document_fragments, number_cell
+from fairband.operators.key_filter import KeyFilter
 from fairband.operators.lookup import lookup
 from fairband.operators.trailing import trailing_range, with_trailing_moments
 from fairband.operators.versions import latest_known, newest
-from tests.support.documents import Document
+from fairband.runtime import BROADCAST_ROWS
+from tests.support.documents import Document, assembled
 from tests.support.landing import rows_of
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -138,15 +140,29 @@ def test_components_follow_chains_of_any_length(spark):
     assert rows_of(roots) == sorted(wanted)
 
 
-def test_a_long_report_continues_on_further_pages(spark):
-    rows = [(date(2024, 6, 24), f"<{rank}&>", rank, rank / 4) for rank in range(12, 0, -1)]
-    report = spark.createDataFrame(rows, "date date, ticker string, rank long, x double")
+def test_a_long_report_is_one_document_that_several_tasks_build(spark, many_partitions):
+    report = spark.range(50_000, 0, -1).select(
+        F.lit(date(2024, 6, 24)).alias("date"),
+        F.format_string("<%d&>", "id").alias("ticker"),
+        F.col("id").alias("rank"),
+        (F.col("id") / 4).alias("x"),
+    )
     columns = {"P&L": F.col("ticker"), "x": number_cell("x")}
     layout = Layout(F.lit("subject"), F.lit("a < b"), columns, "rank")
-    pages = rows_of(paged_documents(report, layout, rows_per_page=5), "page", "row_count", "html")
-
-    assert [page[:2] for page in pages] == [(1, 5), (2, 5), (3, 2)]
-    documents = [Document(page[2]) for page in pages]
-    assert {(d.heading, tuple(d.titles)) for d in documents} == {("a < b", ("P&L", "x"))}
-    cells = [row for document in documents for row in document.rows]
-    assert cells == [[f"<{rank}&>", f"{rank / 4:.2f}"] for rank in range(1, 13)]
+    fragments = document_fragments(report, layout)
+    assert fragments.where("row_count > 0").select(F.spark_partition_id()).distinct().count() > 2
+
+    (whole,) = assembled(fragments)
+    document = Document(whole.html)
+    assert [whole.html.count(tag) for tag in ("<h2>", "<table", "</html>")] == [1, 1, 1]
+    assert (document.heading, document.titles) == ("a < b", ["P&L", "x"])
+    assert document.rows == [[f"<{rank}&>", f"{rank / 4:.2f}"] for rank in range(1, 50_001)]
+    assert assembled(document_fragments(report, layout, rows_per_fragment=777)) == [whole]
+
+
+def test_too_many_keys_to_broadcast_still_narrow_a_scan(spark, tight_limits):
+    spark.conf.set(BROADCAST_ROWS, "500")
+    rows, wanted = spark.range(100_000), KeyFilter(spark.range(0, 100_000, 100))
+    assert 1000 < wanted.roughly(rows).count() < 5000
+    assert rows_of(wanted.exactly(rows)) == rows_of(wanted.keys)
+    assert KeyFilter(spark.range(0)).exactly(rows).isEmpty()

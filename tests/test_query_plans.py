@@ -1,12 +1,15 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from fairband.plans import loads
 from fairband.plans.signals import session_factors
 from fairband.queries import RUN_DATE
+from fairband.runtime import materialize
+from fairband.sources import bars
 from fairband.sources.bars import scan_current_prices, scan_price_history
 from fairband.sources.feeds import Feeds
 from tests.support.catalogue import all_queries
@@ -57,20 +60,66 @@ def test_dates_and_columns_are_pushed_to_the_scan(spark, awkward_dir, plan):
     assert "volume" not in text
 
 
-def test_a_run_on_the_day_itself_reads_no_old_bars(landing, plan):
+@pytest.fixture(params=["usual limits", "tight limits"])
+def any_limits(request):
+    if request.param == "tight limits":
+        request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture
+def checkpoints(monkeypatch):
+    """The plans whose results the bar scans store."""
+    stored = []
+    monkeypatch.setattr(bars, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    return stored
+
+
+def test_a_run_on_the_day_itself_reads_no_old_bars(landing, plan, any_limits):
     landing.closes("A", range(1, 300))
     assert "daily_bars" not in plan(session_factors(landing.feeds, NEXT_SESSION))
 
 
-def test_old_bars_are_narrowed_before_they_are_shuffled(spark, awkward_dir, plan):
+def test_a_past_session_checkpoints_only_its_window(landing, checkpoints, any_limits):
+    landing.closes("A", range(1, 1000))
+    landing.closes("PAUSED", [5, *[None] * 900, 6, 7, 8])
+    landing.closes("LISTED LATER", range(1, 100))
+    rows = session_factors(landing.feeds, date(2023, 1, 3))
+    assert rows_of(rows, "ticker") == [("A",), ("PAUSED",)]
+    assert [stored.count() for stored in checkpoints] == [129, 4]
+
+
+def test_the_price_search_stops_once_every_needed_ticker_is_priced(
+    spark, landing, plan, checkpoints, any_limits
+):
+    landing.closes("FRESH", range(1, 300))
+    landing.closes("PAUSED", [7], last=date(2024, 5, 2))
+    landing.closes("UNNEEDED", [9], last=date(2020, 3, 2))
+    for needed in (["FRESH"], ["FRESH", "PAUSED"]):
+        checkpoints.clear()
+        tickers = spark.createDataFrame(zip(needed), "ticker string")
+        prices = scan_current_prices(landing.feeds, RUN_DATE, tickers)
+        assert rows_of(prices) == [("FRESH", 299), ("PAUSED", 7)][: len(needed)]
+        assert "daily_bars" not in plan(prices)
+        assert len(checkpoints) == len(needed)
+        assert all("GreaterThanOrEqual(bar_date" in plan(stored) for stored in checkpoints)
+
+
+def test_unneeded_bars_are_dropped_before_they_are_shuffled(spark, awkward_dir, plan, any_limits):
     feeds = Feeds(spark, awkward_dir)
-    for frame in (session_factors(feeds, NEXT_SESSION), scan_current_prices(feeds, RUN_DATE)):
+    prices = scan_current_prices(feeds, RUN_DATE, feeds.read("daily_bars"))
+    snapshots = QUERIES["assemble_snapshot"](spark, awkward_dir)
+    for frame in (session_factors(feeds, NEXT_SESSION), prices, snapshots):
         before_shuffle = plan(frame).partition("partial_max_by(close, ingest_seq)")[2]
         down_to_scan = before_shuffle.partition("FileScan")[0]
-        assert "BroadcastHashJoin [ticker]" in down_to_scan
+        assert re.search(r"BroadcastHashJoin \[[^]]*ticker", down_to_scan)
         assert "Exchange" not in down_to_scan
 
 
+def test_a_looked_up_ticker_is_pushed_to_the_scan(spark, awkward_dir, plan):
+    text = plan(QUERIES["scan_forward_pe_history"](spark, awkward_dir))
+    assert re.search(r"stock_forward_pe_history.*PushedFilters: \[.*EqualTo\(ticker,ZZVQ\)", text)
+
+
 def test_the_price_store_spares_a_shuffle_and_gives_the_same(spark, awkward_dir, warehouse, plan):
     raw = Feeds(spark, awkward_dir)
     with pytest.raises(FileNotFoundError):
@@ -81,8 +130,11 @@ def test_the_price_store_spares_a_shuffle_and_gives_the_same(spark, awkward_dir,
     text = plan(scan_price_history(stored, RUN_DATE, "6mo"))
     assert "Exchange" not in text
     assert re.search(r"PartitionFilters: \[[^]]*yyyymm >= 202312", text)
-    assert_same(session_factors(stored, NEXT_SESSION), session_factors(raw, NEXT_SESSION))
-    assert_same(scan_current_prices(stored, RUN_DATE), scan_current_prices(raw, RUN_DATE))
+    for session in (NEXT_SESSION, date(2024, 2, 1)):
+        assert_same(session_factors(stored, session), session_factors(raw, session))
+    assert plan(session_factors(stored, session)).count("warehouse/bars") == 1
+    prices = (scan_current_prices(f, RUN_DATE, raw.read("daily_bars")) for f in (stored, raw))
+    assert_same(*prices)
 
 
 def test_top_tickers_are_limited_before_the_shuffle(spark, awkward_dir, plan):

@@ -10,7 +10,7 @@ from fairband.queries.technical import signals as queries
 from fairband.sinks.warehouse import Warehouse
 from fairband.technical.signals import SIGNAL_MEASURES
 from tests.support.compare import assert_same, expected
-from tests.support.documents import Document
+from tests.support.documents import Document, assembled
 from tests.support.failures import stops_at
 from tests.support.landing import EVENING, NAN, NEXT_SESSION, rows_of
 
@@ -40,7 +40,7 @@ def test_a_rerun_replaces_only_its_own_session(market, warehouse):
         (RUN_DATE, 2, "UP"),
         (NEXT_SESSION, 1, "UP"),
     ]
-    assert rows_of(warehouse.signal_outbox.read(), "heading", "tickers") == [
+    assert [(d.heading, d.tickers) for d in assembled(warehouse.signal_outbox.read())] == [
         ("Daily Summary for 2024-06-21", "DOWN,UP"),
         ("Daily Summary for 2024-06-24", "UP"),
     ]
@@ -139,7 +139,8 @@ def test_documents_read_back_as_the_signals(spark, awkward_dir, query, source, k
     ((first, last),) = zip(*expected("report_sessions", awkward_dir).to_pydict().values())
     ranked = expected(source, awkward_dir).sort_by("rsi_rank").to_pylist()
     ranked = [row for row in ranked if first <= row["date"] <= last]
-    documents = query(spark, awkward_dir).collect()
+    rendered = query(spark, awkward_dir)
+    documents = assembled(rendered) if key == "date" else rendered.collect()
     assert sorted(found[key] for found in documents) == sorted({row[key] for row in ranked})
     for found in documents:
         assert_shows(found, [row for row in ranked if row[key] == found[key]])

@@ -11,6 +11,7 @@ from tests.support.landing import NAN, NEXT_SESSION, SESSIONS, quarter_page, row
 
 PAGE = quarter_page(["2023-11", "2024-02"], [21.5, 23])
 BOTH = [("2023-11", 21.5), ("2024-02", 23.0)]
+BLOCKED = PAGE.replace("Ratios", "Attention Required!")
 OTHER = quarter_page(["2001-01"], [1])
 HEAD = '<thead id="historical-quarter"><tr><th>Quarterly</th></tr></thead>'
 
@@ -26,6 +27,13 @@ PAGE_CASES = {
     "table in a script": (f"<script>if (1 < 2) '{OTHER}'</script>{PAGE}", "ok", BOTH),
     "comment opener in a script": (f"<script>'<!--'</script>{PAGE}<!-- -->", "ok", BOTH),
     "comment opener in an attribute": (f'<a title="<!--">x</a>{PAGE}<!-- -->', "ok", BOTH),
+    "custom elements": (f"<script-loader></script-loader><style-box>{PAGE}", "ok", BOTH),
+    "comment opener before the title": ('<meta content="<!--">' + BLOCKED, "blocked", []),
+    "title in an attribute": ('<meta content="<title>Attention Required!">' + PAGE, "ok", BOTH),
+    "numbered entity in the title": (BLOCKED.replace("!", "&#33;"), "blocked", []),
+    "other entities in the title": (BLOCKED.replace("d!", "&#X64&excl;"), "blocked", []),
+    "longer entity in the title": (BLOCKED.replace("!", "&#333;"), "ok", BOTH),
+    "escaped entity in the title": (BLOCKED.replace("!", "&amp;#33;"), "ok", BOTH),
     "second table": (PAGE + OTHER, "ok", BOTH),
     "first head outside a table": (HEAD + PAGE, "no_table", []),
     "similar id": (PAGE.replace("historical-quarter", "historical-quarterly"), "no_table", []),
@@ -93,10 +101,12 @@ def test_a_measure_is_a_finite_top_level_json_number(landing):
         '{"forwardEps": true}': None,
         '{"forwardEps": [1]}': None,
         '{"FORWARDEPS": 1, "previous": {"forwardEps": 1}}': None,
+        '{"seal": [], "forwardEps": 5}': 5.0,
         "{}": None,
     }
     unreadable = [None, "", "null", "7", "[{}]", "{'a': 1}", '{"a": 1']
-    unreadable += ["{} x", "{}}", "{},{}", "{}]"]
+    unreadable += ["{} x", "{}}", "{},{}", "{}]", '{"a": "', '{}, {"seal": "0"}]']
+    unreadable += ['{"forwardEps": 9}], "x": [1', '{}], "items": [{"forwardEps": 9}']
     payloads = [*readable, *unreadable]
     landing.land("quote_payloads", [("A", RUN_DATE, payload) for payload in payloads], seq=0)
 
@@ -129,7 +139,7 @@ def test_the_current_price_may_be_old_but_not_from_the_future(landing):
     landing.closes("STALE", [4, 5], last=date(2020, 3, 2))
     landing.closes("STALE", [0])
     landing.closes("LATER", [6], last=NEXT_SESSION)
-    prices = bars.scan_current_prices(landing.feeds, RUN_DATE)
+    prices = bars.scan_current_prices(landing.feeds, RUN_DATE, landing.feeds.read("daily_bars"))
     assert rows_of(prices) == [("FRESH", 2.0), ("STALE", 5.0)]
 
 

@@ -47,9 +47,9 @@ def replay(spark, awkward_dir, tmp_path, warehouse):
 
 def test_bars_and_indicators(replay, warehouse, awkward_dir):
     replay(bars.rsi_and_bands, "daily_bars")
-    store = bars.stored_bars(warehouse).drop("yyyymm")
-    assert_same(store, expected("stream_bar_upserts", awkward_dir))
-    assert_same(warehouse.live_indicators.read(), expected("stream_rsi_and_bands", awkward_dir))
+    assert_same(bars.stored_bars(warehouse), expected("stream_bar_upserts", awkward_dir))
+    indicators = warehouse.live_indicators.read().drop("bucket")
+    assert_same(indicators, expected("stream_rsi_and_bands", awkward_dir))
     rejected = warehouse.live_rejected_bars.read()
     assert rejected.count() == rejected.select("ingest_seq").distinct().count() > 0
 
@@ -58,13 +58,14 @@ def test_band_positions(spark, replay, warehouse, awkward_dir):
     snapshots = spark.createDataFrame(expected("snapshot_backfill", awkward_dir))
     warehouse.snapshots.append(snapshots.where(F.col("date") <= RUN_DATE))
     replay(bars.band_positions, "daily_bars")
-    positions = warehouse.live_positions.read()
+    positions = warehouse.live_positions.read().drop("bucket")
     assert_same(positions, expected("stream_price_band_position", awkward_dir))
 
 
 def test_latest_quotes(replay, warehouse, awkward_dir):
     replay(quotes.latest_quotes, "quote_payloads")
-    assert_same(warehouse.live_measures.read(), expected("stream_latest_quotes", awkward_dir))
+    measures = warehouse.live_measures.read().drop("bucket")
+    assert_same(measures, expected("stream_latest_quotes", awkward_dir))
 
 
 def test_estimates_in_dollars(replay, warehouse, awkward_dir):
@@ -108,3 +109,28 @@ def test_withdrawals_move_indicators_back_or_remove_them(landing, warehouse):
         ("BACK", date(2020, 3, 4), 9, 0),
         ("QUIET", NEXT_SESSION, 7, None),
     ]
+
+
+def test_one_late_bar_rewrites_only_its_day_and_its_bucket(landing, warehouse):
+    for ticker in "ABCDEF":
+        landing.closes(ticker, range(1, 21))
+    drain(bars.rsi_and_bands(landing.feeds, warehouse))
+    live = Path(warehouse.root.path) / "live"
+    before = set(live.rglob("*.parquet"))
+
+    landing.closes("A", [1], last=date(2024, 6, 20))
+    drain(bars.rsi_and_bands(landing.feeds, warehouse))
+    changed = {str(f.parent.relative_to(live)) for f in before ^ set(live.rglob("*.parquet"))}
+    assert changed == {"bars/date=2024-06-20", "indicators/bucket=11"}
+    assert rows_of(warehouse.live_indicators.read().where("rsi < 100"), "ticker") == [("A",)]
+
+
+def test_the_history_starts_from_the_log_before_any_page_has_landed(spark, tmp_path, warehouse):
+    (tmp_path / "forward_pe_pages.parquet").mkdir()
+    log = [(seq, "A", date(2024, 3, 31), pe, None) for seq, pe in enumerate([5.0, 6.0, NAN])]
+    landed = spark.createDataFrame(log, SCHEMAS["forward_pe_log"])
+    landed.write.parquet(str(tmp_path / "forward_pe_log.parquet"))
+    for _ in range(2):
+        drain(pages.forward_pe_ingest(Feeds(spark, str(tmp_path)), warehouse))
+        assert rows_of(warehouse.forward_pe_history.read(), "ticker", "forward_pe") == [("A", 6)]
+        assert warehouse.forward_pe_log.read().count() == 2

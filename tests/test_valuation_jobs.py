@@ -10,7 +10,7 @@ from fairband.queries.valuation.reports import price_report_documents
 from fairband.sinks.warehouse import RunLedger, Warehouse
 from fairband.valuation.forward_pe import logged_history
 from tests.support.compare import assert_same, expected
-from tests.support.documents import Document
+from tests.support.documents import Document, assembled
 from tests.support.failures import stops_at
 from tests.support.landing import quarter_page, rows_of, sessions_ending
 
@@ -53,7 +53,7 @@ def test_the_chain_resumes_after_a_stop_and_ends_as_an_unbroken_run(spark, marke
     assert rows_of(price_report.stored_price_report(warehouse, RUN_DATE)) == [
         ("A&B", 70, "Below", 70, 140, 105, 150, 0.8, RUN_DATE, 1)
     ]
-    (document,) = warehouse.price_report_outbox.read().collect()
+    (document,) = assembled(warehouse.price_report_outbox.read())
     assert Document(document.html).rows == [
         ["A&B", "70.00", "Below", "70.00", "140.00", "105.00", "150.00", "0.80", "2024-06-21"]
     ]
