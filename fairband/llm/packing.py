@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fairband.llm.frames import unpack_row, whole_row
 from fairband.llm.tokens import ID_BYTES, shared_encoder
-from fairband.llm.words import cut_bytes, slices
+from fairband.llm.words import cut_bytes, keep_batches_small, slices
 from fairband.runtime import on_all_cores
 
 WINDOW = 2048
@@ -26,7 +26,7 @@ WINDOW = 2048
 # A pool wastes about half a sequence at its end, which is nothing beside this many documents.
 DOCUMENTS_PER_POOL = 20_000
 SEQUENCE_BITS = 32
-ENCODED_AT_ONCE = 1 << 21
+ENCODED_AT_ONCE = 1 << 20
 
 PIECES = "start long, length long, doc_tokens long, ids binary"
 
@@ -88,6 +88,7 @@ def cut_documents(
     ``doc_tokens`` and the ``ids``. A null or empty text is the end id alone. Every row is cut,
     whether its ``doc_id`` is null or repeated. Other columns are ignored.
     """
+    keep_batches_small(docs.sparkSession)
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     texts = on_all_cores(docs.select("doc_id", F.col("text").cast("string")))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(PIECES)])

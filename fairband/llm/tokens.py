@@ -9,19 +9,21 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fairband.llm.words import WHITESPACE, byte_table, cut_bytes, raw_bytes
+from fairband.llm.words import WHITESPACE, byte_table, cut_bytes, hash_each, raw_bytes
 
 ID_BYTES = 4
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
+MEMORY_SLOTS = 1 << 22
 WORDS_PER_CALL = 4096
 
 SPACE, LETTER, STOP = range(3)
@@ -36,8 +38,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordMemory:
+    """The ids of the first million short words, in flat arrays of about 60 MB.
+
+    A word's hash picks a slot, which points to the first word that claimed it or else to the empty
+    word. The words themselves are compared, so a shared slot costs time but never a wrong id.
+    """
+
+    def __init__(self):
+        self.slots = np.zeros(MEMORY_SLOTS, np.int32)
+        self.words = self.ids = pa.array([b""], pa.large_binary())
+
+    def ids_of(self, words: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Each word's ids; those that are not remembered come from ``tokenize``."""
+        slots = hash_each(words) % np.uint64(MEMORY_SLOTS)
+        entries = self.slots[slots]
+        new = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
+        new_words, order = words.take(new), np.arange(len(words))
+        new_ids, order[new] = tokenize(new_words), len(words) + np.arange(len(new))
+        found = pa.concat_arrays([self.ids.take(entries), new_ids]).take(order)
+
+        is_short = pc.binary_length(new_words).to_numpy() <= LONGEST_REMEMBERED_WORD
+        kept = np.flatnonzero(is_short & (entries[new] == 0))[: REMEMBERED_WORDS - len(self.words)]
+        if len(kept):
+            self.slots[slots[new[kept]]] = len(self.words) + np.arange(len(kept))
+            self.words = pa.concat_arrays([self.words, new_words.take(kept)])
+            self.ids = pa.concat_arrays([self.ids, new_ids.take(kept)])
+        return found
+
+
 class Encoder:
-    """A tokenizer that encodes each distinct word only once.
+    """A tokenizer that need not encode a word again each time it occurs.
 
     That is sound for vocabularies that drop white space and part letters from punctuation. All
     others get their texts whole.
@@ -47,8 +78,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        spaces, probe = self._tokenize([WHITESPACE, PROBE.encode()])
+        self.memory = WordMemory()
+        spaces, probe = self._tokenize(pa.array([WHITESPACE.decode(), PROBE])).to_pylist()
         self.by_words = not spaces and self._encode_words(pa.array([PROBE]))[0] == probe
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +87,7 @@ class Encoder:
         if self.by_words:
             ids, bounds = self._encode_words(texts)
         else:
-            whole = self._tokenize(texts.cast(pa.large_binary()).to_pylist())
-            ids, bounds = raw_bytes(pa.array(whole, pa.large_binary()))
+            ids, bounds = raw_bytes(self._tokenize(texts))
         return np.frombuffer(ids, np.uint32), bounds // ID_BYTES
 
     def _encode_words(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -68,28 +98,17 @@ class Encoder:
         starts_word[text_bounds] = True
         cuts = np.flatnonzero(starts_word)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._recall(list(map(bytes.lstrip, distinct))), pa.large_binary())
-        ids, word_bounds = raw_bytes(encoded.take(words.indices))
+        bare = pc.ascii_ltrim_whitespace(words.dictionary.view(pa.string())).cast(pa.large_binary())
+        ids, word_bounds = raw_bytes(self.memory.ids_of(bare, self._tokenize).take(words.indices))
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        has_room = len(self.known) + len(new) <= REMEMBERED_WORDS
-        for place, ids in zip(new, self._tokenize([words[place] for place in new])):
-            encoded[place] = ids
-            if has_room and len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self.known[words[place]] = ids
-        return encoded
-
-    def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            part = [text.decode(errors="replace") for text in texts[first : first + WORDS_PER_CALL]]
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        raw, encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), []
+        for first in range(0, len(raw), WORDS_PER_CALL):
+            part = [text.decode(errors="replace") for text in raw[first : first + WORDS_PER_CALL]]
             results = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             encoded += [array("I", result.ids).tobytes() for result in results]
-        return encoded
+        return pa.array(encoded, pa.large_binary())
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:

@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITESPACE = b" \t\n\v\f\r"
 
 # Working arrays take some tens of bytes per byte of text, so texts are handled in small slices.
 SLICE_BYTES = 1 << 19
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def byte_table(*classes: Iterable[int]) -> bytes:
@@ -56,6 +57,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         yield first, texts[first:stop]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the bytes that go to Python at once, unless the session has a limit of its own.
+
+    By default a batch of documents has up to 64 MB, and both sides hold several copies of it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """Apply a function from a slice of texts to one value per text."""
 
@@ -63,6 +73,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text:
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for _, part in slices(texts)])
 
+    keep_batches_small(SparkSession.active())
     return in_slices(text.cast("string"))
 
 
