@@ -24,11 +24,12 @@ PATH = ("shelf", "file", "span", "range", "offset")
 RANGE_BYTES = 1 << 16
 RANGES_PER_SPAN = 64
 SHELVES = 4096
+OFFSET_DIGITS = 19
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The replicas' trees: ``levels[d]`` has the ``digest`` of each ``replica``'s nodes at depth d."""
+    """The trees: ``levels[d]`` has the ``digest`` of each ``replica``'s nodes at depth d."""
 
     replicas: Sequence[str]
     levels: Sequence[DataFrame]
@@ -74,8 +75,9 @@ def build_forest(
     }
     levels = [materialize(reduce(DataFrame.union, scans).withColumns(places))]
     for depth in reversed(range(len(PATH))):
-        children = F.sort_array(F.collect_list(F.struct(PATH[depth], "digest")))
-        lines = F.transform(children, lambda child: F.concat_ws(" ", child[PATH[depth]], child.digest))
+        # Numbers are padded, so that the children's lines sort in the order of their offsets.
+        child = F.col("file") if PATH[depth] == "file" else F.lpad(PATH[depth], OFFSET_DIGITS, "0")
+        lines = F.sort_array(F.collect_list(F.concat_ws(" ", child, "digest")))
         digest = F.sha2(F.concat_ws("\n", F.lit(PATH[depth]), lines), 256).alias("digest")
         levels.insert(0, materialize(levels[0].groupBy("replica", *PATH[:depth]).agg(digest)))
     return Forest(list(folders), levels)
@@ -123,7 +125,7 @@ def _findings(stretches: DataFrame, replicas: Sequence[str]) -> DataFrame:
     is_moved = F.coalesce(own.holders == len(replicas), F.lit(False))
     source = F.when(is_undisputed, best.replica)
 
-    def finding(name: str, applies: Column, extent: Column, record: Column, repair: Column) -> Column:
+    def finding(name: str, holds: Column, extent: Column, record: Column, repair: Column) -> Column:
         details = F.struct(
             extent.length.alias("length"),
             record.record_id.alias("record_id"),
@@ -131,7 +133,7 @@ def _findings(stretches: DataFrame, replicas: Sequence[str]) -> DataFrame:
             repair.alias("repair_from"),
             F.lit(name).alias("finding"),
         )
-        return F.when(applies, details)
+        return F.when(holds, details)
 
     is_outvoted = is_unshared_record(own) & ((own.digest != best.digest) | ~is_undisputed)
     findings = F.array(

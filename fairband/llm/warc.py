@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fairband.llm.words import keep_batches_small
 from fairband.runtime import materialize
 from fairband.sinks.files import Folder
 
 FILE_BYTES = 1 << 30
 SPLIT_BYTES = 32 << 20
 READ_AHEAD = 1 << 20
-INFLATED_AT_ONCE = 1 << 14
+INFLATED_AT_ONCE = 1 << 12
 ROWS_PER_BATCH = 1000
 
 GZIP_FORMAT = 31
@@ -60,6 +61,7 @@ def write_warc(
     if target.exists():
         raise FileExistsError(f"{folder} exists already")
     target.create()
+    keep_batches_small(pages.sparkSession)
     location, date = target.uri(), captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(INDEX))
 
@@ -78,8 +80,8 @@ def write_warc(
             system.move(unfinished, f"{path}/{name}")
             yield pa.record_batch(list(zip(*index)), schema=schema)
 
-    content = (F.col(name).cast("binary") for name in ("url", "html"))
-    return materialize(pages.select(F.col("page_id").cast("long"), *content).mapInArrow(write, INDEX))
+    raw = pages.selectExpr("bigint(page_id)", "binary(url)", "binary(html)")
+    return materialize(raw.mapInArrow(write, INDEX))
 
 
 def resource_record(page_id: int | None, url: bytes | None, html: bytes | None, date: str) -> bytes:
