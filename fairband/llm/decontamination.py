@@ -3,6 +3,9 @@
 Texts are compared as words: runs of ASCII letters, digits and non-ASCII characters, with A to Z in
 lower case. The benchmark's windows of words form a hash set on every executor. The documents'
 windows are generated, looked up and verified inside the scan, so only true hits are shuffled.
+
+Of a benchmark too large for that, only the hashes are broadcast, or a bitmap of them. The windows
+that pass are then verified after a shuffle, with the same result.
 """
 
 from __future__ import annotations
@@ -10,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairband.llm.frames import ascii_lower, broadcast_if_small, unpack_row, whole_row
+from fairband.llm.frames import ascii_lower, broadcast_if_small, is_small, unpack_row, whole_row
+from fairband.operators.key_filter import KeyFilter
+from fairband.runtime import materialize
 
 WINDOW_WORDS = 10
 
@@ -62,7 +67,7 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     together the halves of another window; :func:`drop_contaminated` on the result removes those.
     """
     overlaps = _overlaps(_scan(docs, benchmark, window).where("start > 0"))
-    cuts = overlaps.select("doc_id", "text_hash", "n_words", "spans")
+    cuts = broadcast_if_small(overlaps.select("doc_id", "text_hash", "n_words", "spans"), "spans")
     joined = docs.select(whole_row()).join(cuts, _same_document(), "left")
     text = F.col("row.text")
     words = F.regexp_extract_all(text, F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0)
@@ -107,7 +112,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """One row per occurrence of a window, and one with ``start`` 0 for every document."""
-    grams = broadcast_if_small(_benchmark_windows(benchmark, window))
+    grams = materialize(_benchmark_windows(benchmark, window))
     openings = grams.select(_slot(F.col("gram")[0]).alias("slot"), F.size("gram").alias("length"))
     start = F.col("start")
     places = (
@@ -124,8 +129,14 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
             (start + F.col("length")).alias("stop"),
             F.when(start > 0, F.slice("words", start, F.col("length"))).alias("seen"),
         )
+        .withColumn("seen_hash", F.when(start > 0, F.xxhash64("seen")).otherwise(0))
     )
-    key = F.when(start > 0, F.xxhash64("seen")).otherwise(F.xxhash64("doc_id"))
+    if is_small(grams, "gram", "items"):
+        grams = F.broadcast(grams)
+    else:
+        hashes = grams.select(F.col("gram_hash").alias("seen_hash"))
+        places = KeyFilter(hashes.union(docs.sparkSession.range(1))).roughly(places)
+    key = F.when(start > 0, F.col("seen_hash")).otherwise(F.xxhash64("doc_id"))
     # Written as a range, the comparison of the words stays out of the join key.
     verified = F.col("seen").between(F.col("gram"), F.col("gram"))
     return (

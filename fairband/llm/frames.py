@@ -8,8 +8,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairband.operators.lookup import fits_broadcast
-from fairband.runtime import materialize
+from fairband.runtime import broadcast_rows, materialize
+
+# The broadcast limit counts narrow rows, which have room for about so many entries of a list.
+ENTRIES_PER_ROW = 4
 
 
 def ascii_lower(text: Column) -> Column:
@@ -40,10 +42,17 @@ def keep_where(
     return unpack_row(annotate(saved).where(condition), {})
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Materialize and count a narrow join side, and have it broadcast if it is within the limit.
+def is_small(table: DataFrame, *lists: str) -> bool:
+    """Count a materialized table, and the entries of its ``lists``, against the broadcast limit."""
+    entries = sum((F.size(name) for name in lists), F.lit(0))
+    (weight,) = table.agg(F.sum(1 + entries / ENTRIES_PER_ROW)).first()
+    return (weight or 0) <= broadcast_rows(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame, *lists: str) -> DataFrame:
+    """Materialize a join side, and have it broadcast if :func:`is_small` allows.
 
     A larger one is joined by a shuffle, whose skewed partitions adaptive execution splits.
     """
     table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if is_small(table, *lists) else table
