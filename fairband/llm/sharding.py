@@ -64,7 +64,10 @@ def assign_shards(
         F.xxhash64(identity, key).alias("tie"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    splitters, loads = _choose_ranges(materialize(keyed.drop("row")), shards, sampling)
+    # Repeated records are weighed together, or a sample could miss them however many they are.
+    totals = F.sum("size").alias("size"), F.count("*").alias("records")
+    sizes = keyed.groupBy("key", "tie").agg(*totals)
+    splitters, loads = _choose_ranges(materialize(sizes), shards, sampling)
     layout = records.sparkSession.createDataFrame(_lay_out(loads, shards))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie"))
     placed = (
@@ -120,7 +123,7 @@ def _measure(sizes: DataFrame, splitters: Sequence[Position]) -> list[Row]:
     ranges = sizes.withColumn("range", _range_of(splitters)).groupBy("range")
     loads = ranges.agg(
         F.sum("size").alias("size"),
-        F.count("*").alias("records"),
+        F.sum("records").alias("records"),
         (F.min("tie") < F.max("tie")).alias("divisible"),
     )
     return sorted(loads.collect())
@@ -134,11 +137,8 @@ def _draw(
     The draw is a hash of the record, so a task that is run again draws the same.
     """
     chance = F.xxhash64("tie", F.lit(seed)) / 2.0**64 + 0.5
-    drawn = (
-        sizes.where(chance * step < F.col("size"))
-        .groupBy("key", "tie")
-        .agg(F.sum(F.greatest("size", F.lit(step))))
-    )
+    weights = F.greatest("size", F.lit(step))
+    drawn = sizes.where(chance * step < F.col("size")).select("key", "tie", weights)
     sample = sorted((_position(key, tie), weight) for key, tie, weight in drawn.collect())
     by_range = itertools.groupby(sample, lambda entry: bisect_right(splitters, entry[0]))
     return [list(entries) for number, entries in by_range if number in ranges]

@@ -58,6 +58,13 @@ def test_an_overfull_key_is_subdivided_and_small_groups_are_not(spark):
     assert found.groupby("shard").size().tolist() == pytest.approx([8000 / 6] * 6, rel=0.1)
 
 
+def test_a_record_that_is_repeated_endlessly_gets_a_shard_to_itself(spark):
+    number = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(300_000).withColumns({"id": number, "key": number, "size": F.lit(1)})
+    found = sharded(rows, 3, sampling=Sampling(ranges_per_shard=16)).groupBy("shard").count()
+    assert [count for _, count in rows_of(found)] == pytest.approx([100_000] * 3, rel=0.1)
+
+
 def test_the_partitioning_of_the_input_does_not_matter(spark, skewed, many_partitions):
     rows = records(spark, skewed[::10])
     assert rows_of(sharded(rows.coalesce(1), 5)) == rows_of(sharded(rows.repartition(7), 5))
