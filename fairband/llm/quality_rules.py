@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairband.llm.words import WHITESPACE, Words, byte_table, over_texts, split_words
+from fairband.runtime import materialize
 
 # Classes of characters, by the first byte of their UTF-8 form. Other ASCII is a class too.
 CHARACTER_CLASSES = {
@@ -67,8 +68,8 @@ class QualityRules:
     """The limits that a text has to meet.
 
     Distances run from 0 to 1. A histogram of ``n`` words is off by chance, so the square of its
-    limit is widened by ``noise / n``. A language needs ``min_reference_documents`` distinct texts
-    to be a reference, and the ``max_languages`` with the most texts are used.
+    limit is widened by ``noise / n``. A reference needs ``min_reference_documents`` distinct texts.
+    The ``named_languages`` with the most texts have their own, and all others share one.
     """
 
     min_words: int = 50
@@ -79,14 +80,14 @@ class QualityRules:
     word_noise: float = 7.0
     common_words: tuple[str, ...] = tuple(dict.fromkeys(COMMON_WORDS.split()))
     min_reference_documents: int = 5
-    max_languages: int = 256
+    named_languages: int = 256
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> np.ndarray:
     """One row per ``lang``: the mean shares of the character classes, then of the common words.
 
     All texts of the minimum length count, and copies count once, so that a much-copied text does
-    not become the norm. A null language is a language of its own.
+    not become the norm. Texts without a language count among the other languages.
     """
     histograms = over_texts(partial(_histogram_records, rules=rules), HISTOGRAMS, F.col("text"))
     distinct = docs.select("lang", histograms.alias("of")).select("lang", "of.*").distinct()
@@ -96,17 +97,22 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> np.
     )
     whole = F.when(F.col("bin") < CHARACTER_BINS, F.col("n")).otherwise(F.col("n_words"))
     # Whole millionths add up to the same in any order.
-    share = F.when(F.col("n_words") >= max(rules.min_words, 1), F.floor(1e6 * F.col("count") / whole))
-    sums = bins.groupBy("lang", "bin").agg(F.sum(share).alias("sum"), F.count(share).alias("texts"))
-    languages = (
-        sums.where(F.col("texts") >= max(rules.min_reference_documents, 1))
-        .groupBy("lang", "texts")
-        .agg(F.sort_array(F.collect_list(F.struct("bin", "sum")))["sum"].alias("sums"))
-        .orderBy(F.desc("texts"), "lang")
-        .limit(rules.max_languages)
+    is_long_enough = F.col("n_words") >= max(rules.min_words, 1)
+    share = F.when(is_long_enough, F.floor(1e6 * F.col("count") / whole))
+    totals = F.sum(share).alias("sum"), F.count(share).alias("texts")
+    sums = materialize(bins.groupBy("lang", "bin").agg(*totals))
+
+    is_enough = F.col("texts") >= max(rules.min_reference_documents, 1)
+    largest = sums.where("bin = 0").where(is_enough).orderBy(F.desc("texts"), "lang")
+    named = [row.lang for row in largest.limit(rules.named_languages).collect()]
+    references = (
+        sums.groupBy(F.when(F.col("lang").isin(named), F.col("lang")).alias("lang"), "bin")
+        .agg(F.sum("sum").alias("sum"), F.sum("texts").alias("texts"))
+        .where(is_enough)
+        .orderBy("lang", "bin")
     )
-    rows = [np.array(row.sums) / (1e6 * row.texts) for row in languages.collect()]
-    return np.reshape(rows, (len(rows), CHARACTER_BINS + len(rules.common_words) + 1))
+    shares = [row.sum / (1e6 * row.texts) for row in references.collect()]
+    return np.reshape(shares, (-1, CHARACTER_BINS + len(rules.common_words) + 1))
 
 
 def judge_quality(

@@ -26,7 +26,7 @@ def true_counts(text):
     lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -78,7 +78,8 @@ def test_references_do_not_depend_on_the_partitioning(spark, clean):
     references = fit_references(docs)
     assert references.sum(axis=1) == pytest.approx([2, 2], abs=1e-3)
     assert np.array_equal(references, fit_references(docs.repartition(7)))
-    assert len(fit_references(docs, QualityRules(max_languages=1))) == 1
+    (pooled,) = fit_references(docs, QualityRules(named_languages=0))
+    assert pooled == pytest.approx(references.mean(axis=0))
 
 
 def test_odd_rows_without_any_reference(spark):
