@@ -111,8 +111,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     a much-copied text would otherwise look like strong evidence for its label.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").dropna()
+    # The least hashes lie well below this mark, so all other labels are dropped before any shuffle.
+    (labelled,) = usable.agg(F.approx_count_distinct("doc_id")).first()
+    is_early = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * labelled <= 2 * bound.rows + 100
     chosen = (
-        usable.groupBy("doc_id")
+        usable.where(is_early)
+        .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .orderBy(F.xxhash64("doc_id"))
@@ -127,7 +131,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
         .coalesce(SAMPLE_TASKS)
     )
     sample = drawn.join(broadcast_if_small(_near_copies(drawn)), "draw", "anti")
-    sizes = sample.select("draw", F.octet_length("text")).orderBy("draw").limit(bound.rows).collect()
+    in_order = sample.select("draw", F.octet_length("text")).orderBy("draw")
+    sizes = in_order.limit(bound.rows).collect()
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), bound.text_bytes, "right")
     return sample.where(F.col("draw") <= sizes[fitting - 1].draw) if sizes else sample
 
