@@ -243,8 +243,8 @@ def _table_lines(rows: list[list[Cell]]) -> Iterator[str]:
         for cell in filled:
             for number, part in enumerate(cell.lines):
                 spare = edges[cell.stop] - edges[cell.first] - COLUMN_GAP - _width(part)
-                start = edges[cell.first] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
-                lines[number] += " " * (start - _width(lines[number])) + part
+                indent = {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                lines[number] += " " * (edges[cell.first] + indent - _width(lines[number])) + part
         yield from (line.rstrip(" ") for line in lines)
 
 

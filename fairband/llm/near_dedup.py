@@ -32,7 +32,7 @@ from fairband.runtime import materialize
 BLOCK_WEIGHT = 1_000_000
 NODE_WEIGHT = 500
 
-# In the quick pass one node in so many also visits an earlier block, which ties the blocks together.
+# In the quick pass one node in so many also visits an earlier block, which ties blocks together.
 VISITOR_ODDS = 8
 
 

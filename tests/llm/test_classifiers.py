@@ -6,7 +6,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from fairband.llm import quality_classifier, queries, recipe, toxicity, training
 from fairband.llm.corpus import read_table
@@ -117,7 +116,10 @@ def test_one_class_or_none_gives_the_prior(spark, fit):
 
 @pytest.mark.parametrize(
     ("query", "target", "least_recall"),
-    [(queries.quality_scores, recipe.QUALITY, 0.9), (queries.toxicity_scores, recipe.TOXICITY, 0.8)],
+    [
+        (queries.quality_scores, recipe.QUALITY, 0.9),
+        (queries.toxicity_scores, recipe.TOXICITY, 0.8),
+    ],
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, query, target, least_recall):
     found, labels = query(spark, sample_dir), read_table(spark, sample_dir, "labels")

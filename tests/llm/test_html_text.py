@@ -52,7 +52,10 @@ CASES = {
     ),
     "implied row, stray text": ("<table>s<td>a<br>b<td>c<tr hidden><td>x</table>", "s\na  c\nb"),
     "empty and wide cells": ("<table><tr><td>漢字<td>a<tr><td><td>b</table>", "漢字  a\n      b"),
-    "nested table": ("<table><td>a<td><table><tr><td>b<td>c<tr><td>d</table><td>e", "a  b  c  e\n   d"),
+    "nested table": (
+        "<table><td>a<td><table><tr><td>b<td>c<tr><td>d</table><td>e",
+        "a  b  c  e\n   d",
+    ),
     "layout table": (f"<table><td>menu<td>{'w' * 300}</table>", f"menu\n{'w' * 300}"),
 }
 

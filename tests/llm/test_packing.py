@@ -71,7 +71,8 @@ def test_sequences_unpack_to_the_documents(spark, vocabulary, encode):
     for piece in packed.orderBy("start").collect():
         assert piece.start == len(unpacked[piece.doc_id])
         assert piece.length == min(64, piece.doc_tokens - piece.start)
-        unpacked[piece.doc_id] += ids_of(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
+        ids = ids_of(sequences[piece.sequence_id].ids)
+        unpacked[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert unpacked == list(map(encode, texts))
     for sequence in sequences.values():
         used = sum(sequence.lengths)

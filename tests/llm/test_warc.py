@@ -70,7 +70,8 @@ def test_stretches_cover_a_damaged_file_exactly(spark, tmp_path, name, store):
     offsets = itertools.accumulate(map(len, parts), initial=0)
     digests = (hashlib.sha256(part).hexdigest() for part in parts)
     wanted = list(zip(offsets, digests, itertools.cycle([False, True])))
-    assert rows_of(scan_warc(spark, folder, split_bytes=700), "offset", "digest", "intact") == wanted
+    scanned = scan_warc(spark, folder, split_bytes=700)
+    assert rows_of(scanned, "offset", "digest", "intact") == wanted
 
 
 def test_every_kind_of_fault_is_located_and_given_a_source(spark, tmp_path):
