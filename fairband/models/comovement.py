@@ -109,8 +109,9 @@ def comovement_groups(
         tickers, returns = members.flatten().flatten()
         units = _unit_vectors(returns.flatten().to_numpy().reshape(len(tickers), -1))
         rows, links = np.arange(len(tickers)), np.zeros(len(tickers), int)
-        leader, left, right = rows.copy(), rows[: len(members[0])], rows[-len(members[-1]) :]
-        for a, b, _ in _links_between(units, left, right, threshold):
+        leader, (left, right) = rows.copy(), np.split(rows, [len(members[0])])
+        meets_itself = blocks["block"].equals(blocks["partner"])
+        for a, b, _ in _links_between(units, left, left if meets_itself else right, threshold):
             links += np.bincount(np.concatenate([a, b]), minlength=len(rows))
             leader = _unite(leader, a, b)
         summary = pa.table({"ticker": tickers, "leader": tickers.take(leader), "links": links})
@@ -147,7 +148,7 @@ def _block_pairs(profiles: DataFrame, block_size: int) -> GroupedData:
     """Pack the profiles into one row per block, and group each block with each, itself included."""
     blocks = max(math.ceil(profiles.count() / block_size), 1)
     return (
-        profiles.groupBy(F.pmod(F.xxhash64("ticker"), F.lit(blocks)).alias("block"))
+        profiles.groupBy(F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int").alias("block"))
         .agg(F.collect_list(F.struct("ticker", "returns")).alias("members"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
