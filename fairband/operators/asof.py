@@ -52,8 +52,6 @@ def _carry_forward(
         .orderBy("_day", "_is_left")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        timeline.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in matches})
-        .where("_is_left")
-        .select(*left.columns, *(f"{name}.*" for name in matches))
-    )
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in matches}
+    matched = timeline.withColumns(latest).where("_is_left")
+    return matched.select(*left.columns, *(f"{name}.*" for name in matches))

@@ -25,7 +25,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     ends = F.greatest(left, right).alias("node"), F.least(left, right).alias("other")
     with Folder(spark, shared_folder(spark)).temporary_child() as folder:
         # A checkpoint keeps Spark's estimate of its size, which every join multiplies, until after
-        # a few steps the planner is busy with numbers of millions of digits. Files have a true size.
+        # a few steps the planner stalls on numbers of millions of digits. Files have a true size.
         def stored(links: DataFrame) -> DataFrame:
             path = (folder / str(next(steps))).path
             links.write.parquet(path)

@@ -32,7 +32,8 @@ def newest_so_far(
 def states_over_time(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ticker's newest rows for all values of ``key``, ``as_of`` every day that brought one."""
     versions = newest_so_far(deliveries, ["ticker", *key])
-    replaced_on = F.lead("known_from").over(Window.partitionBy("ticker", *key).orderBy("known_from"))
+    in_turn = Window.partitionBy("ticker", *key).orderBy("known_from")
+    replaced_on = F.lead("known_from").over(in_turn)
     days = F.collect_set("known_from").over(Window.partitionBy("ticker"))
 
     def is_in_force(day: Column) -> Column:

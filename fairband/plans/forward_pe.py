@@ -64,7 +64,7 @@ def record_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
 
 
 def _record_skips(skipped: Table, reasons: DataFrame) -> None:
-    """Add the new reasons. The table is rewritten only if an unwatched page has since been parsed."""
+    """Add the new reasons. Only parsing a page that was unwatched before rewrites the table."""
     if skipped.folder.exists():
         skipped.finish_interrupted_rewrite()
         is_unwatched = F.col("reason").eqNullSafe(NOT_WATCHED)

@@ -25,7 +25,7 @@ def backtest_watchlists(
     starting_cash: float = backtest.STARTING_CASH,
     rules: OrderRules = OrderRules(),
 ) -> None:
-    """Trade every watchlist through all history, and replace the stored fills and monthly results."""
+    """Trade every watchlist through all history, and replace the stored fills and results."""
     bars = scan_bars(feeds)
     grid = session_grid(bars, scan_actions(feeds), feeds.calendar)
     days, lists = materialize(backtest.market_days(grid, bars)), feeds.read("watchlists")

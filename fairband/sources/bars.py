@@ -131,7 +131,8 @@ def scan_bars_with_warm_up(feeds: Feeds, start: date, end: date | None, warm_up:
         up_to_date = known.where(F.col("date") == F.lit(feeds.calendar.sessions_before(end, 1)))
         later = feeds.read("daily_bars").where(F.col("bar_date") >= F.lit(end)).select("ticker")
         may_resume = KeyFilter(later.distinct().join(up_to_date, "ticker", "anti"))
-        known = known.unionByName(materialize(listing_ends(scan_bars(feeds, end, None, may_resume))))
+        resumptions = listing_ends(scan_bars(feeds, end, None, may_resume))
+        known = known.unionByName(materialize(resumptions))
     first_bars = known.groupBy("ticker").agg(F.min("date").alias("date"))
     may_be_new = KeyFilter(first_bars.where(F.col("date") >= F.lit(start)).select("ticker"))
     return known.unionByName(listing_ends(scan_bars(feeds, None, first_day - ONE_DAY, may_be_new)))

@@ -57,7 +57,7 @@ class Feeds:
 
     ``files_per_batch`` bounds how much of a backlog a stream takes on in one micro-batch. Given a
     ``price_store`` that the bar load has written, batch jobs take their bars from it, which spares
-    each of them the shuffle that picks the newest deliveries, and the search for where listings end.
+    each of them the shuffle that picks the newest deliveries, and the search for listings' ends.
     """
 
     spark: SparkSession

@@ -49,7 +49,9 @@ def with_factors(grid: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
     return _flatten(grid.drop(*[name for name in grid.columns if name.startswith("_")]), factors)
 
 
-def factors_from_windows(grid: DataFrame, factors: Mapping[str, Factor], session: date) -> DataFrame:
+def factors_from_windows(
+    grid: DataFrame, factors: Mapping[str, Factor], session: date
+) -> DataFrame:
     """The named factors for the last ``session`` of a grid that is cut to their warm-up."""
     row = F.struct("session_no", "date", "close", "volume", "price_scale", "share_scale")
     close = "past.close * try_divide(rows[0].price_scale, past.price_scale)"

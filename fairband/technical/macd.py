@@ -91,7 +91,7 @@ def macd_signal_seeded(window_length: int = 120, spans: Spans = Spans()) -> Fact
     weights = F.from_json(F.lit(json.dumps(_signal_weights(window_length, spans))), WEIGHT_TABLE)
 
     def signal(oldest_first: Column) -> Column:
-        # The weights add up to zero. Measured from the last close, a flat series gives exactly that.
+        # The weights add up to zero. Measured from the last close, a flat series gives just that.
         last, own_weights = F.element_at(oldest_first, -1), weights[F.size(oldest_first) - 1]
         terms = F.zip_with(oldest_first, own_weights, lambda close, weight: (close - last) * weight)
         total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
@@ -143,7 +143,7 @@ def _decay(span: int) -> float:
 
 
 def _signal_weights(length: int, spans: Spans) -> list[list[float]]:
-    """For 1 to ``length`` closes, each one's weight in the last signal: the loop on unit vectors."""
+    """For 1 to ``length`` closes, their weights in the last signal: the loop on unit vectors."""
 
     def advance(average: np.ndarray, value: np.ndarray, count: int, span: int) -> np.ndarray:
         """Until it has seen ``span`` values an average is their plain mean, which seeds it."""

@@ -19,7 +19,9 @@ from fairband.valuation import earnings
 AGREEMENT = 0.2
 
 
-def split_adjusted_pe(bars: DataFrame, eps: DataFrame, actions: DataFrame, as_of: date) -> DataFrame:
+def split_adjusted_pe(
+    bars: DataFrame, eps: DataFrame, actions: DataFrame, as_of: date
+) -> DataFrame:
     """The daily P/E from closes and quarterly ``eps`` in the shares of ``as_of``."""
     splits = _splits(actions)
 
@@ -31,7 +33,9 @@ def split_adjusted_pe(bars: DataFrame, eps: DataFrame, actions: DataFrame, as_of
     return earnings.daily_pe(restated(bars, "close", "date"), ttm).where(F.col("ttm_eps") >= NOISE)
 
 
-def reconcile_trailing_eps(rated_quotes: DataFrame, eps: DataFrame, actions: DataFrame) -> DataFrame:
+def reconcile_trailing_eps(
+    rated_quotes: DataFrame, eps: DataFrame, actions: DataFrame
+) -> DataFrame:
     """Hold each quote's trailing EPS against the latest four quarters, in the shares of its day.
 
     The ``status`` is ``missing`` without either figure, else ``agrees``, else ``currency`` if they
@@ -54,7 +58,8 @@ def reconcile_trailing_eps(rated_quotes: DataFrame, eps: DataFrame, actions: Dat
         .when(agrees("statement_eps_usd"), "currency")
         .otherwise("differs")
     )
-    quotes = rated_quotes.selectExpr("ticker", "date", "currency", "trailing_eps vendor_eps", "rate")
+    vendor_eps = F.col("trailing_eps").alias("vendor_eps")
+    quotes = rated_quotes.select("ticker", "date", "currency", vendor_eps, "rate")
     return (
         asof_join(quotes, years, left_on="date", right_on="period_end")
         .join(_splits(actions), "ticker", "left")

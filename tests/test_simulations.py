@@ -26,11 +26,12 @@ def ledger(tickers, signals, bars, actions):
         for action in (action for action in actions.get(day, []) if action["ticker"] in price):
             shares[action["ticker"]] /= action["ratio"]
             price[action["ticker"]] *= action["ratio"]
-        closes = {bar["ticker"]: bar["close"] for bar in bars.get(day, []) if bar["ticker"] in tickers}
+        closes = {b["ticker"]: b["close"] for b in bars.get(day, []) if b["ticker"] in tickers}
         price.update(closes)
         if day not in signals:
             continue
-        ranked = sorted((s for s in signals[day] if s["ticker"] in tickers), key=lambda s: s["rsi_rank"])
+        listed = (signal for signal in signals[day] if signal["ticker"] in tickers)
+        ranked = sorted(listed, key=lambda signal: signal["rsi_rank"])
         opening, (buys, sells, *_) = cash, months.get(day.year * 100 + day.month, (0, 0))
         for place, signal in enumerate(ranked):
             ticker, close, rsi = signal["ticker"], signal["close"], signal["rsi"]
@@ -42,7 +43,8 @@ def ledger(tickers, signals, bars, actions):
                 shares[ticker], cost[ticker] = shares[ticker] + qty, cost[ticker] + qty * low
                 cash, buys = cash - qty * low, buys + 1
             gain = round(shares[ticker] * close / cost[ticker] - 1, 8) if cost[ticker] else 0
-            if place >= len(ranked) - 5 and rsi > 80 and gain >= 0.05 and closes[ticker] >= high > 0:
+            is_offered = place >= len(ranked) - 5 and rsi > 80 and gain >= 0.05
+            if is_offered and closes[ticker] >= high > 0:
                 cash, sells, cost[ticker] = cash + shares.pop(ticker) * high, sells + 1, 0.0
         value = sum(count * price[ticker] for ticker, count in shares.items())
         months[day.year * 100 + day.month] = (buys, sells, cash, value)
@@ -72,7 +74,7 @@ def test_the_backtest_of_the_sample_market(spark, sample_dir):
     assert_matches_ledgers(spark, sample_dir)
 
 
-def test_the_backtest_on_faulty_data_with_the_plans_for_huge_tables(spark, awkward_dir, tight_limits):
+def test_the_backtest_on_faulty_data_under_tight_limits(spark, awkward_dir, tight_limits):
     assert_matches_ledgers(spark, awkward_dir)
 
 

@@ -64,7 +64,8 @@ def test_a_pure_split_leaves_the_adjusted_pe_range_unchanged(spark, landing):
         landing.earnings(ticker, dict(zip(QUARTERS, [1, 1, 1, 1, 1, ratio])))
         landing.closes(ticker, [80, 90 * ratio], last=split_day)
         landing.closes(ticker, [120 * ratio])
-    actions = [(split_day, "split", 0.5), (split_day, "dividend", 0.9), (NEXT_SESSION, "split", 0.1)]
+    actions = [(split_day, "split", 0.5), (split_day, "dividend", 0.9)]
+    actions.append((NEXT_SESSION, "split", 0.1))
     landing.land("corporate_actions", [("SPLIT", *action) for action in actions])
     assert rows_of(earnings.split_adjusted_pe_range(spark, landing.path)) == [
         (ticker, 20, 30, low_day, RUN_DATE, 3) for ticker in ("SPLIT", "WHOLE")
