@@ -11,7 +11,7 @@ WITH reports AS (
   FROM usable_bars JOIN reports USING (ticker)
   WHERE arrived < date
   QUALIFY row_number() OVER (PARTITION BY ticker, date, period_end, line_item
-                             ORDER BY ingest_seq DESC) = 1
+                             ORDER BY reports.ingest_seq DESC) = 1
 ), years AS (
   SELECT ticker, date, close, period_end,
          max(greatest(i.arrived, b.arrived)) OVER w + 1 AS known_from,

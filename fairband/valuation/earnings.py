@@ -103,7 +103,12 @@ def point_in_time_pe(bars: DataFrame, statements: DataFrame) -> DataFrame:
     in_force = (
         states_over_time(reports, ["period_end", "line_item"])
         .groupBy(*QUARTER_KEY, "as_of")
-        .agg(F.try_divide(income, shares).alias("eps"), F.max("known_from").alias("known_from"))
+        .agg(
+            F.try_divide(income, shares).alias("eps"),
+            F.max("known_from").alias("known_from"),
+            (F.count("*") == 2).alias("has_both_items"),
+        )
+        .where("has_both_items")
         .withColumn("year", F.when(F.count("eps").over(year) == QUARTERS_PER_YEAR, trailing))
         .groupBy("ticker", "as_of")
         .agg(F.max("year").alias("latest"))
