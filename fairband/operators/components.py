@@ -15,6 +15,8 @@ from fairband.operators.lookup import lookup
 from fairband.runtime import materialize, shared_folder
 from fairband.sinks.files import Folder
 
+LINKS_PER_TASK = 250_000
+
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map every linked ``node`` to its ``root``, the least node of its component.
@@ -32,8 +34,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
             return spark.read.schema(links.schema).parquet(path)
 
         links = stored(edges.where(F.col(left) != F.col(right)).select(*ends).distinct())
-        while not _all_stars(links):
-            links = stored(_small_star(_large_star(links)))
+        # The links are often few beside the table that they came from, and they never become more.
+        tasks = max(spark.sparkContext.defaultParallelism, links.count() // LINKS_PER_TASK)
+        while not _all_stars(links, tasks):
+            links = stored(_small_star(_large_star(links, tasks), tasks))
         return materialize(links.withColumnRenamed("other", "root"))
 
 
@@ -41,26 +45,28 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("node", "other").union(links.select("other", "node"))
 
 
-def _all_stars(links: DataFrame) -> bool:
+def _all_stars(links: DataFrame, tasks: int) -> bool:
     """True once every node with a lesser neighbour has no other neighbour."""
     nodes = _both_ways(links).groupBy("node")
-    degrees = nodes.agg(F.min("other").alias("least"), F.count("*").alias("degree"))
+    degrees = nodes.agg(F.min("other").alias("least"), F.count("*").alias("degree")).coalesce(tasks)
     return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+def _least_neighbours(links: DataFrame, tasks: int) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("least")).coalesce(tasks)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     """Move the lesser end of every link on to that end's own least neighbour."""
-    least = _least_neighbours(links).withColumnRenamed("node", "other")
+    least = _least_neighbours(links, tasks).withColumnRenamed("node", "other")
     moved = lookup(links, least, ["other"], "left")
-    return moved.select("node", F.coalesce("least", "other").alias("other")).distinct()
+    relinked = moved.select("node", F.coalesce("least", "other").alias("other"))
+    return relinked.distinct().coalesce(tasks)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     """Link every node and all its lesser neighbours to the least of them."""
     follower = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    joined = lookup(links, _least_neighbours(links), ["node"])
-    return joined.select(follower.alias("node"), F.col("least").alias("other")).distinct()
+    joined = lookup(links, _least_neighbours(links, tasks), ["node"])
+    relinked = joined.select(follower.alias("node"), F.col("least").alias("other"))
+    return relinked.distinct().coalesce(tasks)
