@@ -24,7 +24,9 @@ from fairband.runtime import on_all_cores
 WINDOW = 2048
 
 # A pool wastes about half a sequence at its end, which is nothing beside this many documents.
-DOCUMENTS_PER_POOL = 20_000
+DOCUMENTS_PER_POOL = 4000
+# Beyond this many pools, a task takes several in turn.
+MAX_TASKS = 200_000
 SEQUENCE_BITS = 32
 ENCODED_AT_ONCE = 1 << 20
 
@@ -125,7 +127,7 @@ def pack_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFram
     pool = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(pools)).alias("pool")
     ordered = (
         pieces.select(whole_row(), pool, "length")
-        .repartition(pools, "pool")
+        .repartitionById(min(pools, MAX_TASKS), F.col("pool").cast("int"))
         .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.start")
     )
     schema = StructType([ordered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
