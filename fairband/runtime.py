@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     # The factor stage generates more classes than the default cache of 100 holds, and every task
     # would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. With isolation on, tasks that compile generated code would
+    # still look up every unknown name remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
