@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairband.llm import html_tree
+from fairband.llm.html_style import Cascade, Style
 from fairband.llm.html_tree import Element, TreeBuilder, tags
 from fairband.llm.words import over_texts
 
-NEVER_SHOWN = html_tree.RAW_TEXT - tags("textarea xmp") | tags(
-    "template datalist rp audio video canvas desc defs metadata annotation"
-)
-PREFORMATTED = tags("pre textarea xmp")
-
 # Line breaks around an element: one starts a new line and two leave a blank line.
 MARGINS = {
     **dict.fromkeys(html_tree.BLOCKS | html_tree.TABLE_PARTS | tags("legend option textarea"), 1),
@@ -32,8 +28,6 @@ COLUMN_GAP = 2
 WIDEST_TABLE = 240
 
 SPACES = re.compile(r"[\t\n\f\r ]+")
-DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([^\s;!]+)")
-SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -41,7 +35,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start new lines, paragraphs are set off by blank lines, list items get markers and
     hanging indents, and table cells are padded into columns. Scripts, styles, comments and what is
-    hidden by attributes, inline styles or simple style rules are left out.
+    hidden by attributes, inline styles or the page's style rules are left out.
 
     A null or empty page gives an empty text. Broken markup is repaired and never an error. Pages of
     any length are read whole, and every row and all other columns are kept. Nothing is shuffled.
@@ -57,19 +51,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> str:
     """The visible text of one page."""
     tree = TreeBuilder(html.replace("\0", "").replace("\r\n", "\n"))
-    flow = Flow(_style_rules(tree.style_sheets))
-    flow.add_children(tree.root, Inherited())
+    flow = Flow(Cascade(tree.style_sheets))
+    # A page that hides itself whole does so only until a script has run, so just the names count.
+    flow.add_children(tree.root, flow.cascade.context_of(tree.skeleton.values()))
     return flow.text()
 
 
-@dataclass(frozen=True)
-class Inherited:
-    """The styles that an element passes on to its children."""
-
-    visible: bool = True
-    preformatted: bool = False
-
-
 @dataclass(frozen=True)
 class Cell:
     """A rendered table cell that covers the columns from ``first`` up to ``stop``."""
@@ -83,8 +70,8 @@ class Cell:
 class Flow:
     """The text of one box. Breaks and spaces are owed until more text follows, and never add up."""
 
-    def __init__(self, rules: dict[str, dict[str, str]], is_list_item: bool = False):
-        self.rules = rules
+    def __init__(self, cascade: Cascade, is_list_item: bool = False):
+        self.cascade = cascade
         self.is_list_item = is_list_item
         self.parts: list[str] = []
         self.owed_breaks = 0
@@ -95,40 +82,39 @@ class Flow:
         """What has been written so far."""
         return "".join(self.parts)
 
-    def add_children(self, element: Element, inherited: Inherited) -> None:
+    def add_children(self, element: Element, style: Style) -> None:
         """Write what is inside an element."""
         for child in element.children:
             if not isinstance(child, str):
-                self._add(child, inherited)
-            elif inherited.visible:
-                self._add_text(child, inherited.preformatted)
+                self._add(child, style)
+            elif style.visible:
+                self._add_text(child, style.preformatted)
 
-    def _add(self, element: Element, inherited: Inherited) -> None:
-        style = self._style(element)
-        if style.get("display") == "none":
+    def _add(self, element: Element, parent: Style) -> None:
+        tag, style = element.tag, self.cascade.style_of(element, parent)
+        if style.display == "none":
             return
-        tag, inherited = element.tag, _inherit(inherited, style)
-        margin = self._margin(tag, style.get("display"))
+        margin = self._margin(tag, style.display)
         self._owe(margin)
         if tag == "br":
             self.owed_breaks += 1
         elif tag == "li":
-            self._add_indented(element, inherited, self._marker(element))
+            self._add_indented(element, style, self._marker(element))
         elif tag in ("blockquote", "dd"):
-            self._add_indented(element, inherited, "  ")
+            self._add_indented(element, style, "  ")
         elif tag in html_tree.LISTS:
             outer = self.next_number
             self.next_number = _number(element, "start", 1) if tag == "ol" else None
-            self.add_children(element, inherited)
+            self.add_children(element, style)
             self.next_number = outer
         elif tag == "table":
-            self._add_table(element, inherited)
+            self._add_table(element, style)
         elif tag == "details" and "open" not in element.attributes:
             summaries = [c for c in element.children if getattr(c, "tag", None) == "summary"]
             for summary in summaries[:1]:
-                self._add(summary, inherited)
+                self._add(summary, style)
         else:
-            self.add_children(element, inherited)
+            self.add_children(element, style)
         self._owe(margin)
 
     def _add_text(self, text: str, preformatted: bool) -> None:
@@ -154,21 +140,6 @@ class Flow:
             self.parts.append(text)
             self.owed_breaks, self.owes_space = 0, False
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """The browser's defaults, overridden by rules on tag, class and id, and by ``style``."""
-        tag, attributes = element.tag, element.attributes
-        is_shut_dialog = tag == "dialog" and "open" not in attributes
-        if tag in NEVER_SHOWN or "hidden" in attributes or is_shut_dialog:
-            return {"display": "none"}
-        style = {"white-space": "pre"} if tag in PREFORMATTED else {}
-        if self.rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self.rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
-        return style
-
     def _margin(self, tag: str, display: str | None) -> int:
         if display is not None:
             return 0 if display.startswith(("inline", "contents")) else MARGINS.get(tag, 1)
@@ -181,28 +152,28 @@ class Flow:
         self.next_number = number + 1
         return f"{number}. "
 
-    def _boxed(self, element: Element, inherited: Inherited) -> str:
-        box = Flow(self.rules, element.tag == "li")
-        box.add_children(element, inherited)
+    def _boxed(self, element: Element, style: Style) -> str:
+        box = Flow(self.cascade, element.tag == "li")
+        box.add_children(element, style)
         return box.text()
 
-    def _add_indented(self, element: Element, inherited: Inherited, marker: str) -> None:
-        if text := self._boxed(element, inherited):
+    def _add_indented(self, element: Element, style: Style, marker: str) -> None:
+        if text := self._boxed(element, style):
             first, *rest = text.split("\n")
             hanging = (line and " " * len(marker) + line for line in rest)
             self._write("\n".join([marker + first, *hanging]))
 
-    def _add_table(self, table: Element, inherited: Inherited) -> None:
+    def _add_table(self, table: Element, style: Style) -> None:
         rows, covered_until = [], {}
-        for number, (row, of_row, _) in enumerate(self._parts(table, inherited, tags("tr"))):
+        for number, (row, of_row) in enumerate(self._parts(table, style, tags("tr"))):
             cells, column = [], 0
-            for cell, of_cell, style in self._parts(row, of_row, html_tree.CELLS):
+            for cell, of_cell in self._parts(row, of_row, html_tree.CELLS):
                 while covered_until.get(column, 0) > number:
                     column += 1
                 stop = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_TABLE)
                 below = number + _number(cell, "rowspan", 1)
                 covered_until.update(dict.fromkeys(range(column, min(stop, WIDEST_TABLE)), below))
-                align = style.get("text-align") or cell.attributes.get("align", "").lower()
+                align = of_cell.align or cell.attributes.get("align", "").lower()
                 cells.append(Cell(self._boxed(cell, of_cell).split("\n"), column, stop, align))
                 column = stop
             rows.append(cells)
@@ -210,19 +181,19 @@ class Flow:
         self._write("\n".join(_table_lines(rows)))
 
     def _parts(
-        self, parent: Element, inherited: Inherited, wanted: frozenset[str]
-    ) -> Iterator[tuple[Element, Inherited, dict[str, str]]]:
+        self, parent: Element, style: Style, wanted: frozenset[str]
+    ) -> Iterator[tuple[Element, Style]]:
         """The shown rows or cells. Captions and stray content are written above the table."""
         for child in parent.children:
             if isinstance(child, str):
-                self._add_text(child if inherited.visible else "", preformatted=False)
+                self._add_text(child if style.visible else "", preformatted=False)
             elif child.tag not in wanted and child.tag not in html_tree.ROW_GROUPS:
-                self._add(child, inherited)
-            elif (style := self._style(child)).get("display") != "none":
+                self._add(child, style)
+            elif (of_child := self.cascade.style_of(child, style)).display != "none":
                 if child.tag in wanted:
-                    yield child, _inherit(inherited, style), style
+                    yield child, of_child
                 else:
-                    yield from self._parts(child, _inherit(inherited, style), wanted)
+                    yield from self._parts(child, of_child, wanted)
 
 
 def _table_lines(rows: list[list[Cell]]) -> Iterator[str]:
@@ -259,36 +230,3 @@ def _width(text: str) -> int:
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default
-
-
-def _inherit(inherited: Inherited, style: dict[str, str]) -> Inherited:
-    if not style:
-        return inherited
-    visibility = {"visible": True, "hidden": False, "collapse": False}
-    keeps_spaces = {"pre": True, "pre-wrap": True, "normal": False, "nowrap": False}
-    return Inherited(
-        visibility.get(style.get("visibility"), inherited.visible),
-        keeps_spaces.get(style.get("white-space"), inherited.preformatted),
-    )
-
-
-def _declarations(css: str) -> dict[str, str]:
-    understood = ("display", "visibility", "white-space", "text-align")
-    return {name: value for name, value in DECLARATION.findall(css.lower()) if name in understood}
-
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The unconditional rules for a single tag, class or id. Those inside ``@media`` are not."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        depth, selectors = 0, ""
-        pieces = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet))
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-            if brace == "{" and depth == 1:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 0 and (declared := _declarations(text)):
-                for selector in map(str.strip, selectors.split(",")):
-                    if SIMPLE_SELECTOR.fullmatch(selector):
-                        rules.setdefault(selector, {}).update(declared)
-    return rules

@@ -28,7 +28,6 @@ BLOCKS = HEADINGS.union(
     tags("figure footer form header hgroup hr li main nav p pre search section summary table xmp"),
 )
 FOREIGN = tags("svg math")
-SKELETON = tags("html head body")
 SCOPES = CELLS | tags("table caption template object")
 TABLE_SCOPES = tags("table template")
 
@@ -51,6 +50,7 @@ MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+ANY_SCREEN = re.compile(r"(?:^|,)\s*(?:only\s+)?(?:all|screen)\s*(?:,|$)", re.I)
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in RAW_TEXT}
 
 
@@ -64,10 +64,14 @@ class Element:
 
 
 class TreeBuilder:
-    """Reads a page into ``root``, and gathers its ``style_sheets`` on the way."""
+    """Reads a page into ``root``, and gathers its ``style_sheets`` on the way.
+
+    The ``skeleton`` is the body and the element around it, which exist whether written or not.
+    """
 
     def __init__(self, html: str):
         self.root = Element("body", {})
+        self.skeleton = {"body": self.root, "html": Element("html", {})}
         self.style_sheets: list[str] = []
         self.open = [self.root]
         position = 0
@@ -75,9 +79,11 @@ class TreeBuilder:
             self._text(html[position : markup.start()])
             position = markup.end()
             is_end, name, rest = markup.groups()
-            if name is None or (tag := name.lower()) in SKELETON:
+            if name is None or (tag := name.lower()) == "head":
                 continue
-            if is_end:
+            if outer := self.skeleton.get(tag):
+                outer.attributes = _attributes(rest) | outer.attributes
+            elif is_end:
                 self._end(tag)
             elif self._start(tag, rest) and tag in RAW_TEXT:
                 end = RAW_TEXT_ENDS[tag].search(html, position)
@@ -92,7 +98,8 @@ class TreeBuilder:
     def _raw_text(self, text: str) -> None:
         element = self.open.pop()
         element.children.append(_decode(text) if element.tag == "textarea" else text)
-        if element.tag == "style" and "print" not in element.attributes.get("media", ""):
+        is_for_screens = ANY_SCREEN.search(element.attributes.get("media") or "all")
+        if element.tag == "style" and is_for_screens and not self._find({"template"}, tags("")):
             self.style_sheets.append(text)
 
     def _start(self, tag: str, rest: str) -> bool:

@@ -32,6 +32,38 @@ CASES = {
         '<p class=ad style="display:block">5',
         "3\n4\n\n5",
     ),
+    "the open tab shows": (
+        "<style>.tab.open {display: block} .tab {display: none}</style>"
+        '<div class=tab>x</div><div class="open tab">a</div>',
+        "a",
+    ),
+    "the later rule wins": (
+        "<style>.off {display: none} .on {display: inline}</style>"
+        '<b class="on off">a</b><b class="off on">b</b>',
+        "ab",
+    ),
+    "ids beat classes, importance beats all": (
+        "<style>#a {display: block} P.x.y {display: none} .z {display: none !important}</style>"
+        '<p id=a class="x y">a<p class="x y">x<p class=z style="display: block">y',
+        "a",
+    ),
+    "descendants and children": (
+        "<style>nav i, .menu > div b {display: none}</style><nav><p><i>x</i>a</nav><i>b</i>"
+        "<main class=menu><div><div><b>y</b></div></div><p><b>c</b></main>",
+        "a\n\nb\n\nc",
+    ),
+    "classes of the body": (
+        "<html class=dark><style>body, .dark > .home i {display: none}</style>"
+        "<body class=home>a<i>x</i></body>",
+        "a",
+    ),
+    "conditional rules": (
+        "<style>b:hover, i + b, b[x], . {display: none}</style>"
+        "<template><style>b {display: none}</style></template>"
+        '<style media="screen and (max-width: 9px)">b {display: none}</style>'
+        '<style media="print, screen">u {display: none}</style><b>a</b><u>x</u>',
+        "a",
+    ),
     "details": ("<details><summary>a</summary>x</details><details open>b</details>", "a\nb"),
     "dialog and template": ("<dialog>x</dialog><template><p>y</template><dialog open>a", "a"),
     "self-closing drawing": ("<svg><title/><defs/><text>a</text></svg>b", "ab"),
@@ -62,6 +94,7 @@ CASES = {
 # Each of these would exhaust the stack, the memory or the time of a careless renderer.
 HOSTILE = [
     "<div>" * 20_000,
+    f"<style>p {'div > div ' * 20} {{display: none}}</style>" + "<div>" * 300,
     "<ul><li>" * 5000,
     "<table><tr><td>" * 5000,
     "<table><tr>" + "<td colspan=999999999 rowspan=999999999>" * 5000,
