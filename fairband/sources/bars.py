@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fairband.functions.dates import month_key, period_start, within
 from fairband.functions.numbers import is_finite, is_positive
 from fairband.operators.key_filter import KeyFilter
+from fairband.operators.point_in_time import day_after_arrival
 from fairband.operators.versions import newest
 from fairband.runtime import materialize
 from fairband.sources.calendar import TradingCalendar
@@ -108,6 +109,15 @@ def scan_bars(
     return tickers.finish(bars) if tickers else bars
 
 
+def scan_timely_bars(feeds: Feeds) -> DataFrame:
+    """Each bar as it stood on the eve of the next session, which is what a trader acted on."""
+    sessions = F.broadcast(feeds.calendar.sessions)
+    is_next = F.col("previous_session") == F.col("bar_date")
+    deliveries = feeds.read("daily_bars").withColumn("known_from", day_after_arrival())
+    timely = deliveries.join(sessions, is_next & (F.col("known_from") <= F.col("date")), "semi")
+    return clean_bars(timely, feeds.calendar)
+
+
 def scan_price_history(feeds: Feeds, as_of: date, period: str = "5y") -> DataFrame:
     """The closes of the trailing ``period``, both ends included."""
     return scan_bars(feeds, period_start(as_of, period), as_of).drop("volume")
@@ -159,13 +169,17 @@ def scan_current_prices(feeds: Feeds, as_of: date, tickers: DataFrame) -> DataFr
     return reduce(DataFrame.union, found, latest(None, end, unpriced))
 
 
-def scan_actions(feeds: Feeds) -> DataFrame:
+def scan_actions(feeds: Feeds, as_announced: bool = False) -> DataFrame:
     """The corporate actions in force, dated on the first day of the new basis.
 
     Earlier prices are multiplied by ``price_ratio``. Earlier volumes are divided by
-    ``share_ratio``, which differs from 1 only for splits.
+    ``share_ratio``, which differs from 1 only for splits. ``as_announced`` takes each action as it
+    was known before it took effect.
     """
-    current = newest(feeds.read("corporate_actions"), ["ticker", "effective_date", "kind"])
+    deliveries = feeds.read("corporate_actions")
+    if as_announced:
+        deliveries = deliveries.where(day_after_arrival() <= F.col("effective_date"))
+    current = newest(deliveries, ["ticker", "effective_date", "kind"])
     return current.where(is_positive(F.col("ratio"))).select(
         "ticker",
         F.col("effective_date").alias("date"),

@@ -1,7 +1,7 @@
 """The models against direct NumPy fits and on held-out data."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from fairband.models.eps_forecast import forecast_held_out
 from fairband.models.valuation_features import VALUATION_FEATURES
 from fairband.queries.research import models
 from tests.support.compare import expected, recent_returns
-from tests.support.landing import EVENING, NEXT_SESSION, rows_of, weekdays
+from tests.support.landing import EVENING, NEXT_SESSION, rows_of, sessions_ending, weekdays
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -240,6 +240,30 @@ def test_the_scorecard_shows_returns_as_they_were(spark):
     assert rows_of(walk_forward.scorecard(picks)) == [(202401, 1, 1, 0.3, -0.2, 0.5)]
 
 
+def land_each_evening(landing, ticker, closes):
+    for day, close in zip(sessions_ending(EVENING.date(), len(closes)), closes):
+        landing.closes(ticker, [close], last=day, at=datetime.combine(day, EVENING.timetz()))
+
+
+def test_late_bars_and_actions_change_reported_returns_but_no_sample(spark, landing):
+    tuesday, wednesday, thursday = (date(2024, 6, day) for day in (18, 19, 20))
+    land_each_evening(landing, "A", [98, 101, 99, 100, 110, None, 60])
+    before = rows_of(walk_forward.ranking_samples(landing.feeds))
+    assert len(before) == 5
+
+    landing.closes("A", [130, 65], last=thursday)
+    landing.land("corporate_actions", [("A", thursday, "split", 0.5)])
+    assert rows_of(walk_forward.ranking_samples(landing.feeds)) == before
+
+    picks = spark.createDataFrame(
+        [(day, "A", 9.0, "UNKNOWN", 9.0) for day in (tuesday, wednesday, thursday)],
+        "date date, ticker string, next_return double, rsi_ticker string, rsi_next_return double",
+    )
+    corrected = rows_of(walk_forward.with_corrected_returns(picks, landing.feeds))
+    assert [row[2] for row in corrected] == pytest.approx([1 / 99, 0.3, 0])
+    assert {row[4] for row in corrected} == {None}
+
+
 def test_a_late_delivery_changes_no_feature_before_the_day_after_it(landing):
     quarters = [date(2023, month, 30) for month in (3, 6, 9, 12)]
 
@@ -253,7 +277,7 @@ def test_a_late_delivery_changes_no_feature_before_the_day_after_it(landing):
         landing.land("quote_payloads", [("A", NEW_YEAR, payload)], at=at)
         landing.land("earnings_estimates", estimates, at=at)
 
-    landing.closes("A", range(100, 110))
+    land_each_evening(landing, "A", range(100, 110))
     deliver(1.0, at=EVENING - timedelta(days=100))
     deliver(1.25, at=EVENING - timedelta(days=1))
     *earlier, friday, monday = rows_of(
