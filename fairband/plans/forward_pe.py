@@ -2,6 +2,10 @@
 
 Values are only ever appended to a log, and the history is derived from it. A job that stops
 midway therefore loses nothing, and its rerun ends in the same table.
+
+A page covers years of quarters, so merging it into the history's files would rewrite all those
+months for the whole market. Small upserts therefore wait in a table of updates, which readers merge
+in, until there are enough of them to be worth a rewrite. Each rewrite opens a new generation there.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from fairband.sources.pages import (
 )
 from fairband.valuation import forward_pe
 
+# The history's files are rewritten once the waiting updates exceed this share of their rows.
+MAX_WAITING_SHARE = 0.1
+
 
 def append_forward_pe(feeds: Feeds, warehouse: Warehouse, ticker: str | None = None) -> None:
     """Bring the working copy of the log up to date with the landed log and the stored pages.
@@ -90,6 +97,36 @@ def compact_forward_pe(feeds: Feeds, warehouse: Warehouse) -> None:
 def _rewrite_history(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.forward_pe_history.create()
     warehouse.forward_pe_history.replace_partitions(forward_pe.dedup_forward_pe(entries))
+    if warehouse.forward_pe_updates.has_partitions():
+        _open_generation(warehouse.forward_pe_updates)
+
+
+def upsert_history(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Let log entries replace the values that they beat. Repeating this changes no value."""
+    history, updates = warehouse.forward_pe_history, warehouse.forward_pe_updates
+    history.finish_interrupted_rewrite()
+    updates.append(entries.withColumn("generation", F.lit(updates.last_partition())))
+    waiting = _waiting(updates)
+    count = waiting.count()
+    if count and count > MAX_WAITING_SHARE * history.read().count():
+        history.upsert(waiting, version=forward_pe.PRECEDENCE)
+        _open_generation(updates)
+
+
+def history_entries(warehouse: Warehouse) -> DataFrame:
+    """The winning log entry of every stored ticker and quarter, waiting updates included."""
+    history, updates = warehouse.forward_pe_history.read(), warehouse.forward_pe_updates
+    if not updates.has_partitions() or _waiting(updates).isEmpty():
+        return history.drop("yyyymm")
+    return forward_pe.dedup_forward_pe(history.drop("yyyymm").unionByName(_waiting(updates)))
+
+
+def _waiting(updates: Table) -> DataFrame:
+    return updates.read_partitions([updates.last_partition()]).drop("generation")
+
+
+def _open_generation(updates: Table) -> None:
+    updates.overwrite_partition(updates.last_partition() + 1, _waiting(updates).limit(0))
 
 
 def stored_history(warehouse: Warehouse, ticker: str | None = None) -> DataFrame:
@@ -97,7 +134,7 @@ def stored_history(warehouse: Warehouse, ticker: str | None = None) -> DataFrame
 
     The ticker is pushed to the scan, where files sorted by it let most row groups be skipped.
     """
-    history = warehouse.forward_pe_history.read().select("ticker", "date", "forward_pe")
+    history = history_entries(warehouse).select("ticker", "date", "forward_pe")
     return history if ticker is None else history.where(F.col("ticker") == ticker)
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairband.plans.forward_pe import history_entries
 from fairband.queries import RUN_DATE
 from fairband.queries.valuation.snapshots import assemble_snapshot
 from fairband.sinks.warehouse import Warehouse
@@ -20,7 +21,7 @@ def stream_forward_pe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark)
     catch_up(pages.forward_pe_ingest(Feeds(spark, data_dir), warehouse))
     page_seq = F.when(F.col("from_page"), F.col("ingest_seq")).alias("page_seq")
-    return warehouse.forward_pe_history.read().select("ticker", "date", "forward_pe", page_seq)
+    return history_entries(warehouse).select("ticker", "date", "forward_pe", page_seq)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

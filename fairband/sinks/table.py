@@ -74,6 +74,10 @@ class Table:
         """Whether any partition has been written."""
         return bool(self._partitions())
 
+    def last_partition(self) -> int:
+        """The greatest value in a table partitioned by a number; 0 if nothing has been written."""
+        return max(map(int, self._partitions()), default=0)
+
     def stored_days(self, before: date | None = None) -> set[date]:
         """The days that a table partitioned by day holds. A day appears only when it is whole."""
         days = map(date.fromisoformat, self._partitions())

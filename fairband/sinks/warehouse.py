@@ -101,6 +101,9 @@ class Warehouse:
     forward_pe_history = _table(
         "stock_forward_pe_history", f"{FORWARD_PE}, yyyymm int", TICKER_DAY, BY_MONTH
     )
+    forward_pe_updates = _table(
+        "stock_forward_pe_updates", f"{FORWARD_PE}, generation int", TICKER_DAY, ("generation",)
+    )
     snapshots = _table(
         "stock_financial_data",
         f"{DATED}, {_doubles(SNAPSHOT_MEASURES)}, yyyymm int",

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fairband.functions.dates import utc_day, utc_hour
-from fairband.plans.forward_pe import compact_forward_pe, record_pages, uncopied_entries
+from fairband.plans.forward_pe import (
+    compact_forward_pe,
+    record_pages,
+    uncopied_entries,
+    upsert_history,
+)
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
 from fairband.sources.feeds import Feeds
 from fairband.sources.pages import is_blocked, page_arrivals, parse_watched_pages
 from fairband.streaming.runner import checkpointed_writer
-from fairband.valuation.forward_pe import PRECEDENCE, page_entries
+from fairband.valuation.forward_pe import page_entries
 
 ALERT_SHARE = 0.25
 
@@ -26,7 +31,7 @@ def forward_pe_ingest(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """
     landed = materialize(uncopied_entries(feeds, warehouse))
     if warehouse.forward_pe_history.has_partitions():
-        warehouse.forward_pe_history.upsert(landed, version=PRECEDENCE)
+        upsert_history(warehouse, landed)
     else:
         compact_forward_pe(feeds, warehouse)
     warehouse.forward_pe_log.append_new(landed)
@@ -34,7 +39,7 @@ def forward_pe_ingest(feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     def apply_batch(pages: DataFrame, _batch_no: int) -> None:
         watchlists = feeds.read("watchlists")
         parsed = materialize(parse_watched_pages(pages, page_arrivals(pages), watchlists))
-        warehouse.forward_pe_history.upsert(page_entries(parsed), version=PRECEDENCE)
+        upsert_history(warehouse, page_entries(parsed))
         record_pages(warehouse, parsed)
 
     return checkpointed_writer(

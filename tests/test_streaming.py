@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fairband.plans.forward_pe import compact_forward_pe, stored_history
 from fairband.queries import RUN_DATE
 from fairband.sinks.table import Table
 from fairband.sources.feeds import SCHEMAS, Feeds
@@ -15,7 +16,7 @@ from fairband.streaming import bars, pages, quotes
 from fairband.streaming.runner import drain
 from tests.support.compare import assert_same, expected
 from tests.support.failures import stops_at
-from tests.support.landing import NAN, NEXT_SESSION, Landing, rows_of
+from tests.support.landing import NAN, NEXT_SESSION, Landing, quarter_page, rows_of
 
 DELIVERIES = 3
 
@@ -125,6 +126,25 @@ def test_one_late_bar_rewrites_only_its_day_and_its_bucket(landing, warehouse):
     assert rows_of(warehouse.live_indicators.read().where("rsi < 100"), "ticker") == [("A",)]
 
 
+def test_a_few_pages_take_effect_at_once_and_rewrite_no_month(landing, warehouse):
+    tickers = [f"T{number}" for number in range(40)]
+    landing.land("watchlists", [(1, ",".join(tickers))])
+    landing.land("forward_pe_log", [(ticker, date(2024, 3, 31), 5.0) for ticker in tickers])
+    drain(pages.forward_pe_ingest(landing.feeds, warehouse))
+    files = warehouse.forward_pe_history.read().inputFiles()
+
+    for seq, value in ((2, 8), (1, 7)):
+        landing.page("T0", quarter_page(["2024-03"], [value]), seq=seq)
+        drain(pages.forward_pe_ingest(landing.feeds, warehouse))
+        assert rows_of(stored_history(warehouse, "T0"), "forward_pe") == [(8,)]
+    assert warehouse.forward_pe_history.read().inputFiles() == files
+
+    merged = rows_of(stored_history(warehouse))
+    compact_forward_pe(landing.feeds, warehouse)
+    assert rows_of(warehouse.forward_pe_history.read(), "ticker", "date", "forward_pe") == merged
+    assert not any("updates" in file for file in stored_history(warehouse).inputFiles())
+
+
 def test_the_history_starts_from_the_log_before_any_page_has_landed(spark, tmp_path, warehouse):
     (tmp_path / "forward_pe_pages.parquet").mkdir()
     log = [(seq, "A", date(2024, 3, 31), pe, None) for seq, pe in enumerate([5.0, 6.0, NAN])]
