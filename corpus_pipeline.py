@@ -1,11 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the folder with the corpus tables. All but the last return the documents' columns.
+``sf_dir`` is the folder with the corpus tables. All but the last return the documents' columns,
+extra ones of any name included, with their values unchanged. Every stage reads texts of any length
+whole, and gives no rows for none.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +26,17 @@ from fairband.llm.packing import pack_documents
 from fairband.llm.quality_classifier import fit_quality_classifier
 from fairband.llm.quality_rules import judge_quality
 from fairband.llm.tokens import tokenizer_file
-from fairband.runtime import scratch_folder
+from fairband.runtime import build_session, scratch_folder
+from fairband.sinks.files import Folder
+
+FINISHED = "_FINISHED"
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are long enough, varied enough and like a language of the corpus."""
+    """Keep the documents that are long enough, varied enough and like a language of the corpus.
+
+    Null and empty texts go. Ids play no part, so repeated rows stay or go together.
+    """
     return keep_where(docs, judge_quality, F.col("kept"))
 
 
@@ -30,6 +44,8 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the documents that the classifier takes for good.
 
     It learns from the unfiltered corpus, since the rules leave too few bad examples in ``docs``.
+    A null or empty text scores by the model's bias, a score right at the threshold stays, and
+    repeated rows stay or go together. Without any label, all documents stay.
     """
     labels = recipe.QUALITY.training_labels(read_table(spark, sf_dir, "labels"))
     model = fit_quality_classifier(read_table(spark, sf_dir, "documents"), labels)
@@ -37,17 +53,29 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The least id stays, and of rows that repeat it, one with the least text. Null and blank texts
+    belong to no group, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that quote no ten words in a row from the benchmark."""
+    """Keep the documents that quote no ten words in a row from the benchmark.
+
+    A shorter item counts if it is quoted whole. Null and empty texts stay, repeated rows stay or go
+    together, and an empty benchmark removes nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the documents' pieces with their token ids and their places in the sequences."""
+    """Return the documents' pieces with their token ids and their places in the sequences.
+
+    A null or empty text is the end id alone. Every row is packed, whether its id is null or
+    repeated, and pieces of equal length are placed in the order of their ids.
+    """
     pieces = pack_documents(docs, tokenizer_file(recipe.VOCABULARY), recipe.END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -61,10 +89,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
-    folder, docs = scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, passing each result on as Parquet; return the last.
+
+    Results go under ``output``, or else to a new place in the shared folder. A run with the output
+    of a stopped one resumes after its last finished stage, so a changed corpus needs a new output.
+    Each attempt at a stage has its own folder, and nothing is overwritten.
+    """
+    root = Folder(spark, output or scratch_folder(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if marks := root.matches(f"{name}/*/{FINISHED}"):
+            attempt = Folder(spark, posixpath.dirname(marks[0].path))
+        else:
+            attempt = root / name / uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            attempt.mark(FINISHED)
+        docs = spark.read.parquet(attempt.path)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()
