@@ -5,17 +5,17 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, prose, with_extras
+from tests.llm.support import ODD_TEXTS, documents, prose, with_extras
 from tests.support.landing import rows_of
 
 QUESTION = "Which of the seven moons of Zorb is the coldest one in spring?"
 CLEAN = list(range(60))
 
 
-def land(folder, documents=(), labels=(), benchmark=()):
+def land(folder, docs=(), labels=(), benchmark=()):
     number, text = pa.int64(), pa.string()
     tables = {
-        "documents": (documents, {"doc_id": number, "text": text, "lang": text}),
+        "documents": (docs, {"doc_id": number, "text": text, "lang": text}),
         "labels": (labels, {"doc_id": number, "quality": number}),
         "benchmark": (benchmark, {"item_id": number, "text": text}),
     }
@@ -32,10 +32,10 @@ def corpus_dir(tmp_path_factory):
     texts |= dict(enumerate([*ODD_TEXTS, prose(200, "loud").upper()], 100))
     texts |= {n: f"{prose(150, n)} Click here to buy now." for n in range(200, 240)}
     texts |= {300: texts[1], 301: f"{texts[2]} The end.", 400: f"{prose(150, 400)} {QUESTION}"}
-    documents = [(doc_id, text, "en") for doc_id, text in texts.items()]
+    docs = [(doc_id, text, "en") for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id < 100)) for doc_id in [*CLEAN, *range(200, 240)]]
-    documents += [documents[3], (None, None, None)]
-    return land(tmp_path_factory.mktemp("corpus"), documents, labels, [(0, QUESTION)])
+    docs += [docs[3], (None, None, None)]
+    return land(tmp_path_factory.mktemp("corpus"), docs, labels, [(0, QUESTION)])
 
 
 def test_each_stage_removes_its_own_cases_and_changes_no_column(spark, corpus_dir, tmp_path):
@@ -58,5 +58,42 @@ def test_a_run_packs_every_clean_document_whole(spark, corpus_dir):
     assert [doc_id for doc_id, tokens, packed in totals if tokens == packed] == CLEAN
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def set_stages(first, second):
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    stop = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    set_stages("doc_id < 3", stop)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    set_stages(stop, "doc_id > 0")
+    assert rows_of(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)), "doc_id") == [(1,), (2,)]
+
+
+def test_later_stages_cope_with_the_odd_rows_that_the_rules_would_remove(spark, corpus_dir):
+    rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (None, None), (None, ODD_TEXTS[3])]
+    docs = with_extras(documents(spark, rows), "start", "length", "node", "ids")
+    stages, every_id = dict(corpus_pipeline.STAGES), rows_of(docs, "doc_id")
+
+    def ids_after(name, condition="true"):
+        return rows_of(stages[name](spark, docs, corpus_dir).where(condition), "doc_id")
+
+    assert ids_after("near_dedup") == [(None,), (None,), *((n,) for n in range(len(ODD_TEXTS)))]
+    assert ids_after("decontamination") == every_id
+    assert ids_after("packing", "start = 0") == every_id
+
+
+def test_without_labels_the_classifier_keeps_every_row(spark, tmp_path):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (None, None)])
+    kept = corpus_pipeline.pass_quality_classifier(spark, docs, land(tmp_path))
+    assert rows_of(kept) == rows_of(docs)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, land(tmp_path)).isEmpty()
