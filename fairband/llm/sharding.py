@@ -2,8 +2,8 @@
 
 Keys are sampled in proportion to their records' sizes, and the sample's quantiles cut the key space
 into many more ranges than there are shards. The ranges are then measured exactly, and overfull ones
-are sampled and cut again. Each shard is a run of neighbouring ranges. Records are numbered range by
-range, so no task sorts a whole shard.
+are sampled and cut again. Each shard is a run of neighbouring ranges, and a large one is divided
+into *parts* of bounded size. One task sorts, numbers and writes each part.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ class Sampling:
     There are ``ranges_per_shard`` ranges for each shard, or more if they would exceed
     ``range_size``, aiming at ``max_ranges`` at most. A round of sampling collects about
     ``samples_per_range`` keys per range, so these numbers bound all that leaves the executors.
+    Smaller ranges of a shard are joined into parts of up to ``range_size``.
     """
 
     ranges_per_shard: int = 128
@@ -41,6 +42,11 @@ class Sampling:
     max_ranges: int = 100_000
     samples_per_range: int = 8
 
+    def aim(self, total: int, shards: int) -> float:
+        """The size that a range should have."""
+        wanted = max(shards * self.ranges_per_shard, total / self.range_size)
+        return total / max(shards, min(wanted, self.max_ranges))
+
 
 def assign_shards(
     records: DataFrame,
@@ -54,9 +60,10 @@ def assign_shards(
 
     The key is an integer, string, binary value or date, and nulls come first. Equal keys stay
     together unless their range is overfull; then ``identity`` tells their records apart. Records
-    that are equal in both always share a shard. A null or smaller ``size`` counts as 1. Shards
-    differ by about one range or one record, whichever is larger, and stay empty only if there are
-    too few records. All columns are kept, but for earlier ones named ``shard`` or ``slot``.
+    that are equal in both share a shard, unless they alone overfill a range. A null or smaller
+    ``size`` counts as 1. Shards differ by about one range or one record, whichever is larger, and
+    stay empty only if there are too few records. All columns are kept, but for earlier ones named
+    ``shard`` or ``slot``.
     """
     keyed = records.select(
         whole_row(),
@@ -64,26 +71,53 @@ def assign_shards(
         F.xxhash64(identity, key).alias("tie"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    # Repeated records are weighed together, or a sample could miss them however many they are.
-    totals = F.sum("size").alias("size"), F.count("*").alias("records")
-    sizes = keyed.groupBy("key", "tie").agg(*totals)
-    splitters, loads = _choose_ranges(materialize(sizes), shards, sampling)
-    layout = records.sparkSession.createDataFrame(_lay_out(loads, shards))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie"))
+    sizes = _weigh(keyed)
+    aim = sampling.aim(sizes.agg(F.sum("size")).first()[0] or 0, shards)
+    repeated = sizes.where((F.col("records") > 1) & (F.col("size") > OVERFULL * aim)).select("tie")
+    if not repeated.isEmpty():
+        # Each of these outweighs a range, so there are fewer of them than ranges.
+        keyed = _tell_copies_apart(keyed, F.broadcast(repeated))
+        sizes = _weigh(keyed)
+    splitters, loads = _choose_ranges(sizes, aim, sampling)
+    layout = _lay_out(loads, shards, sampling.range_size)
     placed = (
         keyed.withColumn("range", _range_of(splitters))
-        .withColumn("place", place)
-        .join(F.broadcast(layout), "range", "left")
+        .join(F.broadcast(records.sparkSession.createDataFrame(layout)), "range", "left")
+        .repartitionById(max(len(layout["part"].unique()), 1), "part")
     )
-    slot = F.col("first_slot") + F.col("place") - 1
-    return unpack_row(placed, {"shard": F.col("shard"), "slot": slot})
+    place = F.row_number().over(Window.partitionBy("part", "range").orderBy("key", "tie"))
+    return unpack_row(placed, {"shard": F.col("shard"), "slot": F.col("first_slot") + place - 1})
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files are each in slot order."""
+    """Write the result of :func:`assign_shards` to a new folder, with one subfolder per shard.
+
+    Each part becomes one file. Read by their numbers, a shard's files give its slots in order.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _weigh(keyed: DataFrame) -> DataFrame:
+    """Weigh repeated records together, or a sample could miss them however many they are."""
+    totals = F.sum("size").alias("size"), F.count("*").alias("records")
+    return materialize(keyed.groupBy("key", "tie").agg(*totals))
+
+
+def _tell_copies_apart(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each copy of the ``repeated`` records its own tie, from its number among the copies.
+
+    They are counted by the split that they were read from, so no task holds them all.
+    """
+    copies = keyed.join(repeated, "tie", "semi").withColumn("split", F.spark_partition_id())
+    copies = materialize(copies)
+    so_far = F.sum("count").over(Window.partitionBy("tie").orderBy("split"))
+    counts = copies.groupBy("tie", "split").count().withColumn("so_far", so_far)
+    from_last = F.row_number().over(Window.partitionBy("tie", "split").orderBy("size"))
+    tie = F.xxhash64("tie", F.col("so_far") - from_last)
+    numbered = copies.join(counts, ["tie", "split"]).withColumn("tie", tie).select(keyed.columns)
+    return keyed.join(repeated, "tie", "anti").unionByName(materialize(numbered))
+
+
 def _position(key: object, tie: float) -> Position:
     return key is not None, key, tie
 
@@ -98,14 +132,11 @@ def _range_of(splitters: Sequence[Position]) -> Column:
 
 
 def _choose_ranges(
-    sizes: DataFrame, shards: int, sampling: Sampling
+    sizes: DataFrame, aim: float, sampling: Sampling
 ) -> tuple[list[Position], list[Row]]:
     """Subdivide until no range that can be cut is overfull; return splitters and exact loads."""
     splitters: list[Position] = []
     loads = _measure(sizes, splitters)
-    total = sum(load.size for load in loads)
-    wanted = max(shards * sampling.ranges_per_shard, total / sampling.range_size)
-    aim = total / max(shards, min(wanted, sampling.max_ranges))
     for attempt in itertools.count():
         overfull = [load.range for load in loads if load.divisible and load.size > OVERFULL * aim]
         if not overfull:
@@ -158,16 +189,19 @@ def _quantiles(sample: Sequence[tuple[Position, float]], aim: float) -> list[Pos
     return cuts
 
 
-def _lay_out(loads: Sequence[Row], shards: int) -> pa.Table:
+def _lay_out(loads: Sequence[Row], shards: int, part_size: int) -> pa.Table:
     """Deal the ranges out in order, closing each shard nearest to its share of what is left."""
     left = sum(load.size for load in loads)
     layout, shard, filled, slot = [], 0, 0, 0
+    part, in_part = -1, 0
     for done, load in enumerate(loads):
         later_shards = shards - shard - 1
         is_full = filled + load.size / 2 > left / (later_shards + 1)
         if filled and later_shards and (is_full or len(loads) - done <= later_shards):
             shard, left, filled, slot = shard + 1, left - filled, 0, 0
-        layout.append({"range": load.range, "shard": shard, "first_slot": slot})
-        filled, slot = filled + load.size, slot + load.records
-    schema = pa.schema({"range": pa.int32(), "shard": pa.int32(), "first_slot": pa.int64()})
-    return pa.Table.from_pylist(layout, schema)
+        if not filled or in_part + load.size > part_size:
+            part, in_part = part + 1, 0
+        layout.append({"range": load.range, "shard": shard, "part": part, "first_slot": slot})
+        filled, in_part, slot = filled + load.size, in_part + load.size, slot + load.records
+    numbers = dict.fromkeys(("range", "shard", "part"), pa.int32())
+    return pa.Table.from_pylist(layout, pa.schema({**numbers, "first_slot": pa.int64()}))

@@ -4,13 +4,14 @@ import random
 import zlib
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fairband.llm import queries
 from fairband.llm.corpus import read_table
 from fairband.llm.sharding import Sampling, assign_shards, write_shards
-from tests.llm.support import with_extras
+from tests.llm.support import plan_of, with_extras
 from tests.support.landing import rows_of
 
 
@@ -58,15 +59,19 @@ def test_an_overfull_key_is_subdivided_and_small_groups_are_not(spark):
     assert found.groupby("shard").size().tolist() == pytest.approx([8000 / 6] * 6, rel=0.1)
 
 
-def test_a_record_that_is_repeated_endlessly_gets_a_shard_to_itself(spark):
+@pytest.mark.parametrize("shards", [3, 12])
+def test_a_record_that_is_repeated_endlessly_upsets_no_shard(spark, shards):
     number = F.when(F.col("id") % 3 > 0, F.col("id"))
     rows = spark.range(300_000).withColumns({"id": number, "key": number, "size": F.lit(1)})
-    found = sharded(rows, 3, sampling=Sampling(ranges_per_shard=16)).groupBy("shard").count()
-    assert [count for _, count in rows_of(found)] == pytest.approx([100_000] * 3, rel=0.1)
+    found = sharded(rows, shards, sampling=Sampling(ranges_per_shard=16)).toArrow().to_pandas()
+    assert (len(found), found["id"].nunique()) == (300_000, 200_000)
+    assert_gapless(found)
+    counts = found.groupby("shard").size().tolist()
+    assert counts == pytest.approx([300_000 / shards] * shards, rel=0.1)
 
 
 def test_the_partitioning_of_the_input_does_not_matter(spark, skewed, many_partitions):
-    rows = records(spark, skewed[::10])
+    rows = records(spark, [*skewed[::10], *skewed[:1] * 400])
     assert rows_of(sharded(rows.coalesce(1), 5)) == rows_of(sharded(rows.repartition(7), 5))
 
 
@@ -89,6 +94,17 @@ def test_written_shards_read_back_whole(spark, skewed, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *found.columns) == rows_of(found)
 
 
+def test_a_large_shard_is_a_few_files_of_consecutive_slots(spark, tmp_path, capsys):
+    rows = records(spark, [(n, str(n), 1) for n in range(3000)])
+    found = sharded(rows, 2, sampling=Sampling(ranges_per_shard=64, range_size=600))
+    assert plan_of(found, capsys).count(" Exchange ") == 1
+    write_shards(found, str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert (len(files), slots) == (3, list(range(len(slots))))
+
+
 def test_on_the_sample_corpus(spark, sample_dir):
     found = queries.document_shards(spark, sample_dir).toPandas()
     texts = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
