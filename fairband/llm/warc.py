@@ -40,6 +40,7 @@ GZIP_START = b"\x1f\x8b\x08"
 RECORD_START = b"WARC/1."
 BLANK_LINE = b"\r\n\r\n"
 LONGEST_HEADER = 1 << 16
+CHECKSUMS = ("md5", "sha1", "sha256", "sha512")
 HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 
 INDEX = "page_id long, file string, offset long, length long"
@@ -109,7 +110,8 @@ def scan_warc(
     A stretch is an ``intact`` record, whose framing and checksums hold, or the damaged bytes up to
     the next record. It has its ``file``, ``offset``, ``length`` and the SHA-256 ``digest`` of its
     stored bytes; a record also has its ``record_id``, ``target_uri`` and, if wanted, ``block``.
-    A task reads one split of a file, and beyond it only to finish its last stretch.
+    A task reads one split of a file, and beyond it only to finish its last stretch. Apart from the
+    blocks that it returns, it holds a few megabytes, however long a record or the damage is.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
@@ -118,7 +120,7 @@ def scan_warc(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
-            rows = _scan_split(split["path"], split["start"], split_bytes, with_blocks)
+            rows = scan_split(split["path"], split["start"], split_bytes, with_blocks)
             while batch := list(itertools.islice(rows, ROWS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*batch)), schema=schema)
 
@@ -131,49 +133,47 @@ class Record:
 
     length: int
     fields: dict[str, str]
-    block: bytes
+    block: bytes | None
 
 
 class RecordFinder:
-    """Finds and checks records in a file. Places count from where the file was opened."""
+    """Finds and checks the records of a file, of which it holds only a sliding window."""
 
     def __init__(self, file: pa.NativeFile, is_compressed: bool):
         self.file = file
+        self.size = file.size()
         self.is_compressed = is_compressed
-        self.data = bytearray()
+        self.first, self.window = 0, b""
 
     def read(self, place: int, length: int) -> bytes:
         """Up to ``length`` bytes; fewer only at the end of the file."""
-        while len(self.data) < place + length and (more := self.file.read(READ_AHEAD)):
-            self.data += more
-        return bytes(self.data[place : place + length])
-
-    def next_start(self, place: int) -> int:
-        """The first place from here on at which a record begins, or else the end of the file."""
+        if not self.first <= place <= self.first + len(self.window):
+            self.first, self.window = place, b""
+        end = self.first + len(self.window)
+        if end < min(place + length, self.size):
+            # A record is hashed after it has been checked, so some of what lies behind is kept.
+            kept = max(self.first, place - READ_AHEAD)
+            more = self.file.read_at(min(max(length, READ_AHEAD), self.size - end), end)
+            self.first, self.window = kept, self.window[kept - self.first :] + more
+        return self.window[place - self.first : place - self.first + length]
+
+    def parts(self, place: int, length: int) -> Iterator[bytes]:
+        """A stretch of any length, bit by bit."""
+        for done in range(0, length, READ_AHEAD):
+            yield self.read(place + done, min(READ_AHEAD, length - done))
+
+    def next_start(self, place: int, stop: int) -> int:
+        """The first place from here on at which a record begins, or ``stop`` if that is nearer."""
         marker = GZIP_START if self.is_compressed else RECORD_START
-        while len(ahead := self.read(place, INFLATED_AT_ONCE)) >= len(marker):
+        while place < stop and len(ahead := self.read(place, INFLATED_AT_ONCE)) >= len(marker):
             found = ahead.find(marker)
-            if found >= 0 and self._begins_record(place + found):
-                return place + found
+            if found >= 0 and self.begins_record(place + found):
+                return min(place + found, stop)
             place += found + 1 if found >= 0 else len(ahead) - len(marker) + 1
-        return place + len(ahead)
+        return stop
 
-    def record_at(self, place: int) -> Record | None:
-        """The record that begins here, unless it is damaged."""
-        if not self.is_compressed:
-            length = _parse_header(self.read(place, LONGEST_HEADER))[2]
-            return _checked(self.read(place, length), length)
-        inflater, parts, end = zlib.decompressobj(GZIP_FORMAT), [], place
-        try:
-            while not inflater.eof and (stored := self.read(end, INFLATED_AT_ONCE)):
-                parts.append(inflater.decompress(stored))
-                end += len(stored)
-        except zlib.error:
-            return None
-        length = end - len(inflater.unused_data) - place
-        return _checked(b"".join(parts), length) if inflater.eof else None
-
-    def _begins_record(self, place: int) -> bool:
+    def begins_record(self, place: int) -> bool:
+        """Whether a record's first line is here, whatever state the rest of it is in."""
         opening = self.read(place, 1024)
         if self.is_compressed:
             try:
@@ -182,23 +182,57 @@ class RecordFinder:
                 return False
         return opening.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"))
 
+    def record_at(self, place: int, with_block: bool) -> Record | None:
+        """The record that begins here, unless it is damaged."""
+        return (self._compressed if self.is_compressed else self._plain)(place, with_block)
+
+    def _plain(self, place: int, with_block: bool) -> Record | None:
+        length = _parse_header(self.read(place, LONGEST_HEADER))[2]
+        if place + length > self.size:
+            return None
+        # A damaged length can be huge, so a long record's end is looked at before its block.
+        closing = place + length - len(BLANK_LINE)
+        if length > READ_AHEAD and self.file.read_at(len(BLANK_LINE), closing) != BLANK_LINE:
+            return None
+        checked = _checked(self.parts(place, length), with_block)
+        return checked and Record(length, *checked)
 
-def _scan_split(location: str, start: int, size: int, with_blocks: bool) -> Iterator[tuple]:
+    def _compressed(self, place: int, with_block: bool) -> Record | None:
+        inflater, end = zlib.decompressobj(GZIP_FORMAT), place
+
+        def inflated() -> Iterator[bytes]:
+            nonlocal end
+            while not inflater.eof and (stored := self.read(end, INFLATED_AT_ONCE)):
+                end += len(stored)
+                yield inflater.decompress(stored)
+
+        try:
+            checked = _checked(inflated(), with_block)
+        except zlib.error:
+            return None
+        length = end - len(inflater.unused_data) - place
+        return Record(length, *checked) if checked and inflater.eof else None
+
+
+def scan_split(location: str, start: int, size: int, with_blocks: bool) -> Iterator[tuple]:
     """The records that begin in a split, each followed by any damaged bytes after it."""
     system, path = _resolve(location)
     name = path.rpartition("/")[2]
     with system.open_input_file(path) as file:
-        file.seek(start)
         finder = RecordFinder(file, name.endswith(".gz"))
-        place, end = finder.next_start(0) if start else 0, finder.next_start(size)
-        while place < min(end, file.size() - start):
-            record = finder.record_at(place)
-            length = record.length if record else finder.next_start(place + 1) - place
-            digest = hashlib.sha256(finder.read(place, length)).hexdigest()
-            fields = record.fields if record else {}
+        end = min(start + size, finder.size)
+        place = finder.next_start(start, end) if start else 0
+        if place == end:
+            return
+        while place < end or (place < finder.size and not finder.begins_record(place)):
+            record = finder.record_at(place, with_blocks)
+            length = record.length if record else finder.next_start(place + 1, finder.size) - place
+            digest = hashlib.sha256()
+            for part in finder.parts(place, length):
+                digest.update(part)
+            fields, block = (record.fields, record.block) if record else ({}, None)
             names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-            block = record.block if record and with_blocks else None
-            yield name, start + place, length, digest, record is not None, *names, block
+            yield name, place, length, digest.hexdigest(), record is not None, *names, block
             place += length
 
 
@@ -213,17 +247,35 @@ def _parse_header(content: bytes) -> tuple[dict[str, str], int, int]:
     return fields, header.end(), header.end() + int(fields["content-length"]) + len(BLANK_LINE)
 
 
-def _checked(content: bytes, stored_length: int) -> Record | None:
-    fields, block_start, length = _parse_header(content)
-    if length != len(content) or not content.endswith(BLANK_LINE):
+def _checked(
+    content: Iterator[bytes], with_block: bool
+) -> tuple[dict[str, str], bytes | None] | None:
+    """A record's fields and, if wanted, its block, provided that its framing and checksum hold."""
+    head = b""
+    for part in content:
+        head += part
+        if BLANK_LINE in head or len(head) >= LONGEST_HEADER:
+            break
+    fields, block_start, length = _parse_header(head)
+    if not length:
         return None
-    block = content[block_start : -len(BLANK_LINE)]
     algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        actual = hashlib.new(algorithm, block).digest()
-        if stated != actual.hex() and stated.rstrip("=") != _base32(actual):
+    checksum = hashlib.new(algorithm) if algorithm in CHECKSUMS else None
+    left, block, closing = int(fields["content-length"]), [], b""
+    for part in itertools.chain([head[block_start:]], content):
+        inside, closing = part[:left], closing + part[left:]
+        left -= len(inside)
+        if len(closing) > len(BLANK_LINE):
             return None
-    return Record(stored_length, fields, block)
+        if checksum:
+            checksum.update(inside)
+        if with_block:
+            block.append(inside)
+    if closing != BLANK_LINE:
+        return None
+    if checksum and stated.rstrip("=") not in (checksum.hexdigest(), _base32(checksum.digest())):
+        return None
+    return fields, b"".join(block) if with_block else None
 
 
 def _base32(digest: bytes) -> str:

@@ -3,12 +3,14 @@
 import gzip
 import hashlib
 import itertools
+import re
+import tracemalloc
 from datetime import datetime
 
 import pytest
 
 from fairband.llm import fixity
-from fairband.llm.warc import resource_record, scan_warc, write_warc
+from fairband.llm.warc import resource_record, scan_split, scan_warc, write_warc
 from tests.llm.support import ODD_TEXTS, prose, with_extras
 from tests.support.landing import rows_of
 
@@ -74,6 +76,33 @@ def test_stretches_cover_a_damaged_file_exactly(spark, tmp_path, name, store):
     assert rows_of(scanned, "offset", "digest", "intact") == wanted
 
 
+@pytest.mark.parametrize(("name", "store"), [("a.warc", record), ("a.warc.gz", member)])
+def test_splits_may_end_anywhere(tmp_path, name, store):
+    file = tmp_path / name
+    file.write_bytes(store(0) + b"junk" + store(1) + flipped(store(2), 300) + store(3) + b"junk")
+    size = file.stat().st_size
+    whole = list(scan_split(str(file), 0, size, True))
+    assert [stretch[4] for stretch in whole] == [True, False] * 3
+    for cut in range(1, size):
+        halves = scan_split(str(file), 0, cut, True), scan_split(str(file), cut, size, True)
+        assert list(itertools.chain(*halves)) == whole
+
+
+@pytest.mark.parametrize(("name", "store"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_huge_records_and_long_damage_take_little_memory(tmp_path, name, store):
+    overstated = re.sub(rb"Content-Length: \d+", b"Content-Length: 60000000", record(0))
+    parts = [store(overstated), store(record(1, "x" * (40 << 20))), bytes(40 << 20)]
+    parts.append(store(record(2)))
+    (tmp_path / name).write_bytes(b"".join(parts))
+    tracemalloc.start()
+    found = list(scan_split(str(tmp_path / name), 0, 1 << 30, False))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    digests = (hashlib.sha256(part).hexdigest() for part in parts)
+    assert [stretch[3:5] for stretch in found] == list(zip(digests, [False, True] * 2))
+    assert peak < 24 << 20
+
+
 def test_every_kind_of_fault_is_located_and_given_a_source(spark, tmp_path):
     good = [member(n) for n in range(60)]
     bad = [*good[:7], flipped(good[7], 300), *good[8:20], bytes(len(good[20])), *good[21:59]]
