@@ -8,10 +8,12 @@ and a task places them as they stream by, so it remembers open sequences but nev
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +32,7 @@ MAX_TASKS = 200_000
 SEQUENCE_BITS = 32
 ENCODED_AT_ONCE = 1 << 20
 
-PIECES = "start long, length long, doc_tokens long, ids binary"
+PIECES = "start long, length long, doc_tokens long, ids binary, salt long"
 
 
 class OpenSequences:
@@ -87,8 +89,9 @@ def cut_documents(
     """Tokenize each ``text``, append ``end_id``, and cut the ids into full windows and a rest.
 
     Returns per piece its ``doc_id``, ``start`` and ``length`` in tokens, the document's
-    ``doc_tokens`` and the ``ids``. A null or empty text is the end id alone. Every row is cut,
-    whether its ``doc_id`` is null or repeated. Other columns are ignored.
+    ``doc_tokens``, the ``ids`` and a ``salt`` that spreads the documents over pools. A null or
+    empty text is the end id alone. Every row is cut, whether its ``doc_id`` is null or repeated.
+    Other columns are ignored.
     """
     keep_batches_small(docs.sparkSession)
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
@@ -96,7 +99,9 @@ def cut_documents(
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(PIECES)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
         for batch in batches:
+            salts = np.fromiter(_salts(batch["row_hash"].to_pylist(), seen), np.int64)
             for first, part in slices(batch["text"], ENCODED_AT_ONCE):
                 ids, bounds = encoder().encode(part)
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
@@ -107,10 +112,22 @@ def cut_documents(
                 lengths = np.minimum(sizes[owners] - starts, window)
                 pieces = cut_bytes(ended.tobytes(), np.append(0, np.cumsum(lengths)) * ID_BYTES)
                 doc_ids = batch["doc_id"].take(first + owners)
-                columns = [doc_ids, starts, lengths, sizes[owners], pieces]
+                columns = [doc_ids, starts, lengths, sizes[owners], pieces, salts[first + owners]]
                 yield pa.record_batch(columns, names=schema.names)
 
-    return texts.mapInArrow(cut, schema)
+    return texts.withColumn("row_hash", F.xxhash64("doc_id", "text")).mapInArrow(cut, schema)
+
+
+def _salts(row_hashes: list[int], seen: Counter[int]) -> Iterator[int]:
+    """A row's hash, which is varied for each further copy of that row in the same task.
+
+    Copies are interchangeable, so a task that runs again on reordered rows gives the same result.
+    """
+    task = TaskContext.get().partitionId()
+    for row_hash in row_hashes:
+        earlier = seen[row_hash]
+        seen[row_hash] += 1
+        yield row_hash ^ (task << 32 | earlier) if earlier else row_hash
 
 
 def pool_count(docs: DataFrame, documents_per_pool: int = DOCUMENTS_PER_POOL) -> int:
@@ -121,14 +138,15 @@ def pool_count(docs: DataFrame, documents_per_pool: int = DOCUMENTS_PER_POOL) ->
 def pack_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` of each piece from :func:`cut_documents`.
 
-    All other columns are carried along. Equal lengths are taken in the order of ``doc_id`` and
-    ``start``, so the result does not depend on the partitioning. Sequence ids have gaps.
+    The ``salt`` is used up, and all other columns are carried along. Equal lengths are taken in the
+    order of ``doc_id`` and ``start``, so unless whole rows repeat, the result does not depend on
+    the partitioning. Sequence ids have gaps.
     """
-    pool = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(pools)).alias("pool")
+    pool = F.pmod(F.xxhash64("salt", "start"), F.lit(pools)).alias("pool")
     ordered = (
         pieces.select(whole_row(), pool, "length")
         .repartitionById(min(pools, MAX_TASKS), F.col("pool").cast("int"))
-        .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.start")
+        .sortWithinPartitions("pool", F.desc("length"), "row.doc_id", "row.start", "row.salt")
     )
     schema = StructType([ordered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
@@ -145,7 +163,8 @@ def pack_pieces(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFram
             yield pa.record_batch([batch["row"], *added], names=schema.names)
 
     placed = ordered.mapInArrow(place, schema)
-    return unpack_row(placed, {name: F.col(name) for name in ("sequence_id", "offset")})
+    results = {name: F.col(name) for name in ("sequence_id", "offset")}
+    return unpack_row(placed, results).drop("salt")
 
 
 def pack_documents(

@@ -86,7 +86,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_documents(docs, tokenizer_file(recipe.VOCABULARY), recipe.END_OF_DOCUMENT)
     digests = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "salt"
     )
     return pack_pieces(digests, pool_count(docs))
 

@@ -93,6 +93,24 @@ def test_null_and_repeated_ids_and_no_documents(spark, vocabulary):
     assert packing.pack_documents(docs.limit(0), vocabulary, END).isEmpty()
 
 
+@pytest.mark.parametrize("text", ["'the same'", "format_string('%04d', id)"])
+def test_rows_that_share_an_id_are_spread_over_all_pools(spark, vocabulary, text):
+    docs = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text")
+    packed = packing.pack_pieces(packing.cut_documents(docs, vocabulary, END), 4)
+    pools = packed.selectExpr(f"shiftright(sequence_id, {packing.SEQUENCE_BITS}) AS pool")
+    loads = [count for _, count in rows_of(pools.groupBy("pool").count())]
+    assert loads == pytest.approx([1000] * 4, rel=0.15)
+
+
+def test_a_task_that_meets_its_rows_in_another_order_salts_them_alike(spark, vocabulary):
+    def pieces(order):
+        rows = spark.range(600).selectExpr("id % 7 AS doc_id", "string(id % 2) AS text", "id")
+        docs = rows.sortWithinPartitions("id", ascending=order)
+        return rows_of(packing.cut_documents(docs, vocabulary, END))
+
+    assert pieces(True) == pieces(False)
+
+
 def test_on_the_sample_corpus(spark, sample_dir, encode):
     pieces = queries.packed_pieces(spark, sample_dir)
     wanted = []
