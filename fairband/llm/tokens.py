@@ -10,6 +10,7 @@ import os
 import string
 from array import array
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
 MEMORY_SLOTS = 1 << 22
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 128
 
 SPACE, LETTER, STOP = range(3)
 CUT_CLASSES = byte_table(WHITESPACE, string.ascii_letters.encode(), b".,;:!?")
@@ -79,7 +80,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memory = WordMemory()
-        spaces, probe = self._tokenize(pa.array([WHITESPACE.decode(), PROBE])).to_pylist()
+        self.ends_word = _word_ends(self.tokenizer)
+        spaces, probe = self._tokenize([WHITESPACE.decode(), PROBE])
         self.by_words = not spaces and self._encode_words(pa.array([PROBE]))[0] == probe
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +89,7 @@ class Encoder:
         if self.by_words:
             ids, bounds = self._encode_words(texts)
         else:
-            ids, bounds = raw_bytes(self._tokenize(texts))
+            ids, bounds = raw_bytes(pa.array(self._tokenize(_decoded(texts)), pa.large_binary()))
         return np.frombuffer(ids, np.uint32), bounds // ID_BYTES
 
     def _encode_words(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -99,16 +101,33 @@ class Encoder:
         cuts = np.flatnonzero(starts_word)
         words = cut_bytes(data, cuts).dictionary_encode()
         bare = pc.ascii_ltrim_whitespace(words.dictionary.view(pa.string())).cast(pa.large_binary())
-        ids, word_bounds = raw_bytes(self.memory.ids_of(bare, self._tokenize).take(words.indices))
+        of_each = self.memory.ids_of(bare, self._tokenize_words)
+        ids, word_bounds = raw_bytes(of_each.take(words.indices))
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        raw, encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), []
-        for first in range(0, len(raw), WORDS_PER_CALL):
-            part = [text.decode(errors="replace") for text in raw[first : first + WORDS_PER_CALL]]
-            results = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            encoded += [array("I", result.ids).tobytes() for result in results]
-        return pa.array(encoded, pa.large_binary())
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words of letters are encoded many to a line, at half the cost.
+
+        Each of them has at least one token that marks a word's end. So if a line has as many such
+        tokens as words, they divide its ids. All other words are encoded one by one.
+        """
+        spelt, found = _decoded(words), {}
+        plain = list(filter(str.isalpha, spelt)) if self.ends_word.any() else []
+        for line in _in_calls(plain):
+            (ids,) = self._tokenize([" ".join(line)])
+            stops = (np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) + 1) * ID_BYTES
+            if len(stops) == len(line):
+                found.update(zip(line, [ids[a:b] for a, b in pairwise([0, *stops.tolist()])]))
+        others = [word for word in spelt if word not in found]
+        found.update(zip(others, self._tokenize(others)))
+        return pa.array([found[word] for word in spelt], pa.large_binary())
+
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        return [
+            array("I", result.ids).tobytes()
+            for part in _in_calls(texts)
+            for result in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        ]
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
@@ -128,3 +147,20 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
         return state["encoder"]
 
     return encoder
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks its token as the end of a word."""
+    suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    marked = np.zeros(max(ids.values()) + 1, bool)
+    marked[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
+    return marked
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in raw]
+
+
+def _in_calls(texts: list[str]) -> list[list[str]]:
+    return [texts[first : first + WORDS_PER_CALL] for first in range(0, len(texts), WORDS_PER_CALL)]
