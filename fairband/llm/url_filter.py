@@ -27,6 +27,10 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only say where a visitor came from.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid|mc_cid|mc_eid)(=|$)"
 
+# The escapes of letters, digits and "-._~", which RFC 3986 allows everywhere as they are.
+NEEDLESS_ESCAPE = r"(?i)%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
+ESCAPE = r"(?i)%[0-9a-f]{2}"
+
 # A block is one cache line of eight 64-bit words, and a URL sets one bit in each of them.
 BLOCK_WORDS = 8
 BLOCK_BITS = 64 * BLOCK_WORDS
@@ -44,10 +48,12 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of the same page, or null if there is no host.
 
     The scheme, user, ``www.``, default port, fragment, tracking parameters and trailing slashes
-    are dropped. The host is put in lower case and the other parameters are sorted.
+    are dropped. The host is put in lower case and the other parameters are sorted. Escapes get one
+    spelling and the path's ``.`` and ``..`` are resolved, so that neither can hide a listed page.
     """
     host, path, query = (F.regexp_extract(F.trim(url), URL_PARTS, part) for part in (1, 2, 3))
     host = F.regexp_replace(ascii_lower(host), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
+    path, query = _without_dot_segments(_with_plain_escapes(path)), _with_plain_escapes(query)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", F.rtrim(path, F.lit("/")), query))
@@ -98,6 +104,32 @@ def with_possible_hit(rows: DataFrame, bloom: DataFrame, blocks: int) -> DataFra
     return probed.select(*rows.columns, possible.alias("possible"))
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    def respelt(part: Column) -> Column:
+        opening, letter = F.substring(part, 1, 3), F.unhex(F.substring(part, 2, 2)).cast("string")
+        plain = (
+            F.when(opening.rlike(NEEDLESS_ESCAPE), letter)
+            .when(opening.rlike(ESCAPE), F.upper(opening))
+            .otherwise(opening)
+        )
+        return F.concat(plain, F.substr(part, F.lit(4)))
+
+    rewritten = F.array_join(F.transform(F.split(text, "(?=%)"), respelt), "")
+    return F.when(text.contains("%"), rewritten).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(reached: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.regexp_replace(reached, "/[^/]*$", ""))
+            .when(segment == ".", reached)
+            .otherwise(F.concat(reached, F.lit("/"), segment))
+        )
+
+    resolved = F.aggregate(F.split(F.substr(path, F.lit(2)), "/"), F.lit(""), follow)
+    return F.when(path.contains("/."), resolved).otherwise(path)
+
+
 def _block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("canonical"), F.lit(blocks))
 
