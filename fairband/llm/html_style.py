@@ -1,4 +1,4 @@
-"""The cascade of the four CSS properties that decide whether and how text shows."""
+"""The cascade of the few CSS properties that decide whether and how text shows."""
 
 from __future__ import annotations
 
@@ -6,19 +6,33 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from fairband.llm.html_tree import RAW_TEXT, Element, tags
+from fairband.llm.html_tree import LISTS, RAW_TEXT, Element, tags
 
 NEVER_SHOWN = RAW_TEXT - tags("textarea xmp") | tags(
     "template datalist rp audio video canvas desc defs metadata annotation"
 )
 PREFORMATTED = tags("pre textarea xmp")
 
-PROPERTIES = ("display", "visibility", "white-space", "text-align")
+PROPERTIES = ("display", "visibility", "white-space", "text-align", "list-style-type")
 IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
-KEEPS_SPACES = {"pre": True, "pre-wrap": True, "normal": False, "nowrap": False}
+# What each value of white-space keeps of the spacing in the source.
+KEPT_SPACING = {
+    **dict.fromkeys(("pre", "pre-wrap", "break-spaces"), "all"),
+    **dict.fromkeys(("normal", "nowrap"), "none"),
+    "pre-line": "lines",
+}
+# The markers that the type attribute of a list or an item asks for.
+LIST_TYPES = {
+    "1": "decimal",
+    "a": "lower-alpha",
+    "A": "upper-alpha",
+    "i": "lower-roman",
+    "I": "upper-roman",
+}
 
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([^\s;!]+)([^;]*)")
+MARKER_NAME = re.compile(r"disc|circle|square|decimal|(?:lower|upper)-[a-z]+")
 # Selectors made of tags, classes and ids, joined as descendants or children.
 PLAIN_SELECTOR = re.compile(r"[\w\s.#>-]+")
 STEP = re.compile(r"([^\s>]+)\s*(>?)")
@@ -34,7 +48,8 @@ class Style(NamedTuple):
     display: str | None = None
     align: str | None = None
     visible: bool = True
-    preformatted: bool = False
+    spacing: str = "none"
+    marker: str = "disc"
     lineage: tuple[Names, ...] = ()
 
 
@@ -104,15 +119,24 @@ class Cascade:
             declarations += _declarations(attributes["style"])
         declarations.sort(key=lambda declaration: declaration.is_important)
         values = {name: value for _, name, value in declarations}
+        spacing = "all" if tag in PREFORMATTED else parent.spacing
         return Style(
             values.get("display"),
             values.get("text-align"),
             IS_VISIBLE.get(values.get("visibility"), parent.visible),
-            KEEPS_SPACES.get(values.get("white-space"), parent.preformatted or tag in PREFORMATTED),
+            KEPT_SPACING.get(values.get("white-space"), spacing),
+            values.get("list-style-type") or _default_marker(element, parent),
             lineage,
         )
 
 
+def _default_marker(element: Element, parent: Style) -> str:
+    if element.tag not in LISTS and element.tag != "li":
+        return parent.marker
+    usual = {"li": parent.marker, "ol": "decimal"}.get(element.tag, "disc")
+    return LIST_TYPES.get(element.attributes.get("type"), usual)
+
+
 def _names_of(element: Element) -> Names:
     classes = (f".{name}" for name in element.attributes.get("class", "").split())
     ids = (f"#{name}" for name in element.attributes.get("id", "").split())
@@ -124,11 +148,18 @@ def _names_in(step: str) -> Names:
 
 
 def _declarations(css: str) -> list[Declaration]:
-    return [
-        Declaration("important" in rest, name, value)
-        for name, value, rest in DECLARATION.findall(COMMENT.sub("", css).lower())
-        if name in PROPERTIES
-    ]
+    declarations = []
+    for name, value, rest in DECLARATION.findall(COMMENT.sub("", css).lower()):
+        if name == "list-style":
+            name, value = "list-style-type", _marker_in(value + rest)
+        if name in PROPERTIES:
+            declarations.append(Declaration("important" in rest, name, value))
+    return declarations
+
+
+def _marker_in(shorthand: str) -> str:
+    words = shorthand.partition("!")[0].split()
+    return next(filter(MARKER_NAME.match, words), "none" if "none" in words else "disc")
 
 
 def _selectors(sheet: str) -> Iterator[tuple[str, list[Declaration]]]:

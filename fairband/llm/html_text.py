@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairband.llm import html_tree
+from fairband.llm.html_lists import list_marker
 from fairband.llm.html_style import Cascade, Style
 from fairband.llm.html_tree import Element, TreeBuilder, tags
 from fairband.llm.words import over_texts
@@ -23,6 +24,11 @@ MARGINS = {
     **dict.fromkeys(tags("p blockquote dl figure hr pre table"), 2),
 }
 
+# Inputs of these types do not show their value as text.
+WORDLESS_INPUTS = tags("hidden password checkbox radio file image range color")
+
+# A table's head is shown first and its foot last, wherever they are written.
+ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
 COLUMN_GAP = 2
 # A wider table arranges a page rather than data, and its cells are written one below the other.
 WIDEST_TABLE = 240
@@ -34,8 +40,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the visible ``text`` of each page's ``html``, in place of any earlier ``text``.
 
     Blocks start new lines, paragraphs are set off by blank lines, list items get markers and
-    hanging indents, and table cells are padded into columns. Scripts, styles, comments and what is
-    hidden by attributes, inline styles or the page's style rules are left out.
+    hanging indents, and table cells are padded into columns. Buttons and text fields show their
+    values, but never a password. Scripts, styles, comments and what is hidden by attributes, inline
+    styles or the page's style rules are left out.
 
     A null or empty page gives an empty text. Broken markup is repaired and never an error. Pages of
     any length are read whole, and every row and all other columns are kept. Nothing is shuffled.
@@ -76,7 +83,7 @@ class Flow:
         self.parts: list[str] = []
         self.owed_breaks = 0
         self.owes_space = False
-        self.next_number: int | None = None
+        self.next_number, self.step = 1, 1
 
     def text(self) -> str:
         """What has been written so far."""
@@ -88,7 +95,7 @@ class Flow:
             if not isinstance(child, str):
                 self._add(child, style)
             elif style.visible:
-                self._add_text(child, style.preformatted)
+                self._add_text(child, style.spacing)
 
     def _add(self, element: Element, parent: Style) -> None:
         tag, style = element.tag, self.cascade.style_of(element, parent)
@@ -99,26 +106,46 @@ class Flow:
         if tag == "br":
             self.owed_breaks += 1
         elif tag == "li":
-            self._add_indented(element, style, self._marker(element))
+            self._add_indented(element, style, self._marker(element, style))
         elif tag in ("blockquote", "dd"):
             self._add_indented(element, style, "  ")
         elif tag in html_tree.LISTS:
-            outer = self.next_number
-            self.next_number = _number(element, "start", 1) if tag == "ol" else None
-            self.add_children(element, style)
-            self.next_number = outer
+            self._add_list(element, style)
+        elif tag == "input":
+            self._add_input(element, style)
         elif tag == "table":
             self._add_table(element, style)
         elif tag == "details" and "open" not in element.attributes:
-            summaries = [c for c in element.children if getattr(c, "tag", None) == "summary"]
+            summaries = [child for child in element.children if _tag(child) == "summary"]
             for summary in summaries[:1]:
                 self._add(summary, style)
         else:
             self.add_children(element, style)
         self._owe(margin)
 
-    def _add_text(self, text: str, preformatted: bool) -> None:
-        if preformatted:
+    def _add_list(self, element: Element, style: Style) -> None:
+        outer = self.next_number, self.step
+        first, self.step = 1, 1
+        if "reversed" in element.attributes:
+            items = (child for child in element.children if _tag(child) == "li")
+            first = sum(self.cascade.style_of(item, style).display != "none" for item in items)
+            self.step = -1
+        self.next_number = _number(element, "start", first)
+        self.add_children(element, style)
+        self.next_number, self.step = outer
+
+    def _add_input(self, element: Element, style: Style) -> None:
+        if style.visible and element.attributes.get("type", "").lower() not in WORDLESS_INPUTS:
+            label = element.attributes.get("value") or element.attributes.get("placeholder", "")
+            self._add_text(f" {html_tree.decode(label)} ")
+
+    def _add_text(self, text: str, spacing: str = "none") -> None:
+        if spacing == "lines":
+            *ended, text = text.split("\n")
+            for line in ended:
+                self._add_text(line)
+                self.owed_breaks += 1
+        elif spacing == "all":
             inner = text.strip("\n")
             self._owe(len(text) - len(text.lstrip("\n")))
             self._write(inner)
@@ -145,12 +172,10 @@ class Flow:
             return 0 if display.startswith(("inline", "contents")) else MARGINS.get(tag, 1)
         return 1 if self.is_list_item and tag in html_tree.LISTS else MARGINS.get(tag, 0)
 
-    def _marker(self, item: Element) -> str:
-        if self.next_number is None:
-            return "* "
+    def _marker(self, item: Element, style: Style) -> str:
         number = _number(item, "value", self.next_number)
-        self.next_number = number + 1
-        return f"{number}. "
+        self.next_number = number + self.step
+        return list_marker(style.marker, number)
 
     def _boxed(self, element: Element, style: Style) -> str:
         box = Flow(self.cascade, element.tag == "li")
@@ -184,9 +209,9 @@ class Flow:
         self, parent: Element, style: Style, wanted: frozenset[str]
     ) -> Iterator[tuple[Element, Style]]:
         """The shown rows or cells. Captions and stray content are written above the table."""
-        for child in parent.children:
+        for child in sorted(parent.children, key=lambda part: ROW_GROUP_ORDER.get(_tag(part), 0)):
             if isinstance(child, str):
-                self._add_text(child if style.visible else "", preformatted=False)
+                self._add_text(child if style.visible else "")
             elif child.tag not in wanted and child.tag not in html_tree.ROW_GROUPS:
                 self._add(child, style)
             elif (of_child := self.cascade.style_of(child, style)).display != "none":
@@ -227,6 +252,10 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(letter) in "WF") for letter in spacing)
 
 
+def _tag(child: Element | str) -> str | None:
+    return None if isinstance(child, str) else child.tag
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default

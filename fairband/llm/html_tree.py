@@ -93,11 +93,11 @@ class TreeBuilder:
 
     def _text(self, text: str) -> None:
         if text:
-            self.open[-1].children.append(_decode(text))
+            self.open[-1].children.append(decode(text))
 
     def _raw_text(self, text: str) -> None:
         element = self.open.pop()
-        element.children.append(_decode(text) if element.tag == "textarea" else text)
+        element.children.append(decode(text) if element.tag == "textarea" else text)
         is_for_screens = ANY_SCREEN.search(element.attributes.get("media") or "all")
         if element.tag == "style" and is_for_screens and not self._find({"template"}, tags("")):
             self.style_sheets.append(text)
@@ -159,7 +159,8 @@ def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(text))}
 
 
-def _decode(text: str) -> str:
+def decode(text: str) -> str:
+    """Replace character references by the characters that they name."""
     if "&" not in text:
         return text
     # Python refuses to read numbers of thousands of digits, which name no character anyway.

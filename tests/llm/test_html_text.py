@@ -73,6 +73,21 @@ CASES = {
         "a<ol start=9><li>b<ul><li>c<br>d<li>e</ul><li hidden>x<li>f<li value=20>g</ol>h",
         "a\n\n9. b\n   * c\n     d\n   * e\n10. f\n20. g\n\nh",
     ),
+    "letters": ("<ol type=a start=26><li>x<li>y<li type=A>z</ol>", "z. x\naa. y\nAB. z"),
+    "numerals": ("<ol type=I start=1994><li>x<li value=0>y</ol>", "MCMXCIV. x\n0. y"),
+    "countdown": ("<ol reversed><li>a<ol><li>b</ol><li hidden>x<li>c</ol>", "2. a\n   1. b\n1. c"),
+    "styled markers": (
+        "<style>.menu {list-style: none} .law {list-style: inside lower-roman}</style>"
+        "<ul class=menu><li>a<ul><li>b</ul></ul><ul class=law><li>c<li>d</ul>",
+        "a\n* b\n\ni. c\nii. d",
+    ),
+    "kept line breaks": ('<p style="white-space: pre-line">a  b \n c\n\n<b>d</b>', "a b\nc\n\nd"),
+    "form fields": (
+        'Name<input placeholder=Who><input type=submit value="Q &amp; A">'
+        "<input type=hidden value=x><input type=PASSWORD value=y><input type=radio value=z>",
+        "Name Who Q & A",
+    ),
+    "head and foot": ("<table><tfoot><td>c<tbody><td>b<thead><th>a</table>", "a\nb\nc"),
     "definitions and quotes": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d", "a\n  b\nc\n\n  d"),
     "table": (
         "<table><caption>T<tr><th>name<th>n<tr><td>x<td align=right>1<tr><td>longer<td>100",
