@@ -30,7 +30,6 @@ DOCUMENTS_PER_POOL = 4000
 # Beyond this many pools, a task takes several in turn.
 MAX_TASKS = 200_000
 SEQUENCE_BITS = 32
-ENCODED_AT_ONCE = 1 << 20
 
 PIECES = "start long, length long, doc_tokens long, ids binary, salt long"
 
@@ -102,7 +101,7 @@ def cut_documents(
         seen: Counter[int] = Counter()
         for batch in batches:
             salts = np.fromiter(_salts(batch["row_hash"].to_pylist(), seen), np.int64)
-            for first, part in slices(batch["text"], ENCODED_AT_ONCE):
+            for first, part in slices(batch["text"]):
                 ids, bounds = encoder().encode(part)
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 sizes = np.diff(bounds) + 1

@@ -39,8 +39,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class BinaryList:
+    """Binary values, end to end. It starts with one empty value, and grows without a copy."""
+
+    def __init__(self):
+        self.data, self.bounds = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def extend(self, values: pa.Array) -> None:
+        """Add values at the end."""
+        data, bounds = raw_bytes(values)
+        self.bounds.frombytes((bounds[1:] + len(self.data)).astype(np.int32).tobytes())
+        self.data += data
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        """Copies of the values at these places."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        values = pa.Array.from_buffers(pa.binary(), len(self), buffers)
+        return values.take(entries).cast(pa.large_binary())
+
+
 class WordMemory:
-    """The ids of the first million short words, in flat arrays of about 60 MB.
+    """The ids of the first million short words, in flat arrays of about 50 MB.
 
     A word's hash picks a slot, which points to the first word that claimed it or else to the empty
     word. The words themselves are compared, so a shared slot costs time but never a wrong id.
@@ -48,7 +70,7 @@ class WordMemory:
 
     def __init__(self):
         self.slots = np.zeros(MEMORY_SLOTS, np.int32)
-        self.words = self.ids = pa.array([b""], pa.large_binary())
+        self.words, self.ids = BinaryList(), BinaryList()
 
     def ids_of(self, words: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Each word's ids; those that are not remembered come from ``tokenize``."""
@@ -63,8 +85,8 @@ class WordMemory:
         kept = np.flatnonzero(is_short & (entries[new] == 0))[: REMEMBERED_WORDS - len(self.words)]
         if len(kept):
             self.slots[slots[new[kept]]] = len(self.words) + np.arange(len(kept))
-            self.words = pa.concat_arrays([self.words, new_words.take(kept)])
-            self.ids = pa.concat_arrays([self.ids, new_ids.take(kept)])
+            self.words.extend(new_words.take(kept))
+            self.ids.extend(new_ids.take(kept))
         return found
 
 
@@ -144,6 +166,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
             # Spark already runs one task per core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             state["encoder"] = Encoder(state["definition"])
+            del state["definition"]
         return state["encoder"]
 
     return encoder
@@ -151,10 +174,9 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 
 def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
     """For each id, whether the vocabulary marks its token as the end of a word."""
-    suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
-    marked = np.zeros(max(ids.values()) + 1, bool)
-    marked[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
-    return marked
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return np.array([bool(suffix and token and token.endswith(suffix)) for token in tokens])
 
 
 def _decoded(texts: pa.Array) -> list[str]:

@@ -55,6 +55,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
     firsts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
         yield first, texts[first:stop]
+    # Workers outlive their tasks, and would carry Arrow's freed pages into all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def keep_batches_small(spark: SparkSession) -> None:
