@@ -10,12 +10,11 @@ ratios so far, ``price_scale``, converts them, so an action needs no step of its
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,41 +22,49 @@ from pyspark.sql.types import StructType
 
 from fairband.functions.dates import month_key
 from fairband.functions.numbers import SNAP_DECIMALS, round_half_even
-from fairband.operators.lookup import lookup
+from fairband.operators.blocks import join_in_blocks
 from fairband.operators.ranking import top_rows
+from fairband.runtime import materialize, spread, tasks_for
 from fairband.technical import factors
 from fairband.trading.orders import BUY, SELL, OrderRules
 
 STARTING_CASH = 100_000.0
 
-# Each list turns a ticker into some hundreds of rows.
-LISTS_PER_TASK = 2000
-
 FILL = """list_id bigint, date date, ticker string, side string, qty double, price double,
     base_shares_after double"""
 
 
-def market_days(grid: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each session's published signals, beside the ``day_close`` that orders are filled against."""
+def market_days(grid: DataFrame, rules: OrderRules) -> DataFrame:
+    """The published signals, beside the grid's ``day_close`` that orders are filled against.
+
+    A ticker's session matters only if its RSI can lead to an order or displace one, or if it may
+    give a month's last close. The others are left out.
+    """
     wanted = {"rsi": factors.rsi(), "bollinger": factors.bollinger_bands()}
     published = ("close", "rsi", "bollinger_lower", "bollinger_upper")
-    signals = factors.with_factors(grid, wanted).select(
-        "ticker", "date", "price_scale", *(round_half_even(F.col(c)).alias(c) for c in published)
+    month = F.trunc("date", "month")
+    next_priced = F.lead(F.when(F.col("day_close").isNotNull(), month)).over(factors.by_session())
+    days = factors.with_factors(grid, wanted).select(
+        "ticker",
+        "date",
+        "price_scale",
+        "day_close",
+        (~month.eqNullSafe(next_priced)).alias("may_end_month"),
+        *(round_half_even(F.col(name)).alias(name) for name in published),
     )
-    closes = bars.select("ticker", "date", F.col("close").alias("day_close"))
-    return signals.join(closes, ["ticker", "date"], "left")
+    matters = _at_buy_end(rules) | _at_sell_end(rules) | F.col("may_end_month")
+    return days.where(matters).drop("may_end_month")
 
 
 def fill_chances(days: DataFrame, members: DataFrame, rules: OrderRules) -> DataFrame:
     """Each list's candidates whose limit ``price`` the day's close reached.
 
     Only tickers that are as oversold, as overbought or without an RSI can push a candidate out of
-    its end of the ranking, so the rest never meet the lists.
+    its end of the ranking, so the rest never meet the lists. A list's chances all lie in one
+    ``block``.
     """
     rsi, price, is_buy = F.col("rsi"), F.col("price"), F.col("side") == BUY
-    ends = F.array(
-        F.when(rsi < rules.buy_below, BUY), F.when(rsi.isNull() | (rsi > rules.sell_above), SELL)
-    )
+    ends = F.array(F.when(_at_buy_end(rules), BUY), F.when(_at_sell_end(rules), SELL))
     is_reached = F.when(is_buy, F.col("day_close") <= price).otherwise(F.col("day_close") >= price)
     contenders = (
         days.withColumn("side", F.explode(F.array_compact(ends)))
@@ -71,7 +78,8 @@ def fill_chances(days: DataFrame, members: DataFrame, rules: OrderRules) -> Data
         F.desc("ticker"),
     ]
     listed = _for_every_list(contenders, members)
-    candidates = top_rows(listed, ["list_id", "date", "side"], from_own_end, rules.candidates)
+    ranking = ["list_id", "date", "side", "block"]
+    candidates = top_rows(listed, ranking, from_own_end, rules.candidates)
     return candidates.where("fills").drop("fills", "rsi")
 
 
@@ -79,16 +87,25 @@ def simulate(chances: DataFrame, starting_cash: float, rules: OrderRules) -> Dat
     """The log of fills. A buy is sized on the day's opening cash, and a sell closes the holding."""
     schema, slices, min_gain = StructType.fromDDL(FILL), rules.cash_slices, rules.min_gain
     arrow_schema = to_arrow_schema(schema)
-
-    def fills(rows: list[dict]) -> Iterator[dict]:
-        cash, holdings = starting_cash, {}
-        for _, day in itertools.groupby(rows, itemgetter("date")):
-            budget = cash / slices
-            for chance in day:
-                ticker, close, price = chance["ticker"], chance["close"], chance["price"]
-                scale = chance["price_scale"]
+    in_turn = Window.partitionBy("list_id", "block").orderBy("date", "ticker")
+    marks = {
+        "opens_list": F.lag("date").over(in_turn).isNull(),
+        "opens_day": ~F.lag("date").over(in_turn).eqNullSafe(F.col("date")),
+        "is_buy": F.col("side") == BUY,
+    }
+    read = [*marks, "ticker", "close", "price", "price_scale"]
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in read]
+            quantities, shares_after = [], []
+            for opens_list, opens_day, is_buy, ticker, close, price, scale in zip(*columns):
+                if opens_list:
+                    cash, holdings = starting_cash, {}
+                if opens_day:
+                    budget = cash / slices
                 base_shares, cost = holdings.get(ticker, (0.0, 0.0))
-                if chance["side"] == BUY:
+                if is_buy:
                     qty = float(math.floor(round(budget / close, SNAP_DECIMALS)))
                     after, paid = (base_shares + qty * scale, cost + qty * price), qty * price
                 else:
@@ -98,13 +115,15 @@ def simulate(chances: DataFrame, starting_cash: float, rules: OrderRules) -> Dat
                     after, paid = (0.0, 0.0), -qty * price
                 if qty > 0:
                     cash, holdings[ticker] = cash - paid, after
-                    yield {**chance, "qty": qty, "base_shares_after": after[0]}
+                quantities.append(qty)
+                shares_after.append(after[0])
+            tried = {name: batch[name] for name in batch.schema.names}
+            tried |= {"qty": quantities, "base_shares_after": shares_after}
+            orders = pa.RecordBatch.from_pydict(tried, arrow_schema)
+            yield orders.filter(pc.greater(orders["qty"], 0))
 
-    def replay(own: pa.Table) -> pa.Table:
-        in_time = own.sort_by([("date", "ascending"), ("ticker", "ascending")])
-        return pa.Table.from_pylist(list(fills(in_time.to_pylist())), arrow_schema)
-
-    return chances.groupBy("list_id").applyInArrow(replay, schema)
+    in_order = chances.withColumns(marks).sortWithinPartitions("list_id", "block", "date", "ticker")
+    return in_order.mapInArrow(replay, schema)
 
 
 def monthly_results(
@@ -114,15 +133,8 @@ def monthly_results(
     month, is_buy = month_key(F.col("date")).alias("yyyymm"), F.col("side") == BUY
     # One entry per month of the calendar.
     months = sorted(row.yyyymm for row in days.select(month).distinct().collect())
-
-    base_close = F.max_by(F.try_divide("day_close", "price_scale"), "date").alias("base_close")
-    closes = days.dropna(subset="day_close").groupBy("ticker", month).agg(base_close)
-    base_shares = F.max_by("base_shares_after", "date").alias("base_shares")
-    holdings = fills.groupBy("list_id", "ticker", month).agg(base_shares)
-    held = _carried_on(holdings, ["list_id", "ticker"], months).where(F.col("base_shares") > 0)
-    values = lookup(held, _carried_on(closes, ["ticker"], months), ["ticker", "yyyymm"]).select(
-        "list_id", "yyyymm", (F.col("base_shares") * F.col("base_close")).alias("value")
-    )
+    tasks = tasks_for(fills.sparkSession, fills.count() + lists.count() * len(months))
+    values = _market_values(fills, days, months, tasks)
 
     every_month = lists.select("list_id", F.explode(_month_list(months)).alias("yyyymm"))
     proceeds = F.sum(F.when(is_buy, -1).otherwise(1) * F.col("qty") * F.col("price"))
@@ -130,6 +142,7 @@ def monthly_results(
     return (
         every_month.unionByName(values, allowMissingColumns=True)
         .unionByName(fills.withColumn("yyyymm", month), allowMissingColumns=True)
+        .transform(spread, tasks, "list_id")
         .groupBy("list_id", "yyyymm")
         .agg(
             F.count_if(is_buy).alias("buys"),
@@ -140,20 +153,59 @@ def monthly_results(
     )
 
 
+def _at_buy_end(rules: OrderRules) -> Column:
+    return F.col("rsi") < rules.buy_below
+
+
+def _at_sell_end(rules: OrderRules) -> Column:
+    return F.col("rsi").isNull() | (F.col("rsi") > rules.sell_above)
+
+
 def _for_every_list(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each ticker's rows for every list that names it.
 
-    They travel as one array per ticker, which the calendar bounds. A popular ticker's lists are
-    spread over tasks by how many rows they will become.
+    They travel as one array per ticker, which the calendar bounds, and are unpacked only in the
+    task that ranks and trades the list. Tasks are sized by the unpacked rows.
     """
-    packed = rows.groupBy("ticker").agg(F.collect_list(F.struct(*rows.columns[1:])).alias("rows"))
-    popularity = members.groupBy("ticker").agg(F.ceil(F.count("*") / LISTS_PER_TASK).alias("parts"))
-    salted = lookup(members, popularity, ["ticker"]).select(
-        "list_id", "ticker", F.pmod(F.xxhash64("list_id"), F.col("parts")).alias("part")
+    history = F.collect_list(F.struct(*rows.columns[1:])).alias("rows")
+    packed = materialize(rows.groupBy("ticker").agg(history))
+    members = materialize(members.select("list_id", "ticker"))
+    lengths = packed.select("ticker", F.size("rows").alias("length"))
+    demand = members.groupBy("ticker").count().join(lengths, "ticker")
+    (unpacked,) = demand.agg(F.sum(F.col("count") * F.col("length"))).first()
+    tasks = tasks_for(rows.sparkSession, unpacked or 0)
+    listed = join_in_blocks(members, packed, "ticker", "list_id", tasks)
+    return listed.select("block", "list_id", "ticker", F.inline("rows"))
+
+
+def _market_values(
+    fills: DataFrame, days: DataFrame, months: Sequence[int], tasks: int
+) -> DataFrame:
+    """The ``value`` of each list's holdings at the end of every month in which it has any."""
+    month = month_key(F.col("date"))
+    base_close = F.max_by(F.try_divide("day_close", "price_scale"), "date").alias("base_close")
+    closes = days.dropna(subset="day_close").groupBy("ticker", month.alias("yyyymm"))
+    in_time = F.sort_array(F.collect_list(F.struct("yyyymm", "base_close"))).alias("closes")
+    series = _carried_on(closes.agg(base_close), ["ticker"], months).groupBy("ticker").agg(in_time)
+
+    # Every series ends with the last month, so months are counted back from there: it is -1.
+    start = (F.array_position(_month_list(months), month) - len(months) - 1).cast("int")
+    next_start = F.lead("start", 1, 0).over(Window.partitionBy("list_id", "ticker").orderBy("date"))
+    spells = (
+        spread(fills, tasks, "list_id")
+        .withColumn("start", start)
+        .withColumn("length", next_start - F.col("start"))
+        .where((F.col("base_shares_after") > 0) & (F.col("length") > 0))
+        .select("list_id", "ticker", "base_shares_after", "start", "length")
+    )
+    held_through = F.inline(F.slice("closes", "start", "length"))
+    return (
+        join_in_blocks(spells, series, "ticker", "list_id", tasks)
+        .select("block", "list_id", "base_shares_after", held_through)
+        .groupBy("block", "list_id", "yyyymm")
+        .agg(F.sum(F.col("base_shares_after") * F.col("base_close")).alias("value"))
+        .drop("block")
     )
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    copies = packed.join(popularity, "ticker").select("ticker", "rows", every_part)
-    return salted.join(copies, ["ticker", "part"]).select("list_id", "ticker", F.inline("rows"))
 
 
 def _month_list(months: Sequence[int]) -> Column:
