@@ -7,27 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairband.runtime import spread
+
 
 def asof_join(
-    left: DataFrame, right: DataFrame, left_on: str, right_on: str, by: str = "ticker"
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    by: str = "ticker",
+    tasks: int = 1,
 ) -> DataFrame:
     """Give each left row the latest right row dated on or before it, or nulls if there is none.
 
     Both sides are interleaved in date order and the right values are carried forward, which costs
     one shuffle and one sort instead of an inequality join. Each side should hold at most one row
     per key and day, which also bounds a key's window by the calendar. Apart from ``by``, the
-    sides share no column name.
+    sides share no column name. The keys are spread over ``tasks``.
     """
     carried = [name for name in right.columns if name != by]
-    return _carry_forward(left, [(right, carried)], left_on, right_on, by)
+    return _carry_forward(left, [(right, carried)], left_on, right_on, by, tasks)
 
 
 def asof_join_all(
-    left: DataFrame, rights: Sequence[DataFrame], left_on: str, right_on: str, by: str = "ticker"
+    left: DataFrame,
+    rights: Sequence[DataFrame],
+    left_on: str,
+    right_on: str,
+    by: str = "ticker",
+    tasks: int = 1,
 ) -> DataFrame:
     """Like :func:`asof_join` with several series, still in one shuffle; their dates are dropped."""
     sides = [(right, [c for c in right.columns if c not in (by, right_on)]) for right in rights]
-    return _carry_forward(left, sides, left_on, right_on, by)
+    return _carry_forward(left, sides, left_on, right_on, by, tasks)
 
 
 def _carry_forward(
@@ -36,6 +48,7 @@ def _carry_forward(
     left_on: str,
     right_on: str,
     by: str,
+    tasks: int,
 ) -> DataFrame:
     timeline = left.withColumns({"_day": F.col(left_on), "_is_left": F.lit(True)})
     matches = [f"_match_{number}" for number in range(len(sides))]
@@ -53,5 +66,5 @@ def _carry_forward(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in matches}
-    matched = timeline.withColumns(latest).where("_is_left")
+    matched = spread(timeline, tasks, by).withColumns(latest).where("_is_left")
     return matched.select(*left.columns, *(f"{name}.*" for name in matches))

@@ -57,7 +57,8 @@ def daily_pe(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily P/E from only the statements that had arrived by each day, for backtests."""
     feeds = Feeds(spark, data_dir)
-    return earnings.point_in_time_pe(bars.scan_bars(feeds), feeds.read("quarterly_statements"))
+    statements = feeds.read("quarterly_statements")
+    return earnings.point_in_time_pe(bars.scan_bars(feeds), statements, bars.bar_tasks(feeds))
 
 
 def pe_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -79,12 +79,12 @@ def daily_pe(bars: DataFrame, ttm: DataFrame) -> DataFrame:
     return asof_ttm_eps(bars, ttm).where(F.col("ttm_eps") > 0)
 
 
-def point_in_time_pe(bars: DataFrame, statements: DataFrame) -> DataFrame:
+def point_in_time_pe(bars: DataFrame, statements: DataFrame, tasks: int = 1) -> DataFrame:
     """The daily P/E as it could have been computed at the time.
 
     Each day uses the newest version of every amount that had been fetched before it, so a report or
     a correction counts from the day after its arrival. ``known_from`` is that day for the last of
-    the eight amounts behind the trailing earnings.
+    the eight amounts behind the trailing earnings. The bars are spread over ``tasks``.
     """
     reports = statements.where(NET_INCOME.matches() | SHARES_ISSUED.matches()).select(
         *QUARTER_KEY, "statement_kind", "line_item", "amount", "ingest_seq", day_after_arrival()
@@ -114,7 +114,7 @@ def point_in_time_pe(bars: DataFrame, statements: DataFrame) -> DataFrame:
         .agg(F.max("year").alias("latest"))
         .select("ticker", "as_of", "latest.*")
     )
-    priced = asof_join(bars.select("ticker", "date", "close"), in_force, "date", "as_of")
+    priced = asof_join(bars.select("ticker", "date", "close"), in_force, "date", "as_of", tasks=tasks)
     profitable = priced.where(F.col("ttm_eps") > 0).drop("as_of")
     return profitable.withColumn("pe", F.try_divide("close", "ttm_eps"))
 

@@ -73,3 +73,10 @@ def test_an_order_fills_on_the_last_session_of_the_calendar(spark, landing):
     landing.closes("A", [12, 10, 9], last=date(2024, 7, 31))
     months = QUERIES["watchlist_backtest"](spark, landing.path)
     assert rows_of(months) == [(1, 202407, 1, 0, 90_800, 9000)]
+
+
+def test_statement_states_and_bars_get_tasks_by_their_rows(spark, awkward_dir, small_tasks):
+    pe = QUERIES["point_in_time_pe"](spark, awkward_dir)
+    of_bars, of_states = fixed_tasks(plan_of(pe))
+    assert of_bars >= TASKS and of_states > 1
+    assert_same(pe, expected("point_in_time_pe", awkward_dir))
