@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from fairband.models.walk_forward import ranking_samples
 from fairband.runtime import WORKING_ROWS
 from fairband.sinks.table import Table
 from fairband.sources.feeds import Feeds
@@ -80,3 +81,10 @@ def test_statement_states_and_bars_get_tasks_by_their_rows(spark, awkward_dir, s
     of_bars, of_states = fixed_tasks(plan_of(pe))
     assert of_bars >= TASKS and of_states > 1
     assert_same(pe, expected("point_in_time_pe", awkward_dir))
+
+
+def test_the_ranking_samples_get_tasks_by_their_rows(spark, awkward_dir, small_tasks):
+    samples = ranking_samples(Feeds(spark, awkward_dir))
+    assert sum(tasks >= TASKS for tasks in fixed_tasks(plan_of(samples))) >= 3
+    spark.conf.unset(WORKING_ROWS)
+    assert_same(samples, ranking_samples(Feeds(spark, awkward_dir)))
