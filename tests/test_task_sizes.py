@@ -88,3 +88,8 @@ def test_the_ranking_samples_get_tasks_by_their_rows(spark, awkward_dir, small_t
     assert sum(tasks >= TASKS for tasks in fixed_tasks(plan_of(samples))) >= 3
     spark.conf.unset(WORKING_ROWS)
     assert_same(samples, ranking_samples(Feeds(spark, awkward_dir)))
+
+
+def test_the_scorecard_gets_tasks_by_the_bars(spark, awkward_dir, small_tasks, checkpointed):
+    QUERIES["walk_forward_scorecard"](spark, awkward_dir)
+    assert max(fixed_tasks("".join(checkpointed))) >= TASKS
