@@ -93,3 +93,13 @@ def test_the_ranking_samples_get_tasks_by_their_rows(spark, awkward_dir, small_t
 def test_the_scorecard_gets_tasks_by_the_bars(spark, awkward_dir, small_tasks, checkpointed):
     QUERIES["walk_forward_scorecard"](spark, awkward_dir)
     assert max(fixed_tasks("".join(checkpointed))) >= TASKS
+
+
+def test_the_signal_history_is_computed_and_ranked_in_tasks_of_bounded_size(
+    spark, awkward_dir, small_tasks, checkpointed, written
+):
+    signals = QUERIES["signals_backfill"](spark, awkward_dir)
+    assert_same(signals, expected("signals_backfill", awkward_dir))
+    assert "collect_list" not in checkpointed[0]
+    assert min(fixed_tasks(checkpointed[0])) >= TASKS
+    assert fixed_tasks(written["signals"], "date")
