@@ -103,3 +103,22 @@ def test_the_signal_history_is_computed_and_ranked_in_tasks_of_bounded_size(
     assert "collect_list" not in checkpointed[0]
     assert min(fixed_tasks(checkpointed[0])) >= TASKS
     assert fixed_tasks(written["signals"], "date")
+
+
+@pytest.fixture
+def checked_plans(spark, awkward_dir, small_tasks, checkpointed):
+    """Hold a query against its SQL, and give all the plans that it ran."""
+
+    def run(name):
+        rows = QUERIES[name](spark, awkward_dir)
+        plans = "".join([*checkpointed, plan_of(rows)])
+        assert_same(rows, expected(name, awkward_dir))
+        return plans
+
+    return run
+
+
+def test_rank_correlations_get_tasks_by_their_rows(checked_plans):
+    plans = checked_plans("factor_rank_correlation")
+    assert min(fixed_tasks(plans)) >= TASKS
+    assert fixed_tasks(plans, "date, factor")
