@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from fairband.models.direction import direction_samples
 from fairband.models.walk_forward import ranking_samples
 from fairband.runtime import WORKING_ROWS
 from fairband.sinks.table import Table
@@ -122,3 +123,7 @@ def test_rank_correlations_get_tasks_by_their_rows(checked_plans):
     plans = checked_plans("factor_rank_correlation")
     assert min(fixed_tasks(plans)) >= TASKS
     assert fixed_tasks(plans, "date, factor")
+
+
+def test_the_direction_samples_get_tasks_by_their_rows(spark, awkward_dir, small_tasks):
+    assert min(fixed_tasks(plan_of(direction_samples(Feeds(spark, awkward_dir))))) >= TASKS
