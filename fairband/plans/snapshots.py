@@ -13,7 +13,7 @@ from fairband.operators.key_filter import KeyFilter
 from fairband.plans.forward_pe import current_history
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
-from fairband.sources.bars import scan_bars
+from fairband.sources.bars import bar_tasks, scan_bars
 from fairband.sources.feeds import Feeds
 from fairband.sources.quotes import quote_info
 from fairband.sources.watchlists import watched_tickers
@@ -46,13 +46,15 @@ def build_snapshots(
     quotes = quote_info(feeds.read("quote_payloads").where(on_days))
     quotes = materialize(quotes.join(watched_tickers(feeds.read("watchlists")), "ticker", "semi"))
     quoted = KeyFilter(quotes.select("ticker").distinct())
-    bars = scan_bars(feeds, start and period_start(start, pe_period), end, quoted)
+    first_bar = start and period_start(start, pe_period)
+    bars, tasks = scan_bars(feeds, first_bar, end, quoted), bar_tasks(feeds, first_bar, end)
     eps = earnings.quarterly_eps(quoted.roughly(feeds.read("quarterly_statements")))
+    ttm = earnings.ttm_eps(eps)
     return assemble_snapshot(
         fx.with_fx_rate(quotes, fx.scan_fx_closes(feeds, start, end), feeds.calendar),
         quoted.roughly(history),
         pivot_estimates(quoted.roughly(feeds.read("earnings_estimates").where(on_days))),
-        earnings.pe_range_on_days(quotes, bars, earnings.ttm_eps(eps), feeds.calendar, pe_period),
+        earnings.pe_range_on_days(quotes, bars, ttm, feeds.calendar, pe_period, tasks),
     )
 
 

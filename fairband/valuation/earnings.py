@@ -17,6 +17,7 @@ from fairband.functions.numbers import NOISE, finite_or_null, snap
 from fairband.operators.asof import asof_join
 from fairband.operators.point_in_time import day_after_arrival, states_over_time
 from fairband.operators.trailing import trailing_range
+from fairband.runtime import spread
 from fairband.sources.calendar import TradingCalendar
 from fairband.sources.statements import NET_INCOME, SHARES_ISSUED, statement_item
 
@@ -160,21 +161,28 @@ def extreme_closes(bars: DataFrame, cuts: DataFrame, calendar: TradingCalendar)
 
 
 def pe_range_on_days(
-    days: DataFrame, bars: DataFrame, ttm: DataFrame, calendar: TradingCalendar, period: str
+    days: DataFrame,
+    bars: DataFrame,
+    ttm: DataFrame,
+    calendar: TradingCalendar,
+    period: str,
+    tasks: int = 1,
 ) -> DataFrame:
     """The P/E range of the period that ends on each given ``ticker`` and ``date``.
 
     While no earnings change and no period starts or ends, only the extreme closes can matter. That
-    leaves about a tenth of the bars to be sorted.
+    leaves about a tenth of the bars to be sorted. The bars are first spread over ``tasks`` by
+    ticker, since a task can thin only the stretches that it holds whole.
     """
     months = period_months(period)
     edges = F.explode(F.array(F.add_months("date", -months), F.date_add("date", 1)))
     cuts = days.select(edges.alias("cut")).union(ttm.select("period_end"))
     # The days travel as bars without a close, and so share the bars' shuffle by ticker.
-    timeline = extreme_closes(bars, cuts, calendar).unionByName(
+    timeline = extreme_closes(spread(bars, tasks, "ticker"), cuts, calendar).unionByName(
         days.select("ticker", "date"), allowMissingColumns=True
     )
-    ranges = trailing_range(asof_ttm_eps(timeline, ttm), "pe", months, F.col("close").isNull())
+    priced = asof_ttm_eps(timeline, ttm, tasks)
+    ranges = trailing_range(priced, "pe", months, F.col("close").isNull())
     return ranges.select(
         "ticker", "date", F.col("low").alias("pe_low"), F.col("high").alias("pe_high")
     )

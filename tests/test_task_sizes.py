@@ -127,3 +127,9 @@ def test_rank_correlations_get_tasks_by_their_rows(checked_plans):
 
 def test_the_direction_samples_get_tasks_by_their_rows(spark, awkward_dir, small_tasks):
     assert min(fixed_tasks(plan_of(direction_samples(Feeds(spark, awkward_dir))))) >= TASKS
+
+
+def test_snapshots_gather_a_tickers_bars_before_thinning_them(checked_plans, written):
+    checked_plans("snapshot_backfill")
+    below_thinning = written["stock_financial_data"].partition("partial_min(close)")[2]
+    assert min(fixed_tasks(below_thinning)) >= TASKS
