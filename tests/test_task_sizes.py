@@ -133,3 +133,7 @@ def test_snapshots_gather_a_tickers_bars_before_thinning_them(checked_plans, wri
     checked_plans("snapshot_backfill")
     below_thinning = written["stock_financial_data"].partition("partial_min(close)")[2]
     assert min(fixed_tasks(below_thinning)) >= TASKS
+
+
+def test_a_range_of_factors_gets_tasks_by_the_rows_of_its_warm_up(checked_plans):
+    assert fixed_tasks(checked_plans("factor_table"))
