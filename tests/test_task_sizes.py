@@ -137,3 +137,8 @@ def test_snapshots_gather_a_tickers_bars_before_thinning_them(checked_plans, wri
 
 def test_a_range_of_factors_gets_tasks_by_the_rows_of_its_warm_up(checked_plans):
     assert fixed_tasks(checked_plans("factor_table"))
+
+
+def test_report_documents_get_tasks_by_their_rows(spark, awkward_dir, small_tasks, checkpointed):
+    assert QUERIES["report_documents"](spark, awkward_dir).count() > 0
+    assert fixed_tasks("".join(checkpointed))
