@@ -142,3 +142,14 @@ def test_a_range_of_factors_gets_tasks_by_the_rows_of_its_warm_up(checked_plans)
 def test_report_documents_get_tasks_by_their_rows(spark, awkward_dir, small_tasks, checkpointed):
     assert QUERIES["report_documents"](spark, awkward_dir).count() > 0
     assert fixed_tasks("".join(checkpointed))
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_rolling_factors_take_tickers_in_batches(spark, checked_plans, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        plans = checked_plans("rolling_custom_factor")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "MapInArrow" in plans
+    assert "volume" not in plans
