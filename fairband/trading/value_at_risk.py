@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairband.functions.arrays import total
-from fairband.operators.lookup import lookup
+from fairband.operators.blocks import join_in_blocks
+from fairband.runtime import materialize, tasks_for
 
 SCENARIOS = 250
 TAIL_PERCENT = 5
 
-# A narrow row, in which the broadcast limit is counted, has room for about this many numbers.
+# A narrow row, in which the size of a task is counted, has room for about this many numbers.
 NUMBERS_PER_ROW = 8
 
 
@@ -33,6 +34,7 @@ def value_at_risk(
     without a quantity or a price are left out, and short ones have a negative value.
 
     A ticker's returns travel as one array, so a holding stays one row until its account is summed.
+    Every account keeps a sum per scenario, so tasks are sized by those sums and by the holdings.
     """
     days = F.lit(list(sessions)).cast("array<date>")
     dated = F.map_from_entries(F.collect_list(F.struct("date", "daily_return"))).alias("on")
@@ -43,15 +45,16 @@ def value_at_risk(
         F.coalesce(F.array_size(F.map_keys("on")), F.lit(0)).alias("covered"),
         F.transform(days, lambda day: F.col("on")[day]).alias("moves"),
     )
-    # Rebalancing gathers each account's holdings, but splits an account that would fill a task.
-    held = positions.select("account_id", "symbol", "qty").dropna().hint("rebalance", "account_id")
-    valued = lookup(held, stocks, ["symbol"], row_weight=1 + scenarios // NUMBERS_PER_ROW)
+    held = materialize(positions.select("account_id", "symbol", "qty").dropna())
+    holdings, accounts = held.agg(F.count("*"), F.approx_count_distinct("account_id")).first()
+    tasks = tasks_for(held.sparkSession, holdings + accounts * (1 + scenarios // NUMBERS_PER_ROW))
+    valued = join_in_blocks(held, stocks, "symbol", "account_id", tasks)
     losses = [f"coalesce(-sum(value * get(moves, {index})), 0)" for index in range(scenarios)]
     tail = math.ceil(scenarios * TAIL_PERCENT / 100)
     worst = F.slice(F.sort_array(F.expr(f"array({', '.join(losses)})"), asc=False), 1, tail)
     return (
         valued.withColumn("value", F.col("qty") * F.col("current_price"))
-        .groupBy("account_id")
+        .groupBy("block", "account_id")
         .agg(
             F.sum(F.abs("value")).alias("gross_value"),
             worst.alias("worst"),

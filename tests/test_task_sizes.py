@@ -10,6 +10,7 @@ from fairband.models.walk_forward import ranking_samples
 from fairband.runtime import WORKING_ROWS
 from fairband.sinks.table import Table
 from fairband.sources.feeds import Feeds
+from fairband.trading.value_at_risk import value_at_risk
 from tests.support.catalogue import all_queries
 from tests.support.compare import assert_same, expected
 from tests.support.landing import rows_of
@@ -153,3 +154,17 @@ def test_rolling_factors_take_tickers_in_batches(spark, checked_plans, batch_row
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert "MapInArrow" in plans
     assert "volume" not in plans
+
+
+def test_an_accounts_scenarios_are_summed_in_one_place(spark, checked_plans, tight_limits):
+    checked_plans("portfolio_value_at_risk")
+    day = date(2024, 6, 24)
+    risk = value_at_risk(
+        spark.createDataFrame([(1, "A", 2.0), (2, "A", -1.0)], ["account_id", "symbol", "qty"]),
+        spark.createDataFrame([("A", 10.0)], ["ticker", "current_price"]),
+        spark.createDataFrame([("A", day, -0.5)], ["ticker", "date", "daily_return"]),
+        [day],
+        scenarios=1,
+    )
+    assert shuffles(plan_of(risk).partition("partial_sum")[0]) == 0
+    assert rows_of(risk, "account_id", "value_at_risk") == [(1, 10), (2, -5)]
