@@ -45,13 +45,13 @@ def ttm_eps(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_ttm_eps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close with the trailing earnings in force, including days with a loss or with none."""
     feeds = Feeds(spark, data_dir)
-    return earnings.asof_ttm_eps(bars.scan_bars(feeds), scan_ttm_eps(feeds))
+    return earnings.asof_ttm_eps(bars.scan_bars(feeds), scan_ttm_eps(feeds), bars.bar_tasks(feeds))
 
 
 def daily_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close over the latest trailing earnings, on the days when those are a profit."""
     feeds = Feeds(spark, data_dir)
-    return earnings.daily_pe(bars.scan_bars(feeds), scan_ttm_eps(feeds))
+    return earnings.daily_pe(bars.scan_bars(feeds), scan_ttm_eps(feeds), bars.bar_tasks(feeds))
 
 
 def point_in_time_pe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def point_in_time_pe(spark: SparkSession, data_dir: str) -> DataFrame:
 def pe_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each ticker's lowest and highest daily P/E of the last one, two and five years."""
     feeds = Feeds(spark, data_dir)
-    pe = earnings.daily_pe(bars.scan_price_history(feeds, run_date, "5y"), scan_ttm_eps(feeds))
+    closes = bars.scan_price_history(feeds, run_date, "5y")
+    pe = earnings.daily_pe(closes, scan_ttm_eps(feeds), bars.bar_tasks(feeds))
     return earnings.pe_range(pe, run_date, ["1y", "2y", "5y"])
 
 

@@ -64,20 +64,21 @@ def ttm_eps(eps: DataFrame, quarters: int = QUARTERS_PER_YEAR) -> DataFrame:
     return eps.withColumn("ttm_eps", total).dropna(subset="ttm_eps")
 
 
-def asof_ttm_eps(bars: DataFrame, ttm: DataFrame) -> DataFrame:
+def asof_ttm_eps(bars: DataFrame, ttm: DataFrame, tasks: int = 1) -> DataFrame:
     """Give every close the latest trailing earnings, and its ``pe`` if those are a profit."""
     priced = asof_join(
         bars.select("ticker", "date", "close"),
         ttm.select(*QUARTER_KEY, "ttm_eps"),
         left_on="date",
         right_on="period_end",
+        tasks=tasks,
     )
     return priced.withColumn("pe", F.when(F.col("ttm_eps") > 0, F.try_divide("close", "ttm_eps")))
 
 
-def daily_pe(bars: DataFrame, ttm: DataFrame) -> DataFrame:
+def daily_pe(bars: DataFrame, ttm: DataFrame, tasks: int = 1) -> DataFrame:
     """The days that have a P/E. A loss hides its days and never falls back to an older profit."""
-    return asof_ttm_eps(bars, ttm).where(F.col("ttm_eps") > 0)
+    return asof_ttm_eps(bars, ttm, tasks).where(F.col("ttm_eps") > 0)
 
 
 def point_in_time_pe(bars: DataFrame, statements: DataFrame, tasks: int = 1) -> DataFrame:

@@ -168,3 +168,7 @@ def test_an_accounts_scenarios_are_summed_in_one_place(spark, checked_plans, tig
     )
     assert shuffles(plan_of(risk).partition("partial_sum")[0]) == 0
     assert rows_of(risk, "account_id", "value_at_risk") == [(1, 10), (2, -5)]
+
+
+def test_the_rolling_pe_range_gets_tasks_by_the_bars(checked_plans):
+    assert min(fixed_tasks(checked_plans("rolling_pe_range"))) >= TASKS
