@@ -172,3 +172,7 @@ def test_an_accounts_scenarios_are_summed_in_one_place(spark, checked_plans, tig
 
 def test_the_rolling_pe_range_gets_tasks_by_the_bars(checked_plans):
     assert min(fixed_tasks(checked_plans("rolling_pe_range"))) >= TASKS
+
+
+def test_the_fits_per_ticker_get_tasks_by_the_bars(checked_plans):
+    assert min(fixed_tasks(checked_plans("mean_reversion_fit"))) >= TASKS
