@@ -18,7 +18,7 @@ def load_bars(feeds: Feeds, warehouse: Warehouse) -> None:
     warehouse.rejected_bars.overwrite(judged.where(F.col("reason").isNotNull()))
     usable = judged.where(F.col("reason").isNull())
     warehouse.listing_ends.overwrite(bars.listing_ends(usable))
-    warehouse.bars.overwrite(usable)
+    warehouse.bars.overwrite(usable, clustered=True)
 
 
 def price_store(warehouse: Warehouse) -> PriceStore:

@@ -103,10 +103,13 @@ class Table:
             rows = rows.join(nearby, list(self.key), "anti")
         self.append(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. No rows leave it empty."""
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the whole table. No rows leave it empty.
+
+        Rows that are already ``clustered`` by the partition columns are not shuffled again.
+        """
         self.finish_interrupted_rewrite()
-        self._write_over(rows, "static")
+        self._write_over(rows, "static", clustered)
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace, whole, each partition that ``rows`` fall in. No rows change nothing.

@@ -176,3 +176,8 @@ def test_the_rolling_pe_range_gets_tasks_by_the_bars(checked_plans):
 
 def test_the_fits_per_ticker_get_tasks_by_the_bars(checked_plans):
     assert min(fixed_tasks(checked_plans("mean_reversion_fit"))) >= TASKS
+
+
+def test_the_bar_load_shuffles_its_rows_once(checked_plans, written):
+    assert shuffles(checked_plans("load_daily_bars") + written["bars"]) == 1
+    assert "SortAggregate" not in written["listing_ends"]
