@@ -7,7 +7,7 @@ a table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fairband.functions.dates import month_key
 from fairband.operators.versions import newest
-from fairband.runtime import materialize
+from fairband.runtime import materialize, spread, tasks_for
 from fairband.sinks.files import Folder
 
 # A table with one row per ticker is spread over so many folders, of which a change rewrites one.
@@ -126,19 +126,37 @@ class Table:
         content.write.mode("overwrite").parquet((self.folder / f"{column}={value}").path)
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = ("ingest_seq",)) -> list[date | int]:
-        """Keep each key's greatest ``version``, stored or new; return the partitions touched."""
-        return self._rewrite(
-            rows, lambda stored: newest(self._union(stored, rows), self.key, version)
-        )
+        """Keep each key's greatest ``version``, stored or new; return the partitions touched.
+
+        If the key names the partition, one shuffle both merges a large load and lays out its files.
+        """
+        self.finish_interrupted_rewrite()
+        spark, sizes = self.folder.spark, self._partition_sizes(rows)
+        touched = list(sizes)
+        stored = self._stored_in(touched)
+        both, tasks = self._union(stored, rows), 1
+        if touched and set(self.partition_by) <= set(self.key):
+            stored_count = stored.count()
+            tasks = tasks_for(spark, sum(sizes.values()) + stored_count)
+        if tasks > 1:
+            files = tasks_for(spark, max(sizes.values()) + stored_count // len(touched))
+            both = both.withColumn("_file", F.pmod(F.xxhash64(*self.key), F.lit(files)))
+            laid_out = spread(both, tasks, *self.partition_by, "_file")
+            merged = newest(laid_out, [*self.key, "_file"], version).drop("_file")
+        else:
+            merged = newest(both, self.key, version)
+        self._rewrite(touched, stored, merged, clustered=tasks > 1)
+        return touched
 
     def merge(self, changes: DataFrame, is_delete: Column | None = None) -> None:
         """Insert or update the key of each change, or remove it where ``is_delete`` holds."""
         changes = materialize(changes)
         kept = changes if is_delete is None else changes.where(~is_delete)
-        self._rewrite(
-            changes,
-            lambda stored: self._union(stored.join(changes, list(self.key), "anti"), kept),
-        )
+        self.finish_interrupted_rewrite()
+        touched = list(self._partition_sizes(changes))
+        stored = self._stored_in(touched)
+        unchanged = stored.join(changes, list(self.key), "anti")
+        self._rewrite(touched, stored, self._union(unchanged, kept))
 
     def finish_interrupted_rewrite(self) -> None:
         """Publish again what an upsert or merge had staged when it was stopped.
@@ -151,26 +169,26 @@ class Table:
                 staged.mark("recovered")
 
     def _rewrite(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[date | int]:
-        """Replace the partitions that ``changes`` touch by ``combine`` of their stored rows.
+        self,
+        touched: Sequence[date | int],
+        stored: DataFrame,
+        rows: DataFrame,
+        clustered: bool = False,
+    ) -> None:
+        """Replace the ``touched`` partitions by ``rows``, which build on their ``stored`` ones.
 
         The result is staged first: Spark cannot overwrite files that it is reading, and a stop
         halfway through the overwrite must not lose the only copy of a row.
         """
-        self.finish_interrupted_rewrite()
-        touched = self._partition_values(changes)
-        stored = self.read_partitions(touched) if self.partition_by else self.read()
         if not stored.inputFiles():
-            self._write_over(combine(stored), "dynamic")
-            return touched
+            self._write_over(rows, "dynamic", clustered)
+            return
         with self._staging.temporary_child() as staged:
-            combine(stored).write.parquet((staged / "rows").path)
+            rows.write.parquet((staged / "rows").path)
             with (staged / "publishing").temporary_child():
                 published = self._publish(staged)
-            for emptied in set(touched).difference(self._partition_values(published)):
+            for emptied in set(touched).difference(self._partition_sizes(published)):
                 self.overwrite_partition(emptied, published.limit(0))
-        return touched
 
     def _publish(self, staged: Folder) -> DataFrame:
         rows = self.folder.spark.read.schema(self.schema).parquet((staged / "rows").path)
@@ -188,12 +206,14 @@ class Table:
     def _union(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.unionByName(conform(rows, self.schema))
 
-    def _partition_values(self, rows: DataFrame) -> list[date | int]:
-        """The days, months or buckets that ``rows`` fall in, a list of bounded length."""
+    def _stored_in(self, touched: Sequence[date | int]) -> DataFrame:
+        return self.read_partitions(touched) if self.partition_by else self.read()
+
+    def _partition_sizes(self, rows: DataFrame) -> dict[date | int, int]:
+        """How many ``rows`` fall in each day, month or bucket, a mapping of bounded size."""
         if not self.partition_by:
-            return []
-        values = conform(rows, self.schema).select(self.partition_by[-1]).distinct()
-        return [row[0] for row in values.collect()]
+            return {}
+        return dict(conform(rows, self.schema).groupBy(self.partition_by[-1]).count().collect())
 
     def _partitions(self, values: str = "*") -> dict[str, Folder]:
         """The folders by partition value, apart from those that a stopped write left behind."""

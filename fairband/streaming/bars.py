@@ -38,7 +38,8 @@ def upsert_bars(feeds: Feeds, warehouse: Warehouse, deliveries: DataFrame) -> Da
     An unusable current version stays in the store, hidden from readers, so that an older version
     arriving after it cannot bring the bar back.
     """
-    judged = materialize(bars.with_rejection_reason(bars.typed_bars(deliveries), feeds.calendar))
+    # A batch's files never change, and reading them again costs less than a checkpoint.
+    judged = bars.with_rejection_reason(bars.typed_bars(deliveries), feeds.calendar)
     warehouse.live_rejected_bars.append_new(judged.dropna(subset="reason").distinct())
     warehouse.live_bars.upsert(judged.withColumn("usable", F.col("reason").isNull()))
     return judged

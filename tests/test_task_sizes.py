@@ -181,3 +181,22 @@ def test_the_fits_per_ticker_get_tasks_by_the_bars(checked_plans):
 def test_the_bar_load_shuffles_its_rows_once(checked_plans, written):
     assert shuffles(checked_plans("load_daily_bars") + written["bars"]) == 1
     assert "SortAggregate" not in written["listing_ends"]
+
+
+def test_a_backlog_of_bars_is_shuffled_once(checked_plans, checkpointed, written):
+    checked_plans("stream_bar_upserts")
+    assert shuffles(written["bars"]) == 1
+    assert not checkpointed
+
+
+def test_a_large_upsert_splits_a_day_and_merges_it_with_the_stored_rows(spark, warehouse):
+    day, table = date(2024, 6, 21), warehouse.live_bars
+    loads = [[("A", 1), ("B", 5), ("C", 2), ("C", 3)], [("A", 6), ("B", 4), ("D", 7)]]
+    spark.conf.set(WORKING_ROWS, 2)
+    try:
+        for load in loads:
+            rows = [(ticker, day, float(seq), 1, seq, True) for ticker, seq in load]
+            assert table.upsert(spark.createDataFrame(rows, table.schema)) == [day]
+    finally:
+        spark.conf.unset(WORKING_ROWS)
+    assert rows_of(table.read(), "ticker", "close") == [("A", 6), ("B", 5), ("C", 3), ("D", 7)]
