@@ -200,3 +200,7 @@ def test_a_large_upsert_splits_a_day_and_merges_it_with_the_stored_rows(spark, w
     finally:
         spark.conf.unset(WORKING_ROWS)
     assert rows_of(table.read(), "ticker", "close") == [("A", 6), ("B", 5), ("C", 3), ("D", 7)]
+
+
+def test_the_reversion_scores_get_tasks_by_the_bars(checked_plans):
+    assert min(fixed_tasks(checked_plans("mean_reversion"))) >= TASKS
