@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fairband.queries import VIEW_DATE
-from fairband.sources.bars import scan_actions, scan_bars
+from fairband.sources.bars import bar_tasks, scan_actions, scan_bars
 from fairband.sources.feeds import Feeds
 from fairband.technical import custom, factors, grid, macd, signals
 from fairband.technical.factor_table import Factors, factor_table
@@ -20,13 +20,14 @@ def _history(spark: SparkSession, data_dir: str, wanted: Factors) -> DataFrame:
 def adjusted_bars(spark: SparkSession, data_dir: str, seen_from: date = VIEW_DATE) -> DataFrame:
     """All prices and volumes restated for splits, dividends and mergers, as seen from one day."""
     feeds = Feeds(spark, data_dir)
-    return grid.adjust_bars(scan_bars(feeds), scan_actions(feeds), seen_from)
+    return grid.adjust_bars(scan_bars(feeds), scan_actions(feeds), seen_from, bar_tasks(feeds))
 
 
 def session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every session, the adjusted close and volume known before it opened; gaps stay open."""
     feeds = Feeds(spark, data_dir)
-    rows = grid.session_grid(scan_bars(feeds), scan_actions(feeds), feeds.calendar)
+    bars, actions = scan_bars(feeds), scan_actions(feeds)
+    rows = grid.session_grid(bars, actions, feeds.calendar, tasks=bar_tasks(feeds))
     return rows.select("ticker", "date", "previous_session", "close", "volume")
 
 

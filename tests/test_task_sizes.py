@@ -204,3 +204,7 @@ def test_a_large_upsert_splits_a_day_and_merges_it_with_the_stored_rows(spark, w
 
 def test_the_reversion_scores_get_tasks_by_the_bars(checked_plans):
     assert min(fixed_tasks(checked_plans("mean_reversion"))) >= TASKS
+
+
+def test_the_unbroken_macd_gets_tasks_by_the_bars(checked_plans):
+    assert min(fixed_tasks(checked_plans("macd_full_history"))) >= TASKS
