@@ -208,3 +208,8 @@ def test_the_reversion_scores_get_tasks_by_the_bars(checked_plans):
 
 def test_the_unbroken_macd_gets_tasks_by_the_bars(checked_plans):
     assert min(fixed_tasks(checked_plans("macd_full_history"))) >= TASKS
+
+
+def test_the_live_indicators_shuffle_their_backlog_once(checked_plans, written):
+    checked_plans("stream_rsi_and_bands")
+    assert shuffles(written["bars"]) == 1
