@@ -1,14 +1,15 @@
 """More input makes more tasks instead of larger ones, and the results stay the same."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
 from fairband.models.direction import direction_samples
-from fairband.models.walk_forward import ranking_samples
+from fairband.models.walk_forward import ranking_samples, with_corrected_returns
 from fairband.runtime import WORKING_ROWS
 from fairband.sinks.table import Table
+from fairband.sources.bars import current_bars
 from fairband.sources.feeds import Feeds
 from fairband.trading.value_at_risk import value_at_risk
 from tests.support.catalogue import all_queries
@@ -213,3 +214,63 @@ def test_the_unbroken_macd_gets_tasks_by_the_bars(checked_plans):
 def test_the_live_indicators_shuffle_their_backlog_once(checked_plans, written):
     checked_plans("stream_rsi_and_bands")
     assert shuffles(written["bars"]) == 1
+
+
+def picking_tasks(plan):
+    """The tasks of each step that picks the newest bars; 0 where the file splits decide."""
+    steps = plan.split("partial_max_by(close, ingest_seq)")[1:]
+    inputs = [step.partition("FileScan")[0] for step in steps]
+    return [max(fixed_tasks(below, "ticker, yyyymm"), default=0) for below in inputs]
+
+
+def sorts_by_session(plan):
+    return plan.count("Sort [ticker ASC NULLS FIRST, session_no ASC NULLS FIRST]")
+
+
+@pytest.fixture
+def set_working_rows(spark):
+    yield lambda rows: spark.conf.set(WORKING_ROWS, rows)
+    spark.conf.unset(WORKING_ROWS)
+
+
+def test_the_ranking_samples_pick_their_bars_in_bounded_tasks(landing, set_working_rows):
+    set_working_rows(4)
+    landing.closes("A", range(1, 4 * TASKS + 1), at=datetime(2024, 1, 1, tzinfo=timezone.utc))
+    plan = plan_of(ranking_samples(landing.feeds))
+    assert min(picking_tasks(plan)) >= TASKS
+    assert sorts_by_session(plan) == 1
+
+
+def test_corrected_returns_are_computed_once_in_bounded_tasks(
+    spark, landing, set_working_rows, checkpointed
+):
+    set_working_rows(2)
+    day = date(2024, 6, 21)
+    landing.closes("A", [7, 10, 15], last=day)
+    landing.closes("B", [9, 8, 4], last=day)
+    picks = spark.createDataFrame(
+        [(day, "A", 0.0, "B", 0.0), (day, "B", 0.0, "UNLISTED", 0.0)],
+        ["date", "ticker", "next_return", "rsi_ticker", "rsi_next_return"],
+    )
+    corrected = with_corrected_returns(picks, landing.feeds)
+    (tasks,) = fixed_tasks("".join([*checkpointed, plan_of(corrected)]))
+    assert tasks >= 3
+    assert rows_of(corrected) == [(day, "A", 0.5, "B", -0.5), (day, "B", -0.5, "UNLISTED", None)]
+
+
+def test_only_an_endlessly_delivered_bar_is_reduced_before_it_is_spread(
+    spark, set_working_rows, tight_limits
+):
+    set_working_rows(10)
+    day = date(2024, 6, 21)
+    rows = [(seq, "HOT", day, float(seq), 1) for seq in range(100)]
+    rows += [(100, "A", day, 1.0, 1), (101, "A", day, None, 2), *[(102, "B", day, 3.0, 3)] * 2]
+    columns = ["ingest_seq", "ticker", "bar_date", "close_price", "volume"]
+    bars = current_bars(spark.createDataFrame(rows, columns))
+    of_all, of_hot = picking_tasks(plan_of(bars))
+    assert of_all >= TASKS and of_hot == 0
+    assert rows_of(bars) == [
+        ("A", day, None, 2, 101),
+        ("B", day, 3, 3, 102),
+        ("HOT", day, 99, 1, 99),
+    ]
