@@ -37,7 +37,7 @@ def band_position_study(spark: SparkSession, data_dir: str, horizon: int = 20) -
 def factor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each factor ranked the tickers' next returns, session by session."""
     judged = {"rsi": rsi(), "macd": macd_signal(), "mean_reversion": mean_reversion()}
-    rows = factor_table(Feeds(spark, data_dir), {**judged, "outcome": future_return(1)})
+    rows = factor_table(Feeds(spark, data_dir), {"outcome": future_return(1), **judged})
     return studies.rank_correlations(rows, list(judged), "outcome")
 
 

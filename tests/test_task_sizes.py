@@ -274,3 +274,9 @@ def test_only_an_endlessly_delivered_bar_is_reduced_before_it_is_spread(
         ("B", day, 3, 3, 102),
         ("HOT", day, 99, 1, 99),
     ]
+
+
+def test_rank_correlations_pick_their_bars_in_bounded_tasks(checked_plans):
+    plans = checked_plans("factor_rank_correlation")
+    assert min(picking_tasks(plans)) >= TASKS
+    assert sorts_by_session(plans) == 1
