@@ -280,3 +280,11 @@ def test_rank_correlations_pick_their_bars_in_bounded_tasks(checked_plans):
     plans = checked_plans("factor_rank_correlation")
     assert min(picking_tasks(plans)) >= TASKS
     assert sorts_by_session(plans) == 1
+
+
+def test_the_direction_samples_pick_their_bars_in_bounded_tasks(spark, awkward_dir, small_tasks):
+    samples = direction_samples(Feeds(spark, awkward_dir))
+    assert min(picking_tasks(plan_of(samples))) >= TASKS
+    assert sorts_by_session(plan_of(samples)) == 1
+    spark.conf.unset(WORKING_ROWS)
+    assert_same(samples, direction_samples(Feeds(spark, awkward_dir)))
