@@ -288,3 +288,8 @@ def test_the_direction_samples_pick_their_bars_in_bounded_tasks(spark, awkward_d
     assert sorts_by_session(plan_of(samples)) == 1
     spark.conf.unset(WORKING_ROWS)
     assert_same(samples, direction_samples(Feeds(spark, awkward_dir)))
+
+
+def test_a_range_of_factors_picks_its_warm_up_in_bounded_tasks(checked_plans, checkpointed):
+    checked_plans("factor_table")
+    assert min(picking_tasks(checkpointed[0])) > 1
