@@ -293,3 +293,13 @@ def test_the_direction_samples_pick_their_bars_in_bounded_tasks(spark, awkward_d
 def test_a_range_of_factors_picks_its_warm_up_in_bounded_tasks(checked_plans, checkpointed):
     checked_plans("factor_table")
     assert min(picking_tasks(checkpointed[0])) > 1
+
+
+def test_fragments_are_spread_before_they_are_rendered(
+    spark, awkward_dir, small_tasks, checkpointed
+):
+    fragments = QUERIES["report_documents"](spark, awkward_dir)
+    assert min(picking_tasks(checkpointed[0])) > 1
+    assert fixed_tasks(plan_of(fragments).partition("partial_collect_list")[2], "date, fragment")
+    spark.conf.unset(WORKING_ROWS)
+    assert_same(fragments, QUERIES["report_documents"](spark, awkward_dir))
