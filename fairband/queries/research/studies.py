@@ -43,5 +43,5 @@ def factor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_reversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress each ticker's following return on its score; a negative slope means it reverts."""
-    wanted = {"score": mean_reversion(), "outcome": future_return(9)}
+    wanted = {"outcome": future_return(9), "score": mean_reversion()}
     return fit_per_ticker(factor_table(Feeds(spark, data_dir), wanted), x="score", y="outcome")

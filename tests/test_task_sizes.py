@@ -303,3 +303,9 @@ def test_fragments_are_spread_before_they_are_rendered(
     assert fixed_tasks(plan_of(fragments).partition("partial_collect_list")[2], "date, fragment")
     spark.conf.unset(WORKING_ROWS)
     assert_same(fragments, QUERIES["report_documents"](spark, awkward_dir))
+
+
+def test_the_fits_per_ticker_pick_their_bars_in_bounded_tasks(checked_plans):
+    plans = checked_plans("mean_reversion_fit")
+    assert min(picking_tasks(plans)) >= TASKS
+    assert sorts_by_session(plans) == 1
