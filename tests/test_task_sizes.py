@@ -309,3 +309,9 @@ def test_the_fits_per_ticker_pick_their_bars_in_bounded_tasks(checked_plans):
     plans = checked_plans("mean_reversion_fit")
     assert min(picking_tasks(plans)) >= TASKS
     assert sorts_by_session(plans) == 1
+
+
+def test_the_reversion_scores_pick_their_bars_in_bounded_tasks(checked_plans):
+    plans = checked_plans("mean_reversion")
+    assert min(picking_tasks(plans)) >= TASKS
+    assert sorts_by_session(plans) == 0
