@@ -7,7 +7,7 @@ from datetime import date
 from fairband.operators.lookup import lookup
 from fairband.runtime import materialize
 from fairband.sinks.warehouse import Warehouse
-from fairband.sources.bars import bar_tasks, scan_actions, scan_bars, scan_current_prices
+from fairband.sources.bars import grid_tasks, scan_actions, scan_bars, scan_current_prices
 from fairband.sources.broker import held_tickers, scan_accounts, scan_positions
 from fairband.sources.feeds import Feeds
 from fairband.sources.watchlists import watchlist_tickers
@@ -27,7 +27,7 @@ def backtest_watchlists(
 ) -> None:
     """Trade every watchlist through all history, and replace the stored fills and results."""
     bars, actions = scan_bars(feeds), scan_actions(feeds)
-    grid = session_grid(bars, actions, feeds.calendar, tasks=bar_tasks(feeds), with_day_close=True)
+    grid = session_grid(bars, actions, feeds.calendar, tasks=grid_tasks(feeds), with_day_close=True)
     days, lists = materialize(backtest.market_days(grid, rules)), feeds.read("watchlists")
     chances = backtest.fill_chances(days, watchlist_tickers(lists), rules)
     warehouse.backtest_fills.overwrite(backtest.simulate(chances, starting_cash, rules))

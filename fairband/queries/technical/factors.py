@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fairband.queries import VIEW_DATE
-from fairband.sources.bars import bar_tasks, scan_actions, scan_bars
+from fairband.sources.bars import bar_tasks, grid_tasks, scan_actions, scan_bars
 from fairband.sources.feeds import Feeds
 from fairband.technical import custom, factors, grid, macd, signals
 from fairband.technical.factor_table import Factors, factor_table
@@ -27,7 +27,7 @@ def session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every session, the adjusted close and volume known before it opened; gaps stay open."""
     feeds = Feeds(spark, data_dir)
     bars, actions = scan_bars(feeds), scan_actions(feeds)
-    rows = grid.session_grid(bars, actions, feeds.calendar, tasks=bar_tasks(feeds))
+    rows = grid.session_grid(bars, actions, feeds.calendar, tasks=grid_tasks(feeds))
     return rows.select("ticker", "date", "previous_session", "close", "volume")
 
 

@@ -7,14 +7,15 @@ import pytest
 
 from fairband.models.direction import direction_samples
 from fairband.models.walk_forward import ranking_samples, with_corrected_returns
+from fairband.plans import loads
 from fairband.runtime import WORKING_ROWS
 from fairband.sinks.table import Table
-from fairband.sources.bars import current_bars
+from fairband.sources.bars import current_bars, grid_tasks
 from fairband.sources.feeds import Feeds
 from fairband.trading.value_at_risk import value_at_risk
 from tests.support.catalogue import all_queries
 from tests.support.compare import assert_same, expected
-from tests.support.landing import rows_of
+from tests.support.landing import NEXT_SESSION, rows_of
 from tests.test_simulations import assert_matches_ledgers
 
 QUERIES = all_queries()
@@ -295,6 +296,39 @@ def test_a_range_of_factors_picks_its_warm_up_in_bounded_tasks(checked_plans, ch
     assert min(picking_tasks(checkpointed[0])) > 1
 
 
+def test_only_the_score_is_computed_before_the_last_sort(checked_plans, checkpointed):
+    checked_plans("factor_table")
+    after_sorting, _, sorted_rows = checkpointed[-1].partition("Sort [")
+    assert "AS score" in sorted_rows
+    for name in ("dollar_volume", "daily_return", "rsi", "macd", "macdhist", "bollinger"):
+        assert name in after_sorting and f"AS {name}" not in sorted_rows
+
+
+@pytest.mark.parametrize("name", ["factor_table", "returns_history", "session_grid"])
+def test_sessions_without_a_bar_count_towards_the_tasks(
+    spark, landing, set_working_rows, checkpointed, name
+):
+    set_working_rows(130)
+    for number in range(TASKS):
+        landing.closes(f"THIN{number}", [5, *[None] * 130, 6, 7 + number])
+    rows = QUERIES[name](spark, landing.path)
+    assert min(fixed_tasks("".join([*checkpointed, plan_of(rows)])), default=0) >= TASKS
+    assert_same(rows, expected(name, landing.path))
+
+
+def test_a_pause_across_the_whole_range_counts_towards_the_tasks(
+    spark, landing, warehouse, set_working_rows
+):
+    landing.closes("PAUSED", [5, *[None] * 60, 6], last=date(2024, 7, 1))
+    landing.closes("DELISTED", [3, 4], last=date(2024, 5, 2))
+    loads.load_bars(landing.feeds, warehouse)
+    stored = Feeds(spark, landing.path, price_store=loads.price_store(warehouse))
+    set_working_rows(2)
+    for feeds in (landing.feeds, stored):
+        assert grid_tasks(feeds, date(2024, 6, 10), NEXT_SESSION) == 6
+        assert grid_tasks(feeds, date(2025, 1, 2)) == 1
+
+
 def test_fragments_are_spread_before_they_are_rendered(
     spark, awkward_dir, small_tasks, checkpointed
 ):
